@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import list_name, station_code
 from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.plans.lines import all_headers
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import settle, settle_and_measure
 
@@ -44,8 +45,7 @@ def approx_frequent_lists(spark: SparkSession, source: str, share: float = FREQU
     A header repeats down its file, so counting inside each task leaves little to shuffle, and
     the counts can be exact.
     """
-    lines = read_table(spark, source, "municipal_lines")
-    headers = lines.select(F.explode("colonnes.colonne").alias("colonne")).dropna()
+    headers = all_headers(read_table(spark, source, "municipal_lines")).dropna()
     counted = (
         headers.groupBy("colonne")
         .count()

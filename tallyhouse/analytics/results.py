@@ -13,12 +13,15 @@ from tallyhouse.analytics.votes import (
     current_cells,
     first_round_bloc_votes,
     leader,
+    per_station,
     presidential_votes,
-    read_votes,
+    votes_by_election,
 )
 from tallyhouse.functions.labels import list_name
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.rows import union_batches
+from tallyhouse.plans.dimensions import NAMES, candidate_details
 from tallyhouse.plans.lines import ROUND, STATION, STATION_ROUND
 from tallyhouse.sinks.csv_files import export_csv
 from tallyhouse.sources.tables import read_table
@@ -36,23 +39,23 @@ def _wins(votes: str, *place: str) -> Column:
 
 def presidential_totals(spark: SparkSession, source: str) -> DataFrame:
     """The national result of each presidential round: votes, share, rank, stations and towns won."""
-    candidate = ["candidat_id", "nom", "prenom"]
     towns = (
-        presidential_votes(spark, source, "nom", "prenom")
+        per_station(presidential_votes(spark, source))
         .withColumn("won", _wins("nb_voix", *STATION))
-        .groupBy(*ROUND, "ville", *candidate)
+        .groupBy(*ROUND, "ville", "candidat_id")
         .agg(F.sum("nb_voix").alias("votes"), F.count_if("won").alias("stations_won"))
         .withColumn("won", _wins("votes", "ville"))
     )
-    nation = towns.groupBy(*ROUND, *candidate).agg(
+    nation = towns.groupBy(*ROUND, "candidat_id").agg(
         F.sum("votes").alias("votes"),
         F.sum("stations_won").alias("stations_won"),
         F.count_if("won").alias("towns_won"),
     )
     ballot = Window.partitionBy(*ROUND)
-    return nation.select(
+    return nation.join(candidate_details(spark, source, *NAMES), "candidat_id").select(
         *ROUND,
-        *candidate,
+        "candidat_id",
+        *NAMES,
         "votes",
         F.try_divide("votes", F.sum("votes").over(ballot)).alias("share"),
         F.rank().over(ballot.orderBy(F.desc("votes"))).alias("rank"),
@@ -94,7 +97,8 @@ def municipal_winners(spark: SparkSession, source: str) -> DataFrame:
 def town_bloc_shares(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each town's vote by bloc in every round, exported as CSV to the new folder `target`."""
     contest = ["scrutin", *ROUND, "ville"]
-    blocs = read_votes(spark, source, "bloc").groupBy(*contest, "bloc").agg(
+    votes = union_batches(votes_by_election(spark, source, ["bloc"]))
+    blocs = votes.groupBy(*contest, "bloc").agg(
         F.sum("nb_voix").alias("votes"),
         F.count_distinct("candidat_id").cast("int").alias("n_candidates"),
     )
@@ -150,7 +154,7 @@ def runoff_changes(spark: SparkSession, source: str) -> DataFrame:
     """
     town = ["scrutin", "annee", "ville"]
     rounds = (
-        read_votes(spark, source)
+        union_batches(votes_by_election(spark, source))
         .where("tour IN (1, 2)")
         .repartition(*town, "code")
         .groupBy(*town, "code", "candidat_id")
@@ -190,7 +194,7 @@ def candidate_strongholds(spark: SparkSession, source: str) -> DataFrame:
     """Each presidential candidate's twenty best stations by share of the vote, tiny ones aside."""
     total = F.sum("nb_voix").over(Window.partitionBy(*STATION_ROUND))
     stations = (
-        presidential_votes(spark, source)
+        per_station(presidential_votes(spark, source))
         .withColumn("station_total", total)
         .where(F.col("station_total") >= MIN_STRONGHOLD_VOTES)
         .withColumn("share", F.col("nb_voix") / F.col("station_total"))

@@ -6,6 +6,7 @@ Unlike the warehouse facts it keeps the station, applies corrections and needs n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import without_vote_prefix
 from tallyhouse.functions.numbers import INT_MAX, round_to_int, sum_or_zero
 from tallyhouse.functions.text import trim_space
-from tallyhouse.operators.joins import Lookup
-from tallyhouse.operators.rows import union_batches
-from tallyhouse.plans.dimensions import candidates_by_label
+from tallyhouse.operators.aliases import resolve_headers
+from tallyhouse.operators.rows import drop_null_keys, union_batches
+from tallyhouse.plans.dimensions import candidate_aliases
 from tallyhouse.plans.layouts import ELECTIONS, PRESIDENTIAL, Election
-from tallyhouse.plans.lines import ROUND, STATION, current_lines, explode_columns
+from tallyhouse.plans.lines import ROUND, STATION, all_headers, current_lines, explode_columns
+from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.store import Store
 
@@ -34,31 +36,36 @@ def current_cells(lines: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def votes_per_station(lines: DataFrame, candidates: Lookup, *columns: str) -> DataFrame:
-    """The current votes per station, round and candidate, with what `candidates` knows of each."""
-    label = without_vote_prefix(F.upper(trim_space("colonne"))).alias("label")
-    all_labels = lines.select(F.explode("colonnes.colonne").alias("colonne")).select(label)
-    resolved = candidates.join(current_cells(lines, *columns).select("*", label), keys=all_labels)
-    candidate = [name for name in candidates.table.columns if name != "label"]
-    per_candidate = resolved.groupBy(*ROUND, *STATION, *columns, *candidate)
-    return per_candidate.agg(F.sum("nb_voix").alias("nb_voix"))
-
-
-def read_votes(
-    spark: SparkSession, source: str, *details: str, elections: Sequence[Election] = ELECTIONS
-) -> DataFrame:
-    """`votes_per_station` of the source tables by `scrutin`, with any `candidate_details`."""
-    candidates = candidates_by_label(spark, source, *details)
-    return union_batches(
-        votes_per_station(read_table(spark, source, election.lines), candidates).select(
-            F.lit(election.scrutin).alias("scrutin"), "*"
-        )
-        for election in elections
-    )
+def current_votes(lines: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
+    """The `current_cells` whose header leads to a candidate, with what `aliases` has on them."""
+    label = without_vote_prefix(F.upper(trim_space("colonne")))
+    resolved = resolve_headers(all_headers(lines), label, aliases).join(current_cells(lines, *columns))
+    return drop_null_keys(resolved, ["candidat_id"]).drop("colonne")
+
+
+def per_station(votes: DataFrame) -> DataFrame:
+    """Add up the cells of a line that name the same candidate. Mere sums can skip this step."""
+    keys = [name for name in votes.columns if name != "nb_voix"]
+    return votes.groupBy(*keys).agg(F.sum("nb_voix").alias("nb_voix"))
+
+
+def votes_by_election(
+    spark: SparkSession, source: str, details: Sequence[str] = (), columns: Sequence[str] = ()
+) -> list[DataFrame]:
+    """The `current_votes` of each kind of election under its `scrutin`, with `candidate_details`."""
+    aliases = candidate_aliases(spark, source, *details)
+
+    def votes(election: Election) -> DataFrame:
+        cells = current_votes(read_table(spark, source, election.lines), aliases, *columns)
+        return cells.select(F.lit(election.scrutin).alias("scrutin"), "*")
+
+    return side_by_side(spark, *[partial(votes, election) for election in ELECTIONS])
 
 
 def presidential_votes(spark: SparkSession, source: str, *details: str) -> DataFrame:
-    return read_votes(spark, source, *details, elections=[PRESIDENTIAL]).drop("scrutin")
+    """The `current_votes` of presidential elections, with any `candidate_details`."""
+    lines = read_table(spark, source, PRESIDENTIAL.lines)
+    return current_votes(lines, candidate_aliases(spark, source, *details))
 
 
 def first_round_bloc_votes(spark: SparkSession, source: str) -> DataFrame:
@@ -87,5 +94,5 @@ def leader(who: str, votes: str) -> Column:
 
 def station_votes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the analysis table of all elections, with names and blocs, divided by year and round."""
-    votes = read_votes(spark, source, "nom", "prenom", "bloc")
+    votes = union_batches(map(per_station, votes_by_election(spark, source, ["nom", "prenom", "bloc"])))
     return Store(spark, target).replace("station_votes", votes, ROUND).select(*votes.columns)

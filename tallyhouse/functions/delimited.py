@@ -9,6 +9,9 @@ quote runs to its closing quote, with `""` for a quote inside it; any other quot
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,7 +97,8 @@ def find_defect(text: Column, delimiter: Column, width: Column) -> Column:
 def quote_field(value: Column) -> Column:
     """A value as a field of a comma-separated record, quoted only where it has to be."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(value)
+    needs_quotes = reduce(or_, map(value.contains, '",\r\n'), value == "")
+    return F.when(needs_quotes, quoted).otherwise(value)
 
 
 def join_fields(values: Column) -> Column:

@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from tallyhouse.analytics import coverage, features, results, trends, turnout, votes
 from tallyhouse.models import blocs, outlook, popularity, stations, transfers, unemployment
-from tallyhouse.plans import clean_folder, database_load, deliveries, dimensions, drills, facts, folder_load, incremental, indicators, lines, steps, warehouse
+from tallyhouse.plans import (
+    clean_folder,
+    database_load,
+    deliveries,
+    dimensions,
+    drills,
+    facts,
+    folder_load,
+    incremental,
+    indicators,
+    lines,
+    steps,
+    warehouse,
+)
 from tallyhouse.quality import ballots, files, keys, load, register, series
 from tallyhouse.sources import scans
 from tallyhouse.streaming import cleaner, loader, progress, totals

@@ -34,9 +34,6 @@ class Fit:
     r_squared: float | None
     is_unique: bool
 
-    def predict(self, terms: Sequence[str]) -> Column:
-        return self.intercept + dot(terms, self.slopes)
-
 
 @dataclass(frozen=True)
 class Moments:

@@ -1,20 +1,21 @@
 """A forecast of each town's bloc shares at the next presidential election.
 
-A share is the bloc's usual level over all towns plus the town's lean. The lean is regressed, bloc
-by bloc, on the town's earlier leans and on how its indicators differ from other towns'. The
-national mood of the coming year is not in the data, so the level is the mean of past elections.
+A share has three parts: the bloc's level over all towns, the town's usual lean from that level,
+and the effect of how the town's indicators have moved against other towns'. That effect is fitted
+within towns, bloc by bloc. The national mood of the coming year is not in the data, so the level
+is the mean of past elections.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.features import indicator_readings, read_features
 from tallyhouse.analytics.votes import one_row_per_bloc
-from tallyhouse.models.fitting import mean_error, moments, report_evaluation
+from tallyhouse.models.fitting import dot, mean_error, moments, report_evaluation
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.indicators import MEASURES
 from tallyhouse.runtime import side_by_side
@@ -24,10 +25,10 @@ from tallyhouse.storage.store import Store
 TERM_YEARS = 5
 TREND_YEARS = 5
 
-# With fewer past cases than this, a town is simply expected to keep its lean.
-MIN_CASES = 30
+# A bloc's fitted effects count half when they rest on this many town results.
+HALF_TRUST_CASES = 1000
 
-_TERMS = ("usual_lean", *MEASURES)
+_MOVES = tuple(f"move_{name}" for name in MEASURES)
 
 
 def projected_indicators(readings: DataFrame, year: int) -> DataFrame:
@@ -42,43 +43,50 @@ def projected_indicators(readings: DataFrame, year: int) -> DataFrame:
 
 
 def _centred(rows: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Replace each named column by its distance from its group's mean, 0 where it is missing."""
+    """Replace each named column by its distance from its group's mean."""
     means = rows.groupBy(*groups).agg(*[F.avg(name).alias(f"mean_{name}") for name in names])
-    centred = {name: F.coalesce(F.col(name) - F.col(f"mean_{name}"), F.lit(0.0)) for name in names}
+    centred = {name: F.col(name) - F.col(f"mean_{name}") for name in names}
     return lookup(rows, means, groups).withColumns(centred).select(*rows.columns)
 
 
 def past_leans(features: DataFrame) -> DataFrame:
-    """Each town, year and bloc with its `lean`, the mean of its earlier ones, and its indicators."""
+    """Each town, year and bloc with its share, and its `lean` and indicators against that year's."""
     shares = one_row_per_bloc(features, "ville", "annee", *MEASURES).withColumn("lean", F.col("share"))
-    history = Window.partitionBy("ville", "bloc").orderBy("annee")
-    return _centred(shares, ["annee", "bloc"], ["lean", *MEASURES]).withColumns(
-        {
-            "usual_lean": F.avg("lean").over(history.rowsBetween(Window.unboundedPreceding, -1)),
-            "level": F.col("share") - F.col("lean"),
-        }
-    )
+    return _centred(shares, ["annee", "bloc"], ["lean", *MEASURES])
+
+
+def _moves(names: Sequence[str]) -> dict[str, Column]:
+    """How far each value lies from the town's usual one; 0 where either is unknown."""
+    return {f"move_{name}": F.coalesce(F.col(name) - F.col(f"usual_{name}"), F.lit(0.0)) for name in names}
+
+
+def _indicator_effect(past: DataFrame) -> Column:
+    """The change of lean that goes with the moves of a town's indicators."""
+    town, names = Window.partitionBy("ville", "bloc"), [*MEASURES, "lean"]
+    usual = past.withColumns({f"usual_{name}": F.avg(name).over(town) for name in names})
+    effect = F.lit(0.0)
+    for bloc, sums in moments(usual.withColumns(_moves(names)), [*_MOVES, "move_lean"], by="bloc").items():
+        trust = sums.n / (sums.n + HALF_TRUST_CASES)
+        fitted = dot(_MOVES, sums.regress_last().slopes)
+        effect = F.when(F.col("bloc") == bloc, trust * fitted).otherwise(effect)
+    return effect
 
 
 def forecast_shares(past: DataFrame, indicators: DataFrame, year: int) -> DataFrame:
     """The shares in `year` of the towns in `past_leans`, given their centred `indicators` then."""
-    lean = F.col("usual_lean")
-    for bloc, sums in moments(past.where(lean.isNotNull()), [*_TERMS, "lean"], by="bloc").items():
-        if sums.n >= MIN_CASES:
-            lean = F.when(F.col("bloc") == bloc, sums.regress_last().predict(_TERMS)).otherwise(lean)
     standing = past.groupBy("ville", "bloc").agg(
-        F.avg("lean").alias("usual_lean"), F.max_by("share", "annee").alias("last_share")
+        F.max_by("share", "annee").alias("last_share"),
+        *[F.avg(name).alias(f"usual_{name}") for name in [*MEASURES, "lean"]],
     )
-    levels = past.groupBy("bloc").agg(F.avg("level").alias("level"))
-    expected = (
+    levels = past.groupBy("bloc").agg(F.avg("share").alias("level"))
+    expected = F.col("level") + F.col("usual_lean") + _indicator_effect(past)
+    share = F.try_divide("expected", F.sum("expected").over(Window.partitionBy("ville")))
+    return (
         lookup(standing, levels, ["bloc"])
         .join(indicators.select("ville", *MEASURES), "ville", "left")
-        .fillna(0.0, list(MEASURES))
-        .withColumn("expected", F.greatest(F.col("level") + lean, F.lit(0.0)))
-    )
-    share = F.try_divide("expected", F.sum("expected").over(Window.partitionBy("ville")))
-    return expected.select(
-        "ville", F.lit(year).alias("annee"), "bloc", "last_share", share.alias("forecast_share")
+        .withColumns(_moves(MEASURES))
+        .withColumn("expected", F.greatest(expected, F.lit(0.0)))
+        .select("ville", F.lit(year).alias("annee"), "bloc", "last_share", share.alias("forecast_share"))
     )
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.votes import votes_per_station
+from tallyhouse.analytics.votes import per_station, votes_by_election
 from tallyhouse.operators.rows import union_batches
-from tallyhouse.plans.dimensions import candidate_dimension, candidates_by_label, party_dimension
-from tallyhouse.plans.layouts import ELECTIONS
+from tallyhouse.plans.dimensions import candidate_dimension, party_dimension
 from tallyhouse.plans.schema import CANDIDATES
 from tallyhouse.sources.seed import read_seed
 from tallyhouse.sources.tables import read_table
@@ -37,11 +36,7 @@ def estimate_candidate_popularity(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Write the candidate table with its popularity filled in; null for those who never ran."""
-    labels = candidates_by_label(spark, source)
-    votes = union_batches(
-        votes_per_station(read_table(spark, source, election.lines), labels, "exprimes")
-        for election in ELECTIONS
-    )
+    votes = union_batches(map(per_station, votes_by_election(spark, source, columns=["exprimes"])))
     parties = party_dimension(read_table(spark, source, "party_labels"))
     candidates = candidate_dimension(read_seed(spark, source, "candidate_entries"), parties)
     filled = candidates.drop("popularite").join(popularity(votes), "id", "left")

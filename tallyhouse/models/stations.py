@@ -46,9 +46,10 @@ def cluster_profiles(profiles: DataFrame, store: Store, seed: int = 0) -> DataFr
         points = points.withColumn("prediction", F.lit(0))
     assigned = settle(points.select(*profiles.columns, (F.col("prediction") + 1).alias("cluster")))
     means = [F.avg(share).alias(f"mean_{share}") for share in SHARES]
-    types = store.replace("station_types", assigned.groupBy("cluster").agg(F.count("*").alias("size"), *means))
+    summary = assigned.groupBy("cluster").agg(F.count("*").alias("size"), *means)
+    types = store.replace("station_types", summary)
     distance = F.sqrt(sum((F.col(share) - F.col(f"mean_{share}")) ** 2 for share in SHARES))
-    return assigned.join(types, "cluster").select(*_PROFILE, "cluster", distance.alias("distance"))
+    return lookup(assigned, types, ["cluster"]).select(*_PROFILE, "cluster", distance.alias("distance"))
 
 
 def cluster_stations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.votes import presidential_votes
 from tallyhouse.plans.lines import STATION
 
+_CELL = ("tour", "candidat_id", "nb_voix")
 _PRODUCTS = "annee int, tour_a int, id_a bigint, tour_b int, id_b bigint, product double"
 _RATES = "annee int, to_id bigint, from_id bigint, n_stations bigint, rate double, rmse double"
 
@@ -51,11 +52,12 @@ def _partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     """For each batch of stations, the summed products of the votes of any two ballot names."""
     for batch in batches:
         for year, stations in batch.groupby("annee"):
-            rows = np.repeat(np.arange(len(stations)), stations["ids"].map(len))
-            tours, ids, votes = (np.concatenate(stations[name].values) for name in ("tours", "ids", "votes"))
+            rows = np.repeat(np.arange(len(stations)), stations["tour"].map(len))
+            tours, ids, votes = (np.concatenate(stations[name].values) for name in _CELL)
             columns, names = pd.MultiIndex.from_arrays([tours, ids]).factorize()
             matrix = np.zeros((len(stations), len(names) + 1))
-            matrix[rows, columns], matrix[:, -1] = votes, 1
+            np.add.at(matrix, (rows, columns), votes)
+            matrix[:, -1] = 1
             names, products = np.array([*names, _ONE]), matrix.T @ matrix
             a, b = np.nonzero(products + np.eye(len(names)))
             parts = [np.full(len(a), year), *names[a].T, *names[b].T, products[a, b]]
@@ -83,13 +85,13 @@ def transfer_rates(votes: DataFrame) -> DataFrame:
     The tasks reduce their stations to a matrix with one row and column per name on the ballot.
     Only the sum of these, whose size does not depend on the stations, goes to the solver.
     """
-    results = F.collect_list(F.struct("tour", "candidat_id", "nb_voix")).alias("results")
+    results = F.collect_list(F.struct(*_CELL)).alias("results")
     stations = (
         votes.where("tour IN (1, 2)")
         .groupBy("annee", *STATION)
         .agg(results)
-        .selectExpr("annee", "results.tour AS tours", "results.candidat_id AS ids", "results.nb_voix AS votes")
-        .where("array_contains(tours, 1) AND array_contains(tours, 2)")
+        .select("annee", *[f"results.{name}" for name in _CELL])
+        .where("array_contains(tour, 1) AND array_contains(tour, 2)")
     )
     return (
         stations.mapInPandas(_partial_products, _PRODUCTS)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import underscored
-from tallyhouse.operators.joins import Lookup, lookup
+from tallyhouse.operators.joins import Lookup, count_keys
 from tallyhouse.operators.rows import latest_by
 
 
@@ -51,8 +51,21 @@ def alias_table(entries: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
-def resolve_aliases(rows: DataFrame, label: Column | str, aliases: DataFrame) -> DataFrame:
-    """Add the `candidat_id` of each row's upper-cased label, or null. All rows stay."""
-    keyed = rows.withColumn("alias", F.upper(label))
-    resolved = lookup(keyed, aliases.select("alias", "candidat_id"), ["alias"], "left")
-    return resolved.drop("alias")
+def resolve_headers(
+    headers: DataFrame, label: Column, aliases: DataFrame, weight: str | None = None
+) -> Lookup:
+    """The lookup from each distinct row of `headers` to what `aliases` has for its `label`, or nulls.
+
+    A header repeats on every line of its file. Resolving the distinct ones computes each label
+    once, and leaves only the aliases in use to be joined to the cells. `headers` has one row per
+    cell, or a `weight` column with the number of cells.
+    """
+    keys = [name for name in headers.columns if name != weight]
+    labelled = count_keys(headers, keys, weight).withColumn("alias", label)
+    return Lookup(labelled.join(aliases, "alias", "left").drop("alias"), keys)
+
+
+def resolve_aliases(rows: DataFrame, label: str, aliases: DataFrame) -> DataFrame:
+    """Add the `candidat_id` of each row's upper-cased `label`, or null. All rows stay."""
+    ids = resolve_headers(rows.select(label), F.upper(label), aliases.select("alias", "candidat_id"))
+    return ids.join(rows, "left").select(*rows.columns, "candidat_id")

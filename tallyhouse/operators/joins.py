@@ -12,11 +12,13 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.columns import column
 from tallyhouse.runtime import broadcast_limit, shuffle_partitions
-from tallyhouse.storage.scratch import settle_and_measure
+from tallyhouse.storage.scratch import settle, settle_and_measure
 
 # A key is split when it has more rows than this share of an average shuffle partition.
 HOT_KEY_SHARE = 0.25
 
+_USES = "_uses"
+
 
 def _row_bytes(table: DataFrame) -> Column:
     """About what a row takes in memory: eight bytes a field, plus its texts and lists."""
@@ -31,6 +33,33 @@ def _row_bytes(table: DataFrame) -> Column:
     return size
 
 
+def count_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Each distinct key with the number of rows that have it, or that their `weight` stands for."""
+    return rows.groupBy(*on).agg((F.sum(weight) if weight else F.count("*")).alias(_USES))
+
+
+def _shuffle_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, usage: DataFrame) -> DataFrame:
+    """A sort-merge join that divides each hot key among as many tasks as it needs."""
+    total, top = usage.agg(sum_or_zero(_USES), F.max(_USES)).first()
+    per_task = max(HOT_KEY_SHARE * total / shuffle_partitions(rows.sparkSession), 1)
+    if (top or 0) <= per_task:
+        return rows.join(table.hint("merge"), on, how)
+    # Fewer than partitions / HOT_KEY_SHARE keys can be hot, which bounds this broadcast.
+    hot = usage.where(F.col(_USES) > per_task).select(
+        F.struct(*on).alias("_hot"), F.ceil(F.col(_USES) / per_task).alias("_ways")
+    )
+    same_key = [F.col(name).eqNullSafe(F.col("_hot")[name]) for name in on]
+    ways = F.coalesce("_ways", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), same_key, "left").withColumn("_salt", salt).drop("_hot", "_ways")
+
+    # The salt comes from the row's content, so a retried task sends it the same way.
+    left = salted(rows, F.pmod(F.xxhash64(*map(column, rows.columns)), ways))
+    right = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A table to join onto rows of which a large share may have the same key.
 
@@ -38,52 +67,31 @@ class Lookup:
     the first of three ways that its size allows, all with the same result:
 
     1. broadcast the table, if it is within the session's broadcast limit;
-    2. broadcast only the entries that the rows use, if those are within it;
-    3. shuffle both sides, dividing each hot key among as many tasks as it needs.
+    2. count the keys of the rows and broadcast only the entries in use, if those are within it;
+    3. shuffle both sides, salting the keys that the count shows to be hot.
 
+    A table that extends `count_keys` of the rows, one entry per key, brings that count along.
     Any further `measures` of the table are taken in the same pass and kept in `measured`.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], **measures: Column):
         self.on = list(on)
-        size = sum_or_zero(_row_bytes(table))
-        self.table, self.measured = settle_and_measure(table, size=size, **measures)
+        settled, self.measured = settle_and_measure(table, size=sum_or_zero(_row_bytes(table)), **measures)
+        self.table = settled.drop(_USES)
+        self._usage = settled if _USES in table.columns else None
         self._is_small = self.measured["size"] <= broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner", keys: DataFrame | None = None) -> DataFrame:
-        """An inner, left, left semi or left anti join of `rows` with the table.
-
-        A large table costs one more pass over `rows`, to count their keys. `keys` may stand in
-        for them there: a frame that is cheaper to compute and holds at least the same keys.
-        """
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, left semi or left anti join of `rows` with the table."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        counts = (rows if keys is None else keys).groupBy(*self.on).agg(F.count("*").alias("_uses"))
-        usage, measured = settle_and_measure(counts, rows=sum_or_zero("_uses"), top=F.max("_uses"))
+        if self._usage is not None:
+            return _shuffle_join(rows, self.table, self.on, how, self._usage)
+        usage = settle(count_keys(rows, self.on))
         used = Lookup(self.table.join(usage, self.on, "left_semi"), self.on)
         if used._is_small:
             return used.join(rows, how)
-        per_task = max(HOT_KEY_SHARE * measured["rows"] / shuffle_partitions(rows.sparkSession), 1)
-        if (measured["top"] or 0) <= per_task:
-            return rows.join(used.table.hint("merge"), self.on, how)
-        return used._salted_join(rows, how, usage, per_task)
-
-    def _salted_join(self, rows: DataFrame, how: str, usage: DataFrame, per_task: float) -> DataFrame:
-        # Fewer than partitions / HOT_KEY_SHARE keys can be hot, which bounds this broadcast.
-        hot = usage.where(F.col("_uses") > per_task).select(
-            F.struct(*self.on).alias("_hot"), F.ceil(F.col("_uses") / per_task).alias("_ways")
-        )
-        same_key = [F.col(name).eqNullSafe(F.col("_hot")[name]) for name in self.on]
-        ways = F.coalesce("_ways", F.lit(1))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.join(F.broadcast(hot), same_key, "left")
-            return marked.withColumn("_salt", salt).drop("_hot", "_ways")
-
-        # The salt comes from the row's content, so a retried task sends it the same way.
-        left = salted(rows, F.pmod(F.xxhash64(*map(column, rows.columns)), ways))
-        right = salted(self.table, F.explode(F.sequence(F.lit(0), ways - 1)))
-        return left.join(right.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+        return _shuffle_join(rows, used.table, self.on, how, usage)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import settle
+from tallyhouse.storage.scratch import settle_as_table
 
 
 def surrogate_key(
@@ -20,7 +20,7 @@ def surrogate_key(
     range then gives the offsets.
     """
     # Spark promises that this id rises by one from row to row within a partition.
-    ranges = settle(
+    ranges = settle_as_table(
         table.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )

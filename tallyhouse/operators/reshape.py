@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import normalize_label
+from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.functions.periods import SHEET_PERIOD, SHEET_PERIOD_MARK
 from tallyhouse.operators.columns import ColumnRule, allowing, column, excluding, starting_with
 
@@ -66,16 +67,21 @@ def unpivot_periods(
     value: str,
     pattern: str = SHEET_PERIOD,
     mark: str | None = SHEET_PERIOD_MARK,
+    distinct: bool = False,
 ) -> DataFrame:
     """One (`ids`, annee, num_trimestre, `value`) row per cell of the `period_columns`.
 
-    Each name is parsed once, when the plan is built, and not again for every row.
+    NaN becomes null. With `distinct`, wide rows with the same `ids` and cells count once.
     """
     periods = period_columns(wide.columns, pattern, mark)
     cells = F.array(*[column(name).try_cast("double") for name in periods]).cast("array<double>")
     calendar = F.expr(f"array({', '.join(map(str, periods.values()))})")
     period = calendar.cast("array<struct<annee: int, num_trimestre: int>>")[F.col("_period")]
     kept = [column(name) for name in ids]
-    return wide.select(*kept, F.posexplode(cells).alias("_period", value)).select(
+    packed = wide.select(*kept, F.transform(cells, nan_to_null).alias("_cells"))
+    if distinct:
+        packed = packed.distinct()
+    long = packed.select(*kept, F.posexplode_outer("_cells").alias("_period", value))
+    return long.where("_period IS NOT NULL").select(
         *kept, period["annee"].alias("annee"), period["num_trimestre"].alias("num_trimestre"), value
     )

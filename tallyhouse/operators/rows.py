@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import and_, or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -49,12 +50,12 @@ def _filled(names: Sequence[str]) -> list[Column]:
 def drop_empty_rows(table: DataFrame, content: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows whose `content` columns, by default all, are all null."""
     filled = _filled(table.columns if content is None else content)
-    return table.where(reduce(lambda a, b: a | b, filled, F.lit(False)))
+    return table.where(reduce(or_, filled, F.lit(False)))
 
 
 def drop_null_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows in which any of `keys` is null."""
-    return table.where(reduce(lambda a, b: a & b, _filled(keys), F.lit(True)))
+    return table.where(reduce(and_, _filled(keys), F.lit(True)))
 
 
 def drop_incomplete_rows(table: DataFrame) -> DataFrame:

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.charsets import decode_marked_utf_8
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import latest_by
-from tallyhouse.plans.cleaning import (
-    OK,
-    OUTPUT_SUFFIX,
-    assess_files,
-    clean_lines,
-    with_collisions,
-)
+from tallyhouse.plans.cleaning import OK, OUTPUT_SUFFIX, assess_files, clean_lines, with_collisions
 from tallyhouse.sinks.csv_files import write_named_files
 from tallyhouse.sources.folder import list_folder, read_raw_files, with_bytes
 from tallyhouse.sources.records import NOT_FETCHED, explode_cells, read_records

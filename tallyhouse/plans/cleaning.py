@@ -8,25 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import join_fields
-from tallyhouse.functions.text import (
-    normal_header,
-    null_if_empty,
-    null_if_missing,
-    repair,
-    trim_space,
-)
+from tallyhouse.functions.text import normal_header, null_if_empty, null_if_missing, repair, trim_space
 from tallyhouse.operators.columns import column, normalize_headers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import renumber
 from tallyhouse.operators.rows import dedupe_rows, drop_empty_rows, repair_text, trim_text
 from tallyhouse.sources.folder import XLS, extension, read_raw_files, select_files, stem
-from tallyhouse.sources.records import (
-    data_records,
-    open_files,
-    record_cells,
-    share_out,
-    split_by_size,
-)
+from tallyhouse.sources.records import data_records, open_files, record_cells, share_out, split_by_size
 
 OK, FAILED, UNSUPPORTED, COLLISION = "ok", "failed", "unsupported", "collision"
 OUTPUT_SUFFIX = "_clean.csv"

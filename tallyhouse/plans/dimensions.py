@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aliases import alias_table
 from tallyhouse.operators.columns import rename_columns, tag_literals
 from tallyhouse.operators.constraints import conform_to_schema
-from tallyhouse.operators.joins import Lookup, lookup_foreign_key
+from tallyhouse.operators.joins import lookup_foreign_key
 from tallyhouse.operators.rows import distinct_members, drop_incomplete_rows, drop_null_keys
 from tallyhouse.plans.schema import CANDIDATES, PARTIES
 from tallyhouse.sources.seed import read_seed
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.store import Store
 
+NAMES = ("nom", "prenom")
+
 
 def party_dimension(labels: DataFrame) -> DataFrame:
     """The distinct, complete pairs of party name and bloc, numbered by first `line_no`.
@@ -66,13 +68,10 @@ def candidate_details(spark: SparkSession, source: str, *details: str) -> DataFr
     return entries.select(F.col("entry_no").alias("candidat_id"), *details)
 
 
-def candidates_by_label(spark: SparkSession, source: str, *details: str) -> Lookup:
-    """The lookup from an upper-case `label` to `candidat_id` and any `candidate_details`.
+def candidate_aliases(spark: SparkSession, source: str, *details: str) -> DataFrame:
+    """Each `alias` that leads to a candidate, with `candidat_id` and any `candidate_details`.
 
-    The details are joined to the spellings and not to the votes, so the votes need one join.
+    The details are joined to the aliases and not to the votes, so the votes need only one join.
     """
-    aliases = drop_null_keys(build_alias_table(spark, source), ["candidat_id"])
-    known = aliases.select(F.col("alias").alias("label"), "candidat_id")
-    if details:
-        known = known.join(candidate_details(spark, source, *details), "candidat_id")
-    return Lookup(known, ["label"])
+    aliases = drop_null_keys(build_alias_table(spark, source), ["candidat_id"]).drop("origin")
+    return aliases.join(candidate_details(spark, source, *details), "candidat_id") if details else aliases

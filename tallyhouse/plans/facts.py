@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import round_to_int
+from tallyhouse.operators.aliases import resolve_headers
 from tallyhouse.operators.constraints import conform_to_schema
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.keys import surrogate_key
-from tallyhouse.plans.dimensions import candidates_by_label
-from tallyhouse.plans.layouts import MUNICIPAL, PRESIDENTIAL, Election
-from tallyhouse.plans.lines import distinct_lines, explode_columns
+from tallyhouse.operators.rows import drop_null_keys
+from tallyhouse.plans.dimensions import NAMES, candidate_aliases
+from tallyhouse.plans.layouts import (
+    MUNICIPAL,
+    PRESIDENTIAL,
+    Election,
+    is_vote_column,
+    load_rank,
+    vote_label,
+    with_layout,
+)
+from tallyhouse.plans.lines import all_headers, distinct_lines, explode_columns
 from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.seed import read_seed
 from tallyhouse.sources.tables import read_table
@@ -22,51 +32,47 @@ from tallyhouse.storage.store import Store
 
 # Facts are numbered file by file, and in each file column by column.
 LOAD_ORDER = ("load_no", "load_rank", "line_id", "col_no")
-NAMES = ("nom", "prenom")
 
 
-def declared_files(spark: SparkSession, source: str, election: Election) -> Lookup:
+def declared_files(spark: SparkSession, source: str, *elections: Election) -> Lookup:
     """The lookup from `fichier` to its manifest rows. A file declared twice has two."""
-    manifest = read_seed(spark, source, "election_manifest")
-    declared = manifest.where(F.col("scrutin") == election.scrutin).selectExpr(
-        "fichier", "load_no", "annee", "tour AS num_tour", "listes"
-    )
-    return Lookup(declared, ["fichier"])
+    manifest = with_layout(read_seed(spark, source, "election_manifest"))
+    declared = manifest.where(F.col("scrutin").isin([election.scrutin for election in elections]))
+    return Lookup(declared.withColumnRenamed("tour", "num_tour").drop("ville"), ["fichier"])
 
 
-def facts_of_lines(
-    lines: DataFrame, election: Election, declared: Lookup, candidates: Lookup
-) -> DataFrame:
+def candidates_by_header(lines: DataFrame, election: Election, aliases: DataFrame) -> Lookup:
+    """The lookup from each `colonne` of the lines, in each possible `layout`, to its candidate."""
+    headers = all_headers(lines).withColumn("layout", F.explode(F.lit(list(election.layouts))))
+    return resolve_headers(headers, vote_label("colonne"), aliases)
+
+
+def facts_of_lines(lines: DataFrame, declared: Lookup, candidates: Lookup) -> DataFrame:
     """The facts of distinct lines, with the `LOAD_ORDER` columns in place of an id.
 
     Undeclared files, unselected columns and unknown labels give none.
     """
     cells = explode_columns(declared.join(lines.select("line_id", "fichier", "colonnes")))
-    header = F.col("colonne")
-    votes = cells.where(election.selects(header)).select(
-        "load_no",
-        election.load_rank(header, F.col("col_no")).alias("load_rank"),
-        "line_id",
-        "col_no",
-        election.label(header).alias("label"),
-        round_to_int(F.col("valeur")).alias("nb_voix"),
-        "num_tour",
-        "annee",
+    votes = cells.where(is_vote_column("colonne")).withColumns(
+        {"load_rank": load_rank("colonne"), "nb_voix": round_to_int(F.col("valeur"))}
     )
-    return candidates.join(votes).drop("label")
+    resolved = candidates.join(votes.select(*candidates.on, *LOAD_ORDER, "nb_voix", "num_tour", "annee"))
+    return drop_null_keys(resolved, ["candidat_id"]).drop(*candidates.on)
 
 
 def read_facts(
-    spark: SparkSession, source: str, election: Election, candidates: Lookup | None = None
+    spark: SparkSession, source: str, election: Election, aliases: DataFrame | None = None
 ) -> DataFrame:
     """The unnumbered facts in the source tables for one kind of election."""
-    lines = distinct_lines(read_table(spark, source, election.lines), "fichier", "colonnes")
+    lines = read_table(spark, source, election.lines)
+    if aliases is None:
+        aliases = candidate_aliases(spark, source, *NAMES)
     declared, candidates = side_by_side(
         spark,
         lambda: declared_files(spark, source, election),
-        lambda: candidates or candidates_by_label(spark, source, *NAMES),
+        lambda: candidates_by_header(lines, election, aliases),
     )
-    return facts_of_lines(lines, election, declared, candidates)
+    return facts_of_lines(distinct_lines(lines, "fichier", "colonnes"), declared, candidates)
 
 
 def file_report(manifest: DataFrame, statuses: DataFrame, facts: DataFrame) -> DataFrame:

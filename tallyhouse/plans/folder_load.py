@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero, text_to_int
+from tallyhouse.operators.aliases import resolve_headers
 from tallyhouse.operators.keys import surrogate_key
-from tallyhouse.operators.rows import union_batches
+from tallyhouse.operators.rows import drop_null_keys, union_batches
 from tallyhouse.plans import deliveries
 from tallyhouse.plans.clean_folder import CleanFolder
-from tallyhouse.plans.dimensions import candidate_dimension, candidates_by_label, party_dimension
-from tallyhouse.plans.facts import NAMES, file_report
+from tallyhouse.plans.dimensions import NAMES, candidate_aliases, candidate_dimension, party_dimension
+from tallyhouse.plans.facts import declared_files, file_report
 from tallyhouse.plans.indicators import SERIES, TOWN_QUARTER, UNEMPLOYMENT, attach_series, indicator_table
-from tallyhouse.plans.layouts import ELECTIONS, Election
+from tallyhouse.plans.layouts import ELECTIONS, Election, vote_label
 from tallyhouse.plans.schema import CANDIDATES, INDICATORS, PARTIES
 from tallyhouse.plans.warehouse import Builders, WarehouseLoad, warehouse_report
 from tallyhouse.runtime import side_by_side
@@ -26,22 +27,34 @@ from tallyhouse.storage.store import Store
 
 DECLARED_FILES = "declared_files"
 
+_ORDER = ("load_no", "load_rank", "row_no", "col_no")
+
 
 def _folder_facts(folder: CleanFolder, lists: str) -> DataFrame:
-    manifest = read_seed(folder.spark, lists, "election_manifest")
-    votes, candidates = side_by_side(
-        folder.spark,
-        lambda: deliveries.declared_votes(folder.records(), manifest),
-        lambda: candidates_by_label(folder.spark, lists, *NAMES),
+    """The headers come from the folder's report, so each file is read only once."""
+    spark = folder.spark
+    headers = folder.report().select(F.explode("headers").alias("header"), "rows_out").dropna()
+    layouts = [layout for election in ELECTIONS for layout in election.layouts]
+    declared, candidates = side_by_side(
+        spark,
+        lambda: declared_files(spark, lists, *ELECTIONS),
+        lambda: resolve_headers(
+            headers.withColumn("layout", F.explode(F.lit(layouts))),
+            vote_label("header"),
+            candidate_aliases(spark, lists, *NAMES),
+            weight="rows_out",
+        ),
+    )
+    votes = deliveries.declared_votes(folder.records(), declared).select(
+        *candidates.on, *_ORDER, "scrutin", "annee", "num_tour", text_to_int(F.col("value")).alias("nb_voix")
     )
-    counted = votes.withColumn("nb_voix", text_to_int(F.col("value"))).drop("bureau", "value")
-    return candidates.join(counted).drop("label")
+    return drop_null_keys(candidates.join(votes), ["candidat_id"]).drop(*candidates.on)
 
 
 def _result_builders(facts: DataFrame) -> Builders:
     def numbered(election: Election) -> DataFrame:
         own = facts.where(F.col("scrutin") == election.scrutin).drop("scrutin")
-        return surrogate_key(own, ["load_no", "load_rank", "row_no", "col_no"])
+        return surrogate_key(own, _ORDER)
 
     return {election.results.name: partial(numbered, election) for election in ELECTIONS}
 

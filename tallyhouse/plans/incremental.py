@@ -33,7 +33,12 @@ _YEAR_PART = "year_"
 
 
 def _year_part() -> Column:
-    return F.format_string(f"{_YEAR_PART}%s", "annee")
+    return F.concat_ws("", F.lit(_YEAR_PART), "annee")
+
+
+def _by_year(rows: DataFrame) -> DataFrame:
+    """Gather the rows of a year, so that not every task writes a small file for every year."""
+    return rows.hint("rebalance", "annee")
 
 
 def append_numbered(store: Store, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -143,7 +148,7 @@ def merge_indicators(store: Store, delivered: DataFrame) -> DataFrame:
         INDICATOR_SERIES,
         revisions,
         _year_part(),
-        lambda stored, new: stored.join(new, list(SERIES_KEY), "left_anti").unionByName(new),
+        lambda stored, new: _by_year(stored.join(new, list(SERIES_KEY), "left_anti").unionByName(new)),
     )
     store.publish({INDICATOR_SERIES: merged})
     action = (
@@ -161,7 +166,7 @@ def merge_indicator_files(spark: SparkSession, source: str, target: str | None =
     A new `target` starts with the crime, poverty and income tables.
     """
     store = Store(spark, target)
-    initial = known_values(stack_series(read_series(spark, source)))
+    initial = _by_year(known_values(stack_series(read_series(spark, source))))
     _, delivered = side_by_side(
         spark,
         lambda: store.start_with(INDICATOR_SERIES, initial, _year_part()),

@@ -15,7 +15,7 @@ from tallyhouse.operators.columns import rename_columns
 from tallyhouse.operators.constraints import conform_to_schema
 from tallyhouse.operators.joins import join_left_composite
 from tallyhouse.operators.keys import surrogate_key
-from tallyhouse.operators.rows import dedupe_rows, filter_equals, nans_to_nulls, union_batches
+from tallyhouse.operators.rows import dedupe_rows, filter_equals, union_batches
 from tallyhouse.plans.schema import INDICATORS
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.store import Store
@@ -46,10 +46,10 @@ _ID_ORDER = (
 )
 
 
-def long_unemployment(wide: DataFrame) -> DataFrame:
+def long_unemployment(wide: DataFrame, distinct: bool = False) -> DataFrame:
     """One row per zone row and quarter column, found by name. NaN becomes null."""
     zone = ["ze2020", "libze2020"]
-    return nans_to_nulls(reshape.unpivot_periods(wide, zone, UNEMPLOYMENT, TABLE_PERIOD, mark=None))
+    return reshape.unpivot_periods(wide, zone, UNEMPLOYMENT, TABLE_PERIOD, mark=None, distinct=distinct)
 
 
 def _by_town(long: DataFrame) -> DataFrame:
@@ -111,8 +111,8 @@ def indicator_table(aligned: DataFrame) -> DataFrame:
 
 def aligned_indicators(spark: SparkSession, source: str, zone: str | None = None) -> DataFrame:
     """The four source series side by side, for each town and quarter that unemployment covers."""
-    wide = dedupe_rows(read_table(spark, source, "unemployment_wide"))
-    return attach_series(_by_town(long_unemployment(wide)), read_series(spark, source), zone)
+    spine = long_unemployment(read_table(spark, source, "unemployment_wide"), distinct=True)
+    return attach_series(_by_town(spine), read_series(spark, source), zone)
 
 
 def unpivot_periods(spark: SparkSession, source: str) -> DataFrame:

@@ -1,15 +1,10 @@
-"""Which columns of a wide result file hold votes, and for whom.
-
-The expressions read a manifest row's `annee` and `listes` beside the header that they are given.
-"""
+"""Which columns of a wide result file hold votes, and for whom."""
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import VOTE_PREFIX, normalize_label
@@ -17,6 +12,9 @@ from tallyhouse.functions.text import snake_header
 from tallyhouse.operators.constraints import TableSpec
 from tallyhouse.plans.schema import MUNICIPAL_RESULTS, PRESIDENTIAL_RESULTS
 
+# The vote columns are all that do not describe the station, those with the vote prefix, or those
+# that the manifest lists.
+PLAIN, PREFIXED, LISTED = "plain", "prefixed", "listed"
 PREFIXED_LAYOUT_YEAR = 2017
 
 # The columns of a presidential file that describe the station and its turnout.
@@ -39,58 +37,50 @@ STATION_COLUMNS = (
 
 
 @dataclass(frozen=True)
-class Election(ABC):
-    """A kind of election: its name in the manifest, its source table and its result table."""
+class Election:
+    """A kind of election: its name in the manifest, its source and result tables, and its layouts."""
 
     scrutin: str
     lines: str
     results: TableSpec
+    layouts: tuple[str, ...]
 
-    @abstractmethod
-    def selects(self, header: Column) -> Column:
-        """Whether the column is to be loaded; null means no."""
-
-    @abstractmethod
-    def label(self, header: Column) -> Column:
-        """The search key of a selected column."""
-
-    @abstractmethod
-    def load_rank(self, header: Column, col_no: Column) -> Column:
-        """The order in which a file's selected columns are loaded."""
-
-
-class _OneColumnPerCandidate(Election):
-    """Every further column names a candidate; in one year only those with the vote prefix do."""
-
-    def selects(self, header: Column) -> Column:
-        return (F.col("annee") != PREFIXED_LAYOUT_YEAR) | header.startswith(VOTE_PREFIX)
-
-    def label(self, header: Column) -> Column:
-        prefixed = F.when(F.col("annee") == PREFIXED_LAYOUT_YEAR, normalize_label(header, VOTE_PREFIX))
-        return prefixed.otherwise(normalize_label(header))
-
-    def load_rank(self, header: Column, col_no: Column) -> Column:
-        return col_no
 
+PRESIDENTIAL = Election("presidentielle", "presidential_lines", PRESIDENTIAL_RESULTS, (PLAIN, PREFIXED))
+MUNICIPAL = Election("municipale", "municipal_lines", MUNICIPAL_RESULTS, (LISTED,))
+ELECTIONS = (PRESIDENTIAL, MUNICIPAL)
 
-class _DeclaredLists(Election):
-    """Only the lists that the manifest names are loaded, in the order in which it names them."""
 
-    def selects(self, header: Column) -> Column:
-        return F.array_contains("listes", snake_header(header))
+def with_layout(manifest: DataFrame) -> DataFrame:
+    """The rows of a known `scrutin`, with the `layout` that it and their `annee` imply."""
+    layout = (
+        F.when(F.col("scrutin") == MUNICIPAL.scrutin, LISTED)
+        .when(F.col("annee") == PREFIXED_LAYOUT_YEAR, PREFIXED)
+        .otherwise(PLAIN)
+    )
+    known = manifest.where(F.col("scrutin").isin([election.scrutin for election in ELECTIONS]))
+    return known.withColumn("layout", layout)
 
-    def label(self, header: Column) -> Column:
-        return normalize_label(snake_header(header))
 
-    def load_rank(self, header: Column, col_no: Column) -> Column:
-        return F.array_position("listes", snake_header(header)).cast("int")
+def vote_label(header: str) -> Column:
+    """The search key of a vote column under its row's `layout`."""
+    return (
+        F.when(F.col("layout") == LISTED, normalize_label(snake_header(header)))
+        .when(F.col("layout") == PREFIXED, normalize_label(header, VOTE_PREFIX))
+        .otherwise(normalize_label(header))
+    )
 
 
-PRESIDENTIAL = _OneColumnPerCandidate("presidentielle", "presidential_lines", PRESIDENTIAL_RESULTS)
-MUNICIPAL = _DeclaredLists("municipale", "municipal_lines", MUNICIPAL_RESULTS)
-ELECTIONS = (PRESIDENTIAL, MUNICIPAL)
+def is_vote_column(header: str) -> Column:
+    """Whether its row's `layout` and `listes` select the column for loading; null means no."""
+    return (
+        F.when(F.col("layout") == LISTED, F.array_contains("listes", snake_header(header)))
+        .when(F.col("layout") == PREFIXED, F.col(header).startswith(VOTE_PREFIX))
+        .otherwise(True)
+    )
 
 
-def by_scrutin(rule: Callable[[Election], Column]) -> Column:
-    """Apply to each row the rule of the kind of election in its `scrutin`."""
-    return F.coalesce(*[F.when(F.col("scrutin") == kind.scrutin, rule(kind)) for kind in ELECTIONS])
+def load_rank(header: str) -> Column:
+    """The order in which a file's vote columns are loaded: that of `listes`, or else of `col_no`."""
+    listed = F.array_position("listes", snake_header(header)).cast("int")
+    return F.when(F.col("layout") == LISTED, listed).otherwise(F.col("col_no"))

@@ -46,6 +46,11 @@ def current_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return latest.select(*STATION_ROUND, *columns)
 
 
+def all_headers(lines: DataFrame, *columns: str) -> DataFrame:
+    """The `colonne` of every cell, with its line's `columns`. Nothing else is read from the table."""
+    return lines.select(*columns, F.explode("colonnes.colonne").alias("colonne"))
+
+
 def explode_columns(lines: DataFrame) -> DataFrame:
     """Replace `colonnes` by one (col_no, colonne, valeur) row per element, counting from 1."""
     kept = [name for name in lines.columns if name != "colonnes"]

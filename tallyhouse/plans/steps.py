@@ -15,7 +15,7 @@ from tallyhouse.plans.dimensions import build_alias_table, party_dimension
 from tallyhouse.plans.facts import LOAD_ORDER, read_facts
 from tallyhouse.plans.incremental import append_numbered
 from tallyhouse.plans.indicators import DEFAULT_ZONE, long_unemployment
-from tallyhouse.plans.layouts import ELECTIONS, MUNICIPAL, PRESIDENTIAL
+from tallyhouse.plans.layouts import ELECTIONS, MUNICIPAL, PRESIDENTIAL, vote_label, with_layout
 from tallyhouse.plans.lines import (
     MUNICIPAL_COUNTS,
     STATION,
@@ -158,14 +158,15 @@ def unemployment_periods(spark: SparkSession, source: str) -> DataFrame:
 def presidential_labels(spark: SparkSession, source: str) -> DataFrame:
     """Each presidential cell's header with the search key that the load makes of it."""
     cells = explode_columns(read_table(spark, source, "presidential_lines"))
-    return cells.select("line_id", "col_no", "colonne", PRESIDENTIAL.label(F.col("colonne")).alias("label"))
+    laid_out = with_layout(cells.withColumn("scrutin", F.lit(PRESIDENTIAL.scrutin)))
+    return laid_out.select("line_id", "col_no", "colonne", vote_label("colonne").alias("label"))
 
 
 def resolved_municipal_headers(spark: SparkSession, source: str) -> DataFrame:
     """Each municipal cell's header with the candidate that it leads to, or null."""
     cells = explode_columns(read_table(spark, source, "municipal_lines"))
-    headers = cells.select("line_id", "col_no", "colonne")
-    return aliases.resolve_aliases(headers, snake_header("colonne"), build_alias_table(spark, source))
+    headers = cells.select("line_id", "col_no", "colonne", snake_header("colonne").alias("label"))
+    return aliases.resolve_aliases(headers, "label", build_alias_table(spark, source)).drop("label")
 
 
 def results_with_lists(spark: SparkSession, source: str) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import round_to_int, sum_or_zero
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.rows import union_batches
-from tallyhouse.plans.dimensions import candidate_details, candidates_by_label
+from tallyhouse.plans.dimensions import candidate_aliases, candidate_details
 from tallyhouse.plans.facts import declared_files
-from tallyhouse.plans.layouts import ELECTIONS, Election
+from tallyhouse.plans.layouts import ELECTIONS, Election, is_vote_column, vote_label
+from tallyhouse.plans.lines import all_headers
 from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.folder import FORMATS, extension, stem
 from tallyhouse.sources.seed import read_seed
@@ -76,38 +77,40 @@ def column_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def column_fates(columns: DataFrame, election: Election, declared: Lookup, candidates: Lookup) -> DataFrame:
+def column_fates(columns: DataFrame, declared: Lookup, aliases: Lookup) -> DataFrame:
     """Each (fichier, colonne) row per manifest row, with the `reason` why it is dropped, or null."""
-    header = F.col("colonne")
-    labelled = declared.join(columns).withColumn("label", election.label(header))
+    labelled = declared.join(columns).withColumns(
+        {"alias": vote_label("colonne"), "is_selected": is_vote_column("colonne")}
+    )
     unresolved = F.when(F.col("candidat_id").isNull(), "unresolved")
-    reason = F.when(election.selects(header), unresolved).otherwise("not_selected")
-    return candidates.join(labelled, "left").withColumn("reason", reason)
+    reason = F.when(F.col("is_selected"), unresolved).otherwise("not_selected")
+    needed = labelled.select(*columns.columns, "annee", "num_tour", "alias", "is_selected")
+    return aliases.join(needed, "left").withColumn("reason", reason)
 
 
-Fates = Callable[[DataFrame], DataFrame]
+def _alias_lookup(spark: SparkSession, source: str) -> Lookup:
+    return Lookup(candidate_aliases(spark, source), ["alias"])
 
 
 def _for_both_elections(
     spark: SparkSession,
     source: str,
-    candidates: Lookup,
-    report: Callable[[DataFrame, Fates], DataFrame],
+    aliases: Lookup,
+    report: Callable[[DataFrame, Lookup, Lookup], DataFrame],
 ) -> DataFrame:
-    """`report(lines, fates)` for each kind of election, under its `scrutin`."""
+    """`report(lines, declared, aliases)` for each kind of election, under its `scrutin`."""
 
     def for_one(election: Election) -> DataFrame:
-        declared = declared_files(spark, source, election)
-        fates = partial(column_fates, election=election, declared=declared, candidates=candidates)
-        rows = report(read_table(spark, source, election.lines), fates)
-        return rows.select(F.lit(election.scrutin).alias("scrutin"), "*")
+        lines, declared = read_table(spark, source, election.lines), declared_files(spark, source, election)
+        return report(lines, declared, aliases).select(F.lit(election.scrutin).alias("scrutin"), "*")
 
     return union_batches(side_by_side(spark, *[partial(for_one, kind) for kind in ELECTIONS]))
 
 
-def _dropped_labels(lines: DataFrame, fates: Fates) -> DataFrame:
+def _dropped_labels(lines: DataFrame, declared: Lookup, aliases: Lookup) -> DataFrame:
+    columns = settle(column_totals(lines).where("n_cells > 0").drop("rows_in", "n_lines"))
     return (
-        fates(column_totals(lines).where("n_cells > 0"))
+        column_fates(columns, declared, aliases)
         .where("reason IS NOT NULL")
         .groupBy("annee", F.col("num_tour").alias("tour"), "colonne", "reason")
         .agg(
@@ -120,13 +123,13 @@ def _dropped_labels(lines: DataFrame, fates: Fates) -> DataFrame:
 
 def dropped_label_report(spark: SparkSession, source: str) -> DataFrame:
     """The columns of declared files that give no facts, why, and how many votes go with them."""
-    return _for_both_elections(spark, source, candidates_by_label(spark, source), _dropped_labels)
+    return _for_both_elections(spark, source, _alias_lookup(spark, source), _dropped_labels)
 
 
-def _reconciliation(lines: DataFrame, fates: Fates) -> DataFrame:
+def _reconciliation(lines: DataFrame, declared: Lookup, aliases: Lookup) -> DataFrame:
     columns = settle(column_totals(lines))
     received = columns.withColumnRenamed("votes", "source_votes")
-    loaded = fates(columns).where("reason IS NULL")
+    loaded = column_fates(columns, declared, aliases).where("reason IS NULL")
     both = received.unionByName(
         loaded.selectExpr("fichier", "n_cells AS n_facts", "votes AS loaded_votes"),
         allowMissingColumns=True,
@@ -140,19 +143,19 @@ def _reconciliation(lines: DataFrame, fates: Fates) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Each result file from rows received to facts loaded, to find lost and doubled votes."""
-    return _for_both_elections(spark, source, candidates_by_label(spark, source), _reconciliation)
+    return _for_both_elections(spark, source, _alias_lookup(spark, source), _reconciliation)
 
 
-def _credited_candidates(lines: DataFrame, fates: Fates) -> DataFrame:
-    columns = lines.select("fichier", F.explode("colonnes.colonne").alias("colonne")).distinct()
-    return fates(columns).where("reason IS NULL").select("candidat_id")
+def _credited_candidates(lines: DataFrame, declared: Lookup, aliases: Lookup) -> DataFrame:
+    columns = settle(all_headers(lines, "fichier").distinct())
+    return column_fates(columns, declared, aliases).where("reason IS NULL").select("candidat_id")
 
 
 def candidates_without_facts(spark: SparkSession, source: str) -> DataFrame:
     """The register entries that get no vote fact, and whether any spelling still leads to them."""
-    candidates = candidates_by_label(spark, source)
-    credited = _for_both_elections(spark, source, candidates, _credited_candidates)
-    spellings = candidates.table.groupBy("candidat_id").agg(F.count("*").alias("n_aliases"))
+    aliases = _alias_lookup(spark, source)
+    credited = _for_both_elections(spark, source, aliases, _credited_candidates)
+    spellings = aliases.table.groupBy("candidat_id").agg(F.count("*").alias("n_aliases"))
     return (
         candidate_details(spark, source, "libelle")
         .join(credited.select("candidat_id").distinct(), "candidat_id", "left_anti")

@@ -10,6 +10,7 @@ from tallyhouse.operators.aliases import entry_aliases, generated_aliases, winni
 from tallyhouse.operators.graph import follow_links, with_component
 from tallyhouse.operators.joins import Lookup, lookup
 from tallyhouse.operators.similarity import close_spellings
+from tallyhouse.plans.lines import all_headers
 from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.seed import read_seed
 from tallyhouse.sources.tables import read_table
@@ -50,8 +51,7 @@ def alias_suggestions(spark: SparkSession, source: str) -> DataFrame:
     targets = entries.groupBy(list_name("libelle").alias("target")).agg(
         F.max("entry_no").alias("candidat_id")
     )
-    lines = read_table(spark, source, "municipal_lines")
-    headers = lines.select(F.explode("colonnes.colonne").alias("colonne")).dropna().distinct()
+    headers = all_headers(read_table(spark, source, "municipal_lines")).dropna().distinct()
     labels = headers.select(list_name("colonne").alias("label")).distinct()
     unknown = labels.join(targets, F.col("label") == F.col("target"), "left_anti")
     rank = F.row_number().over(Window.partitionBy("label").orderBy("distance", "target"))

@@ -95,8 +95,7 @@ class Store:
     def stage_parts(self, name: str, rows: DataFrame, part: Column) -> Table:
         """Write one part per value of `part`, a plain word, so each can be replaced alone."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        divided = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        divided.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
         parts = {
             child.removeprefix(f"{_PART}="): f"{folder}/{child}"
             for child in Location(self.spark, f"{self.root}/{folder}").names()

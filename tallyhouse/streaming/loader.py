@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.joins import Lookup
-from tallyhouse.plans.dimensions import candidates_by_label
-from tallyhouse.plans.facts import declared_files, facts_of_lines
+from tallyhouse.plans.dimensions import candidate_aliases
+from tallyhouse.plans.facts import candidates_by_header, declared_files, facts_of_lines
 from tallyhouse.plans.layouts import MUNICIPAL, Election
+from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import settle
+from tallyhouse.storage.scratch import settle, settle_as_table
 from tallyhouse.storage.store import Store, Table
 from tallyhouse.streaming.batches import publish_each_batch
 from tallyhouse.streaming.replay import replay
@@ -21,15 +21,22 @@ FACTS = "vote_facts"
 
 
 def load_arriving_lines(
-    lines: DataFrame, store: Store, election: Election, declared: Lookup, candidates: Lookup
+    lines: DataFrame, store: Store, lists: str, election: Election = MUNICIPAL
 ) -> DataStreamWriter:
-    """Append the facts of each line once.
+    """Append the facts of each line once, by the manifest, register and overrides in `lists`.
 
-    A repeat may come at any time, so there is no watermark: the state keeps every `line_id`.
+    These are read when the stream starts. A repeat may come at any time, so there is no
+    watermark: the state keeps every `line_id`.
     """
+    declared, aliases = side_by_side(
+        store.spark,
+        lambda: declared_files(store.spark, lists, election),
+        lambda: settle_as_table(candidate_aliases(store.spark, lists)),
+    )
 
     def stage(batch: DataFrame) -> dict[str, Table]:
-        facts = facts_of_lines(settle(batch), election, declared, candidates)
+        batch = settle(batch)
+        facts = facts_of_lines(batch, declared, candidates_by_header(batch, election, aliases))
         return {FACTS: store.stage_append(FACTS, facts.drop("load_rank"))}
 
     new = lines.select("line_id", "fichier", "colonnes").dropDuplicates(["line_id"])
@@ -42,11 +49,5 @@ def stream_municipal_facts(spark: SparkSession, source: str, target: str | None
     A fact is identified by its manifest row, line and column, which no arrival order changes.
     """
     store = Store(spark, target)
-    job = partial(
-        load_arriving_lines,
-        election=MUNICIPAL,
-        declared=declared_files(spark, source, MUNICIPAL),
-        candidates=candidates_by_label(spark, source),
-    )
-    replay(read_table(spark, source, MUNICIPAL.lines), store, job)
+    replay(read_table(spark, source, MUNICIPAL.lines), store, partial(load_arriving_lines, lists=source))
     return store.read(FACTS)

@@ -20,7 +20,8 @@ def run_definition(name: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(source).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}', can_have_nan = true)")
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 

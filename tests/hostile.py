@@ -68,7 +68,7 @@ PARTIES = [
     ("Ailleurs", "AUTRE"),
 ]
 
-SERIES = "ville;annee;trimestre;taux_pauvrete\n"
+SERIES = b"ville;annee;trimestre;taux_pauvrete\n"
 RESULT = 'Bureaux;Inscrits;Ana Bel;NB_VOIX_ÉD_ROY;Cœur vif; UNIS POUR TOUS\n"1; €";9;2.5;-2.5;230.0;NA\n'
 RESULT += "2;9;2147483647.5;+0;1e3;1,5\n2;9;2147483647.49;007;.5;3\n"
 FILES = {
@@ -98,8 +98,8 @@ FILES = {
     "zones.csv": b"LIBZE2020;2019-T4;2020-t1;note\nAix;7.5;7,5;x\n;;8;\n",
     "bad zones.csv": b"libze2020;2019-t4;2019-t5\nAix;1;2\n",
     "labels.csv": "bloc;signification\nAUBE;Aurore\nCIME;Cèdre\nAUBE;Aurore \n;Vide\n".encode(),
-    "series.csv": (SERIES + "Aix;2019.0;3.5;1\nAix;2019;4;2\nGy;2020;5;1\n;2020;1;1\nGy;2020;1;1,5\n").encode(),
-    "later.csv": (SERIES + "Aix;2019;4;\nGy;1999;1;3\nGy;9999999999;1;3\nGy;2011;1;2.5\n").encode(),
+    "series.csv": SERIES + b"Aix;2019.0;3.5;1\nAix;2019;4;2\nGy;2020;5;1\n;2020;1;1\nGy;2020;1;1,5\n",
+    "later.csv": SERIES + b"Aix;2019;4;\nGy;1999;1;3\nGy;9999999999;1;3\nGy;2011;1;2.5\n",
     "twin.xlsx": workbook(["a", "b"], ["1", "2"]),
 }
 
