@@ -13,7 +13,6 @@ from tallyhouse.analytics.votes import BLOCS, SHARES, bloc_shares, first_round_b
 from tallyhouse.models.fitting import dot, mean_error, moments, report_evaluation, small_table
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.lines import STATION
-from tallyhouse.runtime import shuffle_partitions
 from tallyhouse.storage.scratch import settle, settle_and_measure
 from tallyhouse.storage.store import Store
 
@@ -25,6 +24,7 @@ AXES = 2
 TOWN_PRIOR, STATION_PRIOR = 1.0, 0.5
 
 _PROFILE = ("annee", *STATION)
+_PROFILES_PER_PARTITION, _MAX_PARTITIONS = 25_000, 4096
 
 
 def station_profiles(spark: SparkSession, source: str) -> DataFrame:
@@ -36,10 +36,12 @@ def station_profiles(spark: SparkSession, source: str) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, store: Store, seed: int = 0) -> DataFrame:
     """Each profile's k-means cluster and distance to its mean; the means go to `station_types`."""
-    # Seeded k-means repeats itself only if it meets the rows in the same partitions and order.
-    ordered = profiles.repartition(shuffle_partitions(store.spark), *_PROFILE)
-    profiles, measured = settle_and_measure(ordered.sortWithinPartitions(*_PROFILE), n=F.count("*"))
-    points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
+    profiles, measured = settle_and_measure(profiles, n=F.count("*"))
+    # Seeded k-means repeats itself only if it meets the rows in the same partitions and order,
+    # so these follow from the data and not from the cluster.
+    partitions = min(measured["n"] // _PROFILES_PER_PARTITION + 1, _MAX_PARTITIONS)
+    ordered = profiles.repartition(partitions, *_PROFILE).sortWithinPartitions(*_PROFILE)
+    points = ordered.withColumn("features", array_to_vector(F.array(*SHARES)))
     if measured["n"]:
         points = KMeans(k=CLUSTERS, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
     else:

@@ -34,7 +34,7 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def count_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Each distinct key with the number of rows that have it, or that their `weight` stands for."""
+    """Each distinct key with the number of rows that have it, or with their total `weight`."""
     return rows.groupBy(*on).agg((F.sum(weight) if weight else F.count("*")).alias(_USES))
 
 
@@ -81,13 +81,16 @@ class Lookup:
         self._usage = settled if _USES in table.columns else None
         self._is_small = self.measured["size"] <= broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, left semi or left anti join of `rows` with the table."""
+    def join(self, rows: DataFrame, how: str = "inner", usage: DataFrame | None = None) -> DataFrame:
+        """An inner, left, left semi or left anti join of `rows` with the table.
+
+        `usage` spares costly rows the count: it is `count_keys` of anything with all their keys.
+        """
         if self._is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         if self._usage is not None:
             return _shuffle_join(rows, self.table, self.on, how, self._usage)
-        usage = settle(count_keys(rows, self.on))
+        usage = settle(count_keys(rows, self.on) if usage is None else usage)
         used = Lookup(self.table.join(usage, self.on, "left_semi"), self.on)
         if used._is_small:
             return used.join(rows, how)

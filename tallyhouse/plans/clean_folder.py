@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.charsets import decode_marked_utf_8
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import latest_by
-from tallyhouse.plans.cleaning import OK, OUTPUT_SUFFIX, assess_files, clean_lines, with_collisions
+from tallyhouse.plans.cleaning import OK, OUTPUT_SUFFIX, assess_files, clean_blocks, with_collisions
 from tallyhouse.sinks.csv_files import write_named_files
 from tallyhouse.sources.folder import list_folder, read_raw_files, with_bytes
 from tallyhouse.sources.records import NOT_FETCHED, explode_cells, read_records
@@ -19,7 +19,7 @@ from tallyhouse.storage.store import Store
 
 _BOOKKEEPING = "_cleaning"
 _RECEIPTS = f"{_BOOKKEEPING}/receipts"
-_FILE_FACTS = ("modified_at", "status", "reason", "output_name", "headers", "rows_in")
+_FILE_FACTS = ("modified_at", "status", "reason", "output_name", "headers", "written_in_run")
 
 
 class CleanFolder:
@@ -47,13 +47,9 @@ class CleanFolder:
         if resume and Location(self.spark, f"{self.path}/{_RECEIPTS}").names():
             finished = settle(self._finished(pending))
             pending = lookup(pending, finished.select("file_path"), ["file_path"], "left_anti")
-        lines = clean_lines(assess_files(pending, read_xls), _FILE_FACTS, gather=True)
-        report = write_named_files(
-            lines.withColumn("written_in_run", F.when(F.col("status") == OK, run)),
-            ["file_path", *_FILE_FACTS, "written_in_run"],
-            self.path,
-            _RECEIPTS,
-        )
+        assessed = assess_files(pending, read_xls)
+        stamped = assessed.withColumn("written_in_run", F.when(F.col("status") == OK, run))
+        report = write_named_files(clean_blocks(stamped, _FILE_FACTS), self.path, _RECEIPTS)
         if finished is not None:
             report = report.unionByName(finished)
         return self._store.replace("report", report)
@@ -100,9 +96,8 @@ class CleanFolder:
 
 def summarize(report: DataFrame, *extra: str) -> DataFrame:
     """A cleaning report's status and row counts per file."""
-    rows_in, rows_out = F.col("rows_in").cast("long"), F.col("rows_out")
-    removed = (rows_in - rows_out).alias("removed")
-    return report.select("file_path", "status", "output_name", rows_in, rows_out, removed, *extra)
+    removed = (F.col("rows_in") - F.col("rows_out")).alias("removed")
+    return report.select("file_path", "status", "output_name", "rows_in", "rows_out", removed, *extra)
 
 
 def clean_directory(

@@ -14,7 +14,15 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import renumber
 from tallyhouse.operators.rows import dedupe_rows, drop_empty_rows, repair_text, trim_text
 from tallyhouse.sources.folder import XLS, extension, read_raw_files, select_files, stem
-from tallyhouse.sources.records import data_records, open_files, record_cells, share_out, split_by_size
+from tallyhouse.sources.records import (
+    block_number,
+    data_records,
+    open_files,
+    record_cells,
+    share_out,
+    split_by_size,
+)
+from tallyhouse.storage.scratch import settle_and_measure
 
 OK, FAILED, UNSUPPORTED, COLLISION = "ok", "failed", "unsupported", "collision"
 OUTPUT_SUFFIX = "_clean.csv"
@@ -71,46 +79,64 @@ def _has_value(line: Column) -> Column:
     return F.octet_length(line) >= F.size("headers")
 
 
-def _lines_of_small_files(files: DataFrame, kept: Sequence[str]) -> DataFrame:
+def _small_and_large(assessed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files with their `_records` as written and the number of these, `rows_in`."""
+    is_ok = F.col("status") == OK
+    files = assessed.withColumn("_records", F.when(is_ok, data_records()).otherwise(F.array()))
+    return split_by_size(files.withColumn("rows_in", F.when(is_ok, F.size("_records").cast("long"))))
+
+
+def _lines_of_small_file() -> Column:
+    """All clean lines of a file, header first, computed in place and without a shuffle."""
     lines = F.array_distinct(F.filter(F.transform("_records", _clean_line), _has_value))
-    with_header = F.concat(F.array(join_fields(F.col("headers"))), lines)
-    return files.select(*kept, F.posexplode(with_header).alias("row_no", "line"))
+    return F.concat(F.array(join_fields(F.col("headers"))), lines)
 
 
 def _lines_of_large_files(files: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """One row per clean line, computed by all tasks, with the `row_no` at which it first occurs."""
     with_header = F.concat(F.array(F.lit(None)), "_records")
     records = files.select("*", F.posexplode(with_header).alias("row_no", "_record"))
     is_header = F.col("row_no") == 0
     line = F.when(is_header, join_fields(F.col("headers"))).otherwise(_clean_line(F.col("_record")))
     # Empty rows are merged like any others and only then dropped, so a line is computed once.
     first_seen = F.when(F.col("_is_header") | _has_value(F.col("line")), F.col("row_no"))
-    distinct = (
+    return (
         share_out(records.drop("text", "_records"))
         .withColumns({"line": line, "_is_header": is_header})
         .groupBy(*kept, "_is_header", "line")
         .agg(F.min(first_seen).alias("row_no"))
-        .where(F.col("row_no").isNotNull())
+        .where("row_no IS NOT NULL")
+        .drop("_is_header")
     )
-    return renumber(distinct.drop("_is_header"), ["file_path"], "row_no", first=0)
 
 
-def clean_lines(assessed: DataFrame, carried: Sequence[str] = (), gather: bool = False) -> DataFrame:
+def clean_lines(assessed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The clean CSV lines of assessed files, as (file_path, `carried`, row_no, line).
 
     Row 0 is the header and exists for every file, also one that cannot be cleaned. Of equal
-    records the first stays, and the kept ones count from 1. `rows_in` may be carried too.
+    records the first stays, and the kept ones count from 1.
+    """
+    (small, large), kept = _small_and_large(assessed), ["file_path", *carried]
+    lines = small.select(*kept, F.posexplode(_lines_of_small_file()).alias("row_no", "line"))
+    shared, measured = settle_and_measure(_lines_of_large_files(large, kept), lines=F.count("*"))
+    if measured["lines"]:
+        lines = lines.unionByName(renumber(shared, ["file_path"], "row_no", first=0))
+    return lines.withColumn("row_no", F.col("row_no").cast("long"))
 
-    Small files are cleaned without any shuffle. The records of large ones are divided among all
-    tasks; `gather` brings each file's lines back into one partition, for writing.
+
+def clean_blocks(assessed: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """The same lines for writing, as (file_path, `carried`, rows_in, block_no, lines).
+
+    A small file is one block. The blocks of a large one are brought into one partition.
     """
-    is_ok = F.col("status") == OK
-    files = assessed.withColumn("_records", F.when(is_ok, data_records()).otherwise(F.array()))
-    small, large = split_by_size(files.withColumn("rows_in", F.when(is_ok, F.size("_records"))))
-    kept = ["file_path", *carried]
-    spread = _lines_of_large_files(large, kept)
-    return _lines_of_small_files(small, kept).unionByName(
-        spread.repartition("file_path") if gather else spread
+    (small, large), kept = _small_and_large(assessed), ["file_path", *carried, "rows_in"]
+    whole = small.select(*kept, F.lit(0).alias("block_no"), _lines_of_small_file().alias("lines"))
+    blocks = (
+        _lines_of_large_files(large, kept)
+        .groupBy(*kept, block_number().alias("block_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"].alias("lines"))
     )
+    return blocks.repartition("file_path").unionByName(whole)
 
 
 def line_cells() -> Column:

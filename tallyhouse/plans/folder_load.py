@@ -45,7 +45,8 @@ def _folder_facts(folder: CleanFolder, lists: str) -> DataFrame:
             weight="rows_out",
         ),
     )
-    votes = deliveries.declared_votes(folder.records(), declared).select(
+    files = folder.report().withColumnRenamed("output_size", "size")
+    votes = deliveries.declared_votes(folder.records(), files, declared).select(
         *candidates.on, *_ORDER, "scrutin", "annee", "num_tour", text_to_int(F.col("value")).alias("nb_voix")
     )
     return drop_null_keys(candidates.join(votes), ["candidat_id"]).drop(*candidates.on)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import codecs
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby, islice, pairwise
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,26 +43,17 @@ def export_csv(table: DataFrame, folder: str, byte_order_mark: bool = False) ->
     table.write.options(**_DIALECT).csv(folder)
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any], list[bytes]]]:
-    """Cut the batches where a file starts, giving each piece with its file's description."""
-    description = {}
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["file"].is_valid()).to_pylist()
-        for start, end in pairwise(sorted({0, *starts, len(batch)})):
-            description = batch["file"][start].as_py() or description
-            yield description, batch["line"][start:end].to_pylist()
-
-
 def _write_each(folder: TaskFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-    for description, pieces in groupby(_pieces(batches), key=itemgetter(0)):
+    all_blocks = (block for batch in batches for block in batch.to_pylist())
+    for description, blocks in groupby(all_blocks, key=itemgetter("file")):
         if description["output_name"] is None:
             yield description
             continue
         with folder.create(description["output_name"]) as stream:
             size, n_lines = stream.write(codecs.BOM_UTF8), 0
-            for _, lines in pieces:
-                size += stream.write(b"\n".join(chain(lines, [b""])))
-                n_lines += len(lines)
+            for block in blocks:
+                size += stream.write(block["text"] + b"\n")
+                n_lines += block["n_lines"]
         yield {**description, "rows_out": n_lines - 1, "output_size": size}
 
 
@@ -79,27 +69,24 @@ def _write_partition(
         yield from receipt.to_batches()
 
 
-def write_named_files(
-    lines: DataFrame, described_by: Sequence[str], folder: str, receipts: str
-) -> DataFrame:
-    """Write each file's lines to `folder`/`output_name`, with a byte-order mark.
+def write_named_files(blocks: DataFrame, folder: str, receipts: str) -> DataFrame:
+    """Write each file's blocks of lines to `folder`/`output_name`, with a byte-order mark.
 
-    Spark's writer cannot name its files, so the tasks write them. `lines` has `file_path`,
-    `row_no` (0 for the header) and `line`, with all lines of a file in one partition, through
-    which they are streamed. A file whose `output_name` is null is not written.
+    Spark's writer cannot name its files, so the tasks write them. `blocks` has `block_no` and
+    `lines`, and columns that describe the file, `file_path` among them. All blocks of a file lie
+    in one partition and are streamed through it. A null `output_name` writes nothing.
 
     The returned frame does the writing when it is computed, and doing it twice is harmless. It
-    has one row per file: the `described_by` columns, `rows_out` and `output_size`. The tasks also
-    leave these rows in the subfolder `receipts` as they go, where they outlive a failed job.
+    has each file's description, `rows_out` and `output_size`. The tasks also leave these rows in
+    the subfolder `receipts` as they go, where they outlive a failed job.
     """
-    schema = lines.select(*described_by).schema.toNullable()
-    schema = schema.add("rows_out", "long").add("output_size", "long")
-    description = F.when(F.col("row_no") == 0, F.struct(*described_by)).alias("file")
-    uri = Location(lines.sparkSession, folder).uri
+    described = blocks.drop("block_no", "lines")
+    schema = described.schema.toNullable().add("rows_out", "long").add("output_size", "long")
+    uri = Location(blocks.sparkSession, folder).uri
     write = partial(_write_partition, uri=uri, receipts=receipts, schema=to_arrow_schema(schema))
-    return (
-        lines.select("file_path", "row_no", description, F.col("line").cast("binary"))
-        .sortWithinPartitions("file_path", "row_no")
-        .select("file", "line")
-        .mapInArrow(write, schema)
+    texts = blocks.sortWithinPartitions("file_path", "block_no").select(
+        F.struct(*described.columns).alias("file"),
+        F.array_join("lines", "\n").cast("binary").alias("text"),
+        F.size("lines").alias("n_lines"),
     )
+    return texts.mapInArrow(write, schema)

@@ -85,9 +85,14 @@ def data_records() -> Column:
     return F.slice(delimited.split_records(F.col("text"), F.col("delimiter")), 2, INT_MAX - 1)
 
 
+def block_number() -> Column:
+    """Which block of at most `RECORDS_PER_BLOCK` consecutive records a `row_no` lies in."""
+    return F.floor(F.col("row_no") / RECORDS_PER_BLOCK)
+
+
 def share_out(records: DataFrame) -> DataFrame:
-    """Send the records of large files to all tasks, in blocks of consecutive `row_no`."""
-    return records.repartition("file_path", F.floor(F.col("row_no") / RECORDS_PER_BLOCK))
+    """Send the records of large files to all tasks, block by block."""
+    return records.repartition("file_path", block_number())
 
 
 def record_cells(record: Column, delimiter: Column, read: Callable[[Column], Column]) -> Column:

@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.storage.paths import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,12 +21,15 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that outlives any executor."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None and not is_single_process(spark):
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    current = context.getCheckpointDir()
+    if named is not None:
+        if current is None or not current.startswith(str(Location(spark, named))):
+            context.setCheckpointDir(named)
+    elif current is None:
+        if not is_single_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
 
 
