@@ -6,18 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.votes import presidential_votes
+from tallyhouse.operators.joins import Lookup
 from tallyhouse.plans.lines import STATION
+from tallyhouse.storage.scratch import settle
 
 _CELL = ("tour", "candidat_id", "nb_voix")
 _PRODUCTS = "annee int, tour_a int, id_a bigint, tour_b int, id_b bigint, product double"
-_RATES = "annee int, to_id bigint, from_id bigint, n_stations bigint, rate double, rmse double"
-
-# A made-up candidate with one vote everywhere, whose square therefore counts the stations.
-_ONE = (0, 0)
+_RATES = "annee int, to_id bigint, from_id array<bigint>, rate array<double>"
 
 
 def bounded_least_squares(gram: np.ndarray, moment: np.ndarray) -> np.ndarray:
@@ -55,51 +54,66 @@ def _partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             rows = np.repeat(np.arange(len(stations)), stations["tour"].map(len))
             tours, ids, votes = (np.concatenate(stations[name].values) for name in _CELL)
             columns, names = pd.MultiIndex.from_arrays([tours, ids]).factorize()
-            matrix = np.zeros((len(stations), len(names) + 1))
+            matrix = np.zeros((len(stations), len(names)))
             np.add.at(matrix, (rows, columns), votes)
-            matrix[:, -1] = 1
-            names, products = np.array([*names, _ONE]), matrix.T @ matrix
+            names, products = np.array(list(names)), matrix.T @ matrix
+            # The diagonal is always kept, so that a name without any vote still gets its rates.
             a, b = np.nonzero(products + np.eye(len(names)))
             parts = [np.full(len(a), year), *names[a].T, *names[b].T, products[a, b]]
             yield pd.DataFrame(dict(enumerate(parts)))
 
 
 def _solve_year(sums: pd.DataFrame) -> pd.DataFrame:
+    """One row per finalist, with the rates from all first-round candidates."""
     products = sums.pivot(index=["tour_a", "id_a"], columns=["tour_b", "id_b"], values="product").fillna(0)
     first, second = ([name for name in products.index if name[0] == tour] for tour in (1, 2))
-    gram, n_stations = products.loc[first, first].to_numpy(), int(products.at[_ONE, _ONE])
-    rows = []
-    for finalist in second:
-        moment = products.loc[first, finalist].to_numpy()
-        rates = bounded_least_squares(gram, moment)
-        squares = products.at[finalist, finalist] - 2 * rates @ moment + rates @ gram @ rates
-        rmse = np.sqrt(max(squares, 0) / n_stations)
-        for (_, candidate), rate in zip(first, rates):
-            rows.append((sums["annee"].iat[0], finalist[1], candidate, n_stations, rate, rmse))
-    return pd.DataFrame(rows)
+    gram, from_ids = products.loc[first, first].to_numpy(), [candidate for _, candidate in first]
+    rates = [bounded_least_squares(gram, products.loc[first, name].to_numpy()) for name in second]
+    return pd.DataFrame([(sums["annee"].iat[0], to, from_ids, rate) for (_, to), rate in zip(second, rates)])
+
+
+def _miss() -> Column:
+    """A station's votes for `to_id` less those that the rates predict."""
+    rates = F.map_from_arrays("from_id", "rate")
+
+    def add(miss: Column, cell: Column) -> Column:
+        is_finalist = (cell["candidat_id"] == F.col("to_id")).cast("double")
+        weight = F.when(cell["tour"] == 1, -rates[cell["candidat_id"]]).otherwise(is_finalist)
+        return miss + weight * cell["nb_voix"]
+
+    return F.aggregate("cells", F.lit(0.0), add)
 
 
 def transfer_rates(votes: DataFrame) -> DataFrame:
     """The rates from 0 to 1 that best predict each finalist's station votes from the first round.
 
     The tasks reduce their stations to a matrix with one row and column per name on the ballot.
-    Only the sum of these, whose size does not depend on the stations, goes to the solver.
+    Only the sum of these, whose size does not depend on the stations, goes to the solver. The
+    error is then measured on the stations, as the sums would lose its digits when it is small.
     """
-    results = F.collect_list(F.struct(*_CELL)).alias("results")
-    stations = (
+    stations = settle(
         votes.where("tour IN (1, 2)")
         .groupBy("annee", *STATION)
-        .agg(results)
-        .select("annee", *[f"results.{name}" for name in _CELL])
-        .where("array_contains(tour, 1) AND array_contains(tour, 2)")
+        .agg(F.collect_list(F.struct(*_CELL)).alias("cells"))
+        .where("array_contains(cells.tour, 1) AND array_contains(cells.tour, 2)")
+        .drop(*STATION)
     )
-    return (
-        stations.mapInPandas(_partial_products, _PRODUCTS)
+    rates = (
+        stations.select("annee", *[f"cells.{name}" for name in _CELL])
+        .mapInPandas(_partial_products, _PRODUCTS)
         .groupBy("annee", "tour_a", "id_a", "tour_b", "id_b")
         .agg(F.sum("product").alias("product"))
         .groupBy("annee")
         .applyInPandas(_solve_year, _RATES)
     )
+    fitted = Lookup(rates, ["annee"])
+    errors = fitted.join(stations).groupBy("annee", "to_id").agg(
+        F.count("*").alias("n_stations"), F.sqrt(F.avg(_miss() ** 2)).alias("rmse")
+    )
+    pairs = fitted.table.select("annee", "to_id", F.inline(F.arrays_zip("from_id", "rate")))
+    return pairs.join(errors, ["annee", "to_id"]).select(
+        "annee", "to_id", "from_id", "n_stations", "rate", "rmse"
+    )
 
 
 def vote_transfer_matrix(spark: SparkSession, source: str) -> DataFrame:

@@ -107,9 +107,10 @@ def join_left_composite(
 ) -> DataFrame:
     """Attach each table to the spine. No match gives null; several matches multiply the row.
 
-    All joins have the same keys, so the spine is shuffled at most once.
+    The tables grow together, so none is broadcast. All joins have the same keys, so the spine is
+    shuffled and sorted only once.
     """
-    return reduce(lambda joined, other: joined.join(other, list(keys), "left"), others, spine)
+    return reduce(lambda joined, other: joined.join(other.hint("merge"), list(keys), "left"), others, spine)
 
 
 def join_inner_dimension(

@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+BROADCAST_SETTING = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 _BYTE_SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
 
 
@@ -21,8 +23,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows in a broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    """The most bytes that the session broadcasts of a measured table; negative for none."""
+    setting = spark.conf.get(BROADCAST_SETTING, spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     amount, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 

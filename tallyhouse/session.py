@@ -14,7 +14,9 @@ STARTUP_SETTINGS = {
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Broadcast by measured size only. Estimates go by compressed files and ignore explodes.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Streams remember every line id, which outgrows the heap that the default store uses.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from typing import Any
 
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.storage.paths import Location
 
+_NAME = "{:010d}.json"
+
 
 class Journal:
     """Notes numbered from 1, one file each. A journal has one writer at a time."""
@@ -17,24 +20,27 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Location(spark, folder)
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+    def _file(self, number: int) -> Location:
+        return self._folder / _NAME.format(number)
 
-    def _read(self, name: str) -> dict[str, Any]:
-        return json.loads((self._folder / name).read_text())
+    def _count(self) -> int:
+        """Found by bisection, so that a long journal is never listed."""
+        bound = 1
+        while self._file(bound).exists():
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=lambda n: not self._file(n).exists())
 
     def notes(self) -> list[dict[str, Any]]:
         """All notes, oldest first."""
-        return [self._read(name) for name in self._names()]
+        return [json.loads(self._file(index + 1).read_text()) for index in range(self._count())]
 
     def latest(self) -> dict[str, Any]:
         """The newest note; empty if there is none."""
-        names = self._names()
-        return self._read(names[-1]) if names else {}
+        count = self._count()
+        return json.loads(self._file(count).read_text()) if count else {}
 
     def add(self, note: Mapping[str, Any]) -> int:
         """Add a note and return its number."""
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._folder.add_file(f"{number:010d}.json", json.dumps(note, indent=1))
+        number = self._count() + 1
+        self._folder.add_file(_NAME.format(number), json.dumps(note, indent=1))
         return number

@@ -29,10 +29,6 @@ class Table:
     columns: str
     parts: Mapping[str, str]
 
-    @classmethod
-    def empty_like(cls, rows: DataFrame) -> Table:
-        return cls(rows.schema.toNullable().toDDL(), {})
-
     def only(self, names: Collection[str]) -> Table:
         return Table(self.columns, {name: self.parts[name] for name in names if name in self.parts})
 
@@ -40,13 +36,12 @@ class Table:
         return self.only([name for name in self.parts if name not in names])
 
     def plus(self, other: Table) -> Table:
-        """Add the parts of `other`, which take the place of any with the same name."""
-        return Table(self.columns, {**self.parts, **other.parts})
+        """Add the parts of a newer table, which take the place of any with the same name."""
+        return Table(other.columns, {**self.parts, **other.parts})
 
 
-def part_names(rows: DataFrame, part: Column) -> list[str]:
-    """The parts that rows fall into. Parts are years or elections, so there are few."""
-    return [name for (name,) in rows.select(part).distinct().collect()]
+def _columns(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
 
 
 class Store:
@@ -62,6 +57,10 @@ class Store:
         published = self._versions.latest().get("tables", {})
         return {name: Table(**table) for name, table in published.items()}
 
+    def table_like(self, name: str, rows: DataFrame) -> Table:
+        """The published table, or else an empty one with the columns of `rows`."""
+        return self.tables().get(name) or Table(_columns(rows), {})
+
     def last_batch(self) -> int:
         """The number of the last stream batch that was published, or -1."""
         return self._versions.latest().get("batch", -1)
@@ -90,7 +89,7 @@ class Store:
         """Write rows as one part that no reader sees yet."""
         part = uuid.uuid4().hex
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{part}")
-        return Table(Table.empty_like(rows).columns, {part: f"{name}/{part}"})
+        return Table(_columns(rows), {part: f"{name}/{part}"})
 
     def stage_parts(self, name: str, rows: DataFrame, part: Column) -> Table:
         """Write one part per value of `part`, a plain word, so each can be replaced alone."""
@@ -101,7 +100,7 @@ class Store:
             for child in Location(self.spark, f"{self.root}/{folder}").names()
             if child.startswith(f"{_PART}=")
         }
-        return Table(Table.empty_like(rows).columns, parts)
+        return Table(_columns(rows), parts)
 
     def stage_merge(
         self,
@@ -111,8 +110,9 @@ class Store:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> Table:
         """The published table with `combine(stored, rows)` for just the parts that `rows` touch."""
-        table = self.tables().get(name) or Table.empty_like(rows)
-        stored = self.load(table.only(part_names(rows, part)))
+        table = self.table_like(name, rows)
+        # Parts are years or elections, so there are few names to collect.
+        stored = self.load(table.only([touched for (touched,) in rows.select(part).distinct().collect()]))
         return table.plus(self.stage_parts(name, combine(stored, rows), part))
 
     def publish(self, tables: Mapping[str, Table], batch: int | None = None) -> None:
@@ -142,7 +142,7 @@ class Store:
 
     def stage_append(self, name: str, rows: DataFrame) -> Table:
         """The published table plus `rows`, matched by column name; absent columns are null."""
-        table = self.tables().get(name) or Table.empty_like(rows)
+        table = self.table_like(name, rows)
         schema = self.load(table.only([])).schema
         unknown = [column for column in rows.columns if column not in schema.names]
         if unknown:

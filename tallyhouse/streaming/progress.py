@@ -6,49 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.plans.lines import ROUND
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.store import Store, Table
 from tallyhouse.streaming.batches import publish_each_batch
 from tallyhouse.streaming.replay import replay
 
-HOURLY = "hourly_progress"
+HOURLY, BY_TOWN = "hourly_progress", "town_progress"
 
 _HOUR = (*ROUND, "hour_start")
+_TOWN_HOUR = [*_HOUR, "ville"]
 _COUNTS = ("n_lines", "n_towns", "n_incomplete", "exprimes")
 
 
-def _first_sightings(lines: DataFrame) -> DataFrame:
-    """One row for each new line, and one for each town that is new to an hour.
-
-    Both kinds share one deduplication, after which every figure is a plain sum. There is no
-    watermark, since a line still counts when it comes days late.
-    """
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("publie_le") / 3600) * 3600)
-    is_line = F.col("_is_line")
-    is_incomplete = F.col("bureau").isNull() | F.col("exprimes").isNull()
-    sightings = lines.withColumn("_is_line", F.explode(F.lit([True, False]))).select(
-        *ROUND,
-        hour.alias("hour_start"),
-        F.when(is_line, F.col("line_id")).alias("line_id"),
-        F.when(~is_line, F.col("ville")).alias("ville"),
-        is_line.cast("long").alias("n_lines"),
-        (~is_line).cast("long").alias("n_towns"),
-        (is_line & is_incomplete).cast("long").alias("n_incomplete"),
-        F.coalesce(F.when(is_line, F.col("exprimes")), F.lit(0)).cast("long").alias("exprimes"),
-    )
-    return sightings.dropDuplicates([*_HOUR, "line_id", "ville"]).select(*_HOUR, *_COUNTS)
+def _new_lines(lines: DataFrame) -> DataFrame:
+    """Each line once. There is no watermark, since a line still counts when it comes days late."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("publie_le") / 3600) * 3600).alias("hour_start")
+    is_incomplete = (F.col("bureau").isNull() | F.col("exprimes").isNull()).alias("is_incomplete")
+    needed = lines.select("line_id", *ROUND, hour, "ville", is_incomplete, "exprimes")
+    return needed.dropDuplicates(["line_id"])
 
 
 def keep_hourly_progress(lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Publish the lines, towns and valid votes of each UTC hour after every batch."""
+    """Publish the lines, towns and valid votes of each UTC hour after every batch.
 
-    def stage(batch: DataFrame) -> dict[str, Table]:
-        so_far = store.load(store.tables().get(HOURLY) or Table.empty_like(batch))
-        sums = [F.sum(name).alias(name) for name in _COUNTS]
-        return {HOURLY: store.stage(HOURLY, batch.unionByName(so_far).groupBy(*_HOUR).agg(*sums))}
+    A batch appends its figures per town and hour to `town_progress`, where a town counts only
+    the first time that it appears in an hour. All figures can then simply be added up.
+    """
 
-    return publish_each_batch(_first_sightings(lines), store, stage)
+    def stage(batch: DataFrame) -> dict[str, Table]:
+        towns = batch.groupBy(*_TOWN_HOUR).agg(
+            F.count("*").alias("n_lines"),
+            F.count_if("is_incomplete").alias("n_incomplete"),
+            sum_or_zero("exprimes").alias("exprimes"),
+        )
+        earlier = store.table_like(BY_TOWN, towns)
+        seen = store.load(earlier).select(*_TOWN_HOUR, F.lit(0).alias("n_towns")).distinct()
+        added = store.stage(BY_TOWN, towns.join(seen, _TOWN_HOUR, "left").fillna({"n_towns": 1}))
+        increments = store.load(added).drop("ville")
+        hourly = (
+            increments.unionByName(store.load(store.table_like(HOURLY, increments)))
+            .groupBy(*_HOUR)
+            .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        )
+        return {BY_TOWN: earlier.plus(added), HOURLY: store.stage(HOURLY, hourly)}
+
+    return publish_each_batch(_new_lines(lines), store, stage)
 
 
 def stream_hourly_progress(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.labels import without_vote_prefix
 from tallyhouse.functions.text import spaced, trim_space
+from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.rows import latest_by
 from tallyhouse.plans.lines import ROUND, STATION_ROUND, VERSION, current_lines
 from tallyhouse.sources.tables import read_table
@@ -33,7 +34,10 @@ def _counts() -> Column:
 def _newly_current(arriving: DataFrame, accepted: DataFrame) -> DataFrame:
     """The arriving lines that are newer than any accepted, with the counts that they replace."""
     keys = list(STATION_ROUND)
-    known = latest_by(accepted.select(*arriving.columns).join(arriving, keys, "left_semi"), keys, VERSION)
+    stations = Lookup(arriving.select(*keys), keys, since=F.min("annee"))
+    # The year lets the scan skip earlier elections; the lookup keeps the rest out of the shuffle.
+    concerned = stations.join(accepted.where(F.col("annee") >= stations.measured["since"]), "left_semi")
+    known = latest_by(concerned.select(*arriving.columns), keys, VERSION)
     standing = known.select(*keys, F.struct(*VERSION).alias("_was"), F.col("counts").alias("replaces"))
     is_newer = F.col("_was").isNull() | (F.struct(*VERSION) > F.col("_was"))
     return arriving.join(standing, keys, "left").where(is_newer).drop("_was")
@@ -59,24 +63,19 @@ def keep_live_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
     """
 
     def stage(batch: DataFrame) -> dict[str, Table]:
-        published = store.tables()
-        arriving = current_lines(batch, *VERSION, "colonnes")
-        arriving = arriving.withColumn("counts", _counts()).drop("colonnes")
-        earlier = store.load(published.get(ACCEPTED) or Table.empty_like(arriving))
-        accepted = store.stage(ACCEPTED, _newly_current(arriving, earlier))
-        changes = store.load(accepted)
+        arriving = current_lines(batch, *VERSION, "colonnes").withColumn("counts", _counts()).drop("colonnes")
+        earlier = store.table_like(ACCEPTED, arriving)
+        added = store.stage(ACCEPTED, _newly_current(arriving, store.load(earlier)))
+        changes = store.load(added)
         moves = _movements(changes, "counts", 1).unionByName(_movements(changes, "replaces", -1))
-        if TOTALS in published:
-            moves = moves.unionByName(store.load(published[TOTALS]).drop("share"))
-        sums = moves.groupBy(*ROUND, "label").agg(
-            F.sum("votes").alias("votes"), F.sum("n_stations").alias("n_stations")
+        totals = (
+            moves.unionByName(store.load(store.table_like(TOTALS, moves)).drop("share"))
+            .groupBy(*ROUND, "label")
+            .agg(F.sum("votes").alias("votes"), F.sum("n_stations").alias("n_stations"))
+            .where("n_stations > 0")
+            .withColumn("share", F.try_divide("votes", F.sum("votes").over(Window.partitionBy(*ROUND))))
         )
-        share = F.try_divide("votes", F.sum("votes").over(Window.partitionBy(*ROUND)))
-        totals = sums.where("n_stations > 0").withColumn("share", share)
-        return {
-            ACCEPTED: published.get(ACCEPTED, accepted).plus(accepted),
-            TOTALS: store.stage(TOTALS, totals),
-        }
+        return {ACCEPTED: earlier.plus(added), TOTALS: store.stage(TOTALS, totals)}
 
     needed = lines.select("ville", "bureau", *ROUND, *VERSION, "colonnes")
     return publish_each_batch(needed, store, stage)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.runtime import session_settings
+from tallyhouse.runtime import BROADCAST_SETTING, session_settings
 from tallyhouse.session import build_session
 from tallyhouse.sources.records import LARGE_FILE_SETTING
 from tests.hostile import write_hostile_tables
@@ -41,7 +41,7 @@ def medium(data_sets: Path) -> str:
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make every join and most files take the path that is meant for data of any size."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", LARGE_FILE_SETTING: "40"}
+    settings = {BROADCAST_SETTING: "-1", LARGE_FILE_SETTING: "40"}
     with session_settings(spark, settings):
         yield
 

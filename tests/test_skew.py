@@ -14,10 +14,9 @@ from tallyhouse.operators.graph import follow_links, with_component
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import surrogate_key, surrogate_key_continued
 from tallyhouse.operators.similarity import close_spellings
-from tallyhouse.runtime import session_settings
+from tallyhouse.runtime import BROADCAST_SETTING, session_settings
 from tests.comparing import assert_same_rows, rows_of
 
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -36,13 +35,13 @@ def lopsided(spark):
 @pytest.mark.parametrize("limit", ["1m", "20k", "-1"], ids=["whole table", "entries in use", "salted"])
 def test_every_way_of_looking_up_equals_a_plain_join(spark, lopsided, how, limit):
     table = spark.range(-9000, 500).selectExpr("int(id / 2) AS key", "id AS value")
-    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+    with session_settings(spark, {BROADCAST_SETTING: limit}):
         assert_same_rows(lookup(lopsided, table, ["key"], how), lopsided.join(table, "key", how))
 
 
 def test_hot_keys_are_spread_over_all_tasks(spark, lopsided):
     table = spark.range(400).selectExpr("id AS key", "id AS value")
-    with session_settings(spark, {BROADCAST_LIMIT: "-1", **KEEP_PARTITIONS}):
+    with session_settings(spark, {BROADCAST_SETTING: "-1", **KEEP_PARTITIONS}):
         assert largest_partition(lopsided.join(table, "key", "left")) > 3000
         assert largest_partition(lookup(lopsided, table, ["key"], "left")) < 2 * 9000 / 8
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import broadcast_limit, session_settings, side_by_side
+from tallyhouse.runtime import BROADCAST_SETTING, broadcast_limit, session_settings, side_by_side
 from tallyhouse.storage.scratch import scratch_folder, shared_folder
 from tallyhouse.storage.store import Store
 from tests.comparing import assert_same_rows
@@ -57,7 +57,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 @pytest.mark.parametrize("setting, size", [("-1", -1), ("100", 100), ("7b", 7), ("2k", 2048), ("1MB", 2**20)])
 def test_the_broadcast_limit_is_the_sessions(spark, setting, size):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+    with session_settings(spark, {BROADCAST_SETTING: setting}):
         assert broadcast_limit(spark) == size
 
 
