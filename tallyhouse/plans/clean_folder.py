@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import latest_by
 from tallyhouse.plans.cleaning import OK, OUTPUT_SUFFIX, assess_files, clean_blocks, with_collisions
 from tallyhouse.sinks.csv_files import write_named_files
-from tallyhouse.sources.folder import list_folder, read_raw_files, with_bytes
+from tallyhouse.sources.folder import list_folder, read_raw_files, stored_size, with_bytes
 from tallyhouse.sources.records import NOT_FETCHED, explode_cells, read_records
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.paths import Location
@@ -20,6 +20,10 @@ from tallyhouse.storage.store import Store
 _BOOKKEEPING = "_cleaning"
 _RECEIPTS = f"{_BOOKKEEPING}/receipts"
 _FILE_FACTS = ("modified_at", "status", "reason", "output_name", "headers", "written_in_run")
+_REPORT = (
+    "file_path string, modified_at timestamp, status string, reason string, output_name string, "
+    "headers array<string>, written_in_run int, rows_in bigint, rows_out bigint, output_size bigint"
+)
 
 
 class CleanFolder:
@@ -32,6 +36,7 @@ class CleanFolder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or scratch_folder(spark)
+        self._uri = Location(spark, self.path).uri
         self._store = Store(spark, f"{self.path}/{_BOOKKEEPING}")
         self._runs = Journal(spark, f"{self.path}/{_BOOKKEEPING}/runs")
 
@@ -44,7 +49,7 @@ class CleanFolder:
         run = self._runs.add({"resume": resume, "read_xls": read_xls})
         pending = with_collisions(files)
         finished = None
-        if resume and Location(self.spark, f"{self.path}/{_RECEIPTS}").names():
+        if resume and Location(self.spark, f"{self.path}/{_RECEIPTS}").exists():
             finished = settle(self._finished(pending))
             pending = lookup(pending, finished.select("file_path"), ["file_path"], "left_anti")
         assessed = assess_files(pending, read_xls)
@@ -54,16 +59,12 @@ class CleanFolder:
             report = report.unionByName(finished)
         return self._store.replace("report", report)
 
-    def _outputs(self) -> DataFrame:
-        files = list_folder(self.spark, self.path).where(F.col("file_path").endswith(OUTPUT_SUFFIX))
-        return files.selectExpr("file_path AS output_name", "size AS output_size")
-
     def _finished(self, files: DataFrame) -> DataFrame:
         """The last receipt of each output, if its input is unchanged and the output is whole."""
-        receipts = self.spark.read.parquet(f"{self.path}/{_RECEIPTS}").where(F.col("status") == OK)
+        receipts = self.spark.read.schema(_REPORT).parquet(f"{self.path}/{_RECEIPTS}")
         return (
-            latest_by(receipts, ["output_name"], ["written_in_run"])
-            .join(self._outputs(), ["output_name", "output_size"], "left_semi")
+            latest_by(receipts.where(F.col("status") == OK), ["output_name"], ["written_in_run"])
+            .where(stored_size(self._uri, "output_name") == F.col("output_size"))
             .join(files.where("NOT collides"), ["file_path", "modified_at"], "left_semi")
         )
 
@@ -73,7 +74,9 @@ class CleanFolder:
 
     def withdrawn_outputs(self) -> DataFrame:
         """The clean files of earlier runs that the report no longer vouches for."""
-        return self._outputs().join(self.report(), "output_name", "left_anti")
+        present = list_folder(self.spark, self.path).selectExpr("file_path AS output_name")
+        outputs = present.where(F.col("output_name").endswith(OUTPUT_SUFFIX))
+        return outputs.join(self.report(), "output_name", "left_anti")
 
     def records(self) -> DataFrame:
         """The valid files read back, as (file_path, modified_at, headers, row_no, cells).
@@ -83,7 +86,7 @@ class CleanFolder:
         """
         files = self.report().where(F.col("status") == OK).withColumns(
             {
-                "folder": F.lit(Location(self.spark, self.path).uri),
+                "folder": F.lit(self._uri),
                 "stored_as": F.col("output_name"),
                 "size": F.col("output_size"),
             }

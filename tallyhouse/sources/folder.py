@@ -70,6 +70,15 @@ def select_files(files: DataFrame, *formats: str) -> DataFrame:
     return files.where(~F.col("file_path").contains("/") & extension().isin(*formats or FORMATS))
 
 
+def stored_size(folder_uri: str, name: Column | str) -> Column:
+    """The present size of each named file, or null, looked up by the tasks without a listing."""
+
+    def sizes(names: pa.Array) -> pa.Array:
+        return pa.array(TaskFolder(folder_uri).sizes(names.to_pylist()), pa.int64())
+
+    return F.arrow_udf(sizes, "long")(name)
+
+
 # Spark tells the kind of function by these hints, and knows only their `typing` spelling.
 def _fetch(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Other I/O errors than the two below are left to Spark, which retries the task."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -25,6 +25,10 @@ class TaskFolder:
         """The files directly in the folder, empty and hidden ones too."""
         return [info for info in self._files.get_file_info(FileSelector(self._path)) if info.is_file]
 
+    def sizes(self, names: Sequence[str]) -> list[int | None]:
+        """The size of each named file; None for one that does not exist."""
+        return [info.size for info in self._files.get_file_info([f"{self._path}/{name}" for name in names])]
+
     def open(self, name: str) -> pa.NativeFile:
         return self._files.open_input_file(f"{self._path}/{name}")
 

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.jobs import JOBS
+from tallyhouse.sinks.database import trial_database
 from tallyhouse.storage.store import Store
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.made_up import old_workbook, workbook, write_folder
@@ -86,3 +87,18 @@ def test_streaming_what_has_arrived(spark, small, tmp_path):
         shutil.copyfile(f"{small}/municipal_lines.parquet", f"{inbox}/{name}.parquet")
         main(["stream", "municipal-facts", inbox, store, "--lists", small, "--once"])
     assert_matches_definition(Store(spark, store).read("vote_facts"), "streamed_municipal_facts", small)
+
+
+def test_refreshing_and_copying_to_a_database(spark, small, tmp_path):
+    main(["refresh", small, str(tmp_path)])
+    with trial_database(spark) as database:
+        main(["to-database", str(tmp_path), database.url, "--connections", "2"])
+        assert_matches_definition(database.read("resultats_municipales"), "municipal_facts", small)
+        assert_matches_definition(database.read("donnees_villes"), "indicator_table", small)
+
+
+def test_cleaning_one_table(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("A | B\n1 | é\n1|é\n", "latin-1")
+    files = [str(tmp_path / "a.csv"), str(tmp_path / "out")]
+    main(["clean-table", *files, "--delimiter", "|", "--encoding", "iso-8859-1"])
+    assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ["a,b\n1,é\n"]
