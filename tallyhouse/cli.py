@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.charsets import LATIN_1, UTF_8, WINDOWS_1252
 from tallyhouse.jobs import JOBS
-from tallyhouse.plans.clean_folder import CleanFolder, clean_directory
+from tallyhouse.plans.clean_folder import clean_directory
 from tallyhouse.plans.cleaning import OK, clean_table
 from tallyhouse.plans.database_load import copy_to_database, votes_by_bloc
-from tallyhouse.plans.folder_load import DECLARED_FILES, load_clean_folder
+from tallyhouse.plans.folder_load import DECLARED_FILES, load_directory
 from tallyhouse.plans.layouts import MUNICIPAL, PRESIDENTIAL
 from tallyhouse.plans.warehouse import refresh_warehouse, warehouse_report
 from tallyhouse.session import build_session
@@ -91,8 +91,8 @@ def _clean_table(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the five warehouse tables from a clean folder."""
+    load_directory(spark, args.clean, args.lists, args.store, args.zone)
     store = Store(spark, args.store)
-    load_clean_folder(CleanFolder(spark, args.clean), args.lists, store, args.zone)
     declared = store.read(DECLARED_FILES)
     _show(declared.orderBy(declared.status == OK, "load_no"))
     _show(warehouse_report(store))

@@ -68,7 +68,8 @@ def forecast_year(rates: DataFrame, year: int) -> DataFrame:
         (F.col("index") + 1).alias("num_trimestre"),
         "actual",
         "last_known",
-        F.coalesce(finite(expected), "last_known").alias("forecast"),
+        # Rounding removes the last digits, which depend on the order in which rows are added up.
+        F.coalesce(finite(F.round(expected, 6)), "last_known").alias("forecast"),
     )
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.runtime import shuffle_partitions
 
 MAX_EDITS = 2
-_SEGMENT_LENGTH = 2
+
+# Any length gives the same pairs. Shorter segments mean more keys, longer ones more comparisons.
+_SEGMENT_LENGTH = 3
 
 # Longer texts get longer segments, so the number of keys per text has a bound.
 _MAX_SEGMENTS = 32

@@ -91,9 +91,14 @@ class CleanFolder:
                 "size": F.col("output_size"),
             }
         )
-        lost = F.raise_error(F.concat("output_name", F.lit(f" is {NOT_FETCHED}")))
-        text = F.coalesce(decode_marked_utf_8(F.col("file_bytes")), lost)
-        opened = {"text": text, "delimiter": F.lit(","), "defect": F.lit(None)}
+        data = F.col("file_bytes")
+        complaint = F.concat("output_name", F.lit(f" is {NOT_FETCHED}, or changed since the report"))
+        text = F.when(F.length(data) == F.col("size"), decode_marked_utf_8(data))
+        opened = {
+            "text": text.otherwise(F.raise_error(complaint)),
+            "delimiter": F.lit(","),
+            "defect": F.lit(None),
+        }
         return read_records(with_bytes(files).withColumns(opened), ["modified_at"])
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aliases import alias_table
 from tallyhouse.operators.columns import rename_columns, tag_literals
 from tallyhouse.operators.constraints import conform_to_schema
 from tallyhouse.operators.joins import lookup_foreign_key
+from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.operators.rows import distinct_members, drop_incomplete_rows, drop_null_keys
 from tallyhouse.plans.schema import CANDIDATES, PARTIES
 from tallyhouse.sources.seed import read_seed
@@ -18,13 +19,13 @@ from tallyhouse.storage.store import Store
 NAMES = ("nom", "prenom")
 
 
-def party_dimension(labels: DataFrame) -> DataFrame:
-    """The distinct, complete pairs of party name and bloc, numbered by first `line_no`.
+def _parties(labels: DataFrame) -> DataFrame:
+    return drop_incomplete_rows(distinct_members(labels, ["signification", "bloc"], "line_no"))
 
-    There are a few dozen official parties however large the country, so one window numbers them.
-    """
-    pairs = drop_incomplete_rows(distinct_members(labels, ["signification", "bloc"], "line_no"))
-    numbered = pairs.withColumn("id", F.row_number().over(Window.orderBy("line_no")))
+
+def party_dimension(labels: DataFrame) -> DataFrame:
+    """The distinct, complete pairs of party name and bloc, numbered by their first `line_no`."""
+    numbered = surrogate_key(_parties(labels), ["line_no"])
     named = rename_columns(numbered, {"signification": "nom_parti", "bloc": "bord"})
     return conform_to_schema(named, PARTIES.columns)
 
@@ -62,9 +63,10 @@ def candidate_details(spark: SparkSession, source: str, *details: str) -> DataFr
     """Each `candidat_id` with the chosen columns of its register entry, or its party's `bloc`."""
     entries = read_seed(spark, source, "candidate_entries")
     if "bloc" in details:
-        parties = party_dimension(read_table(spark, source, "party_labels"))
-        blocs = parties.groupBy("nom_parti").agg(F.max_by("bord", "id").alias("bloc"))
-        entries = entries.join(blocs, F.col("parti") == F.col("nom_parti"), "left")
+        # Of a name under two blocs the later counts, as it does in `candidate_dimension`.
+        parties = _parties(read_table(spark, source, "party_labels")).groupBy("signification")
+        blocs = parties.agg(F.max_by("bloc", "line_no").alias("bloc"))
+        entries = entries.join(blocs, F.col("parti") == F.col("signification"), "left")
     return entries.select(F.col("entry_no").alias("candidat_id"), *details)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import round_to_int
 from tallyhouse.operators.aliases import resolve_headers
 from tallyhouse.operators.constraints import conform_to_schema
-from tallyhouse.operators.joins import Lookup
+from tallyhouse.operators.joins import Lookup, count_keys
 from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.operators.rows import drop_null_keys
 from tallyhouse.plans.dimensions import NAMES, candidate_aliases
@@ -47,13 +47,12 @@ def candidates_by_header(lines: DataFrame, election: Election, aliases: DataFram
     return resolve_headers(headers, vote_label("colonne"), aliases)
 
 
-def facts_of_lines(lines: DataFrame, declared: Lookup, candidates: Lookup) -> DataFrame:
-    """The facts of distinct lines, with the `LOAD_ORDER` columns in place of an id.
+def facts_of_lines(declared_lines: DataFrame, candidates: Lookup) -> DataFrame:
+    """The facts of distinct lines joined to `declared_files`, with `LOAD_ORDER` in place of an id.
 
-    Undeclared files, unselected columns and unknown labels give none.
+    Unselected columns and unknown labels give none.
     """
-    cells = explode_columns(declared.join(lines.select("line_id", "fichier", "colonnes")))
-    votes = cells.where(is_vote_column("colonne")).withColumns(
+    votes = explode_columns(declared_lines).where(is_vote_column("colonne")).withColumns(
         {"load_rank": load_rank("colonne"), "nb_voix": round_to_int(F.col("valeur"))}
     )
     resolved = candidates.join(votes.select(*candidates.on, *LOAD_ORDER, "nb_voix", "num_tour", "annee"))
@@ -72,7 +71,8 @@ def read_facts(
         lambda: declared_files(spark, source, election),
         lambda: candidates_by_header(lines, election, aliases),
     )
-    return facts_of_lines(distinct_lines(lines, "fichier", "colonnes"), declared, candidates)
+    once = distinct_lines(lines, "fichier", "colonnes")
+    return facts_of_lines(declared.join(once, usage=count_keys(lines, ["fichier"])), candidates)
 
 
 def file_report(manifest: DataFrame, statuses: DataFrame, facts: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def _folder_indicators(folder: CleanFolder, zone: str | None) -> DataFrame:
 
 
 def _dimension_builders(folder: CleanFolder, lists: str, zone: str | None) -> Builders:
-    parties = settle(party_dimension(deliveries.party_label_rows(folder.records())))
+    parties = party_dimension(deliveries.party_label_rows(folder.records()))
     entries = read_seed(folder.spark, lists, "candidate_entries")
     return {
         PARTIES.name: lambda: parties,
@@ -102,6 +102,24 @@ def load_clean_folder(
     store.replace(DECLARED_FILES, file_report(manifest, statuses, facts))
 
 
+def load_directory(spark: SparkSession, clean: str, lists: str, target: str, zone: str | None = None) -> None:
+    """Replace the five tables in `target` from the clean folder `clean`.
+
+    Without a label list or an unemployment sheet a whole table would come out empty, so that
+    raises and leaves the previous tables in place.
+    """
+    folder = CleanFolder(spark, clean)
+    required = {
+        "label list": deliveries.is_label_list(),
+        "unemployment sheet": deliveries.is_unemployment_sheet(),
+    }
+    counts = folder.report().where("rows_out > 0").agg(*map(F.count_if, required.values())).first()
+    missing = [kind for kind, count in zip(required, counts) if not count]
+    if missing:
+        raise FileNotFoundError(f"{clean} has no {' and no '.join(missing)}")
+    load_clean_folder(folder, lists, Store(spark, target), zone)
+
+
 def _clean_archive(spark: SparkSession, source: str, store: Store) -> CleanFolder:
     folder = CleanFolder(spark, f"{store.root}/clean")
     folder.clean(read_raw_files(spark, source))

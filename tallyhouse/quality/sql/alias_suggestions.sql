@@ -3,7 +3,7 @@ WITH targets AS (
     SELECT replace(upper(trim(libelle, (FROM white_space))), '_', ' ') AS target,
         max(entry_no) AS candidat_id
     FROM candidate_entries GROUP BY 1
-), strangers AS (
+), unregistered AS (
     SELECT label FROM list_cells EXCEPT SELECT target FROM targets
 ), letters AS (
     -- DuckDB counts edits in bytes, so each non-ASCII letter gets a one-byte stand-in that
@@ -12,11 +12,11 @@ WITH targets AS (
         list_aggr([chr(n::INT) FOR n IN range(97, 123) || range(14, 28)], 'string_agg', '') AS narrow
     FROM (
         SELECT unnest(regexp_extract_all(label, '[^\x00-\x7f]')) AS letter
-        FROM (SELECT label FROM strangers UNION ALL SELECT target FROM targets)
+        FROM (SELECT label FROM unregistered UNION ALL SELECT target FROM targets)
     )
 ), pairs AS (
     SELECT label, target, candidat_id, levenshtein(a.bytes, b.bytes)::INT AS distance
-    FROM (SELECT label, translate(label, wide, narrow) AS bytes FROM strangers, letters) a
+    FROM (SELECT label, translate(label, wide, narrow) AS bytes FROM unregistered, letters) a
     JOIN (SELECT targets.*, translate(target, wide, narrow) AS bytes FROM targets, letters) b
         ON abs(length(label) - length(target)) <= 2
 )

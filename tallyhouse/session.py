@@ -6,11 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.storage.scratch import is_single_process
+
 # No result depends on these; the jobs also run in a session made elsewhere.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,7 +37,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_single_process(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

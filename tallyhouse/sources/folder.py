@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import shuffle_partitions, use_all_cores
+from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.runtime import use_all_cores
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.paths import Location
 from tallyhouse.storage.task_files import TaskFolder
@@ -24,6 +25,7 @@ FORMATS = (CSV, XLSX, XLS)
 
 # A file's text has to fit one Spark value. Larger CSV files are cleaned as tables instead.
 MAX_FILE_BYTES = 2**29
+_BYTES_PER_TASK = 2**27
 _FETCH_BATCH_BYTES = 2**25
 
 
@@ -106,8 +108,8 @@ def with_bytes(files: DataFrame) -> DataFrame:
     """
     if "file_bytes" in files.columns:
         return files
-    spark = files.sparkSession
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    total = files.agg(sum_or_zero("size")).first()[0]
+    tasks = max(total // _BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
     fetch = F.arrow_udf(_fetch, "binary")
     name = F.when(F.col("size") <= MAX_FILE_BYTES, F.col("stored_as"))
     return files.repartition(tasks, "file_path").withColumn("file_bytes", fetch("folder", name))

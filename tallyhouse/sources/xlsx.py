@@ -60,13 +60,13 @@ def _column_index(address: str) -> int:
 def first_xlsx_sheet(data: bytes) -> Iterator[dict[int, str]]:
     """Each row as texts by column index from 0. The workbook's own sheet order counts."""
     with zipfile.ZipFile(io.BytesIO(data)) as book:
-        workbook = _links(book, "")["officeDocument"]
+        parts = book.namelist()
+        workbook = "xl/workbook.xml" if "xl/workbook.xml" in parts else _links(book, "")["officeDocument"]
         links = _links(book, workbook)
         sheet = next(_elements(book, workbook, "sheet"))
         link_id = next(value for name, value in sheet.attrib.items() if _local(name) == "id")
-        shared = []
-        if links.get("sharedStrings") in book.namelist():
-            shared = [_string(item) for item in _elements(book, links["sharedStrings"], "si")]
+        strings = links.get("sharedStrings", "xl/sharedStrings.xml")
+        shared = [_string(item) for item in _elements(book, strings, "si")] if strings in parts else []
         for row in _elements(book, links[link_id], "row"):
             cells, index = {}, -1
             for cell in row:

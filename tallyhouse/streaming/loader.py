@@ -36,7 +36,7 @@ def load_arriving_lines(
 
     def stage(batch: DataFrame) -> dict[str, Table]:
         batch = settle(batch)
-        facts = facts_of_lines(batch, declared, candidates_by_header(batch, election, aliases))
+        facts = facts_of_lines(declared.join(batch), candidates_by_header(batch, election, aliases))
         return {FACTS: store.stage_append(FACTS, facts.drop("load_rank"))}
 
     new = lines.select("line_id", "fichier", "colonnes").dropDuplicates(["line_id"])

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.runtime import BROADCAST_SETTING, session_settings
+from tallyhouse.runtime import BROADCAST_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.records import LARGE_FILE_SETTING
 from tests.hostile import write_hostile_tables
+from tests.settings import session_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 

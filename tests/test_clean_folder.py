@@ -144,8 +144,12 @@ def test_an_output_is_withdrawn_when_its_stem_comes_to_collide(spark, clean, out
     assert rows_of(folder.withdrawn_outputs().select("output_name")) == [("a_clean.csv",)]
 
 
-def test_reading_a_folder_that_lost_a_file_fails(spark, clean, out):
-    clean({"a.csv": b"a\n1"})
-    (out / "a_clean.csv").rename(out / "elsewhere")
-    with pytest.raises(PySparkException, match="a_clean.csv is missing"):
-        CleanFolder(spark, str(out)).records().collect()
+@pytest.mark.parametrize("damaged", ["lost", "altered"])
+def test_reading_fails_on_a_damaged_output_unless_a_filter_excludes_it(spark, clean, out, damaged):
+    clean({"lost.csv": b"a\n1", "altered.csv": b"a\n1", "sound.csv": b"b\n2"})
+    (out / "lost_clean.csv").rename(out / "elsewhere")
+    (out / "altered_clean.csv").write_bytes(b"x,y\n")
+    records = CleanFolder(spark, str(out)).records()
+    with pytest.raises(PySparkException, match=f"{damaged}_clean.csv is missing"):
+        records.where(f"file_path = '{damaged}.csv'").collect()
+    assert rows_of(records.where("array_contains(headers, 'b')").select("cells")) == [(["2"],)]

@@ -102,3 +102,10 @@ def test_cleaning_one_table(spark, tmp_path):
     files = [str(tmp_path / "a.csv"), str(tmp_path / "out")]
     main(["clean-table", *files, "--delimiter", "|", "--encoding", "iso-8859-1"])
     assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ["a,b\n1,é\n"]
+
+
+def test_a_delivery_without_unemployment_loads_nothing(spark, tmp_path):
+    raw = write_folder(tmp_path / "raw", {"labels.csv": RAW["labels.csv"]})
+    with pytest.raises(FileNotFoundError, match="no unemployment sheet"):
+        main(["clean-and-load", raw, str(tmp_path / "clean"), raw, str(tmp_path / "warehouse")])
+    assert not (tmp_path / "warehouse").exists()

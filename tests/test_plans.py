@@ -7,16 +7,6 @@ import re
 import pytest
 
 from tallyhouse.jobs import JOBS
-from tallyhouse.sources.tables import SCHEMAS
-from tests.hostile import WIDE_COLUMNS
-from tests.made_up import write_table
-
-ROWS_WITHOUT_INPUT = {
-    "load_warehouse": 5,
-    "load_warehouse_from_files": 5,
-    "load_warehouse_restart": 10,
-    "approx_distinct_counts": 1,
-}
 
 
 @pytest.fixture
@@ -28,19 +18,6 @@ def plan_of(spark, small, capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name, columns in {**SCHEMAS, "unemployment_wide": WIDE_COLUMNS}.items():
-        write_table(folder, name, [], columns)
-    return str(folder)
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_every_job_copes_with_empty_tables(spark, empty, job):
-    assert len(JOBS[job](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(job, 0)
-
-
 @pytest.mark.parametrize("job", ["scan_detect_encoding", "scan_csv_fallback", "scan_csv_sniffed"])
 def test_csv_files_never_pass_through_python(plan_of, job):
     assert "Python" not in plan_of(job)

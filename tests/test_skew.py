@@ -14,8 +14,9 @@ from tallyhouse.operators.graph import follow_links, with_component
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import surrogate_key, surrogate_key_continued
 from tallyhouse.operators.similarity import close_spellings
-from tallyhouse.runtime import BROADCAST_SETTING, session_settings
+from tallyhouse.runtime import BROADCAST_SETTING
 from tests.comparing import assert_same_rows, rows_of
+from tests.settings import session_settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.plans import deliveries
 from tallyhouse.plans.cleaning import clean_table
-from tallyhouse.runtime import session_settings
 from tallyhouse.sinks.csv_files import export_csv
 from tallyhouse.sources import scans
 from tallyhouse.sources.typed import read_csv_text, read_csv_typed, read_large_csv
@@ -17,6 +16,7 @@ from tallyhouse.storage.store import Store
 from tests import plain_files as plain
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import old_workbook, workbook_from_xml, write_raw_files
+from tests.settings import session_settings
 
 
 def test_all_kinds_of_xlsx_cell(spark, tmp_path):
