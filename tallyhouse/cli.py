@@ -12,7 +12,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.charsets import LATIN_1, UTF_8, WINDOWS_1252
 from tallyhouse.jobs import JOBS
 from tallyhouse.plans.clean_folder import clean_directory
 from tallyhouse.plans.cleaning import OK, clean_table
@@ -23,8 +22,8 @@ from tallyhouse.plans.warehouse import refresh_warehouse, warehouse_report
 from tallyhouse.session import build_session
 from tallyhouse.sinks.csv_files import export_csv
 from tallyhouse.sinks.database import Database
+from tallyhouse.sources.large_csv import read_large_csv
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.sources.typed import read_large_csv
 from tallyhouse.storage.store import Store
 from tallyhouse.streaming.batches import arriving_rows
 from tallyhouse.streaming.cleaner import clean_arriving_files
@@ -58,8 +57,6 @@ _ARGUMENTS = {
     "--resume": {"action": "store_true", "help": "keep the outputs that earlier runs finished"},
     "--read-xls": {"action": "store_true", "help": "also clean binary .xls workbooks"},
     "--zone": {"help": "load the indicators of this employment zone only"},
-    "--delimiter": {"default": ";"},
-    "--encoding": {"choices": [UTF_8, LATIN_1, WINDOWS_1252], "default": UTF_8},
     "--properties": {"type": Path, "help": "JSON file with the user, password and other settings"},
     "--connections": {"type": int, "default": 4, "help": "parallel connections per table"},
     "--target": {"help": "folder for what the job writes; a scratch folder by default"},
@@ -85,8 +82,7 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 def _clean_table(spark: SparkSession, args: Namespace) -> None:
     """Clean one CSV file that is too large for `clean`, into a folder of parts."""
-    table = read_large_csv(spark, args.file, args.delimiter, args.encoding)
-    export_csv(clean_table(table), args.output)
+    export_csv(clean_table(read_large_csv(spark, args.file)), args.output)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +145,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     "clean": (_clean, "raw clean --resume --read-xls"),
-    "clean-table": (_clean_table, "file output --delimiter --encoding"),
+    "clean-table": (_clean_table, "file output"),
     "load": (_load, "clean lists store --zone"),
     "clean-and-load": (_clean_and_load, "raw clean lists store --resume --read-xls --zone"),
     "refresh": (_refresh, "source store"),

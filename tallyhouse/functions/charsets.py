@@ -61,7 +61,7 @@ def decode_marked_utf_8(data: Column) -> Column:
     return F.make_valid_utf8(F.substr(data, F.lit(len(codecs.BOM_UTF8) + 1)).cast("string"))
 
 
-def reread_as_windows_1252(latin_1: Column) -> Column:
+def _reread_as_windows_1252(latin_1: Column) -> Column:
     """Correct text that was decoded as Latin-1 because Spark does not offer windows-1252."""
     wrong, right = (_REDEFINED_IN_1252.decode(charset) for charset in (LATIN_1, WINDOWS_1252))
     return F.when(latin_1.rlike(r"[\x80-\x9F]"), F.translate(latin_1, wrong, right)).otherwise(latin_1)
@@ -75,7 +75,7 @@ def decode(data: Column, encoding: Column) -> Column:
         .when(encoding == UTF_8_MARKED, decode_marked_utf_8(data))
         .when((encoding == UTF_16) & little_endian, _decode_utf_16(data, "utf-16le"))
         .when(encoding == UTF_16, _decode_utf_16(data, "utf-16be"))
-        .when(encoding == WINDOWS_1252, reread_as_windows_1252(_byte_string(data)))
+        .when(encoding == WINDOWS_1252, _reread_as_windows_1252(_byte_string(data)))
         .otherwise(_byte_string(data))
     )
 

@@ -1,0 +1,59 @@
+"""One CSV file of any size as a wide table, read by many tasks at once.
+
+Spark divides the file at line ends. Encoding, delimiter and quoting follow the same rules as for
+the files of a folder, except that UTF-16 and line breaks inside values cannot be divided so.
+"""
+
+from __future__ import annotations
+
+import codecs
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions import charsets, delimited
+from tallyhouse.functions.text import null_if_empty
+from tallyhouse.storage.paths import Location
+
+# A file without a byte-order mark has the first of these that any of its lines needs.
+_UNMARKED = (charsets.LATIN_1, charsets.WINDOWS_1252, charsets.UTF_8)
+
+
+def _encoding(lines: DataFrame, path: str) -> str:
+    mark = Location(lines.sparkSession, path).read_bytes(len(codecs.BOM_UTF8))
+    if mark.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        raise ValueError(f"{path} is UTF-16, which cannot be divided at line ends")
+    if mark == codecs.BOM_UTF8:
+        return charsets.UTF_8
+    found = lines.agg(F.collect_set(charsets.detect_encoding(F.col("data")))).first()[0]
+    return min(set(found) & set(_UNMARKED), key=_UNMARKED.index, default=charsets.UTF_8)
+
+
+def _decoded_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-empty `line`, and whether it `is_header`: the first line of the file's first block."""
+    lines = spark.read.text(path).where("value != ''").withColumn("data", F.col("value").cast("binary"))
+    is_header = (F.monotonically_increasing_id() == 0) & (F.col("_metadata.file_block_start") == 0)
+    return lines.withColumn("encoding", F.lit(_encoding(lines, path))).select(
+        F.make_valid_utf8(charsets.decode(F.col("data"), F.col("encoding"))).alias("line"),
+        is_header.alias("is_header"),
+    )
+
+
+def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The records as text columns under their headers as written.
+
+    Short records are padded. An overlong one, or a quote that its line does not close, fails
+    the job rather than being cut or misread.
+    """
+    lines = _decoded_lines(spark, path)
+    line = F.col("line")
+    choice = delimited.semicolon_or_comma(line)
+    first = lines.where("is_header").select(choice, delimited.split_fields(line, choice)).first()
+    if first is None:
+        raise ValueError(f"{path}: {delimited.NO_HEADER}")
+    delimiter, headers = F.lit(first[0]), first[1]
+    defect = delimited.find_defect(line, delimiter, F.lit(len(headers)))
+    is_sound = F.assert_true(defect.isNull(), F.concat(F.lit(f"{path}: "), defect)).isNull()
+    records = lines.where(is_sound & ~F.col("is_header"))
+    fields = records.select(delimited.split_fields(line, delimiter).alias("fields"))
+    return fields.select(*[null_if_empty(F.get("fields", n)).alias(name) for n, name in enumerate(headers)])

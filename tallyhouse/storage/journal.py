@@ -32,12 +32,12 @@ class Journal:
 
     def notes(self) -> list[dict[str, Any]]:
         """All notes, oldest first."""
-        return [json.loads(self._file(index + 1).read_text()) for index in range(self._count())]
+        return [json.loads(self._file(index + 1).read_bytes()) for index in range(self._count())]
 
     def latest(self) -> dict[str, Any]:
         """The newest note; empty if there is none."""
         count = self._count()
-        return json.loads(self._file(count).read_text()) if count else {}
+        return json.loads(self._file(count).read_bytes()) if count else {}
 
     def add(self, note: Mapping[str, Any]) -> int:
         """Add a note and return its number."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,21 +43,15 @@ class Location:
         changed = self._files.getFileStatus(self._path).getModificationTime()
         return [summary.getLength(), summary.getFileCount(), changed]
 
-    def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readNBytes(at_most))
 
     def add_file(self, name: str, text: str) -> None:
         """Add a new file to this folder, so that it appears whole or not at all."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(draft._path, False)
-        try:
+        with closing(self._files.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.move_to(self / name)
 
     def move_to(self, target: Location) -> None:

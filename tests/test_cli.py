@@ -98,9 +98,8 @@ def test_refreshing_and_copying_to_a_database(spark, small, tmp_path):
 
 
 def test_cleaning_one_table(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("A | B\n1 | é\n1|é\n", "latin-1")
-    files = [str(tmp_path / "a.csv"), str(tmp_path / "out")]
-    main(["clean-table", *files, "--delimiter", "|", "--encoding", "iso-8859-1"])
+    (tmp_path / "a.csv").write_text("A ; B\n1 ; é\n1;é\n", "latin-1")
+    main(["clean-table", str(tmp_path / "a.csv"), str(tmp_path / "out")])
     assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ["a,b\n1,é\n"]
 
 
