@@ -76,6 +76,7 @@ def _clean_line(record: Column) -> Column:
 
 
 def _has_value(line: Column) -> Column:
+    """A line without any value is only its commas, one fewer than there are headers."""
     return F.octet_length(line) >= F.size("headers")
 
 

@@ -13,6 +13,7 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load generates more classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -1,4 +1,4 @@
-"""Small file operations on whatever storage Spark itself can reach. None of them deletes."""
+"""Small file operations on whatever storage Spark itself can reach."""
 
 from __future__ import annotations
 
@@ -54,6 +54,13 @@ class Location:
             stream.write(text.encode())
         draft.move_to(self / name)
 
+    def new_temporary_folder(self) -> Location:
+        """Make a new subfolder, which is removed again when the application ends."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(folder._path)
+        self._files.deleteOnExit(folder._path)
+        return folder
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""
         self._files.mkdirs(target._path.getParent())

@@ -38,6 +38,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/job-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> Location:
+    """A new folder for data that nothing needs once this application has ended."""
+    return Location(spark, shared_folder(spark)).new_temporary_folder()
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
@@ -58,6 +63,6 @@ def settle_as_table(rows: DataFrame) -> DataFrame:
     Loops need this now and then: a checkpoint keeps its plan's size estimate, which every
     self-join squares until planning stalls on the arithmetic.
     """
-    folder = scratch_folder(rows.sparkSession)
+    folder = f"{temporary_folder(rows.sparkSession)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -16,7 +16,7 @@ from tallyhouse.storage.store import Store, Table
 from tallyhouse.streaming.batches import publish_each_batch
 from tallyhouse.streaming.replay import replay
 
-ACCEPTED, TOTALS = "accepted_lines", "live_totals"
+COUNTED, TOTALS = "counted_lines", "live_totals"
 
 
 def _label(header: Column) -> Column:
@@ -31,12 +31,12 @@ def _counts() -> Column:
     )
 
 
-def _newly_current(arriving: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The arriving lines that are newer than any accepted, with the counts that they replace."""
+def _newly_current(arriving: DataFrame, counted: DataFrame) -> DataFrame:
+    """The arriving lines that are newer than any counted, with the counts that they replace."""
     keys = list(STATION_ROUND)
     stations = Lookup(arriving.select(*keys), keys, since=F.min("annee"))
     # The year lets the scan skip earlier elections; the lookup keeps the rest out of the shuffle.
-    concerned = stations.join(accepted.where(F.col("annee") >= stations.measured["since"]), "left_semi")
+    concerned = stations.join(counted.where(F.col("annee") >= stations.measured["since"]), "left_semi")
     known = latest_by(concerned.select(*arriving.columns), keys, VERSION)
     standing = known.select(*keys, F.struct(*VERSION).alias("_was"), F.col("counts").alias("replaces"))
     is_newer = F.col("_was").isNull() | (F.struct(*VERSION) > F.col("_was"))
@@ -58,14 +58,14 @@ def _movements(lines: DataFrame, counts: str, sign: int) -> DataFrame:
 def keep_live_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Publish the votes, stations and share of each label after every batch.
 
-    A batch appends the lines that become current to `accepted_lines`, adds their counts to the
+    A batch appends the lines that become current to `counted_lines`, adds their counts to the
     totals and takes back those that they replace. Nothing large is ever rewritten.
     """
 
     def stage(batch: DataFrame) -> dict[str, Table]:
         arriving = current_lines(batch, *VERSION, "colonnes").withColumn("counts", _counts()).drop("colonnes")
-        earlier = store.table_like(ACCEPTED, arriving)
-        added = store.stage(ACCEPTED, _newly_current(arriving, store.load(earlier)))
+        earlier = store.table_like(COUNTED, arriving)
+        added = store.stage(COUNTED, _newly_current(arriving, store.load(earlier)))
         changes = store.load(added)
         moves = _movements(changes, "counts", 1).unionByName(_movements(changes, "replaces", -1))
         totals = (
@@ -75,7 +75,7 @@ def keep_live_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
             .where("n_stations > 0")
             .withColumn("share", F.try_divide("votes", F.sum("votes").over(Window.partitionBy(*ROUND))))
         )
-        return {ACCEPTED: earlier.plus(added), TOTALS: store.stage(TOTALS, totals)}
+        return {COUNTED: earlier.plus(added), TOTALS: store.stage(TOTALS, totals)}
 
     needed = lines.select("ville", "bureau", *ROUND, *VERSION, "colonnes")
     return publish_each_batch(needed, store, stage)
