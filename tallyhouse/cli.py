@@ -13,12 +13,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import JOBS
-from tallyhouse.plans.clean_folder import clean_directory
+from tallyhouse.plans.clean_folder import CleanFolder, clean_directory
 from tallyhouse.plans.cleaning import OK, clean_table
 from tallyhouse.plans.database_load import copy_to_database, votes_by_bloc
 from tallyhouse.plans.folder_load import DECLARED_FILES, load_directory
 from tallyhouse.plans.layouts import MUNICIPAL, PRESIDENTIAL
 from tallyhouse.plans.warehouse import refresh_warehouse, warehouse_report
+from tallyhouse.quality.load import dropped_columns
 from tallyhouse.session import build_session
 from tallyhouse.sinks.csv_files import export_csv
 from tallyhouse.sinks.database import Database
@@ -86,11 +87,13 @@ def _clean_table(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Replace the five warehouse tables from a clean folder."""
+    """Replace the five warehouse tables from a clean folder, and show what was left out."""
     load_directory(spark, args.clean, args.lists, args.store, args.zone)
     store = Store(spark, args.store)
     declared = store.read(DECLARED_FILES)
     _show(declared.orderBy(declared.status == OK, "load_no"))
+    dropped = dropped_columns(CleanFolder(spark, args.clean).records(), args.lists)
+    _show(store.replace("dropped_columns", dropped).orderBy("votes", ascending=False))
     _show(warehouse_report(store))
 
 

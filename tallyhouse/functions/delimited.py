@@ -65,9 +65,7 @@ def split_records(text: Column, delimiter: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside, after = (
-        F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2)
-    )
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), unquoted).otherwise(field)
 

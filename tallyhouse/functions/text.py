@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ def repair(text: Column | str) -> Column:
     return F.replace(F.make_valid_utf8(text), F.lit(REPLACEMENT_CHARACTER))
 
 
-def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_MARKS), text)
+def null_if_missing(text: Column, marks: Collection[str] = MISSING_MARKS) -> Column:
+    return F.when(~text.isin(*marks), text)
 
 
 def null_if_empty(text: Column) -> Column:

@@ -66,6 +66,7 @@ _ALL = (
     keys.check_foreign_key,
     load.scan_manifest,
     load.dropped_label_report,
+    load.dropped_file_columns,
     load.load_reconciliation,
     load.candidates_without_facts,
     register.alias_conflicts,

@@ -92,9 +92,7 @@ def report_evaluation(
     store: Store, held_out: DataFrame, metric: str, model: Column, baseline: Column
 ) -> None:
     """Log two aggregates of the held-out rows side by side, and write them to `evaluation`."""
-    scores = held_out.select(
-        F.lit(metric).alias("metric"), model.alias("model"), baseline.alias("baseline")
-    )
+    scores = held_out.select(F.lit(metric).alias("metric"), model.alias("model"), baseline.alias("baseline"))
     _log.info("%s: model %s, baseline %s", *store.replace(EVALUATION, scores).first())
 
 

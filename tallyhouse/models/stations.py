@@ -113,9 +113,7 @@ def turnout_predictions(stations: DataFrame, store: Store) -> DataFrame:
     return predictions
 
 
-def predict_station_turnout(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def predict_station_turnout(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Predict each station's first-round turnout at the latest election from the earlier ones.
 
     The table `evaluation` compares the error with predicting the earlier mean everywhere.

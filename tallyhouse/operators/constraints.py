@@ -75,9 +75,7 @@ def primary_key_violations(table: DataFrame, key: str = "id") -> DataFrame:
 def explain_primary_key_violations(table: DataFrame, key: str = "id") -> DataFrame:
     """The violations with the number of different rows behind each; 1 means plain copies."""
     variants = table.groupBy(*map(column, table.columns)).agg(F.count("*").alias("_copies"))
-    counts = variants.groupBy(key).agg(
-        F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants")
-    )
+    counts = variants.groupBy(key).agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
     return _only_violations(counts, key)
 
 
@@ -88,9 +86,7 @@ def foreign_key_violations(
 
     Both sides are reduced to distinct values first, so a popular parent skews nothing.
     """
-    wanted = child.where(F.col(foreign_key).isNotNull()).groupBy(
-        F.col(foreign_key).alias("missing_key")
-    )
+    wanted = child.where(F.col(foreign_key).isNotNull()).groupBy(F.col(foreign_key).alias("missing_key"))
     parents = parent.select(F.col(key).alias("missing_key")).distinct()
     orphans = wanted.agg(F.count("*").alias("n_rows")).join(parents, "missing_key", "left_anti")
     return orphans.withColumn("missing_key", F.col("missing_key").cast("string"))

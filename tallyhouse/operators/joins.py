@@ -102,9 +102,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return Lookup(table, on).join(rows, how)
 
 
-def join_left_composite(
-    spine: DataFrame, others: Iterable[DataFrame], keys: Sequence[str]
-) -> DataFrame:
+def join_left_composite(spine: DataFrame, others: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Attach each table to the spine. No match gives null; several matches multiply the row.
 
     The tables grow together, so none is broadcast. All joins have the same keys, so the spine is

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.storage.scratch import settle_as_table
 
 
-def surrogate_key(
-    table: DataFrame, order: Sequence[str], after: int = 0, name: str = "id"
-) -> DataFrame:
+def surrogate_key(table: DataFrame, order: Sequence[str], after: int = 0, name: str = "id") -> DataFrame:
     """Number the rows from `after` + 1 by `order`, ascending with nulls first, in a first column.
 
     The table is sorted into ranges and each range counts its own rows. That is stored before
     anything depends on it, so a lost executor cannot move a row to another range. One count per
     range then gives the offsets.
     """
-    # Spark promises that this id rises by one from row to row within a partition.
+    # Within a partition, this id is a constant plus the row's position.
     ranges = settle_as_table(
         table.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}

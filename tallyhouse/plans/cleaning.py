@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.delimited import join_fields
-from tallyhouse.functions.text import normal_header, null_if_empty, null_if_missing, repair, trim_space
+from tallyhouse.functions.text import (
+    MISSING_MARKS,
+    normal_header,
+    null_if_empty,
+    null_if_missing,
+    repair,
+    trim_space,
+)
 from tallyhouse.operators.columns import column, normalize_headers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import renumber
@@ -28,11 +35,11 @@ OK, FAILED, UNSUPPORTED, COLLISION = "ok", "failed", "unsupported", "collision"
 OUTPUT_SUFFIX = "_clean.csv"
 
 
-def clean_table(table: DataFrame) -> DataFrame:
+def clean_table(table: DataFrame, missing_marks: Collection[str] = MISSING_MARKS) -> DataFrame:
     """Clean one wide table of any size, such as a single huge CSV file."""
     tidy = trim_text(repair_text(normalize_headers(table)))
     texts = [name for name, kind in tidy.dtypes if kind == "string"]
-    values = tidy.withColumns({name: null_if_missing(column(name)) for name in texts})
+    values = tidy.withColumns({name: null_if_missing(column(name), missing_marks) for name in texts})
     return dedupe_rows(drop_empty_rows(values))
 
 
@@ -72,7 +79,7 @@ def cleanable_files(spark: SparkSession, source: str) -> DataFrame:
 def _clean_line(record: Column) -> Column:
     """A record's cleaned values as one CSV line, which is equal only for equal values."""
     values = record_cells(record, F.col("delimiter"), lambda field: trim_space(repair(field)))
-    return join_fields(F.transform(values, null_if_missing))
+    return join_fields(F.transform(values, lambda value: null_if_missing(value, MISSING_MARKS)))
 
 
 def _has_value(line: Column) -> Column:

@@ -43,9 +43,7 @@ def build_party_dimension(spark: SparkSession, source: str, target: str | None =
     return Store(spark, target).replace(PARTIES.name, parties)
 
 
-def build_candidate_dimension(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def build_candidate_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the candidate table, built from the register of ballot labels."""
     parties = party_dimension(read_table(spark, source, "party_labels"))
     candidates = candidate_dimension(read_seed(spark, source, "candidate_entries"), parties)

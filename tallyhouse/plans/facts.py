@@ -86,9 +86,7 @@ def file_report(manifest: DataFrame, statuses: DataFrame, facts: DataFrame) -> D
     )
 
 
-def _write_facts(
-    spark: SparkSession, source: str, target: str | None, election: Election
-) -> DataFrame:
+def _write_facts(spark: SparkSession, source: str, target: str | None, election: Election) -> DataFrame:
     facts = surrogate_key(read_facts(spark, source, election), LOAD_ORDER)
     manifest = read_seed(spark, source, "election_manifest")
     delivered = read_table(spark, source, election.lines).select("fichier").distinct()
@@ -102,9 +100,7 @@ def _write_facts(
     return store.read(name)
 
 
-def build_presidential_facts(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def build_presidential_facts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the numbered votes per station and candidate of all declared presidential files.
 
     The table `resultats_presidentielles_files` shows which files were missing and what each gave.

@@ -141,9 +141,7 @@ def clean_and_load(spark: SparkSession, source: str, target: str | None = None)
     )
 
 
-def load_warehouse_from_files(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def load_warehouse_from_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build all five tables from the raw files alone, label lists and indicator series too."""
     store = Store(spark, target)
     load_clean_folder(_clean_archive(spark, source, store), source, store)

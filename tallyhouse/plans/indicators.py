@@ -89,9 +89,7 @@ def known_values(stacked: DataFrame) -> DataFrame:
     return usable.groupBy(*SERIES_KEY).agg(F.max("value").alias("value"))
 
 
-def attach_series(
-    spine: DataFrame, series: Mapping[str, DataFrame], zone: str | None = None
-) -> DataFrame:
+def attach_series(spine: DataFrame, series: Mapping[str, DataFrame], zone: str | None = None) -> DataFrame:
     """Attach the series to unemployment by town and quarter.
 
     Repeated series rows count once. Conflicting ones multiply the row, so that the conflict

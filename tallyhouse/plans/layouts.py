@@ -35,6 +35,9 @@ STATION_COLUMNS = (
     "geo_point_2d",
 )
 
+# The further such columns of a municipal file.
+MUNICIPAL_TURNOUT_COLUMNS = ("votants", "enveloppes", "exprimés", "procurations")
+
 
 @dataclass(frozen=True)
 class Election:

@@ -89,9 +89,7 @@ def clean_result_lines(spark: SparkSession, source: str, target: str | None = No
     cleaned = store.stage("clean_municipal_lines", cleaned_municipal_lines(lines))
     counts = store.stage("cleaning_counts", audit_row_counts(lines, store.load(cleaned), "fichier"))
     store.publish({"clean_municipal_lines": cleaned, "cleaning_counts": counts})
-    return store.load(cleaned).select(
-        "line_id", "fichier", "bureau", "inscrits", "exprimes", "n_copies"
-    )
+    return store.load(cleaned).select("line_id", "fichier", "bureau", "inscrits", "exprimes", "n_copies")
 
 
 def name_versions(lines: DataFrame) -> DataFrame:

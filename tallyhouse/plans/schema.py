@@ -22,9 +22,7 @@ INDICATORS = TableSpec(
 PRESIDENTIAL_RESULTS = TableSpec(
     "resultats_presidentielles", _RESULT_COLUMNS, {"candidat_id": CANDIDATES.name}
 )
-MUNICIPAL_RESULTS = TableSpec(
-    "resultats_municipales", _RESULT_COLUMNS, {"candidat_id": CANDIDATES.name}
-)
+MUNICIPAL_RESULTS = TableSpec("resultats_municipales", _RESULT_COLUMNS, {"candidat_id": CANDIDATES.name})
 
 # Parents come before their children.
 WAREHOUSE = (PARTIES, CANDIDATES, INDICATORS, PRESIDENTIAL_RESULTS, MUNICIPAL_RESULTS)

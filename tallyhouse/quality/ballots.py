@@ -59,9 +59,7 @@ def broken_rules() -> Column:
     return F.array_compact(findings)
 
 
-def ballot_arithmetic_check(
-    spark: SparkSession, source: str, target: str | None = None
-) -> DataFrame:
+def ballot_arithmetic_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Every rule of ballot arithmetic that a municipal line breaks, with the size of the gap.
 
     Lines go to `quarantined_lines` or, if at most their signatures differ, to `accepted_lines`.

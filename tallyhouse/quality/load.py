@@ -12,15 +12,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import round_to_int, sum_or_zero
+from tallyhouse.functions.numbers import round_to_int, sum_or_zero, text_to_int
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.rows import union_batches
+from tallyhouse.plans.cleaning import clean_records, cleanable_files
 from tallyhouse.plans.dimensions import candidate_aliases, candidate_details
 from tallyhouse.plans.facts import declared_files
-from tallyhouse.plans.layouts import ELECTIONS, Election, is_vote_column, vote_label
+from tallyhouse.plans.layouts import (
+    ELECTIONS,
+    MUNICIPAL_TURNOUT_COLUMNS,
+    STATION_COLUMNS,
+    Election,
+    is_vote_column,
+    vote_label,
+)
 from tallyhouse.plans.lines import all_headers
 from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.folder import FORMATS, extension, stem
+from tallyhouse.sources.records import explode_cells
 from tallyhouse.sources.seed import read_seed
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import settle
@@ -84,7 +93,7 @@ def column_fates(columns: DataFrame, declared: Lookup, aliases: Lookup) -> DataF
     )
     unresolved = F.when(F.col("candidat_id").isNull(), "unresolved")
     reason = F.when(F.col("is_selected"), unresolved).otherwise("not_selected")
-    needed = labelled.select(*columns.columns, "annee", "num_tour", "alias", "is_selected")
+    needed = labelled.select(*columns.columns, "scrutin", "annee", "num_tour", "alias", "is_selected")
     return aliases.join(needed, "left").withColumn("reason", reason)
 
 
@@ -107,12 +116,10 @@ def _for_both_elections(
     return union_batches(side_by_side(spark, *[partial(for_one, kind) for kind in ELECTIONS]))
 
 
-def _dropped_labels(lines: DataFrame, declared: Lookup, aliases: Lookup) -> DataFrame:
-    columns = settle(column_totals(lines).where("n_cells > 0").drop("rows_in", "n_lines"))
+def _dropped(fates: DataFrame) -> DataFrame:
     return (
-        column_fates(columns, declared, aliases)
-        .where("reason IS NOT NULL")
-        .groupBy("annee", F.col("num_tour").alias("tour"), "colonne", "reason")
+        fates.where("reason IS NOT NULL")
+        .groupBy("scrutin", "annee", F.col("num_tour").alias("tour"), "colonne", "reason")
         .agg(
             F.count_distinct("fichier").alias("n_files"),
             F.sum("n_cells").alias("n_cells"),
@@ -121,11 +128,37 @@ def _dropped_labels(lines: DataFrame, declared: Lookup, aliases: Lookup) -> Data
     )
 
 
+def _dropped_labels(lines: DataFrame, declared: Lookup, aliases: Lookup) -> DataFrame:
+    columns = settle(column_totals(lines).where("n_cells > 0").drop("rows_in", "n_lines"))
+    return _dropped(column_fates(columns, declared, aliases)).drop("scrutin")
+
+
 def dropped_label_report(spark: SparkSession, source: str) -> DataFrame:
     """The columns of declared files that give no facts, why, and how many votes go with them."""
     return _for_both_elections(spark, source, _alias_lookup(spark, source), _dropped_labels)
 
 
+def dropped_columns(records: DataFrame, lists: str) -> DataFrame:
+    """The same report for the records of clean files. Station and turnout columns are no loss."""
+    spark, header = records.sparkSession, F.col("header")
+    cells = explode_cells(records).where(~header.isin(*STATION_COLUMNS, *MUNICIPAL_TURNOUT_COLUMNS))
+    columns = cells.groupBy("file_path", header.alias("colonne")).agg(
+        F.count("*").alias("n_cells"), sum_or_zero(text_to_int(F.col("value"))).alias("votes")
+    )
+    inputs = side_by_side(
+        spark,
+        lambda: settle(columns.withColumn("fichier", stem()).drop("file_path")),
+        lambda: declared_files(spark, lists, *ELECTIONS),
+        lambda: _alias_lookup(spark, lists),
+    )
+    return _dropped(column_fates(*inputs))
+
+
+def dropped_file_columns(spark: SparkSession, source: str) -> DataFrame:
+    """The columns of declared raw files that a load from the clean folder drops, with their votes."""
+    return dropped_columns(clean_records(cleanable_files(spark, source)), source)
+
+
 def _reconciliation(lines: DataFrame, declared: Lookup, aliases: Lookup) -> DataFrame:
     columns = settle(column_totals(lines))
     received = columns.withColumnRenamed("votes", "source_votes")

@@ -48,9 +48,7 @@ def indicator_gaps(spark: SparkSession, source: str, years: tuple[int, int] = SP
     )
 
 
-def indicator_join_audit(
-    spark: SparkSession, source: str, years: tuple[int, int] = SPINE_YEARS
-) -> DataFrame:
+def indicator_join_audit(spark: SparkSession, source: str, years: tuple[int, int] = SPINE_YEARS) -> DataFrame:
     """How many series rows the quarterly join keeps, loses or multiplies, by cause and year."""
     keys = (
         nans_to_nulls(stack_series(read_series(spark, source)))

@@ -30,9 +30,7 @@ SQL_DEFAULTS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. SQL defaults yield to `settings` and to `spark-submit`."""
     builder = SparkSession.builder.appName("tallyhouse")
     if master:

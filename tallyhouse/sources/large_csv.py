@@ -29,23 +29,24 @@ def _encoding(lines: DataFrame, path: str) -> str:
     return min(set(found) & set(_UNMARKED), key=_UNMARKED.index, default=charsets.UTF_8)
 
 
-def _decoded_lines(spark: SparkSession, path: str) -> DataFrame:
+def _decoded_lines(spark: SparkSession, path: str, encoding: str | None) -> DataFrame:
     """Each non-empty `line`, and whether it `is_header`: the first line of the file's first block."""
     lines = spark.read.text(path).where("value != ''").withColumn("data", F.col("value").cast("binary"))
     is_header = (F.monotonically_increasing_id() == 0) & (F.col("_metadata.file_block_start") == 0)
-    return lines.withColumn("encoding", F.lit(_encoding(lines, path))).select(
+    return lines.withColumn("encoding", F.lit(encoding or _encoding(lines, path))).select(
         F.make_valid_utf8(charsets.decode(F.col("data"), F.col("encoding"))).alias("line"),
         is_header.alias("is_header"),
     )
 
 
-def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_large_csv(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """The records as text columns under their headers as written.
 
     Short records are padded. An overlong one, or a quote that its line does not close, fails
-    the job rather than being cut or misread.
+    the job rather than being cut or misread. A given `encoding` saves the pass that detects it;
+    `utf-8` also reads a file with a few damaged bytes, which become U+FFFD.
     """
-    lines = _decoded_lines(spark, path)
+    lines = _decoded_lines(spark, path, encoding)
     line = F.col("line")
     choice = delimited.semicolon_or_comma(line)
     first = lines.where("is_header").select(choice, delimited.split_fields(line, choice)).first()

@@ -15,6 +15,7 @@ from tallyhouse.streaming.replay import replay
 
 HOURLY, BY_TOWN = "hourly_progress", "town_progress"
 
+_NEEDED = ("line_id", "ville", *ROUND, "publie_le", "bureau", "exprimes")
 _HOUR = (*ROUND, "hour_start")
 _TOWN_HOUR = [*_HOUR, "ville"]
 _COUNTS = ("n_lines", "n_towns", "n_incomplete", "exprimes")
@@ -58,5 +59,5 @@ def keep_hourly_progress(lines: DataFrame, store: Store) -> DataStreamWriter:
 def stream_hourly_progress(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replay the presidential lines through the progress monitor, and return its final counts."""
     store = Store(spark, target)
-    replay(read_table(spark, source, "presidential_lines"), store, keep_hourly_progress)
+    replay(read_table(spark, source, "presidential_lines").select(*_NEEDED), store, keep_hourly_progress)
     return store.read(HOURLY)

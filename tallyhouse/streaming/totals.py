@@ -18,6 +18,8 @@ from tallyhouse.streaming.replay import replay
 
 COUNTED, TOTALS = "counted_lines", "live_totals"
 
+_NEEDED = ("ville", "bureau", *ROUND, *VERSION, "colonnes")
+
 
 def _label(header: Column) -> Column:
     return spaced(without_vote_prefix(F.upper(trim_space(header))))
@@ -77,12 +79,11 @@ def keep_live_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
         )
         return {COUNTED: earlier.plus(added), TOTALS: store.stage(TOTALS, totals)}
 
-    needed = lines.select("ville", "bureau", *ROUND, *VERSION, "colonnes")
-    return publish_each_batch(needed, store, stage)
+    return publish_each_batch(lines.select(*_NEEDED), store, stage)
 
 
 def stream_live_totals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replay the presidential lines as on election night, and return the final national totals."""
     store = Store(spark, target)
-    replay(read_table(spark, source, "presidential_lines"), store, keep_live_totals)
+    replay(read_table(spark, source, "presidential_lines").select(*_NEEDED), store, keep_live_totals)
     return store.read(TOTALS)

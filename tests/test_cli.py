@@ -55,6 +55,10 @@ EXPECTED = {
         (3, "Ze", "Su", 230, 1, 2014, 2),
         (4, "Ze", "Su", 12, 1, 2014, 2),
     ],
+    "dropped_columns": [
+        ("presidentielle", 2012, 1, "nobody", "unresolved", 1, 1, 1),
+        ("municipale", 2014, 1, "autre", "not_selected", 1, 2, 3),
+    ],
 }
 
 

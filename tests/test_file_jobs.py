@@ -6,8 +6,9 @@ import re
 from collections import defaultdict
 
 from tallyhouse.plans import clean_folder, deliveries, drills, folder_load, incremental
-from tallyhouse.plans.layouts import STATION_COLUMNS
+from tallyhouse.plans.layouts import MUNICIPAL_TURNOUT_COLUMNS, STATION_COLUMNS
 from tallyhouse.quality import files as profiles
+from tallyhouse.quality.load import dropped_file_columns
 from tallyhouse.sources import scans
 from tallyhouse.streaming.cleaner import stream_clean_files
 from tests import plain_files as plain
@@ -165,10 +166,9 @@ def test_copies(spark, source):
 
 
 def vote_label(declared, header):
-    if declared["scrutin"] == "municipale" and header.replace(" ", "_") in (declared["listes"] or []):
-        return header.replace(" ", "_").upper()
-    if declared["scrutin"] != "presidentielle":
-        return None
+    if declared["scrutin"] == "municipale":
+        name = header.replace(" ", "_")
+        return name.upper() if name in (declared["listes"] or []) else None
     if declared["annee"] != 2017:
         return None if header in STATION_COLUMNS else header.upper()
     if header.startswith("nb_voix_"):
@@ -176,13 +176,19 @@ def vote_label(declared, header):
     return None
 
 
-def declared_cells(source):
+def declared_records(source):
     by_stem = {file.stem: file.named_records() for file in plain.cleaned(source)}
     for declared in plain.table(source, "election_manifest"):
-        for row_no, record in by_stem.get(declared["fichier"], []):
-            for col_no, (header, value) in enumerate(record.items(), 1):
-                if (label := vote_label(declared, header)) is not None:
-                    yield declared, row_no, col_no, record.get(declared["col_bureau"]), label, value
+        if declared["scrutin"] in ("presidentielle", "municipale"):
+            for row_no, record in by_stem.get(declared["fichier"], []):
+                yield declared, row_no, record
+
+
+def declared_cells(source):
+    for declared, row_no, record in declared_records(source):
+        for col_no, (header, value) in enumerate(record.items(), 1):
+            if (label := vote_label(declared, header)) is not None:
+                yield declared, row_no, col_no, record.get(declared["col_bureau"]), label, value
 
 
 def test_declared_files_in_long_form(spark, source):
@@ -209,6 +215,19 @@ def test_both_stages(spark, source):
     assert_same_rows(folder_load.clean_and_load(spark, source), expected)
 
 
+def test_dropped_columns(spark, source):
+    known = {alias for alias, found, _ in rows_of(run_definition("alias_table", source)) if found is not None}
+    lost = defaultdict(list)
+    for declared, _, record in declared_records(source):
+        for header in record.keys() - {*STATION_COLUMNS, *MUNICIPAL_TURNOUT_COLUMNS}:
+            if (label := vote_label(declared, header)) not in known:
+                reason = "not_selected" if label is None else "unresolved"
+                key = (declared["scrutin"], declared["annee"], declared["tour"], header, reason)
+                lost[key].append((declared["fichier"], plain.integer(record[header]) or 0))
+    expected = [(*key, len(dict(cells)), len(cells), sum(n for _, n in cells)) for key, cells in lost.items()]
+    assert_same_rows(dropped_file_columns(spark, source), expected)
+
+
 def sheet_cells(source):
     for file in plain.cleaned(source):
         periods = {h: re.fullmatch("([0-9]{4})-t([1-4])", h) for h in file.headers if "-t" in h}

@@ -116,3 +116,9 @@ def test_a_large_file_is_never_misread_silently(spark, tmp_path, data, complaint
     (tmp_path / "a.csv").write_bytes(data)
     with pytest.raises((PySparkException, ValueError), match=complaint):
         read_large_csv(spark, str(tmp_path / "a.csv")).select("a").collect()
+
+
+def test_a_known_encoding_and_other_missing_marks(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("a;b\né".encode() + b"\xff;n.d.\nNA;")
+    table = read_large_csv(spark, str(tmp_path / "a.csv"), "utf-8")
+    assert_same_rows(clean_table(table, missing_marks=["n.d."]), [("é", None), ("NA", None)])
