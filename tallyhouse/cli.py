@@ -57,6 +57,7 @@ _ARGUMENTS = {
     "inbox": {"help": "folder in which Parquet files of the stream's source table arrive"},
     "--resume": {"action": "store_true", "help": "keep the outputs that earlier runs finished"},
     "--read-xls": {"action": "store_true", "help": "also clean binary .xls workbooks"},
+    "--sniff": {"action": "store_true", "help": "also recognise tabs and pipes as delimiters"},
     "--zone": {"help": "load the indicators of this employment zone only"},
     "--properties": {"type": Path, "help": "JSON file with the user, password and other settings"},
     "--connections": {"type": int, "default": 4, "help": "parallel connections per table"},
@@ -77,7 +78,8 @@ def _summary(function: Callable) -> str:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean a folder of files into one UTF-8 CSV file each."""
-    report = clean_directory(spark, args.raw, args.clean, args.resume, args.read_xls)
+    options = {"read_xls": args.read_xls, "sniff": args.sniff}
+    report = clean_directory(spark, args.raw, args.clean, args.resume, **options)
     _show(report.orderBy(report.status == OK, "file_path"))
 
 
@@ -147,10 +149,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "clean": (_clean, "raw clean --resume --read-xls"),
+    "clean": (_clean, "raw clean --resume --read-xls --sniff"),
     "clean-table": (_clean_table, "file output"),
     "load": (_load, "clean lists store --zone"),
-    "clean-and-load": (_clean_and_load, "raw clean lists store --resume --read-xls --zone"),
+    "clean-and-load": (_clean_and_load, "raw clean lists store --resume --read-xls --sniff --zone"),
     "refresh": (_refresh, "source store"),
     "to-database": (_to_database, "store url --properties --connections"),
     "export": (_export, "store table output"),

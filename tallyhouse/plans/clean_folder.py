@@ -40,19 +40,20 @@ class CleanFolder:
         self._store = Store(spark, f"{self.path}/{_BOOKKEEPING}")
         self._runs = Journal(spark, f"{self.path}/{_BOOKKEEPING}/runs")
 
-    def clean(self, files: DataFrame, resume: bool = False, read_xls: bool = False) -> DataFrame:
+    def clean(self, files: DataFrame, resume: bool = False, **options: bool) -> DataFrame:
         """Clean the files into this folder and return the new report.
 
         A file that fails is reported and stops nothing. Earlier outputs are overwritten, except
-        that `resume` keeps those which an earlier run, even a failed one, finished.
+        that `resume` keeps those which an earlier run, even a failed one, finished. The `options`
+        are those of `assess_files`.
         """
-        run = self._runs.add({"resume": resume, "read_xls": read_xls})
+        run = self._runs.add({"resume": resume, **options})
         pending = with_collisions(files)
         finished = None
         if resume and Location(self.spark, f"{self.path}/{_RECEIPTS}").exists():
             finished = settle(self._finished(pending))
             pending = lookup(pending, finished.select("file_path"), ["file_path"], "left_anti")
-        assessed = assess_files(pending, read_xls)
+        assessed = assess_files(pending, **options)
         stamped = assessed.withColumn("written_in_run", F.when(F.col("status") == OK, run))
         report = write_named_files(clean_blocks(stamped, _FILE_FACTS), self.path, _RECEIPTS)
         if finished is not None:
@@ -109,10 +110,10 @@ def summarize(report: DataFrame, *extra: str) -> DataFrame:
 
 
 def clean_directory(
-    spark: SparkSession, raw: str, clean: str, resume: bool = False, read_xls: bool = False
+    spark: SparkSession, raw: str, clean: str, resume: bool = False, **options: bool
 ) -> DataFrame:
     """Clean the files of the folder `raw` into the folder `clean`, and report on each."""
-    report = CleanFolder(spark, clean).clean(list_folder(spark, raw), resume, read_xls)
+    report = CleanFolder(spark, clean).clean(list_folder(spark, raw), resume, **options)
     return summarize(report, "reason")
 
 

@@ -50,13 +50,14 @@ def with_collisions(files: DataFrame) -> DataFrame:
     return lookup(selected, shared, ["stem"], "left").fillna({"collides": False}).drop("stem")
 
 
-def assess_files(files: DataFrame, read_xls: bool = False) -> DataFrame:
+def assess_files(files: DataFrame, read_xls: bool = False, sniff: bool = False) -> DataFrame:
     """Open the files, normalise their `headers`, and add `status`, `reason` and `output_name`.
 
     `files` needs a `collides` column. Binary .xls workbooks count as unsupported unless
-    `read_xls` is set, since most of their versions need an optional package.
+    `read_xls` is set, since most of their versions need an optional package. With `sniff`, a CSV
+    file's delimiter is the commonest in its first line, which may also be a tab or a pipe.
     """
-    opened = open_files(files).withColumn("headers", F.transform("headers", normal_header))
+    opened = open_files(files, sniff).withColumn("headers", F.transform("headers", normal_header))
     clash = F.size(F.array_distinct("headers")) < F.size("headers")
     objections = [
         (F.col("collides"), COLLISION, F.lit("another file has the same stem")),

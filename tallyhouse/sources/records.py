@@ -35,6 +35,10 @@ def decode_files(files: DataFrame, only: Column | None = None) -> DataFrame:
     return with_bytes(files).withColumn("encoding", encoding).withColumn("text", text)
 
 
+def _delimiter(sniff: bool) -> Column:
+    return (delimited.sniff_delimiter if sniff else delimited.semicolon_or_comma)(F.col("text"))
+
+
 def _with_headers(files: DataFrame, known_defect: Column) -> DataFrame:
     text, delimiter, headers = F.col("text"), F.col("delimiter"), F.col("_headers")
     defect = F.coalesce(
@@ -53,19 +57,17 @@ def _with_headers(files: DataFrame, known_defect: Column) -> DataFrame:
     )
 
 
-def open_csv_files(
-    files: DataFrame, choose_delimiter: Callable[[Column], Column] = delimited.semicolon_or_comma
-) -> DataFrame:
-    """Open CSV files of unknown encoding and delimiter."""
-    decoded = decode_files(files).withColumn("delimiter", choose_delimiter(F.col("text")))
+def open_csv_files(files: DataFrame, sniff: bool = False) -> DataFrame:
+    """Open CSV files of unknown encoding, split at `;` or `,`; with `sniff`, also at tabs or pipes."""
+    decoded = decode_files(files).withColumn("delimiter", _delimiter(sniff))
     return _with_headers(decoded, F.lit(None))
 
 
-def open_files(files: DataFrame) -> DataFrame:
+def open_files(files: DataFrame, sniff: bool = False) -> DataFrame:
     """Open CSV files and workbooks by their extension. Only workbooks pass through Python."""
     is_csv, sheet = extension() == CSV, F.col("_sheet")
     converted = first_sheet_as_csv(F.when(~is_csv, F.col("file_bytes")), extension() == XLS)
-    delimiter = F.when(is_csv, delimited.semicolon_or_comma(F.col("text"))).otherwise(",")
+    delimiter = F.when(is_csv, _delimiter(sniff)).otherwise(",")
     decoded = (
         decode_files(with_bytes(files).withColumn("_sheet", converted), only=is_csv)
         .withColumn("text", F.coalesce("text", sheet["text"]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.charsets import encoding_confidence
-from tallyhouse.functions.delimited import DELIMITERS, sniff_delimiter, split_fields
+from tallyhouse.functions.delimited import DELIMITERS, split_fields
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.functions.text import repair
 from tallyhouse.sources.folder import CSV, XLS, XLSX, extension, read_raw_files, select_files, stem
@@ -86,7 +86,7 @@ def scan_csv_sniffed(spark: SparkSession, source: str) -> DataFrame:
 
     The three counts are null for a file that this delimiter cannot parse.
     """
-    opened = open_csv_files(select_files(read_raw_files(spark, source), CSV), sniff_delimiter)
+    opened = open_csv_files(select_files(read_raw_files(spark, source), CSV), sniff=True)
     is_sound = F.col("defect").isNull()
     n_columns = F.when(is_sound, F.size("headers")).alias("n_columns")
     records = F.posexplode_outer(F.when(is_sound, data_records())).alias("row_no", "record")

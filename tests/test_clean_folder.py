@@ -68,6 +68,11 @@ def test_a_long_file_keeps_its_order_when_shared_among_tasks(spark, as_if_huge,
     assert_same_rows(read_back, enumerate(kept, 1))
 
 
+def test_sniffing_also_finds_tabs_and_pipes(clean, out):
+    clean({f"{n}.csv": f"A{mark}B\n1{mark}2".encode() for n, mark in enumerate(";,\t|")}, sniff=True)
+    assert list(outputs(out).values()) == [codecs.BOM_UTF8 + b"a,b\n1,2\n"] * 4
+
+
 def test_cleaning_clean_files_changes_nothing(clean, out):
     clean({"a.csv": TIDY})
     assert outputs(out) == {"a_clean.csv": TIDY}

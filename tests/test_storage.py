@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime import BROADCAST_SETTING, broadcast_limit, side_by_side
+from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.scratch import scratch_folder, shared_folder
 from tallyhouse.storage.store import Store
 from tests.comparing import assert_same_rows
@@ -44,6 +45,14 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, store):
     assert_same_rows(store.load(after), zip([0, 1, 2, 2, 3]))
 
 
+def test_a_journal_finds_its_end_at_every_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"))
+    assert journal.latest() == {}
+    for number in range(1, 19):
+        assert (journal.add({"n": number}), journal.latest()) == (number, {"n": number})
+    assert [note["n"] for note in journal.notes()] == list(range(1, 19))
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
