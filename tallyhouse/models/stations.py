@@ -43,7 +43,9 @@ def cluster_profiles(profiles: DataFrame, store: Store, seed: int = 0) -> DataFr
     ordered = profiles.repartition(partitions, *_PROFILE).sortWithinPartitions(*_PROFILE)
     points = ordered.withColumn("features", array_to_vector(F.array(*SHARES)))
     if measured["n"]:
-        points = KMeans(k=CLUSTERS, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
+        # The block solver fails if there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=CLUSTERS, seed=seed, maxIter=100, tol=1e-3, solver="row")
+        points = k_means.fit(points).transform(points)
     else:
         points = points.withColumn("prediction", F.lit(0))
     assigned = settle(points.select(*profiles.columns, (F.col("prediction") + 1).alias("cluster")))

@@ -125,6 +125,12 @@ def test_identical_profiles_form_one_cluster_at_the_origin(spark, small, store):
     assert stations.principal_scores(same.limit(2), store).isEmpty()
 
 
+def test_fewer_distinct_profiles_than_clusters(spark, small, store):
+    by_year = stations.station_profiles(spark, small).withColumns(dict.fromkeys(SHARES, F.col("annee") / 1e4))
+    found = stations.cluster_profiles(by_year, store)
+    assert found.select("cluster").distinct().count() == 3 and found.where("distance > 1e-9").isEmpty()
+
+
 def test_principal_scores_equal_a_singular_value_decomposition(spark, source, store):
     found = stations.vote_principal_axes(spark, source, store.root).toPandas()
     found = found.merge(definition("station_profiles", source), how="outer", validate="1:1")
