@@ -16,7 +16,7 @@ from tallyhouse.functions.numbers import INT_MAX, round_to_int, sum_or_zero
 from tallyhouse.functions.text import trim_space
 from tallyhouse.operators.aliases import resolve_headers
 from tallyhouse.operators.rows import drop_null_keys, union_batches
-from tallyhouse.plans.dimensions import candidate_aliases
+from tallyhouse.plans.dimensions import NAMES, candidate_aliases
 from tallyhouse.plans.layouts import ELECTIONS, PRESIDENTIAL, Election
 from tallyhouse.plans.lines import ROUND, STATION, all_headers, current_lines, explode_columns
 from tallyhouse.runtime import side_by_side
@@ -94,5 +94,5 @@ def leader(who: str, votes: str) -> Column:
 
 def station_votes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the analysis table of all elections, with names and blocs, divided by year and round."""
-    votes = union_batches(map(per_station, votes_by_election(spark, source, ["nom", "prenom", "bloc"])))
+    votes = union_batches(map(per_station, votes_by_election(spark, source, [*NAMES, "bloc"])))
     return Store(spark, target).replace("station_votes", votes, ROUND).select(*votes.columns)

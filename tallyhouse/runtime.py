@@ -29,7 +29,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan by `key` if it is too small to give every core a partition of its own."""
+    """Spread a scan by `key` if it has so few partitions that cores might stand idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
 

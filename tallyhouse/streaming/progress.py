@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.plans.lines import ROUND
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.scratch import settle_and_measure
 from tallyhouse.storage.store import Store, Table
 from tallyhouse.streaming.batches import publish_each_batch
 from tallyhouse.streaming.replay import replay
@@ -42,8 +43,10 @@ def keep_hourly_progress(lines: DataFrame, store: Store) -> DataStreamWriter:
             F.count_if("is_incomplete").alias("n_incomplete"),
             sum_or_zero("exprimes").alias("exprimes"),
         )
+        towns, measured = settle_and_measure(towns, since=F.min("annee"))
         earlier = store.table_like(BY_TOWN, towns)
-        seen = store.load(earlier).select(*_TOWN_HOUR, F.lit(0).alias("n_towns")).distinct()
+        recent = store.load(earlier).where(F.col("annee") >= measured["since"])
+        seen = recent.select(*_TOWN_HOUR, F.lit(0).alias("n_towns")).distinct()
         added = store.stage(BY_TOWN, towns.join(seen, _TOWN_HOUR, "left").fillna({"n_towns": 1}))
         increments = store.load(added).drop("ville")
         hourly = (
