@@ -75,8 +75,9 @@ def unpivot_periods(
     """
     periods = period_columns(wide.columns, pattern, mark)
     cells = F.array(*[column(name).try_cast("double") for name in periods]).cast("array<double>")
-    calendar = ", ".join(f"struct({year}, {quarter})" for year, quarter in periods.values())
-    period = F.expr(f"array({calendar})").cast("array<struct<annee: int, num_trimestre: int>>")[F.col("_period")]
+    pairs = ", ".join(f"struct({year}, {quarter})" for year, quarter in periods.values())
+    calendar = F.expr(f"array({pairs})").cast("array<struct<annee: int, num_trimestre: int>>")
+    period = calendar[F.col("_period")]
     kept = [column(name) for name in ids]
     packed = wide.select(*kept, F.transform(cells, nan_to_null).alias("_cells"))
     if distinct:
