@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.plans.clean_folder import CleanFolder, clean_directory
-from tallyhouse.plans.cleaning import OK, clean_table
+from tallyhouse.plans.cleaning import OK
 from tallyhouse.plans.database_load import copy_to_database, votes_by_bloc
 from tallyhouse.plans.folder_load import DECLARED_FILES, load_directory
 from tallyhouse.plans.layouts import MUNICIPAL, PRESIDENTIAL
@@ -23,7 +23,6 @@ from tallyhouse.quality.load import dropped_columns
 from tallyhouse.session import build_session
 from tallyhouse.sinks.csv_files import export_csv
 from tallyhouse.sinks.database import Database
-from tallyhouse.sources.large_csv import read_large_csv
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.store import Store
 from tallyhouse.streaming.batches import arriving_rows
@@ -48,7 +47,6 @@ _ARGUMENTS = {
     "lists": {"help": "folder with the register, the overrides and the manifest"},
     "source": {"help": "folder of source tables"},
     "store": {"help": "folder of published tables"},
-    "file": {"help": "one CSV file"},
     "output": {"help": "new folder for CSV parts"},
     "table": {"help": "name of a published table"},
     "url": {"help": "JDBC URL"},
@@ -83,11 +81,6 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     _show(report.orderBy(report.status == OK, "file_path"))
 
 
-def _clean_table(spark: SparkSession, args: Namespace) -> None:
-    """Clean one CSV file that is too large for `clean`, into a folder of parts."""
-    export_csv(clean_table(read_large_csv(spark, args.file)), args.output)
-
-
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the five warehouse tables from a clean folder, and show what was left out."""
     load_directory(spark, args.clean, args.lists, args.store, args.zone)
@@ -150,7 +143,6 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     "clean": (_clean, "raw clean --resume --read-xls --sniff"),
-    "clean-table": (_clean_table, "file output"),
     "load": (_load, "clean lists store --zone"),
     "clean-and-load": (_clean_and_load, "raw clean lists store --resume --read-xls --sniff --zone"),
     "refresh": (_refresh, "source store"),

@@ -49,6 +49,11 @@ def detect_encoding(data: Column) -> Column:
     )
 
 
+def common_encoding(encoding: Column) -> Column:
+    """An aggregate: a file's encoding from those detected in its pieces."""
+    return F.max_by(encoding, F.array_position(F.lit([UTF_8, WINDOWS_1252, LATIN_1]), encoding))
+
+
 def _decode_utf_16(data: Column, charset: str) -> Column:
     """Spark's decoder raises on a lone surrogate or an odd last byte, so those go first."""
     broken_unit = rf"(?s)\G((?:{_UTF_16_CHARACTER[charset]})*+)..?"

@@ -77,18 +77,23 @@ def split_fields(record: Column, delimiter: Column) -> Column:
     return F.when(record.contains('"'), F.transform(led, _unquote)).otherwise(plain)
 
 
-def find_defect(text: Column, delimiter: Column, width: Column) -> Column:
-    """Why the text is not a table of `width` columns; null if it is one."""
+def _conforms(text: Column, delimiter: Column, further_fields: Column) -> Column:
+    start, end = F.lit(rf"\A(?:{_FIELD}(?:[~]{_FIELD})"), F.lit(r"(?:[\r\n]++|\z))*+\z")
+    return F.regexp_like(text, _pattern(F.concat(start, further_fields, end), delimiter))
+
 
-    def conforms(further_fields: Column) -> Column:
-        start, end = F.lit(rf"\A(?:{_FIELD}(?:[~]{_FIELD})"), F.lit(r"(?:[\r\n]++|\z))*+\z")
-        return F.regexp_like(text, _pattern(F.concat(start, further_fields, end), delimiter))
+def ends_inside_quotes(text: Column, delimiter: Column) -> Column:
+    return text.contains('"') & ~_conforms(text, delimiter, F.lit("*+"))
 
+
+def find_defect(text: Column, delimiter: Column, width: Column) -> Column:
+    """Why the text is not a table of `width` columns; null if it is one."""
+    up_to_width = F.format_string("{0,%d}+", F.greatest(width - 1, F.lit(0)))
     return (
         F.when(~text.rlike(r"[^\r\n]"), NO_HEADER)
-        .when(conforms(F.format_string("{0,%d}+", F.greatest(width - 1, F.lit(0)))), F.lit(None))
-        .when(conforms(F.lit("*+")), OVERLONG_RECORD)
-        .otherwise(UNCLOSED_QUOTE)
+        .when(_conforms(text, delimiter, up_to_width), F.lit(None))
+        .when(ends_inside_quotes(text, delimiter), UNCLOSED_QUOTE)
+        .otherwise(OVERLONG_RECORD)
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import spaced, trim_space
+from tallyhouse.functions.text import WHITE_SPACE, spaced, trim_space
 
 # In the prefixed layout a vote column is headed `nb_voix_<first name>_<last name>`.
 VOTE_PREFIX = "nb_voix_"
@@ -39,4 +39,4 @@ def station_code(bureau: Column | str) -> Column:
 
 def station_name(bureau: Column | str) -> Column:
     """What follows the first ` - `, trimmed and in upper case; empty if there is nothing."""
-    return F.upper(trim_space(F.regexp_extract(bureau, "(?s) - (.*)", 1)))
+    return F.upper(F.btrim(F.regexp_extract(bureau, "(?s) - (.*)", 1), F.lit(WHITE_SPACE)))

@@ -20,13 +20,24 @@ MISSING_MARKS = ("", "NA", "N/A", "NULL", "null", "nan", "NaN", "None")
 
 
 def trim_space(text: Column | str) -> Column:
-    """Strip all kinds of white space from both ends; Spark's `trim` strips only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Strip all kinds of white space from both ends; Spark's `trim` strips only U+0020.
+
+    That is slow, so the usual text, with visible ASCII at both ends, is passed on untouched.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def drop_replacements(text: Column | str) -> Column:
+    """Delete the characters that a decoder put in the place of bytes that it could not read."""
+    return F.replace(text, F.lit(REPLACEMENT_CHARACTER))
 
 
 def repair(text: Column | str) -> Column:
     """Delete undecodable bytes and replacement characters. Mojibake is left alone."""
-    return F.replace(F.make_valid_utf8(text), F.lit(REPLACEMENT_CHARACTER))
+    return drop_replacements(F.make_valid_utf8(text))
 
 
 def null_if_missing(text: Column, marks: Collection[str] = MISSING_MARKS) -> Column:

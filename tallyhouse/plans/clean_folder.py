@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.charsets import decode_marked_utf_8
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import latest_by
 from tallyhouse.plans.cleaning import OK, OUTPUT_SUFFIX, assess_files, clean_blocks, with_collisions
 from tallyhouse.sinks.csv_files import write_named_files
-from tallyhouse.sources.folder import list_folder, read_raw_files, stored_size, with_bytes
-from tallyhouse.sources.records import NOT_FETCHED, explode_cells, read_records
+from tallyhouse.sources.fetching import stored_size
+from tallyhouse.sources.folder import list_folder, read_raw_files
+from tallyhouse.sources.records import explode_cells, open_csv_files, read_records
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.paths import Location
 from tallyhouse.storage.scratch import scratch_folder, settle
@@ -85,22 +85,12 @@ class CleanFolder:
         `file_path` is the input's. A filter on it or on `headers` is answered from the report,
         so files that it excludes are not opened.
         """
-        files = self.report().where(F.col("status") == OK).withColumns(
-            {
-                "folder": F.lit(self._uri),
-                "stored_as": F.col("output_name"),
-                "size": F.col("output_size"),
-            }
-        )
-        data = F.col("file_bytes")
-        complaint = F.concat("output_name", F.lit(f" is {NOT_FETCHED}, or changed since the report"))
-        text = F.when(F.length(data) == F.col("size"), decode_marked_utf_8(data))
-        opened = {
-            "text": text.otherwise(F.raise_error(complaint)),
-            "delimiter": F.lit(","),
-            "defect": F.lit(None),
-        }
-        return read_records(with_bytes(files).withColumns(opened), ["modified_at"])
+        names = {"output_name": "stored_as", "output_size": "size", "headers": "reported_headers"}
+        files = self.report().where(F.col("status") == OK).withColumnsRenamed(names)
+        opened = open_csv_files(files.withColumn("folder", F.lit(self._uri)), lambda _: F.lit(","))
+        failure = F.when(F.col("defect").isNotNull(), F.raise_error(F.concat_ws(": ", "stored_as", "defect")))
+        checked = opened.withColumns({"headers": F.col("reported_headers"), "defect": failure})
+        return read_records(checked, ["modified_at"])
 
 
 def summarize(report: DataFrame, *extra: str) -> DataFrame:

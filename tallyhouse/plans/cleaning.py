@@ -7,13 +7,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.delimited import join_fields
+from tallyhouse.functions.delimited import join_fields, semicolon_or_comma, sniff_delimiter, split_fields
 from tallyhouse.functions.text import (
     MISSING_MARKS,
+    drop_replacements,
     normal_header,
     null_if_empty,
     null_if_missing,
-    repair,
     trim_space,
 )
 from tallyhouse.operators.columns import column, normalize_headers
@@ -36,7 +36,7 @@ OUTPUT_SUFFIX = "_clean.csv"
 
 
 def clean_table(table: DataFrame, missing_marks: Collection[str] = MISSING_MARKS) -> DataFrame:
-    """Clean one wide table of any size, such as a single huge CSV file."""
+    """The cleaning rules for a table that is already a DataFrame. Row order is not kept."""
     tidy = trim_text(repair_text(normalize_headers(table)))
     texts = [name for name, kind in tidy.dtypes if kind == "string"]
     values = tidy.withColumns({name: null_if_missing(column(name), missing_marks) for name in texts})
@@ -57,7 +57,8 @@ def assess_files(files: DataFrame, read_xls: bool = False, sniff: bool = False)
     `read_xls` is set, since most of their versions need an optional package. With `sniff`, a CSV
     file's delimiter is the commonest in its first line, which may also be a tab or a pipe.
     """
-    opened = open_files(files, sniff).withColumn("headers", F.transform("headers", normal_header))
+    opened = open_files(files, sniff_delimiter if sniff else semicolon_or_comma)
+    opened = opened.withColumn("headers", F.transform("headers", normal_header))
     clash = F.size(F.array_distinct("headers")) < F.size("headers")
     objections = [
         (F.col("collides"), COLLISION, F.lit("another file has the same stem")),
@@ -79,20 +80,24 @@ def cleanable_files(spark: SparkSession, source: str) -> DataFrame:
 
 def _clean_line(record: Column) -> Column:
     """A record's cleaned values as one CSV line, which is equal only for equal values."""
-    values = record_cells(record, F.col("delimiter"), lambda field: trim_space(repair(field)))
+    fields = record_cells(record, F.col("delimiter"), F.col("_width"), drop_replacements)
+    values = F.transform(fields, trim_space)
     return join_fields(F.transform(values, lambda value: null_if_missing(value, MISSING_MARKS)))
 
 
 def _has_value(line: Column) -> Column:
-    """A line without any value is only its commas, one fewer than there are headers."""
-    return F.octet_length(line) >= F.size("headers")
+    """A line without any value is only its commas, one fewer than there are columns."""
+    return F.octet_length(line) >= F.col("_width")
 
 
-def _small_and_large(assessed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The files with their `_records` as written and the number of these, `rows_in`."""
+def _small_and_large(assessed: DataFrame, carried: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The files with their `_records` as written, and their path and `carried` columns as `file`."""
     is_ok = F.col("status") == OK
-    files = assessed.withColumn("_records", F.when(is_ok, data_records()).otherwise(F.array()))
-    return split_by_size(files.withColumn("rows_in", F.when(is_ok, F.size("_records").cast("long"))))
+    return split_by_size(
+        assessed.withColumn("_records", F.when(is_ok, data_records()).otherwise(F.array()))
+        .withColumn("rows_in", F.when(is_ok, F.size("_records") + F.col("rows_elsewhere")))
+        .withColumns({"_width": F.size("headers"), "file": F.struct("file_path", *carried)})
+    )
 
 
 def _lines_of_small_file() -> Column:
@@ -101,21 +106,29 @@ def _lines_of_small_file() -> Column:
     return F.concat(F.array(join_fields(F.col("headers"))), lines)
 
 
-def _lines_of_large_files(files: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """One row per clean line, computed by all tasks, with the `row_no` at which it first occurs."""
-    with_header = F.concat(F.array(F.lit(None)), "_records")
-    records = files.select("*", F.posexplode(with_header).alias("row_no", "_record"))
-    is_header = F.col("row_no") == 0
-    line = F.when(is_header, join_fields(F.col("headers"))).otherwise(_clean_line(F.col("_record")))
+def _lines_of_large_files(files: DataFrame) -> DataFrame:
+    """One row per clean line, computed by all tasks, with the `row_no` at which it first occurs.
+
+    Only the header's row keeps `file`, so that the shuffles carry little but the lines.
+    """
+    is_header, line = F.col("file").isNotNull(), F.col("line")
+    with_header = F.concat(F.array(join_fields(F.col("headers"))), "_records")
+    records = files.select("*", F.posexplode(with_header).alias("pos", "line")).selectExpr(
+        "file_path",
+        "delimiter",
+        "_width",
+        "if(pos = 0, file, null) AS file",
+        "if(pos = 0, 0, rows_before + pos) AS row_no",
+        "line",
+    )
     # Empty rows are merged like any others and only then dropped, so a line is computed once.
-    first_seen = F.when(F.col("_is_header") | _has_value(F.col("line")), F.col("row_no"))
+    first_seen = F.min(F.when(is_header | _has_value(line), F.col("row_no")))
     return (
-        share_out(records.drop("text", "_records"))
-        .withColumns({"line": line, "_is_header": is_header})
-        .groupBy(*kept, "_is_header", "line")
-        .agg(F.min(first_seen).alias("row_no"))
+        share_out(records)
+        .withColumn("line", F.when(is_header, line).otherwise(_clean_line(line)))
+        .groupBy("file_path", "file", "line")
+        .agg(first_seen.alias("row_no"))
         .where("row_no IS NOT NULL")
-        .drop("_is_header")
     )
 
 
@@ -125,32 +138,36 @@ def clean_lines(assessed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     Row 0 is the header and exists for every file, also one that cannot be cleaned. Of equal
     records the first stays, and the kept ones count from 1.
     """
-    (small, large), kept = _small_and_large(assessed), ["file_path", *carried]
-    lines = small.select(*kept, F.posexplode(_lines_of_small_file()).alias("row_no", "line"))
-    shared, measured = settle_and_measure(_lines_of_large_files(large, kept), lines=F.count("*"))
+    small, large = _small_and_large(assessed, carried)
+    lines = small.select("file_path", *carried, F.posexplode(_lines_of_small_file()).alias("row_no", "line"))
+    shared, measured = settle_and_measure(_lines_of_large_files(large), lines=F.count("*"))
     if measured["lines"]:
-        lines = lines.unionByName(renumber(shared, ["file_path"], "row_no", first=0))
+        numbered = renumber(shared.drop("file"), ["file_path"], "row_no", first=0)
+        files = shared.where("row_no = 0").select("file.*")
+        lines = lines.unionByName(lookup(numbered, files, ["file_path"]))
     return lines.withColumn("row_no", F.col("row_no").cast("long"))
 
 
 def clean_blocks(assessed: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The same lines for writing, as (file_path, `carried`, rows_in, block_no, lines).
+    """The same lines for writing, as (file_path, block_no, file, lines).
 
-    A small file is one block. The blocks of a large one are brought into one partition.
+    A small file is one block. The blocks of a large one are brought into one partition. In block
+    0, `file` holds the path, the `carried` columns and `rows_in`.
     """
-    (small, large), kept = _small_and_large(assessed), ["file_path", *carried, "rows_in"]
-    whole = small.select(*kept, F.lit(0).alias("block_no"), _lines_of_small_file().alias("lines"))
+    small, large = _small_and_large(assessed, [*carried, "rows_in"])
+    whole = small.withColumns({"block_no": F.lit(0), "lines": _lines_of_small_file()})
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
     blocks = (
-        _lines_of_large_files(large, kept)
-        .groupBy(*kept, block_number().alias("block_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"].alias("lines"))
+        _lines_of_large_files(large)
+        .groupBy("file_path", block_number().alias("block_no"))
+        .agg(F.first("file", ignorenulls=True).alias("file"), in_order.alias("lines"))
     )
-    return blocks.repartition("file_path").unionByName(whole)
+    return blocks.repartition("file_path").unionByName(whole.select(*blocks.columns))
 
 
 def line_cells() -> Column:
     """The values in a clean `line`."""
-    return record_cells(F.col("line"), F.lit(","), null_if_empty)
+    return F.transform(split_fields(F.col("line"), F.lit(",")), null_if_empty)
 
 
 def clean_records(assessed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import codecs
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 
@@ -45,13 +45,15 @@ def export_csv(table: DataFrame, folder: str, byte_order_mark: bool = False) ->
 
 def _write_each(folder: TaskFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     all_blocks = (block for batch in batches for block in batch.to_pylist())
-    for description, blocks in groupby(all_blocks, key=itemgetter("file")):
+    for _, blocks in groupby(all_blocks, key=itemgetter("file_path")):
+        first = next(blocks)
+        description = first["file"]
         if description["output_name"] is None:
             yield description
             continue
         with folder.create(description["output_name"]) as stream:
             size, n_lines = stream.write(codecs.BOM_UTF8), 0
-            for block in blocks:
+            for block in chain([first], blocks):
                 size += stream.write(block["text"] + b"\n")
                 n_lines += block["n_lines"]
         yield {**description, "rows_out": n_lines - 1, "output_size": size}
@@ -72,20 +74,21 @@ def _write_partition(
 def write_named_files(blocks: DataFrame, folder: str, receipts: str) -> DataFrame:
     """Write each file's blocks of lines to `folder`/`output_name`, with a byte-order mark.
 
-    Spark's writer cannot name its files, so the tasks write them. `blocks` has `block_no` and
-    `lines`, and columns that describe the file, `file_path` among them. All blocks of a file lie
-    in one partition and are streamed through it. A null `output_name` writes nothing.
+    Spark's writer cannot name its files, so the tasks write them. `blocks` has `file_path`,
+    `block_no` and `lines`, and a file's first block describes it in the struct `file`. All its
+    blocks lie in one partition and are streamed through it. A null `output_name` writes nothing.
 
     The returned frame does the writing when it is computed, and doing it twice is harmless. It
     has each file's description, `rows_out` and `output_size`. The tasks also leave these rows in
     the subfolder `receipts` as they go, where they outlive a failed job.
     """
-    described = blocks.drop("block_no", "lines")
+    described = blocks.select("file.*")
     schema = described.schema.toNullable().add("rows_out", "long").add("output_size", "long")
     uri = Location(blocks.sparkSession, folder).uri
     write = partial(_write_partition, uri=uri, receipts=receipts, schema=to_arrow_schema(schema))
     texts = blocks.sortWithinPartitions("file_path", "block_no").select(
-        F.struct(*described.columns).alias("file"),
+        "file_path",
+        "file",
         F.array_join("lines", "\n").cast("binary").alias("text"),
         F.size("lines").alias("n_lines"),
     )

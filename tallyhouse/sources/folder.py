@@ -1,20 +1,15 @@
 """A folder of delivered files as a DataFrame with one row per file.
 
 Every such frame has `file_path`, `modified_at` and `size`. The content is either in a
-`file_bytes` column, or still at `folder`/`stored_as`, where `with_bytes` fetches it from.
+`file_bytes` column, or still at `folder`/`stored_as`, from where the tasks fetch it.
 """
 
 from __future__ import annotations
 
-from contextlib import suppress
-from functools import cache
-from typing import Iterator, Tuple
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.runtime import use_all_cores
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.paths import Location
@@ -23,11 +18,6 @@ from tallyhouse.storage.task_files import TaskFolder
 CSV, XLSX, XLS = "csv", "xlsx", "xls"
 FORMATS = (CSV, XLSX, XLS)
 
-# A file's text has to fit one Spark value. Larger CSV files are cleaned as tables instead.
-MAX_FILE_BYTES = 2**29
-_BYTES_PER_TASK = 2**27
-_FETCH_BATCH_BYTES = 2**25
-
 
 def extension(path: Column | str = "file_path") -> Column:
     return F.regexp_extract(path, r"\.([^./]*)\z", 1)
@@ -70,46 +60,3 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 def select_files(files: DataFrame, *formats: str) -> DataFrame:
     """The files outside subfolders with one of the extensions; case matters."""
     return files.where(~F.col("file_path").contains("/") & extension().isin(*formats or FORMATS))
-
-
-def stored_size(folder_uri: str, name: Column | str) -> Column:
-    """The present size of each named file, or null, looked up by the tasks without a listing."""
-
-    def sizes(names: pa.Array) -> pa.Array:
-        return pa.array(TaskFolder(folder_uri).sizes(names.to_pylist()), pa.int64())
-
-    return F.arrow_udf(sizes, "long")(name)
-
-
-# Spark tells the kind of function by these hints, and knows only their `typing` spelling.
-def _fetch(batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Other I/O errors than the two below are left to Spark, which retries the task."""
-    open_folder = cache(TaskFolder)
-
-    def content(folder: str, name: str) -> bytes | None:
-        with suppress(FileNotFoundError, PermissionError), open_folder(folder).open(name) as stream:
-            return stream.read()
-
-    for folders, names in batches:
-        contents, size = [], 0
-        for folder, name in zip(folders.to_pylist(), names.to_pylist()):
-            if size > _FETCH_BATCH_BYTES:
-                yield pa.array(contents, pa.binary())
-                contents, size = [], 0
-            contents.append(content(folder, name) if name else None)
-            size += len(contents[-1] or b"")
-        yield pa.array(contents, pa.binary())
-
-
-def with_bytes(files: DataFrame) -> DataFrame:
-    """The files with their content in `file_bytes`, fetched by tasks all over the cluster.
-
-    It is null for a file that has vanished, is locked or exceeds `MAX_FILE_BYTES`.
-    """
-    if "file_bytes" in files.columns:
-        return files
-    total = files.agg(sum_or_zero("size")).first()[0]
-    tasks = max(total // _BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
-    fetch = F.arrow_udf(_fetch, "binary")
-    name = F.when(F.col("size") <= MAX_FILE_BYTES, F.col("stored_as"))
-    return files.repartition(tasks, "file_path").withColumn("file_bytes", fetch("folder", name))

@@ -1,7 +1,9 @@
 """From files to records, for any number of files and layouts in one scan.
 
 An *opened* file is a row with its decoded `text`, its `delimiter`, its `headers` as written, and
-a `defect` that says why it cannot be read as a table, or is null.
+a `defect` that says why it cannot be read as a table, or is null. A very long CSV file in a real
+folder has one such row per piece; `rows_before` and `rows_elsewhere` count the records in the
+earlier and in all other pieces.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from tallyhouse.functions import delimited
 from tallyhouse.functions.charsets import decode, detect_encoding
 from tallyhouse.functions.numbers import INT_MAX
 from tallyhouse.functions.text import null_if_empty
-from tallyhouse.sources.folder import CSV, MAX_FILE_BYTES, XLS, extension, with_bytes
+from tallyhouse.sources.fetching import NOT_FETCHED, with_bytes
+from tallyhouse.sources.folder import CSV, XLS, extension
+from tallyhouse.sources.pieces import open_in_pieces
 from tallyhouse.sources.workbooks import first_sheet_as_csv
 
 # A smaller file is processed where it is read. A larger one is only cut into records there, and
@@ -24,7 +28,11 @@ LARGE_FILE_SETTING = "spark.tallyhouse.largeFileBytes"
 LARGE_FILE_BYTES = 2**21
 RECORDS_PER_BLOCK = 1024
 
-NOT_FETCHED = f"missing, locked or larger than {MAX_FILE_BYTES} bytes"
+# A longer CSV file in a real folder is not even read by one task, but in pieces of this size.
+PIECE_SETTING = "spark.tallyhouse.pieceBytes"
+PIECE_BYTES = 2**23
+
+ChooseDelimiter = Callable[[Column], Column]
 
 
 def decode_files(files: DataFrame, only: Column | None = None) -> DataFrame:
@@ -35,10 +43,6 @@ def decode_files(files: DataFrame, only: Column | None = None) -> DataFrame:
     return with_bytes(files).withColumn("encoding", encoding).withColumn("text", text)
 
 
-def _delimiter(sniff: bool) -> Column:
-    return (delimited.sniff_delimiter if sniff else delimited.semicolon_or_comma)(F.col("text"))
-
-
 def _with_headers(files: DataFrame, known_defect: Column) -> DataFrame:
     text, delimiter, headers = F.col("text"), F.col("delimiter"), F.col("_headers")
     defect = F.coalesce(
@@ -53,33 +57,58 @@ def _with_headers(files: DataFrame, known_defect: Column) -> DataFrame:
         files.withColumn("_first", delimited.first_record(text, delimiter))
         .withColumn("_headers", delimited.split_fields(F.col("_first"), delimiter))
         .select("*", findings)
+        .withColumns(dict.fromkeys(["rows_before", "rows_elsewhere"], F.lit(0).cast("long")))
         .drop("file_bytes", "_first", "_headers")
     )
 
 
-def open_csv_files(files: DataFrame, sniff: bool = False) -> DataFrame:
-    """Open CSV files of unknown encoding, split at `;` or `,`; with `sniff`, also at tabs or pipes."""
-    decoded = decode_files(files).withColumn("delimiter", _delimiter(sniff))
-    return _with_headers(decoded, F.lit(None))
+def _size_setting(files: DataFrame, name: str, default: int) -> int:
+    return int(files.sparkSession.conf.get(name, str(default)))
+
+
+def _whole_or_in_pieces(
+    files: DataFrame, delimiter: Column, open_whole: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    piece_bytes = _size_setting(files, PIECE_SETTING, PIECE_BYTES)
+    is_long = (extension("stored_as") == CSV) & _is_large(files) & (F.col("size") > piece_bytes)
+    if "file_bytes" in files.columns or files.where(is_long).isEmpty():
+        return open_whole(files, delimiter)
+    pieces = open_in_pieces(files.where(is_long), delimiter, piece_bytes)
+    return open_whole(files.where(~is_long), delimiter).unionByName(pieces)
+
+
+def _open_texts(files: DataFrame, delimiter: Column) -> DataFrame:
+    return _with_headers(decode_files(files).withColumn("delimiter", delimiter), F.lit(None))
 
 
-def open_files(files: DataFrame, sniff: bool = False) -> DataFrame:
-    """Open CSV files and workbooks by their extension. Only workbooks pass through Python."""
+def _open_texts_and_workbooks(files: DataFrame, delimiter: Column) -> DataFrame:
     is_csv, sheet = extension() == CSV, F.col("_sheet")
     converted = first_sheet_as_csv(F.when(~is_csv, F.col("file_bytes")), extension() == XLS)
-    delimiter = F.when(is_csv, _delimiter(sniff)).otherwise(",")
     decoded = (
         decode_files(with_bytes(files).withColumn("_sheet", converted), only=is_csv)
         .withColumn("text", F.coalesce("text", sheet["text"]))
-        .withColumn("delimiter", delimiter)
+        .withColumn("delimiter", F.when(is_csv, delimiter).otherwise(","))
     )
     return _with_headers(decoded, sheet["defect"]).drop("_sheet")
 
 
+def open_csv_files(files: DataFrame, choose: ChooseDelimiter = delimited.semicolon_or_comma) -> DataFrame:
+    """Open CSV files of unknown encoding, each with the delimiter that `choose` finds in its text."""
+    return _whole_or_in_pieces(files, choose(F.col("text")), _open_texts)
+
+
+def open_files(files: DataFrame, choose: ChooseDelimiter = delimited.semicolon_or_comma) -> DataFrame:
+    """Open CSV files and workbooks by their extension. Only workbooks are parsed in Python."""
+    return _whole_or_in_pieces(files, choose(F.col("text")), _open_texts_and_workbooks)
+
+
+def _is_large(files: DataFrame) -> Column:
+    return F.col("size") > _size_setting(files, LARGE_FILE_SETTING, LARGE_FILE_BYTES)
+
+
 def split_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The small files and the large ones. The test reaches the scan, so none is opened twice."""
-    limit = int(files.sparkSession.conf.get(LARGE_FILE_SETTING, str(LARGE_FILE_BYTES)))
-    return files.where(F.col("size") <= limit), files.where(F.col("size") > limit)
+    return files.where(~_is_large(files)), files.where(_is_large(files))
 
 
 def data_records() -> Column:
@@ -97,10 +126,12 @@ def share_out(records: DataFrame) -> DataFrame:
     return records.repartition("file_path", block_number())
 
 
-def record_cells(record: Column, delimiter: Column, read: Callable[[Column], Column]) -> Column:
-    """`read` applied to a record's fields, with nulls up to the number of `headers`."""
+def record_cells(
+    record: Column, delimiter: Column, width: Column, read: Callable[[Column], Column]
+) -> Column:
+    """`read` applied to a record's fields, with nulls up to `width`."""
     fields = delimited.split_fields(record, delimiter)
-    return F.zip_with(fields, F.col("headers"), lambda field, _: read(field))
+    return F.zip_with(fields, F.array_repeat(F.lit(0), width), lambda field, _: read(field))
 
 
 def read_records(opened: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -110,14 +141,13 @@ def read_records(opened: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """
     sound = opened.where(F.col("defect").isNull())
     exploded = F.posexplode(delimited.split_records(F.col("text"), F.col("delimiter")))
+    row_no = (F.col("rows_before") + F.col("pos")).alias("row_no")
     small, large = (
-        files.select("*", exploded.alias("row_no", "_record")).drop("text").where("row_no > 0")
+        files.select("*", exploded).drop("text").where("pos > 0").select("*", row_no)
         for files in split_by_size(sound)
     )
-    cells = record_cells(F.col("_record"), F.col("delimiter"), null_if_empty)
-    return small.unionByName(share_out(large)).select(
-        "file_path", *carried, "headers", F.col("row_no").cast("long"), cells.alias("cells")
-    )
+    cells = record_cells(F.col("col"), F.col("delimiter"), F.size("headers"), null_if_empty).alias("cells")
+    return small.unionByName(share_out(large)).select("file_path", *carried, "headers", "row_no", cells)
 
 
 def explode_cells(records: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.charsets import encoding_confidence
-from tallyhouse.functions.delimited import DELIMITERS, split_fields
+from tallyhouse.functions.delimited import DELIMITERS, sniff_delimiter, split_fields
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.functions.text import repair
+from tallyhouse.functions.text import drop_replacements
 from tallyhouse.sources.folder import CSV, XLS, XLSX, extension, read_raw_files, select_files, stem
 from tallyhouse.sources.records import (
     data_records,
@@ -39,11 +39,11 @@ def scan_detect_encoding(spark: SparkSession, source: str) -> DataFrame:
     A wrong guess shows at a glance, as characters that the language does not have.
     """
     files = decode_files(select_files(read_raw_files(spark, source), CSV))
-    non_ascii = F.regexp_extract_all(repair("text"), F.lit(r"[^\x00-\x7F]"), 0)
+    non_ascii = F.regexp_extract_all(drop_replacements("text"), F.lit(r"[^\x00-\x7F]"), 0)
     return files.select(
         "file_path",
         "encoding",
-        F.length(repair("text")).cast("long").alias("n_chars"),
+        F.length(drop_replacements("text")).cast("long").alias("n_chars"),
         F.array_join(F.sort_array(F.array_distinct(non_ascii)), "").alias("non_ascii"),
         encoding_confidence(F.col("text"), F.col("encoding")).alias("confidence"),
     )
@@ -86,7 +86,7 @@ def scan_csv_sniffed(spark: SparkSession, source: str) -> DataFrame:
 
     The three counts are null for a file that this delimiter cannot parse.
     """
-    opened = open_csv_files(select_files(read_raw_files(spark, source), CSV), sniff=True)
+    opened = open_csv_files(select_files(read_raw_files(spark, source), CSV), sniff_delimiter)
     is_sound = F.col("defect").isNull()
     n_columns = F.when(is_sound, F.size("headers")).alias("n_columns")
     records = F.posexplode_outer(F.when(is_sound, data_records())).alias("row_no", "record")

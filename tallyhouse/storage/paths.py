@@ -43,9 +43,9 @@ class Location:
         changed = self._files.getFileStatus(self._path).getModificationTime()
         return [summary.getLength(), summary.getFileCount(), changed]
 
-    def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
+    def read_bytes(self) -> bytes:
         with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readNBytes(at_most))
+            return bytes(stream.readAllBytes())
 
     def add_file(self, name: str, text: str) -> None:
         """Add a new file to this folder, so that it appears whole or not at all."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.labels import without_vote_prefix
+from tallyhouse.functions.labels import VOTE_PREFIX
 from tallyhouse.functions.text import spaced, trim_space
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.rows import latest_by
@@ -22,7 +22,7 @@ _NEEDED = ("ville", "bureau", *ROUND, *VERSION, "colonnes")
 
 
 def _label(header: Column) -> Column:
-    return spaced(without_vote_prefix(F.upper(trim_space(header))))
+    return spaced(F.regexp_replace(F.upper(trim_space(header)), f"^{VOTE_PREFIX.upper()}", ""))
 
 
 def _counts() -> Column:

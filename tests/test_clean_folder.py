@@ -7,14 +7,18 @@ from __future__ import annotations
 
 import codecs
 import os
+import random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.plans.clean_folder import CleanFolder, clean_directory
+from tallyhouse.sources.records import LARGE_FILE_SETTING, PIECE_SETTING
 from tallyhouse.storage.store import Store
+from tests import plain_files as plain
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import old_workbook, workbook, write_folder
+from tests.made_up import NOON, old_workbook, workbook, write_folder
+from tests.settings import session_settings
 
 UNTIDY = ' Bureau ;CŒUR, VIF\r\n1 ;12 €\r\n;NA\r\n1;12 €\r\n"2 ""b""\nest"\r\n'
 TIDY = codecs.BOM_UTF8 + 'bureau,"cœur, vif"\n1,12 €\n"2 ""b""\nest",\n'.encode()
@@ -98,11 +102,48 @@ def test_broken_files_are_reported_and_stop_nothing(clean, out):
     assert list(outputs(out)) == ["good_clean.csv"]
 
 
-def test_a_file_too_large_for_one_value_is_reported(clean, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.folder.MAX_FILE_BYTES", 5)
-    report = clean({"huge.csv": b"a\n1\n2\n3", "tiny.csv": b"a\n1"})
-    assert "larger than" in report["huge.csv"].reason
-    assert report["tiny.csv"].status == "ok"
+def test_only_workbooks_can_be_too_large(spark, as_if_huge, clean, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.fetching.MAX_FETCH_BYTES", 200)
+    monkeypatch.setattr("tallyhouse.sources.pieces._HEAD_BYTES", 100)
+    with session_settings(spark, {PIECE_SETTING: "100"}):
+        report = clean({"huge.csv": "\n".join(map(str, range(1001))).encode(), "book.xlsx": workbook(["a"])})
+    assert report["huge.csv"].rows_out == 1000
+    assert "too large" in report["book.xlsx"].reason
+
+
+def quoted_lines(seed):
+    """A file in which most line ends lie inside quotes, and many quotes are plain text."""
+    draw = random.Random(seed)
+
+    def field():
+        inside = "".join(draw.choices(["\n", "\r\n", ";", ",", '""', "é", "\u0a00\u000a\u0100"], k=6))
+        return draw.choice([f'"{inside}"', f'"{inside}"x"', '5"', "é", ""])
+
+    return "a;b;c\n" + "\n".join(";".join(field() for _ in range(3)) for _ in range(30))
+
+
+@pytest.mark.parametrize("piece_bytes", ["7", "64"])
+def test_reading_in_pieces_gives_what_reading_whole_does(spark, hostile, clean, out, piece_bytes):
+    files = {file.path: file.data for file in plain.listed(hostile) if not file.collides}
+    for seed, encoding in enumerate(["utf-8", "utf-8-sig", "utf-16"] * 3):
+        files[f"quoted {seed}.csv"] = quoted_lines(seed).encode(encoding)
+    files["quoted big-endian.csv"] = codecs.BOM_UTF16_BE + quoted_lines(0).encode("utf-16-be")
+    files["late euro.csv"] = "a\né\n".encode() + b"1\n" * 99 + b"\x80"
+    files["late latin.csv"] = b"a\n\x80\n" + b"\xff\xfe\n" * 99 + b"\x81"
+    whole = [plain.File(name, NOON, data) for name, data in files.items()]
+    with session_settings(spark, {LARGE_FILE_SETTING: "0", PIECE_SETTING: piece_bytes}):
+        report = clean(files)
+        records = CleanFolder(spark, str(out)).records().drop("modified_at")
+    assert {name: (row.status, row.rows_in) for name, row in report.items()} == {
+        file.path: (file.status, len(file.rows) - 1 if file.status == "ok" else None) for file in whole
+    }
+    expected = [
+        (file.path, file.headers, row_no, list(record))
+        for file in whole
+        if file.status == "ok"
+        for row_no, record in enumerate(file.records, 1)
+    ]
+    assert_same_rows(records, expected)
 
 
 def test_an_empty_folder_gives_an_empty_report(clean):
@@ -155,6 +196,6 @@ def test_reading_fails_on_a_damaged_output_unless_a_filter_excludes_it(spark, cl
     (out / "lost_clean.csv").rename(out / "elsewhere")
     (out / "altered_clean.csv").write_bytes(b"x,y\n")
     records = CleanFolder(spark, str(out)).records()
-    with pytest.raises(PySparkException, match=f"{damaged}_clean.csv is missing"):
+    with pytest.raises(PySparkException, match=f"{damaged}_clean.csv: missing"):
         records.where(f"file_path = '{damaged}.csv'").collect()
     assert rows_of(records.where("array_contains(headers, 'b')").select("cells")) == [(["2"],)]

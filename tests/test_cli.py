@@ -101,12 +101,6 @@ def test_refreshing_and_copying_to_a_database(spark, small, tmp_path):
         assert_matches_definition(database.read("donnees_villes"), "indicator_table", small)
 
 
-def test_cleaning_one_table(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("A ; B\n1 ; é\n1;é\n", "latin-1")
-    main(["clean-table", str(tmp_path / "a.csv"), str(tmp_path / "out")])
-    assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ["a,b\n1,é\n"]
-
-
 def test_a_delivery_without_unemployment_loads_nothing(spark, tmp_path):
     raw = write_folder(tmp_path / "raw", {"labels.csv": RAW["labels.csv"]})
     with pytest.raises(FileNotFoundError, match="no unemployment sheet"):

@@ -5,19 +5,16 @@ from __future__ import annotations
 import codecs
 
 import pytest
-from pyspark.errors import PySparkException
 
 from tallyhouse.plans import deliveries
 from tallyhouse.plans.cleaning import clean_table
 from tallyhouse.sinks.csv_files import export_csv
 from tallyhouse.sources import scans
-from tallyhouse.sources.large_csv import read_large_csv
 from tallyhouse.sources.typed import read_csv_text, read_csv_typed
 from tallyhouse.storage.store import Store
 from tests import plain_files as plain
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import old_workbook, workbook_from_xml, write_raw_files
-from tests.settings import session_settings
 
 
 def test_all_kinds_of_xlsx_cell(spark, tmp_path):
@@ -90,35 +87,8 @@ def test_every_exported_part_has_a_byte_order_mark(spark, tmp_path):
         export_csv(table.drop("x"), str(tmp_path / "other"), byte_order_mark=True)
 
 
-@pytest.mark.parametrize("encoding", ["cp1252", "utf-8", "utf-8-sig"])
-def test_one_large_file_is_cleaned_by_many_tasks(spark, tmp_path, encoding):
-    path, header = tmp_path / "a.csv", " CŒUR ;N\n"
-    records = "".join(f'"€; x" ;{n}\r\n;NA\nseul\n' for n in range(500))
-    path.write_text("\n" + header + records + header, encoding)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        table = read_large_csv(spark, str(path))
-        assert table.rdd.getNumPartitions() > 5
-        cleaned = clean_table(table)
-        assert cleaned.columns == ["cœur", "n"]
-        assert_same_rows(cleaned, [("seul", None), ("CŒUR", "N"), *[("€; x", str(n)) for n in range(500)]])
-
-
-@pytest.mark.parametrize(
-    "data, complaint",
-    [
-        (b"a;b\n1;2;\n", "more fields"),
-        (b'a;b\n1;"two\nlines"\n', "unclosed quote"),
-        ("a;b".encode("utf-16"), "UTF-16"),
-        (b"\n", "no header"),
-    ],
-)
-def test_a_large_file_is_never_misread_silently(spark, tmp_path, data, complaint):
-    (tmp_path / "a.csv").write_bytes(data)
-    with pytest.raises((PySparkException, ValueError), match=complaint):
-        read_large_csv(spark, str(tmp_path / "a.csv")).select("a").collect()
-
-
-def test_a_known_encoding_and_other_missing_marks(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes("a;b\né".encode() + b"\xff;n.d.\nNA;")
-    table = read_large_csv(spark, str(tmp_path / "a.csv"), "utf-8")
-    assert_same_rows(clean_table(table, missing_marks=["n.d."]), [("é", None), ("NA", None)])
+def test_cleaning_a_data_frame(spark):
+    table = spark.createDataFrame([(" é", "n.d."), ("é ", None), ("", "n.d."), ("NA", "")], [" CŒUR ", "N"])
+    cleaned = clean_table(table, missing_marks=["n.d."])
+    assert cleaned.columns == ["cœur", "n"]
+    assert_same_rows(cleaned, [("é", None), ("NA", None)])
