@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,15 @@ class Location:
         self._files.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def working_folder(self) -> Iterator[Location]:
+        """Make a new subfolder, which is removed again at the end of the block."""
+        folder = self.new_temporary_folder()
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""
         self._files.mkdirs(target._path.getParent())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +21,10 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder on storage that outlives any executor."""
+    """This application's folder on storage that outlives any executor.
+
+    A cluster must name it. A single process that names none gets one that goes when it ends.
+    """
     context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     current = context.getCheckpointDir()
     if named is not None:
@@ -29,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        own = Location(spark, Path(tempfile.gettempdir()).as_uri()).new_temporary_folder()
+        context.setCheckpointDir(str(own))
     return context.getCheckpointDir()
 
 

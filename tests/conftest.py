@@ -7,18 +7,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.runtime import BROADCAST_SETTING
+from tallyhouse.runtime import BROADCAST_SETTING, session_settings
 from tallyhouse.session import build_session
 from tallyhouse.sources.records import LARGE_FILE_SETTING
 from tests.hostile import write_hostile_tables
-from tests.settings import session_settings
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -26,6 +29,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_sets() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

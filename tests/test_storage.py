@@ -5,12 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import BROADCAST_SETTING, broadcast_limit, side_by_side
+from tallyhouse.runtime import BROADCAST_SETTING, broadcast_limit, side_by_side, session_settings
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.scratch import scratch_folder, shared_folder
 from tallyhouse.storage.store import Store
 from tests.comparing import assert_same_rows
-from tests.settings import session_settings
 
 
 @pytest.fixture
