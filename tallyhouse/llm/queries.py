@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_corpus, text_or_empty
+from tallyhouse.llm.decontamination import with_leaks
 from tallyhouse.llm.exact_dedup import find_exact_duplicates, without_white_space
+from tallyhouse.llm.jaccard import near_duplicate_groups
+from tallyhouse.llm.language import identify_language, train_language_model
 from tallyhouse.llm.line_dedup import remove_repeated_lines
+from tallyhouse.llm.main_text import builtin_labels, extract_main_text, train_block_tree
 from tallyhouse.llm.sharding import shuffle_into_shards
+from tallyhouse.llm.stages import tokenize
+from tallyhouse.llm.substring_dedup import remove_repeated_substrings
 from tallyhouse.llm.url_filter import hosts_with_words, judge_urls
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -21,6 +27,11 @@ def url_filter(spark: SparkSession, source: str) -> DataFrame:
     return judge_urls(pages, hosts_with_words(pages), URL_RULES)
 
 
+def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's group of near duplicates: five-word shingles, a similarity of 0.8 or more."""
+    return near_duplicate_groups(read_corpus(spark, source, "documents"))
+
+
 def sharding(spark: SparkSession, source: str) -> DataFrame:
     """Every document's place in eight shuffled shards of equal row counts, with its size and checksum."""
     content = text_or_empty().cast("binary")
@@ -32,6 +43,39 @@ def sharding(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_corpus(spark, source, "pages"), train_block_tree(builtin_labels(spark)))
+
+
+def language_id(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document, by models that never saw the quarter that is `held_out`."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_corpus(spark, source, "documents").withColumn("held_out", held_out)
+    found = identify_language(docs, train_language_model(docs.where("NOT held_out")))
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected", "entropy")
+
+
+def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that start earlier too."""
+    return remove_repeated_substrings(read_corpus(spark, source, "documents")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Every document encoded and decoded again, as the number of tokens and a digest of each step."""
+    return tokenize(spark, read_corpus(spark, source, "documents"), source).drop("ids")
+
+
+def decontamination(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, whether it holds items of the benchmark, and which."""
+    searched = with_leaks(read_corpus(spark, source, "documents"), read_corpus(spark, source, "benchmark"))
+    return searched.selectExpr(
+        "doc_id", "size(leaks) > 0 AS contaminated", "array_distinct(leaks.item_id) AS item_ids"
+    )
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Every document without its runs of three or more lines that occur earlier in the corpus."""
     return remove_repeated_lines(read_corpus(spark, source, "documents").select("doc_id", "text"))
