@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import (
     Batches,
     as_lists,
+    blockwise,
     find,
     from_lists,
     gram_hashes,
