@@ -55,11 +55,15 @@ class Cascade:
         return key.isNotNull() & listed
 
 
-def _bloom_filter(keys: DataFrame, count: int, rate: float, depth: int, max_bytes: int) -> BloomFilter:
-    probes = max(1, round(-math.log2(rate)))
-    words = math.ceil(count * probes / math.log(2) / 64)
-    if 8 * words > max_bytes:
-        raise CascadeTooLarge(f"Level {depth} needs {8 * words} bytes, and {max_bytes} are left")
+def filter_bytes(count: int, rate: float) -> int:
+    """The size at which a filter of `count` keys lets through a share `rate` of the others."""
+    return math.ceil(count * -math.log2(rate) / math.log(2) / 8)
+
+
+def bloom_filter(keys: DataFrame, count: int, size: int, depth: int = 0) -> BloomFilter:
+    """A filter of `size` bytes for the `count` values in the column `key`."""
+    words = max(math.ceil(size / 8), 1)
+    probes = max(round(8 * size * math.log(2) / max(count, 1)), 1)
     bits = keys.select(F.explode(_bit_numbers(F.col("key"), depth, probes, words)).alias("bit"))
     filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
     values = dict(filled.collect())
@@ -77,12 +81,14 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int, rate:
     with workspace(listed.sparkSession) as stash:
         members, others, levels = stash(listed.select("key").dropna().distinct()), universe, []
         while count := members.count():
-            level_rate = rate if levels else min(rate, count / max(universe.count(), 1))
-            level = _bloom_filter(members, count, level_rate, len(levels), max_bytes)
+            size = filter_bytes(count, rate if levels else min(rate, count / max(universe.count(), 1)))
+            if size > max_bytes:
+                raise CascadeTooLarge(f"Level {len(levels)} needs {size} bytes, and {max_bytes} are left")
+            level = bloom_filter(members, count, size, len(levels))
             mistakes = others.where(level.passes(F.col("key")))
             if not levels:
                 mistakes = mistakes.distinct().join(members, "key", "left_anti")
             members, others = stash(mistakes), members
             levels.append(level)
-            max_bytes -= 8 * len(level.words)
+            max_bytes -= size
     return Cascade(levels)

@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bloom_cascade import bloom_filter, filter_bytes
 from tallyhouse.llm.corpus import NO_ID, WHITE_SPACE, as_doc_id, text_or_empty
-from tallyhouse.llm.workspace import keep, workspace
-from tallyhouse.operators.joins import Lookup, repeated_keys
+from tallyhouse.llm.workspace import Stash, keep, workspace
+
+_MAX_FILTER_BYTES = 8 << 20
 
 
 def without_white_space(text: Column) -> Column:
@@ -20,6 +22,20 @@ def md5_bytes(content: Column) -> Column:
     return F.unhex(F.md5(content))
 
 
+def _with_bytes_where_shared(hashed: DataFrame, stash: Stash) -> DataFrame:
+    """Store the rows, with their `content` as `bytes` only if another row has the same `digest`.
+
+    A Bloom filter of bounded size strips most other contents before the join shuffles them. The
+    fuller it is the less it strips, which changes nothing else.
+    """
+    shared = stash(hashed.groupBy("digest").count().where("count > 1"))
+    count = shared.count()
+    size = min(filter_bytes(count, 1 / 64), _MAX_FILTER_BYTES)
+    likely = bloom_filter(shared.selectExpr("digest AS key"), count, size).passes(F.col("digest"))
+    joined = hashed.withColumn("content", F.when(likely, F.col("content"))).join(shared, "digest", "left")
+    return stash(joined.withColumn("bytes", F.expr("if(count > 1, content, null)")).drop("content", "count"))
+
+
 def find_exact_duplicates(
     docs: DataFrame,
     normalise: Callable[[Column], Column] | None = None,
@@ -50,16 +66,9 @@ def find_exact_duplicates(
     hashed = docs.select(rank.alias("rank"), text.cast("binary").alias("content")).withColumn(
         "digest", F.coalesce(digest(content), F.lit(b""))
     )
-    shared = Lookup(repeated_keys(hashed, ["digest"]).withColumn("shared", F.lit(True)), ["digest"])
+    own = F.struct(as_doc_id(F.col("rank.doc")).alias("doc_id"), *describe(content))
     with workspace(docs.sparkSession) as stash:
-        rows = stash(
-            shared.join(hashed, "left").select(
-                "rank",
-                "digest",
-                F.when(F.col("shared"), content).alias("bytes"),
-                F.struct(as_doc_id(F.col("rank.doc")).alias("doc_id"), *describe(content)).alias("own"),
-            )
-        )
+        rows = _with_bytes_where_shared(hashed.withColumn("own", own), stash)
         suspects = rows.where("bytes IS NOT NULL")
         groups = stash(
             suspects.groupBy("digest", "bytes").agg(F.min("rank").alias("best"), F.count("*").alias("size"))
