@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 SHEET_PERIOD = r"^([0-9]{4})-t([1-4])$"
 TABLE_PERIOD = r"^a([0-9]+)_t([0-9]+)$"
 
-# In a delivered sheet, any header with this mark is meant as a period.
+# A header in which one of these patterns occurs is meant as a period.
 SHEET_PERIOD_MARK = "-t"
+TABLE_PERIOD_MARK = "^a[0-9]+_t"
 
 
-def parse_period(label: Column | str, pattern: str = SHEET_PERIOD) -> tuple[Column, Column]:
-    """The year and the quarter of a label such as `2003-t1`; both null if it is malformed."""
+def parse_period(label: Column | str, pattern: str = SHEET_PERIOD, strict: bool = True) -> tuple[Column, Column]:
+    """The year and the quarter of a label such as `2003-t1`; nulls for a null.
+
+    A malformed label raises. A caller that reports such labels itself turns `strict` off for nulls.
+    """
+    label = F.col(label) if isinstance(label, str) else label
+    refusal = F.when(F.lit(strict) & label.isNotNull(), F.raise_error(F.concat(F.lit("Malformed period: "), label)))
     year, quarter = (F.regexp_extract(label, pattern, group).try_cast("int") for group in (1, 2))
-    return year, quarter
+    return F.coalesce(year, refusal), F.coalesce(quarter, refusal)
 
 
 def quarter_number(year: Column | int, quarter: Column | int) -> Column | int:

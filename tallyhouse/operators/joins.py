@@ -38,11 +38,6 @@ def count_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) ->
     return rows.groupBy(*on).agg((F.sum(weight) if weight else F.count("*")).alias(_USES))
 
 
-def repeated_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """`count_keys` for the keys that more than one row has."""
-    return count_keys(rows, on).where(F.col(_USES) > 1)
-
-
 def _shuffle_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, usage: DataFrame) -> DataFrame:
     """A sort-merge join that divides each hot key among as many tasks as it needs."""
     total, top = usage.agg(sum_or_zero(_USES), F.max(_USES)).first()

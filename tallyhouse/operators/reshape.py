@@ -55,7 +55,7 @@ def period_columns(
     Raises ValueError for a name that has the `mark` of a period but does not match.
     """
     matches = {name: re.match(pattern, name) for name in names}
-    malformed = [name for name, match in matches.items() if mark and mark in name and not match]
+    malformed = [name for name, match in matches.items() if mark and re.search(mark, name) and not match]
     if malformed:
         raise ValueError(f"Malformed period columns: {malformed}")
     return {name: (int(match[1]), int(match[2])) for name, match in matches.items() if match}

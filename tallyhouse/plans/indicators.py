@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite
-from tallyhouse.functions.periods import TABLE_PERIOD
+from tallyhouse.functions.periods import TABLE_PERIOD, TABLE_PERIOD_MARK
 from tallyhouse.operators import reshape
 from tallyhouse.operators.columns import rename_columns
 from tallyhouse.operators.constraints import conform_to_schema
@@ -49,7 +49,7 @@ _ID_ORDER = (
 def long_unemployment(wide: DataFrame, distinct: bool = False) -> DataFrame:
     """One row per zone row and quarter column, found by name. NaN becomes null."""
     zone = ["ze2020", "libze2020"]
-    return reshape.unpivot_periods(wide, zone, UNEMPLOYMENT, TABLE_PERIOD, mark=None, distinct=distinct)
+    return reshape.unpivot_periods(wide, zone, UNEMPLOYMENT, TABLE_PERIOD, TABLE_PERIOD_MARK, distinct)
 
 
 def _by_town(long: DataFrame) -> DataFrame:

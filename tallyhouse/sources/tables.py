@@ -10,7 +10,7 @@ _LINE_ORIGIN = (
 )
 _QUARTER_KEY = "ville string, trimestre int, annee int"
 
-# `unemployment_wide` gains a column every quarter, so its schema is read from its files.
+# `unemployment_wide` gains a column every quarter, so its schema is merged from all its files.
 SCHEMAS = {
     "presidential_lines": (
         f"{_LINE_ORIGIN}, circonscription int, inscrits int, abstentions int, votants_urne int, "
@@ -23,6 +23,8 @@ SCHEMAS = {
         "colonnes array<struct<colonne: string, valeur: double>>"
     ),
     "raw_files": "file_path string, modified_at timestamp, file_bytes binary",
+    "legacy_files": "file_path string, modified_at timestamp, file_bytes binary, charset string",
+    "source_manifest": "source_no bigint, fichier string, role string, requis boolean",
     "election_manifest": (
         "load_no bigint, fichier string, scrutin string, ville string, annee int, tour int, "
         "col_bureau string, listes array<string>"
@@ -49,5 +51,5 @@ def table_path(source: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a source table from the folder `source`. Raises if it is missing."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read.option("mergeSchema", True)
     return reader.parquet(table_path(source, name))

@@ -6,6 +6,7 @@ from math import nan
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import numbers
@@ -13,9 +14,11 @@ from tallyhouse.functions.labels import normalize_label
 from tallyhouse.functions.periods import parse_period
 from tallyhouse.functions.text import WHITE_SPACE
 from tallyhouse.operators import aliases, columns, constraints, joins, reshape, rows
+from tallyhouse.plans.indicators import unpivot_periods
 from tallyhouse.sources.seed import seed_table
 from tallyhouse.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
+from tests.made_up import write_table
 
 
 @pytest.fixture
@@ -85,8 +88,25 @@ def test_periods_are_found_by_name(spark):
 
 def test_scalar_parsers(spark):
     texts = spark.createDataFrame([("2003-t1",), ("2003-t5",), ("nb_x_nb_é",), (None,)], ["t"])
-    found = rows_of(texts.select(*parse_period("t"), normalize_label("t", "nb_")))
+    found = rows_of(texts.select(*parse_period("t", strict=False), normalize_label("t", "nb_")))
     assert found == [(2003, 1, "2003-T1"), (None, None, "2003-T5"), (None, None, "X É"), (None,) * 3]
+    assert rows_of(texts.where("t IS NULL OR t LIKE '%1'").select(*parse_period("t"))) == [(2003, 1), (None, None)]
+    with pytest.raises(PySparkException, match="Malformed period: 2003-t5"):
+        texts.where("t LIKE '2%'").select(*parse_period("t")).collect()
+
+
+def test_a_quarter_in_any_part_of_the_wide_table_is_unpivoted(spark, tmp_path):
+    parts = tmp_path / "unemployment_wide.parquet"
+    parts.mkdir()
+
+    def deliver(name, quarter):
+        write_table(parts, name, [{"ze2020": name, quarter: 1.0}], f"ze2020 string, libze2020 string, {quarter} double")
+        return unpivot_periods(spark, str(tmp_path)).drop("libze2020").dropna()
+
+    deliver("a", "a2025_t4")
+    assert_same_rows(deliver("b", "a2026_t1"), [("a", 2025, 4, 1.0), ("b", 2026, 1, 1.0)])
+    with pytest.raises(ValueError, match="a2026_tII"):
+        deliver("c", "a2026_tII")
 
 
 def test_rounding_is_half_away_from_zero_and_exact(spark):
