@@ -95,7 +95,7 @@ def municipal_winners(spark: SparkSession, source: str) -> DataFrame:
 
 
 def town_bloc_shares(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Each town's vote by bloc in every round, exported as CSV to the new folder `target`."""
+    """Each town's vote by bloc in every round, exported as CSV to the folder `target`."""
     contest = ["scrutin", *ROUND, "ville"]
     votes = union_batches(votes_by_election(spark, source, ["bloc"]))
     blocs = votes.groupBy(*contest, "bloc").agg(

@@ -1,4 +1,4 @@
-"""Telling a file's character set from all of its bytes, and decoding it."""
+"""Telling a file's character set from all of its bytes unless it is declared, and decoding it."""
 
 from __future__ import annotations
 
@@ -12,10 +12,14 @@ UTF_16 = "utf-16"
 UTF_8 = "utf-8"
 LATIN_1 = "iso-8859-1"
 WINDOWS_1252 = "windows-1252"
+UNKNOWN = "unknown"
+
+# The single-byte character sets that Spark lacks, by their registered names.
+_SINGLE_BYTE = (WINDOWS_1252, "iso-8859-15", "macintosh", "ibm850", "ibm437", "iso-8859-2", "windows-1250")
+DECLARABLE = (UTF_8, LATIN_1, *_SINGLE_BYTE)
 
 # windows-1252 differs from Latin-1 only in bytes 80 to 9F, and leaves these five undefined.
 _UNDEFINED_IN_1252 = "\x81\x8d\x8f\x90\x9d"
-_REDEFINED_IN_1252 = bytes(b for b in range(0x80, 0xA0) if chr(b) not in _UNDEFINED_IN_1252)
 
 # One well-formed UTF-16 character, byte by byte: a single unit or a surrogate pair.
 _UTF_16_CHARACTER = {
@@ -37,18 +41,25 @@ def _starts_with(data: Column, mark: bytes) -> Column:
     return F.substring(data, 1, len(mark)) == F.lit(mark)
 
 
-def detect_encoding(data: Column) -> Column:
-    """Trust a byte-order mark, then valid UTF-8, then choose a western single-byte set."""
+def choose_encoding(data: Column, declared: Column) -> Column:
+    """Trust a byte-order mark, then the sender, then valid UTF-8, then choose a western single-byte set."""
     marks_utf_16 = _starts_with(data, codecs.BOM_UTF16_LE) | _starts_with(data, codecs.BOM_UTF16_BE)
     return (
         F.when(_starts_with(data, codecs.BOM_UTF8), UTF_8_MARKED)
         .when(marks_utf_16, UTF_16)
+        .when(F.lower(declared).isin(*DECLARABLE), F.lower(declared))
+        .when(declared.isNotNull(), UNKNOWN)
         .when(F.is_valid_utf8(data.cast("string")), UTF_8)
         .when(_byte_string(data).rlike(f"[{_UNDEFINED_IN_1252}]"), LATIN_1)
         .otherwise(WINDOWS_1252)
     )
 
 
+def find_defect(encoding: Column, declared: Column) -> Column:
+    """Why a file cannot be decoded; null if it can."""
+    return F.when(encoding == UNKNOWN, F.concat(F.lit("unknown character set: "), declared))
+
+
 def common_encoding(encoding: Column) -> Column:
     """An aggregate: a file's encoding from those detected in its pieces."""
     return F.max_by(encoding, F.array_position(F.lit([UTF_8, WINDOWS_1252, LATIN_1]), encoding))
@@ -66,23 +77,27 @@ def decode_marked_utf_8(data: Column) -> Column:
     return F.make_valid_utf8(F.substr(data, F.lit(len(codecs.BOM_UTF8) + 1)).cast("string"))
 
 
-def _reread_as_windows_1252(latin_1: Column) -> Column:
-    """Correct text that was decoded as Latin-1 because Spark does not offer windows-1252."""
-    wrong, right = (_REDEFINED_IN_1252.decode(charset) for charset in (LATIN_1, WINDOWS_1252))
-    return F.when(latin_1.rlike(r"[\x80-\x9F]"), F.translate(latin_1, wrong, right)).otherwise(latin_1)
+def _reread(latin_1: Column, charset: str) -> Column:
+    """Correct text that was decoded as Latin-1 because Spark does not offer its character set."""
+    readings = {chr(byte): bytes([byte]).decode(charset, "replace") for byte in range(0x80, 0x100)}
+    wrong = "".join(letter for letter, meant in readings.items() if letter != meant)
+    corrected = F.translate(latin_1, wrong, "".join(map(readings.get, wrong)))
+    return F.when(latin_1.rlike(f"[{wrong[0]}-{wrong[-1]}]"), corrected).otherwise(latin_1)
 
 
 def decode(data: Column, encoding: Column) -> Column:
-    """The text without its byte-order mark, with U+FFFD for undecodable bytes."""
-    little_endian = _starts_with(data, codecs.BOM_UTF16_LE)
-    return (
-        F.when(encoding == UTF_8, data.cast("string"))
+    """The text without its byte-order mark, with U+FFFD for undecodable bytes; null if `UNKNOWN`."""
+    little_endian, latin_1 = _starts_with(data, codecs.BOM_UTF16_LE), _byte_string(data)
+    text = (
+        F.when(encoding == UTF_8, F.make_valid_utf8(data.cast("string")))
         .when(encoding == UTF_8_MARKED, decode_marked_utf_8(data))
         .when((encoding == UTF_16) & little_endian, _decode_utf_16(data, "utf-16le"))
         .when(encoding == UTF_16, _decode_utf_16(data, "utf-16be"))
-        .when(encoding == WINDOWS_1252, _reread_as_windows_1252(_byte_string(data)))
-        .otherwise(_byte_string(data))
+        .when(encoding == LATIN_1, latin_1)
     )
+    for charset in _SINGLE_BYTE:
+        text = text.when(encoding == charset, _reread(latin_1, charset))
+    return text
 
 
 def encoding_confidence(text: Column, encoding: Column) -> Column:

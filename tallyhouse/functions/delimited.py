@@ -59,6 +59,17 @@ def first_record(text: Column, delimiter: Column) -> Column:
     return F.regexp_substr(text, _pattern(_RECORD, delimiter))
 
 
+def has_whole_first_field(text: Column) -> Column:
+    """Whether some whole lines from the start of a file are enough to tell its delimiter."""
+    return text.rlike(rf'\A[\r\n]*+(?:"{_INSIDE_QUOTES}"|[^"])')
+
+
+def rest_of_record(text: Column, delimiter: Column) -> Column:
+    """Of a text that starts inside quotes, the part that ends its record; null if that goes on."""
+    rest = rf'\A{_INSIDE_QUOTES}"[^~\r\n]*+(?:[~]{_FIELD})*+(?![^\r\n])'
+    return F.regexp_substr(text, _pattern(rest, delimiter))
+
+
 def split_records(text: Column, delimiter: Column) -> Column:
     """The records of a well-formed text as written, header first."""
     return F.regexp_extract_all(text, _pattern(_RECORD, delimiter), 0)

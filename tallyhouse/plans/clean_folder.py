@@ -2,35 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import latest_by
-from tallyhouse.plans.cleaning import OK, OUTPUT_SUFFIX, assess_files, clean_blocks, with_collisions
+from tallyhouse.plans.cleaning import FAILED, OK, assess_files, clean_blocks, with_collisions
 from tallyhouse.sinks.csv_files import write_named_files
 from tallyhouse.sources.fetching import stored_size
-from tallyhouse.sources.folder import list_folder, read_raw_files
+from tallyhouse.sources.folder import CSV, from_archive, list_folder, read_raw_files, select_files
 from tallyhouse.sources.records import explode_cells, open_csv_files, read_records
+from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.paths import Location
 from tallyhouse.storage.scratch import scratch_folder, settle
 from tallyhouse.storage.store import Store
+from tallyhouse.storage.task_files import TaskFolder
 
 _BOOKKEEPING = "_cleaning"
 _RECEIPTS = f"{_BOOKKEEPING}/receipts"
-_FILE_FACTS = ("modified_at", "status", "reason", "output_name", "headers", "written_in_run")
+WITHDRAWN = f"{_BOOKKEEPING}/withdrawn"
+
+# A file is cleaned again if any of these has changed.
+_INPUT = ("modified_at", "size", "charset", "sniff")
+_FILE_FACTS = (*_INPUT, "encoding", "status", "reason", "output_name", "headers", "written_in_run")
 _REPORT = (
-    "file_path string, modified_at timestamp, status string, reason string, output_name string, "
-    "headers array<string>, written_in_run int, rows_in bigint, rows_out bigint, output_size bigint"
+    "file_path string, modified_at timestamp, size bigint, charset string, sniff boolean, encoding string, "
+    "status string, reason string, output_name string, headers array<string>, written_in_run int, "
+    "rows_in bigint, rows_out bigint, output_size bigint"
 )
 
 
+def _with_write_failures(written: DataFrame) -> DataFrame:
+    failed = F.col("write_error").isNotNull()
+    instead = {"status": FAILED, "reason": F.concat(F.lit("cannot write the output: "), "write_error")}
+    instead |= dict.fromkeys(["output_name", "written_in_run", "rows_in"])
+    revised = {name: F.when(failed, value).otherwise(F.col(name)) for name, value in instead.items()}
+    return written.withColumns(revised).drop("write_error")
+
+
+def _set_aside(batches: Iterable[pa.RecordBatch], uri: str, subfolder: str) -> Iterator[pa.RecordBatch]:
+    folder = TaskFolder(uri)
+    for batch in batches:
+        for name in batch["output_name"].to_pylist():
+            # A repeated task finds its files moved already.
+            with suppress(FileNotFoundError):
+                folder.move(name, f"{subfolder}/{name}")
+        yield batch
+
+
 class CleanFolder:
-    """A folder of `<stem>_clean.csv` files, and the report that says which of them are valid.
+    """A folder of `<stem>_clean.csv` files, and the report on their inputs.
 
-    Readers go by the report. An output whose input has since vanished, broken or got a namesake
-    is withdrawn from it. The file itself is never deleted; `withdrawn_outputs` lists such files.
+    An output whose input has since vanished, broken or got a namesake is withdrawn: it is kept
+    under `WITHDRAWN`, where no reader takes it for current. Files that the folder's receipts do
+    not vouch for are left where they are.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -40,54 +71,64 @@ class CleanFolder:
         self._store = Store(spark, f"{self.path}/{_BOOKKEEPING}")
         self._runs = Journal(spark, f"{self.path}/{_BOOKKEEPING}/runs")
 
-    def clean(self, files: DataFrame, resume: bool = False, **options: bool) -> DataFrame:
+    def clean(self, files: DataFrame, resume: bool = False, sniff: bool = False) -> DataFrame:
         """Clean the files into this folder and return the new report.
 
-        A file that fails is reported and stops nothing. Earlier outputs are overwritten, except
-        that `resume` keeps those which an earlier run, even a failed one, finished. The `options`
-        are those of `assess_files`.
+        A file that cannot be read or written is reported and stops nothing. Earlier outputs are
+        overwritten, except that `resume` keeps those which an earlier run, even a failed one,
+        finished from the same input with the same options. For `sniff` see `assess_files`.
         """
-        run = self._runs.add({"resume": resume, **options})
-        pending = with_collisions(files)
-        finished = None
-        if resume and Location(self.spark, f"{self.path}/{_RECEIPTS}").exists():
+        run = self._runs.add({"resume": resume, "sniff": sniff})
+        has_history = Location(self.spark, f"{self.path}/{_RECEIPTS}").exists()
+        pending, finished = with_collisions(files).withColumn("sniff", F.lit(sniff)), None
+        if resume and has_history:
             finished = settle(self._finished(pending))
             pending = lookup(pending, finished.select("file_path"), ["file_path"], "left_anti")
-        assessed = assess_files(pending, **options)
+        assessed = assess_files(pending, sniff)
         stamped = assessed.withColumn("written_in_run", F.when(F.col("status") == OK, run))
-        report = write_named_files(clean_blocks(stamped, _FILE_FACTS), self.path, _RECEIPTS)
-        if finished is not None:
-            report = report.unionByName(finished)
-        return self._store.replace("report", report)
+        report = _with_write_failures(write_named_files(clean_blocks(stamped, _FILE_FACTS), self.path, _RECEIPTS))
+        report = self._store.replace("report", report if finished is None else report.unionByName(finished))
+        if has_history:
+            self._withdraw_all_but(report, run)
+        return report
+
+    def _own_outputs(self) -> DataFrame:
+        """The last receipt of each output that is still as it was written."""
+        receipts = self.spark.read.schema(_REPORT).parquet(f"{self.path}/{_RECEIPTS}")
+        latest = latest_by(receipts.where("output_size IS NOT NULL"), ["output_name"], ["written_in_run"])
+        return latest.where(stored_size(self._uri, "output_name") == F.col("output_size"))
 
     def _finished(self, files: DataFrame) -> DataFrame:
-        """The last receipt of each output, if its input is unchanged and the output is whole."""
-        receipts = self.spark.read.schema(_REPORT).parquet(f"{self.path}/{_RECEIPTS}")
-        return (
-            latest_by(receipts.where(F.col("status") == OK), ["output_name"], ["written_in_run"])
-            .where(stored_size(self._uri, "output_name") == F.col("output_size"))
-            .join(files.where("NOT collides"), ["file_path", "modified_at"], "left_semi")
-        )
+        state = F.struct("file_path", *_INPUT).alias("_state")
+        present = files.where("NOT collides").select(state)
+        return self._own_outputs().select("*", state).join(present, "_state", "left_semi").drop("_state")
+
+    def _withdraw_all_but(self, report: DataFrame, run: int) -> None:
+        stale = settle(self._own_outputs().join(report, "output_name", "left_anti").select("output_name"))
+        stale.mapInArrow(partial(_set_aside, uri=self._uri, subfolder=f"{WITHDRAWN}/{run}"), stale.schema).count()
 
     def report(self) -> DataFrame:
         """One row per input file of the last complete run."""
         return self._store.read("report")
 
-    def withdrawn_outputs(self) -> DataFrame:
-        """The clean files of earlier runs that the report no longer vouches for."""
-        present = list_folder(self.spark, self.path).selectExpr("file_path AS output_name")
-        outputs = present.where(F.col("output_name").endswith(OUTPUT_SUFFIX))
-        return outputs.join(self.report(), "output_name", "left_anti")
-
-    def records(self) -> DataFrame:
+    def records(self, only: DataFrame | None = None) -> DataFrame:
         """The valid files read back, as (file_path, modified_at, headers, row_no, cells).
 
-        `file_path` is the input's. A filter on it or on `headers` is answered from the report,
-        so files that it excludes are not opened.
+        `file_path` is the input's, and `only` may list those wanted. A filter on it or on `headers`
+        is answered from the report, so files that it excludes are not opened.
         """
-        names = {"output_name": "stored_as", "output_size": "size", "headers": "reported_headers"}
-        files = self.report().where(F.col("status") == OK).withColumnsRenamed(names)
-        opened = open_csv_files(files.withColumn("folder", F.lit(self._uri)), lambda _: F.lit(","))
+        files = self.report().where(F.col("status") == OK)
+        if only is not None:
+            files = files.join(only, "file_path", "left_semi")
+        stored = files.selectExpr(
+            "file_path",
+            "modified_at",
+            "output_name AS stored_as",
+            "output_size AS size",
+            "string(null) AS charset",
+            "headers AS reported_headers",
+        )
+        opened = open_csv_files(stored.withColumn("folder", F.lit(self._uri)), lambda _: F.lit(","))
         failure = F.when(F.col("defect").isNotNull(), F.raise_error(F.concat_ws(": ", "stored_as", "defect")))
         checked = opened.withColumns({"headers": F.col("reported_headers"), "defect": failure})
         return read_records(checked, ["modified_at"])
@@ -100,10 +141,13 @@ def summarize(report: DataFrame, *extra: str) -> DataFrame:
 
 
 def clean_directory(
-    spark: SparkSession, raw: str, clean: str, resume: bool = False, **options: bool
+    spark: SparkSession, raw: str, clean: str, resume: bool = False, sniff: bool = False, charset: str | None = None
 ) -> DataFrame:
-    """Clean the files of the folder `raw` into the folder `clean`, and report on each."""
-    report = CleanFolder(spark, clean).clean(list_folder(spark, raw), resume, **options)
+    """Clean the files of the folder `raw` into the folder `clean`, and report on each.
+
+    `charset` declares the character set of all CSV files that have no byte-order mark.
+    """
+    report = CleanFolder(spark, clean).clean(list_folder(spark, raw, charset), resume, sniff)
     return summarize(report, "reason")
 
 
@@ -117,3 +161,11 @@ def clean_file_rows(spark: SparkSession, source: str, target: str | None = None)
     folder = CleanFolder(spark, target)
     folder.clean(read_raw_files(spark, source))
     return explode_cells(folder.records().drop("modified_at"))
+
+
+def clean_declared_encodings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Clean old CSV deliveries by the character set that each sender declared, and return every cell."""
+    folder = CleanFolder(spark, target)
+    report = folder.clean(select_files(from_archive(read_table(spark, source, "legacy_files")), CSV))
+    records = lookup(folder.records(), report.select("file_path", "encoding"), ["file_path"])
+    return explode_cells(records).select("file_path", "row_no", "col_no", "encoding", "header", "value")

@@ -20,7 +20,7 @@ from tallyhouse.operators.columns import column, normalize_headers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import renumber
 from tallyhouse.operators.rows import dedupe_rows, drop_empty_rows, repair_text, trim_text
-from tallyhouse.sources.folder import XLS, extension, read_raw_files, select_files, stem
+from tallyhouse.sources.folder import read_raw_files, select_files, stem
 from tallyhouse.sources.records import (
     block_number,
     data_records,
@@ -31,7 +31,7 @@ from tallyhouse.sources.records import (
 )
 from tallyhouse.storage.scratch import settle_and_measure
 
-OK, FAILED, UNSUPPORTED, COLLISION = "ok", "failed", "unsupported", "collision"
+OK, FAILED, COLLISION = "ok", "failed", "collision"
 OUTPUT_SUFFIX = "_clean.csv"
 
 
@@ -50,19 +50,17 @@ def with_collisions(files: DataFrame) -> DataFrame:
     return lookup(selected, shared, ["stem"], "left").fillna({"collides": False}).drop("stem")
 
 
-def assess_files(files: DataFrame, read_xls: bool = False, sniff: bool = False) -> DataFrame:
+def assess_files(files: DataFrame, sniff: bool = False) -> DataFrame:
     """Open the files, normalise their `headers`, and add `status`, `reason` and `output_name`.
 
-    `files` needs a `collides` column. Binary .xls workbooks count as unsupported unless
-    `read_xls` is set, since most of their versions need an optional package. With `sniff`, a CSV
-    file's delimiter is the commonest in its first line, which may also be a tab or a pipe.
+    `files` needs a `collides` column. With `sniff`, a CSV file's delimiter is the commonest in its
+    first line, which may also be a tab or a pipe.
     """
     opened = open_files(files, sniff_delimiter if sniff else semicolon_or_comma)
     opened = opened.withColumn("headers", F.transform("headers", normal_header))
     clash = F.size(F.array_distinct("headers")) < F.size("headers")
     objections = [
         (F.col("collides"), COLLISION, F.lit("another file has the same stem")),
-        ((extension() == XLS) & F.lit(not read_xls), UNSUPPORTED, F.lit("binary .xls workbook")),
         (F.col("defect").isNotNull(), FAILED, F.col("defect")),
         (clash, FAILED, F.lit("two headers are equal once lower-cased and trimmed")),
     ]

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.paths import Location
-from tallyhouse.storage.task_files import TaskFolder
+from tallyhouse.storage.task_files import TaskFolder, UnusableName
 
 FILES_PER_RECEIPT = 1000
 
@@ -30,7 +31,10 @@ _DIALECT = {
 
 
 def export_csv(table: DataFrame, folder: str, byte_order_mark: bool = False) -> None:
-    """Write a table to a new folder of CSV parts, each with the header.
+    """Write a table to a folder of CSV parts, each with the header.
+
+    Once all are written they take the place of those of an earlier export, which are kept under
+    `_exports/replaced`. Other files in the folder are not touched.
 
     Excel needs the `byte_order_mark` to recognise UTF-8. Spark can only write it as the start
     of the first column's name, so that name must not need quotes.
@@ -40,7 +44,17 @@ def export_csv(table: DataFrame, folder: str, byte_order_mark: bool = False) ->
         if set(first) & set('",\r\n'):
             raise ValueError(f"A byte-order mark cannot precede the quoted header {first!r}")
         table = table.toDF(codecs.BOM_UTF8.decode() + first, *others)
-    table.write.options(**_DIALECT).csv(folder)
+    target = Location(table.sparkSession, folder)
+    staged, journal = target / f"_exports/{uuid.uuid4().hex}", Journal(table.sparkSession, f"{folder}/_exports")
+    table.write.options(**_DIALECT).csv(str(staged))
+    parts = [name for name in staged.names() if name.endswith(".csv")]
+    earlier = set(target.names()).intersection(journal.latest().get("parts", []))
+    # Noted first, so that the next export also finds whatever a failure below leaves in place.
+    journal.add({"parts": [*sorted(earlier), *parts]})
+    for name in earlier:
+        (target / name).move_to(target / f"_exports/replaced/{name}")
+    for name in parts:
+        (staged / name).move_to(target / name)
 
 
 def _write_each(folder: TaskFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
@@ -51,12 +65,16 @@ def _write_each(folder: TaskFolder, batches: Iterable[pa.RecordBatch]) -> Iterat
         if description["output_name"] is None:
             yield description
             continue
-        with folder.create(description["output_name"]) as stream:
-            size, n_lines = stream.write(codecs.BOM_UTF8), 0
-            for block in chain([first], blocks):
-                size += stream.write(block["text"] + b"\n")
-                n_lines += block["n_lines"]
-        yield {**description, "rows_out": n_lines - 1, "output_size": size}
+        try:
+            with folder.create(description["output_name"]) as stream:
+                size, n_lines = stream.write(codecs.BOM_UTF8), 0
+                for block in chain([first], blocks):
+                    size += stream.write(block["text"] + b"\n")
+                    n_lines += block["n_lines"]
+        except UnusableName as error:
+            yield {**description, "write_error": str(error)}
+        else:
+            yield {**description, "rows_out": n_lines - 1, "output_size": size}
 
 
 def _write_partition(
@@ -79,11 +97,13 @@ def write_named_files(blocks: DataFrame, folder: str, receipts: str) -> DataFram
     blocks lie in one partition and are streamed through it. A null `output_name` writes nothing.
 
     The returned frame does the writing when it is computed, and doing it twice is harmless. It
-    has each file's description, `rows_out` and `output_size`. The tasks also leave these rows in
+    has each file's description, with `rows_out` and `output_size`, or with a `write_error` if its
+    name is unusable. Other errors are left to Spark's retries. The tasks also leave these rows in
     the subfolder `receipts` as they go, where they outlive a failed job.
     """
     described = blocks.select("file.*")
     schema = described.schema.toNullable().add("rows_out", "long").add("output_size", "long")
+    schema = schema.add("write_error", "string")
     uri = Location(blocks.sparkSession, folder).uri
     write = partial(_write_partition, uri=uri, receipts=receipts, schema=to_arrow_schema(schema))
     texts = blocks.sortWithinPartitions("file_path", "block_no").select(

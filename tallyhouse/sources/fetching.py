@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.storage.task_files import TaskFolder
 
-# What is fetched at once has to fit one Spark value, also after decoding.
+# A range has to fit one Spark value, also after decoding. Only a single record can make it this long.
 MAX_FETCH_BYTES = 2**29
-NOT_FETCHED = "missing, locked, changed since it was listed, or too large to read at once"
+NOT_FETCHED = "missing, locked, changed since it was listed, or with a record too long for one value"
 
 _BYTES_PER_TASK = 2**27
 _BYTES_PER_BATCH = 2**22
@@ -53,7 +53,9 @@ def _fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Other I/O errors than the two below are left to Spark, which retries the task."""
     open_folder = cache(TaskFolder)
 
-    def content(folder: str, stored_as: str, size: int, start: int, end: int) -> bytes | None:
+    def content(folder: str, stored_as: str, size: int, start: int, end: int | None) -> bytes | None:
+        if end is None:
+            return None
         with suppress(FileNotFoundError, PermissionError), open_folder(folder).open(stored_as) as stream:
             if stream.size() == size and min(end, size) - start <= MAX_FETCH_BYTES:
                 return _read_lines(stream, start, end)
@@ -71,10 +73,11 @@ def _fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def fetch(start: Column, end: Column) -> Column:
-    """The bytes of the file `folder`/`stored_as` between two even offsets; null if `NOT_FETCHED`.
+    """The bytes of the file `folder`/`stored_as` between two even offsets.
 
     Both offsets move on to the next line end, so adjoining ranges share no line and miss none.
     A later range opens with the file's byte-order mark and a line feed, and so decodes alone.
+    The result is null if `end` is, or if the file is `NOT_FETCHED`.
     """
     request = F.struct("folder", "stored_as", "size", start.alias("start"), end.alias("end"))
     return F.arrow_udf(_fetch, "binary")(request)

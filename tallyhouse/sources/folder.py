@@ -1,11 +1,14 @@
 """A folder of delivered files as a DataFrame with one row per file.
 
-Every such frame has `file_path`, `modified_at` and `size`. The content is either in a
-`file_bytes` column, or still at `folder`/`stored_as`, from where the tasks fetch it.
+Every such frame has `file_path`, `modified_at`, `size` and the declared `charset`, which may be
+null. The content is either in a `file_bytes` column, or still at `folder`/`stored_as`, from where
+the tasks fetch it.
 """
 
 from __future__ import annotations
 
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +16,13 @@ from pyspark.sql import functions as F
 from tallyhouse.runtime import use_all_cores
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.paths import Location
-from tallyhouse.storage.task_files import TaskFolder
+from tallyhouse.storage.scratch import temporary_folder
 
 CSV, XLSX, XLS = "csv", "xlsx", "xls"
 FORMATS = (CSV, XLSX, XLS)
+FILES_PER_PAGE = 100_000
+
+_LISTING = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()})
 
 
 def extension(path: Column | str = "file_path") -> Column:
@@ -29,7 +35,9 @@ def stem(path: Column | str = "file_path") -> Column:
 
 
 def from_archive(scan: DataFrame) -> DataFrame:
-    """The files in a scan of (file_path, modified_at, file_bytes) rows."""
+    """The files in a scan of (file_path, modified_at, file_bytes) rows, with or without `charset`."""
+    if "charset" not in scan.columns:
+        scan = scan.withColumn("charset", F.lit(None).cast("string"))
     return use_all_cores(scan, "file_path").withColumn("size", F.length("file_bytes").cast("long"))
 
 
@@ -38,23 +46,26 @@ def read_raw_files(spark: SparkSession, source: str) -> DataFrame:
     return from_archive(read_table(spark, source, "raw_files"))
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+def list_folder(spark: SparkSession, folder: str, charset: str | None = None) -> DataFrame:
     """The files directly in a real folder, without reading any of them.
 
     Spark's `binaryFile` source would hide empty files and names that start with `_` or `.`,
-    which the cleaning report has to show.
+    which the cleaning report has to show. Full pages of the listing go to the shared folder, so
+    only one is ever in memory.
     """
-    uri = Location(spark, folder).uri
-    found = TaskFolder(uri).list_files()
-    listing = pa.table(
-        {
-            "file_path": pa.array([info.base_name for info in found], pa.string()),
-            "modified_at": pa.array([info.mtime for info in found], pa.timestamp("us", "UTC")),
-            "size": pa.array([info.size for info in found], pa.int64()),
-        }
-    )
-    whereabouts = {"folder": F.lit(uri), "stored_as": F.col("file_path")}
-    return spark.createDataFrame(listing).withColumns(whereabouts)
+    location, spilled = Location(spark, folder), None
+    entries = location.files()
+    while True:
+        page = [dict(zip(_LISTING.names, entry)) for entry in islice(entries, FILES_PER_PAGE)]
+        listing = spark.createDataFrame(pa.Table.from_pylist(page, _LISTING))
+        if len(page) < FILES_PER_PAGE:
+            break
+        spilled = spilled or str(temporary_folder(spark))
+        listing.write.mode("append").parquet(spilled)
+    if spilled:
+        listing = listing.unionByName(spark.read.parquet(spilled))
+    whereabouts = {"folder": F.lit(location.uri), "stored_as": F.col("file_path")}
+    return listing.withColumns({**whereabouts, "charset": F.lit(charset).cast("string")})
 
 
 def select_files(files: DataFrame, *formats: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A line end may lie inside quotes, which a task that starts in mid-file cannot know. So a first
 pass notes for each piece how it ends if it starts outside quotes, and how if it starts inside.
-Chaining these notes shows which cuts fall inside a record, and those are given up. A second pass
-checks and counts the records. Only the notes, one row per piece, are ever shuffled.
+Chaining these notes shows which cuts fall inside a record, and those move on to that record's end.
+A second pass checks and counts the records. Only the notes, one row per piece, are ever shuffled.
 """
 
 from __future__ import annotations
@@ -13,84 +13,133 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import charsets, delimited
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.rows import union_batches
 from tallyhouse.sources.fetching import NOT_FETCHED, fetch, spread_by_size
-from tallyhouse.storage.scratch import settle
+from tallyhouse.storage.scratch import settle, settle_and_measure
 
-# The delimiter is told from the header, which is looked for in the lines that start within this many bytes.
-_HEAD_BYTES = 2**20
+# The search for the header takes ever longer steps, of at most this many pieces.
+_MAX_STEP = 8
 
 
 def _with_text(ranges: DataFrame) -> DataFrame:
-    """Add the `text` from `start` to `end`, detecting the range's `encoding` unless it is known."""
+    """Add the `text` from `start` to `end`, choosing the range's `encoding` unless it is known."""
     start, end, data = F.col("start"), F.col("end"), F.col("_bytes")
     fetched = spread_by_size(ranges, F.least(end, "size") - start)
     fetched = fetched.withColumn("_bytes", fetch(start, end))
     if "encoding" not in ranges.columns:
-        fetched = fetched.withColumn("encoding", charsets.detect_encoding(data))
+        fetched = fetched.withColumn("encoding", charsets.choose_encoding(data, F.col("charset")))
     return fetched.withColumn("text", charsets.decode(data, F.col("encoding"))).drop("_bytes")
 
 
-def _surveyed_pieces(files: DataFrame, delimiter: Column, piece_bytes: int) -> DataFrame:
-    heads = _with_text(files.withColumns({"start": F.lit(0), "end": F.lit(_HEAD_BYTES)}))
+def _with_delimiter(files: DataFrame, delimiter: Column, piece_bytes: int) -> DataFrame:
+    """Add each file's `delimiter`, reading on for as long as its header takes to show it."""
+    text, start, end = F.col("text"), F.col("start"), F.col("end")
+    progress = {
+        "delimiter": delimiter,
+        "_known": text.isNull() | (end >= F.col("size")) | delimited.has_whole_first_field(text),
+        "start": F.when(text.rlike(r"[^\r\n]"), start).otherwise(end),
+        "end": end + F.least(end, F.lit(_MAX_STEP * piece_bytes)),
+    }
+    pending, known = files.withColumns({"start": F.lit(0), "end": F.lit(piece_bytes).cast("long")}), []
+    while True:
+        heads = _with_text(pending).withColumns(progress).drop("text", "encoding")
+        heads, measured = settle_and_measure(heads, pending=F.count_if(~F.col("_known")))
+        known.append(heads.where("_known").select(*files.columns, "delimiter"))
+        if not measured["pending"]:
+            return union_batches(known)
+        pending = heads.where("NOT _known")
+
+
+def _rest_of_record(text: Column) -> Column:
+    """What a later range, less its opening line feed, adds to a record that is still open."""
+    return delimited.rest_of_record(F.substr(text, F.lit(2)), F.col("delimiter"))
+
+
+def _surveyed_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes))
-    pieces = (
-        heads.select(*files.columns, delimiter.alias("delimiter"))
-        .withColumn("start", F.explode(starts))
-        .withColumn("end", F.col("start") + piece_bytes)
-    )
-    endings = {
+    pieces = files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + piece_bytes)
+    notes = {
         name: delimited.ends_inside_quotes(F.concat(F.lit(opening), "text"), F.col("delimiter"))
         for name, opening in (("if_outside", ""), ("if_inside", '"'))
     }
-    return _with_text(pieces).withColumns(endings).drop("text")
+    notes["ends_record"] = _rest_of_record(F.col("text")).isNotNull()
+    notes["is_blank"] = F.col("text").rlike(r"\A[\r\n]*+\z").eqNullSafe(True)
+    return _with_text(pieces).withColumns(notes).drop("text")
 
 
 def _ranges_of_whole_records(surveyed: DataFrame) -> DataFrame:
-    """Join each piece that starts inside quotes to the one before, and settle the file's encoding."""
+    """Join each piece that lies wholly inside a record to the one before, and settle the encoding.
+
+    A range that `starts_inside` a record leaves the rest of it to the range before, which finds it
+    between its own `end` and `tail_end`. Blank pieces before `header_at` are left out.
+    """
     file = Window.partitionBy("file_path")
     so_far, run = file.orderBy("start"), Window.partitionBy("file_path", "_run").orderBy("start")
     # A piece that ends alike either way starts a run. Each later one keeps the state or flips it.
     ends_inside = F.pmod(F.count_if("if_outside").over(run), F.lit(2)) == 1
+    following = {
+        "tail_end": F.lead(F.when(F.col("starts_inside"), F.col("end"))).over(so_far),
+        # Only an unclosed quote leaves pieces after the last range, which shows it without them.
+        "end": F.coalesce(F.lead("start").over(so_far), "end"),
+    }
     return (
         surveyed.withColumn("encoding", charsets.common_encoding(F.col("encoding")).over(file))
         .withColumn("_run", F.count_if(F.col("if_outside") == F.col("if_inside")).over(so_far))
         .withColumn("_ends_inside", ends_inside)
-        .withColumn("_starts_inside", F.lag("_ends_inside", default=False).over(so_far))
-        .where("NOT _starts_inside")
-        .withColumn("end", F.coalesce(F.lead("start").over(so_far), "size"))
-        .drop("if_outside", "if_inside", "_run", "_ends_inside", "_starts_inside")
+        .withColumn("starts_inside", F.lag("_ends_inside", default=False).over(so_far))
+        .withColumn("header_at", F.coalesce(F.min(F.when(~F.col("is_blank"), F.col("start"))).over(file), F.lit(0)))
+        .where("start >= header_at AND (ends_record OR NOT starts_inside)")
+        .withColumns(following)
+        .drop("if_outside", "if_inside", "ends_record", "is_blank", "_run", "_ends_inside")
     )
 
 
 def _as_tables(ranges: DataFrame) -> DataFrame:
-    """The ranges with their `text`, in which later ones have a stand-in for the header."""
-    stand_in = F.when(F.col("start") > 0, "header").otherwise("")
-    return _with_text(ranges).withColumn("text", F.concat(stand_in, "text"))
+    """The ranges with the `text` of their records, after a stand-in for the header in later ones."""
+    text = F.col("text")
+    own = F.when(F.col("starts_inside"), F.substr(text, F.length(_rest_of_record(text)) + 2)).otherwise(text)
+    tail = _rest_of_record(charsets.decode(F.col("_tail"), F.col("encoding")))
+    stand_in = F.when(F.col("start") > F.col("header_at"), "header").otherwise("")
+    return (
+        _with_text(ranges)
+        .withColumn("_tail", fetch(F.col("end"), F.col("tail_end")))
+        .withColumn("text", F.concat(stand_in, own, F.when(F.col("tail_end").isNull(), "").otherwise(tail)))
+        .drop("_tail")
+    )
+
+
+def with_file_totals(pieces: DataFrame) -> DataFrame:
+    """Give each piece, which has a `start` and its own `_rows`, the defect and row counts of its file."""
+    file = Window.partitionBy("file_path")
+    whole_file = {
+        "defect": F.max("defect").over(file),
+        "rows_before": F.sum("_rows").over(file.orderBy("start")) - F.col("_rows"),
+        "rows_elsewhere": F.sum("_rows").over(file) - F.col("_rows"),
+    }
+    return pieces.withColumns(whole_file).drop("_rows")
 
 
 def _checked(ranges: DataFrame) -> DataFrame:
     text, delimiter = F.col("text"), F.col("delimiter")
-    first = _with_text(ranges.where("start = 0")).withColumn("text", delimited.first_record(text, delimiter))
+    first = _as_tables(ranges.where("start = header_at")).withColumn("text", delimited.first_record(text, delimiter))
     headers = first.select("file_path", delimited.split_fields(text, delimiter).alias("headers"))
     defect = F.when(text.isNull(), NOT_FETCHED).otherwise(
         delimited.find_defect(text, delimiter, F.array_size("headers"))
     )
     counted = _as_tables(lookup(ranges, headers, ["file_path"])).withColumns(
-        {"defect": defect, "_rows": F.array_size(delimited.split_records(text, delimiter)) - 1}
+        {
+            "defect": F.coalesce(charsets.find_defect(F.col("encoding"), F.col("charset")), defect),
+            "_rows": F.array_size(delimited.split_records(text, delimiter)) - 1,
+        }
     )
-    file = Window.partitionBy("file_path")
-    whole_file = {
-        "defect": F.max("defect").over(file),
-        "rows_before": F.sum("_rows").over(file.orderBy("start")) - F.col("_rows"),
-        "rows_elsewhere": F.sum("_rows").over(file) - F.col("_rows"),
-    }
-    return counted.drop("text").withColumns(whole_file).drop("_rows")
+    return with_file_totals(counted.drop("text"))
 
 
 def open_in_pieces(files: DataFrame, delimiter: Column, piece_bytes: int) -> DataFrame:
     """One opened row per piece of about `piece_bytes`, with the headers and defect of its file."""
     even_bytes = piece_bytes + piece_bytes % 2
-    ranges = settle(_ranges_of_whole_records(_surveyed_pieces(files, delimiter, even_bytes)))
+    surveyed = _surveyed_pieces(_with_delimiter(files, delimiter, even_bytes), even_bytes)
+    ranges = settle(_ranges_of_whole_records(surveyed))
     lost = F.when(F.col("defect").isNull(), F.raise_error(F.concat("stored_as", F.lit(f": {NOT_FETCHED}"))))
     opened = _as_tables(settle(_checked(ranges))).withColumn("text", F.coalesce("text", lost))
-    return opened.drop("start", "end")
+    return opened.drop("start", "end", "tail_end", "starts_inside", "header_at")

@@ -1,7 +1,7 @@
 """From files to records, for any number of files and layouts in one scan.
 
 An *opened* file is a row with its decoded `text`, its `delimiter`, its `headers` as written, and
-a `defect` that says why it cannot be read as a table, or is null. A very long CSV file in a real
+a `defect` that says why it cannot be read as a table, or is null. A very long file in a real
 folder has one such row per piece; `rows_before` and `rows_elsewhere` count the records in the
 earlier and in all other pieces.
 """
@@ -13,14 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import delimited
-from tallyhouse.functions.charsets import decode, detect_encoding
+from tallyhouse.functions import charsets, delimited
 from tallyhouse.functions.numbers import INT_MAX
 from tallyhouse.functions.text import null_if_empty
 from tallyhouse.sources.fetching import NOT_FETCHED, with_bytes
 from tallyhouse.sources.folder import CSV, XLS, extension
 from tallyhouse.sources.pieces import open_in_pieces
-from tallyhouse.sources.workbooks import first_sheet_as_csv
+from tallyhouse.sources.workbooks import first_sheet_as_csv, open_workbooks_in_pieces
 
 # A smaller file is processed where it is read. A larger one is only cut into records there, and
 # these go to the whole cluster in blocks.
@@ -28,7 +27,7 @@ LARGE_FILE_SETTING = "spark.tallyhouse.largeFileBytes"
 LARGE_FILE_BYTES = 2**21
 RECORDS_PER_BLOCK = 1024
 
-# A longer CSV file in a real folder is not even read by one task, but in pieces of this size.
+# A longer file in a real folder is never held whole, but opened in pieces of this size.
 PIECE_SETTING = "spark.tallyhouse.pieceBytes"
 PIECE_BYTES = 2**23
 
@@ -38,9 +37,9 @@ ChooseDelimiter = Callable[[Column], Column]
 def decode_files(files: DataFrame, only: Column | None = None) -> DataFrame:
     """Add each file's `encoding` and `text`, or those of the files for which `only` holds."""
     data = F.col("file_bytes")
-    encoding = detect_encoding(data) if only is None else F.when(only, detect_encoding(data))
-    text = F.when(F.col("encoding").isNotNull(), decode(data, F.col("encoding")))
-    return with_bytes(files).withColumn("encoding", encoding).withColumn("text", text)
+    encoding = charsets.choose_encoding(data, F.col("charset"))
+    chosen = with_bytes(files).withColumn("encoding", encoding if only is None else F.when(only, encoding))
+    return chosen.withColumn("text", charsets.decode(data, F.col("encoding")))
 
 
 def _with_headers(files: DataFrame, known_defect: Column) -> DataFrame:
@@ -48,6 +47,7 @@ def _with_headers(files: DataFrame, known_defect: Column) -> DataFrame:
     defect = F.coalesce(
         F.when(F.col("file_bytes").isNull(), NOT_FETCHED),
         known_defect,
+        charsets.find_defect(F.col("encoding"), F.col("charset")),
         delimited.find_defect(text, delimiter, F.array_size(headers)),
     )
     # Both come out of a generator. Otherwise Catalyst would push a later filter on them down to
@@ -70,11 +70,16 @@ def _whole_or_in_pieces(
     files: DataFrame, delimiter: Column, open_whole: Callable[[DataFrame, Column], DataFrame]
 ) -> DataFrame:
     piece_bytes = _size_setting(files, PIECE_SETTING, PIECE_BYTES)
-    is_long = (extension("stored_as") == CSV) & _is_large(files) & (F.col("size") > piece_bytes)
-    if "file_bytes" in files.columns or files.where(is_long).isEmpty():
+    is_long, is_csv = _is_large(files) & (F.col("size") > piece_bytes), extension("stored_as") == CSV
+    if "file_bytes" in files.columns:
         return open_whole(files, delimiter)
-    pieces = open_in_pieces(files.where(is_long), delimiter, piece_bytes)
-    return open_whole(files.where(~is_long), delimiter).unionByName(pieces)
+    texts, workbooks = files.where(is_long).agg(F.count_if(is_csv), F.count_if(~is_csv)).first()
+    opened = open_whole(files.where(~is_long), delimiter)
+    if texts:
+        opened = opened.unionByName(open_in_pieces(files.where(is_long & is_csv), delimiter, piece_bytes))
+    if workbooks:
+        opened = opened.unionByName(open_workbooks_in_pieces(files.where(is_long & ~is_csv), piece_bytes))
+    return opened
 
 
 def _open_texts(files: DataFrame, delimiter: Column) -> DataFrame:

@@ -35,7 +35,7 @@ def seed_path(spark: SparkSession, source: str, name: str) -> str:
 
 
 def read_seed(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read the register, the overrides or the manifest, from Parquet or from a JSON array."""
+    """Read the register, the overrides or a manifest, from Parquet or from a JSON array."""
     path = seed_path(spark, source, name)
     if path.endswith(".json"):
         return seed_table(spark, json.loads(Location(spark, path).read_bytes()), SCHEMAS[name])

@@ -4,45 +4,85 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import Any, BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from tallyhouse.functions.delimited import NO_HEADER
+from tallyhouse.sources.fetching import spread_by_size
+from tallyhouse.sources.folder import XLS, extension
+from tallyhouse.sources.pieces import with_file_totals
 from tallyhouse.sources.xls import first_xls_sheet
 from tallyhouse.sources.xlsx import first_xlsx_sheet
+from tallyhouse.storage.scratch import settle_as_table
+from tallyhouse.storage.task_files import TaskFolder
 
-_RESULT = pa.struct({"text": pa.string(), "defect": pa.string()})
+_WHOLE = pa.struct({"text": pa.string(), "defect": pa.string()})
+_PIECE = pa.schema(
+    [("file_path", pa.string()), ("start", pa.int64()), ("_rows", pa.int64()), ("headers", pa.list_(pa.string()))]
+    + list(_WHOLE)
+)
 
 
-def _as_csv(rows: Iterable[dict[int, str]]) -> str:
-    """Empty rows are skipped. The first other row is the header and fixes the width."""
-    text, width = io.StringIO(), 0
-    writer = csv.writer(text)
-    for cells in rows:
-        if any(cells.values()):
-            width = width or 1 + max(index for index, value in cells.items() if value)
-            writer.writerow([cells.get(index, "") for index in range(width)])
-    return text.getvalue()
+def _as_csv(rows: Iterable[dict[int, str]], piece_chars: float) -> Iterator[dict[str, Any]]:
+    """Empty rows are skipped. The first other row fixes the width, and heads every piece."""
+    filled = (cells for cells in rows if any(cells.values()))
+    first = next(filled, {})
+    columns = range(1 + max((index for index, value in first.items() if value), default=-1))
+    headers, is_full = [first.get(index, "") for index in columns], True
+    defect = None if headers else NO_HEADER
+    while is_full:
+        text, count, is_full = io.StringIO(), 0, False
+        writer = csv.writer(text)
+        writer.writerow(headers)
+        for count, cells in enumerate(filled, 1):
+            writer.writerow([cells.get(index, "") for index in columns])
+            if is_full := text.tell() >= piece_chars:
+                break
+        yield {"text": text.getvalue(), "_rows": count, "headers": headers, "defect": defect}
 
 
-def _convert(data: bytes, is_xls: bool) -> dict[str, str]:
+def _convert(open_book: Callable[[], BinaryIO], is_xls: bool, piece_chars: float) -> Iterator[dict[str, Any]]:
     # Damage shows as errors of zipfile, zlib, the XML parser, struct or a lookup. Whichever it
     # is, it concerns this workbook alone.
     try:
-        return {"text": _as_csv(first_xls_sheet(data) if is_xls else first_xlsx_sheet(data))}
+        with open_book() as stream:
+            yield from _as_csv(first_xls_sheet(stream.read()) if is_xls else first_xlsx_sheet(stream), piece_chars)
     except MemoryError:
         raise
     except Exception as error:
-        return {"defect": f"unreadable workbook: {str(error) or type(error).__name__}"}
+        yield {"defect": f"unreadable workbook: {str(error) or type(error).__name__}"}
 
 
-def _convert_all(contents: pa.Array, is_xls: pa.Array) -> pa.Array:
-    books = zip(contents.to_pylist(), is_xls.to_pylist())
-    return pa.array([{} if data is None else _convert(data, old) for data, old in books], _RESULT)
+def _convert_whole(contents: pa.Array, is_xls: pa.Array) -> pa.Array:
+    def whole(data: bytes | None, old: bool) -> dict[str, Any]:
+        return {} if data is None else next(_convert(partial(io.BytesIO, data), old, math.inf))
+
+    return pa.array(map(whole, contents.to_pylist(), is_xls.to_pylist()), _WHOLE)
 
 
 def first_sheet_as_csv(data: Column, is_xls: Column) -> Column:
     """A struct of the comma-separated `text` of a workbook's first sheet, or of its `defect`."""
-    return F.arrow_udf(_convert_all, "text string, defect string")(data, is_xls)
+    return F.arrow_udf(_convert_whole, from_arrow_type(_WHOLE))(data, is_xls)
+
+
+def open_workbooks_in_pieces(files: DataFrame, piece_chars: int) -> DataFrame:
+    """One opened row per piece of workbooks in a real folder, which are streamed and never held whole."""
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for book in (book for batch in batches for book in batch.to_pylist()):
+            open_book = partial(TaskFolder(book["folder"]).open, book["stored_as"])
+            for start, piece in enumerate(_convert(open_book, book["is_xls"], piece_chars)):
+                yield pa.RecordBatch.from_pylist([{**book, "start": start, **piece}], _PIECE)
+
+    books = spread_by_size(files, F.col("size")).withColumn("is_xls", extension() == XLS)
+    pieces = settle_as_table(books.mapInArrow(convert, from_arrow_schema(_PIECE)))
+    notes = with_file_totals(pieces.drop("text")).where("defect IS NULL OR start = 0").join(files, "file_path")
+    opened = pieces.select("file_path", "start", "text").join(notes, ["file_path", "start"]).drop("start")
+    return opened.withColumns({"delimiter": F.lit(","), "encoding": F.lit(None).cast("string")})

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -57,9 +57,9 @@ def _column_index(address: str) -> int:
     return number - 1
 
 
-def first_xlsx_sheet(data: bytes) -> Iterator[dict[int, str]]:
+def first_xlsx_sheet(stream: BinaryIO) -> Iterator[dict[int, str]]:
     """Each row as texts by column index from 0. The workbook's own sheet order counts."""
-    with zipfile.ZipFile(io.BytesIO(data)) as book:
+    with zipfile.ZipFile(stream) as book:
         parts = book.namelist()
         workbook = "xl/workbook.xml" if "xl/workbook.xml" in parts else _links(book, "")["officeDocument"]
         links = _links(book, workbook)

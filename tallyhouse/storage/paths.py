@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -38,6 +39,19 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The name, time of change in microseconds and size of each file in this folder, one by one."""
+        if self._path.toUri().getScheme() == "file":
+            # Hadoop would list a mounted disk all at once, and trip over names with a colon.
+            with os.scandir(self._path.toUri().getPath()) as entries:
+                for entry in filter(os.DirEntry.is_file, entries):
+                    yield entry.name, entry.stat().st_mtime_ns // 1000, entry.stat().st_size
+            return
+        statuses = self._files.listFiles(self._path, False)
+        while statuses.hasNext():
+            status = statuses.next()
+            yield status.getPath().getName(), status.getModificationTime() * 1000, status.getLen()
+
     def fingerprint(self) -> list[int]:
         """Total size, file count and time of change: enough to notice a new delivery."""
         summary = self._files.getContentSummary(self._path)

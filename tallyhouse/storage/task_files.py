@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import errno
+import os
 import posixpath
 import re
 import uuid
@@ -9,10 +11,17 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 
 DRAFTS = "_drafts"
 
+# Errors that lie in one file's name or in what has that name, so that no retry would help.
+_ABOUT_THE_NAME = {errno.ENAMETOOLONG, errno.EISDIR, errno.ENOTEMPTY, errno.EINVAL, errno.EILSEQ, errno.EPERM}
+
+
+class UnusableName(Exception):
+    """A file was written, but cannot be given its name."""
+
 
 class TaskFolder:
     """A folder on local or shared disk, HDFS, S3 or GCS, given by its absolute URI."""
@@ -21,10 +30,6 @@ class TaskFolder:
         self._files, self._path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
         self._known_folders: set[str] = set()
 
-    def list_files(self) -> list[FileInfo]:
-        """The files directly in the folder, empty and hidden ones too."""
-        return [info for info in self._files.get_file_info(FileSelector(self._path)) if info.is_file]
-
     def sizes(self, names: Sequence[str]) -> list[int | None]:
         """The size of each named file; None for one that does not exist."""
         return [info.size for info in self._files.get_file_info([f"{self._path}/{name}" for name in names])]
@@ -32,16 +37,30 @@ class TaskFolder:
     def open(self, name: str) -> pa.NativeFile:
         return self._files.open_input_file(f"{self._path}/{name}")
 
+    def _place_for(self, name: str) -> str:
+        path = f"{self._path}/{name}"
+        if posixpath.dirname(path) not in self._known_folders:
+            self._files.create_dir(posixpath.dirname(path))
+            self._known_folders.add(posixpath.dirname(path))
+        return path
+
+    def move(self, name: str, new_name: str) -> None:
+        self._files.move(f"{self._path}/{name}", self._place_for(new_name))
+
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
-        """Write a file that takes its name only once it is complete.
+        """Write a file that takes its name only once it is complete, or raise `UnusableName`.
 
         A lost or repeated task therefore never leaves half a file under that name.
         """
-        draft, final = f"{self._path}/{DRAFTS}/{uuid.uuid4().hex}", f"{self._path}/{name}"
-        for parent in {posixpath.dirname(draft), posixpath.dirname(final)} - self._known_folders:
-            self._files.create_dir(parent)
-            self._known_folders.add(parent)
-        with self._files.open_output_stream(draft) as stream:
+        draft = f"{DRAFTS}/{uuid.uuid4().hex}"
+        with self._files.open_output_stream(self._place_for(draft)) as stream:
             yield stream
-        self._files.move(draft, final)
+        try:
+            self.move(draft, name)
+        except (OSError, pa.ArrowInvalid) as error:
+            number = getattr(error, "errno", errno.EINVAL)
+            if number not in _ABOUT_THE_NAME:
+                raise
+            self._files.delete_file(f"{self._path}/{draft}")
+            raise UnusableName(os.strerror(number)) from error

@@ -96,12 +96,22 @@ FILES = {
     "UPPER.CSV": b"a;b\n1;2\n",
     "sub/f9.csv": b"a;b\n1;2\n",
     "zones.csv": b"LIBZE2020;2019-T4;2020-t1;note\nAix;7.5;7,5;x\n;;8;\n",
+    "new zones.csv": b"libze2020;2019-t4;2020-t2\nAix;9;1\nAix;8;\n",
+    "no zones.csv": b"libze2020;2019-t4\n",
     "bad zones.csv": b"libze2020;2019-t4;2019-t5\nAix;1;2\n",
     "labels.csv": "bloc;signification\nAUBE;Aurore\nCIME;Cèdre\nAUBE;Aurore \n;Vide\n".encode(),
+    "old labels.csv": b"bloc;signification\nRIVE;Autrefois\n",
     "series.csv": SERIES + b"Aix;2019.0;3.5;1\nAix;2019;4;2\nGy;2020;5;1\n;2020;1;1\nGy;2020;1;1,5\n",
     "later.csv": SERIES + b"Aix;2019;4;\nGy;1999;1;3\nGy;9999999999;1;3\nGy;2011;1;2.5\n",
     "twin.xlsx": workbook(["a", "b"], ["1", "2"]),
 }
+SOURCES = [
+    *[("labels", "nuances", True), ("labels", "nuances", False), ("Labels", "nuances", False)],
+    *[(name, "taux_chomage", name == "zones") for name in ("zones", "new zones", "no zones", "bad zones", "twin")],
+    *[("series", "taux_pauvrete", True), ("later", "taux_pauvrete", False), ("later", "revenu_median", False)],
+    *[("unclosed", "nuances", False), ("old labels", "NUANCES", False)],
+]
+CHARSETS = ["iso-8859-15", "Macintosh", "ibm850", "windows-1252", "iso-8859-1", "UTF-8", "no-such-set", None]
 
 
 def _lines(draw: random.Random, counts: list[str], headers: list, values: list) -> list[dict]:
@@ -202,4 +212,13 @@ def write_hostile_tables(folder: Path, seed: int = 0) -> str:
     ]
     write_table(folder, "stored_results", stored + stored[:5])
     write_raw_files(folder, FILES | {f"random {n}.csv": _random_csv(draw) for n in range(400)})
+    fields = ("source_no", "fichier", "role", "requis")
+    write_table(folder, "source_manifest", [dict(zip(fields, (n, *row))) for n, row in enumerate(SOURCES)])
+    contents = [b"a;b\n1;" + bytes(range(0x80, 0x100)), *(RESULT.encode(name) for name in ("utf-8", "utf-16"))]
+    legacy = [
+        {"file_path": f"{n} {charset}.csv", "modified_at": NOON, "file_bytes": data, "charset": charset}
+        for n, data in enumerate(contents)
+        for charset in CHARSETS
+    ]
+    write_table(folder, "legacy_files", [*legacy, {**legacy[0], "file_path": "0 iso-8859-15.xls"}])
     return str(folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+import struct
 import zipfile
 from collections import Counter
 from dataclasses import dataclass
@@ -21,16 +22,21 @@ MISSING = {"", "NA", "N/A", "NULL", "null", "nan", "NaN", "None"}
 Rows = list[list[str]]
 
 
-def decode(data: bytes) -> tuple[str, str]:
+def decode(data: bytes, declared: str | None = None) -> tuple[str, str]:
     if data.startswith(b"\xef\xbb\xbf"):
         encoding = "utf-8-sig"
     elif data.startswith((b"\xff\xfe", b"\xfe\xff")):
         encoding = "utf-16"
+    elif declared is not None:
+        encoding = declared.lower()
     elif data.decode(errors="ignore").encode() == data:
         encoding = "utf-8"
     else:
         encoding = "iso-8859-1" if set(data) & {0x81, 0x8D, 0x8F, 0x90, 0x9D} else "windows-1252"
-    return encoding, data.decode(encoding, "replace")
+    try:
+        return encoding, data.decode(encoding, "replace")
+    except LookupError:
+        return encoding, ""
 
 
 def _read(text: str, delimiter: str) -> Rows:
@@ -73,10 +79,23 @@ def _sheet_cells(data: bytes) -> list[dict[int, str]]:
     return rows
 
 
-def parse_xlsx(data: bytes) -> Rows | None:
+def _old_sheet_cells(data: bytes) -> list[dict[int, str]]:
+    stream, rows = io.BytesIO(data), {}
+    while (head := struct.unpack("<HH", stream.read(4)))[0] != 0x0A:
+        body = stream.read(head[1])
+        if head[0] in (2, 3, 4):
+            row, index = struct.unpack("<HH", body[:4])
+            (value,) = [body[8:].decode("cp1252")] if head[0] == 4 else struct.unpack("Hd"[head[0] - 2], body[7:])
+            is_whole = isinstance(value, float) and value.is_integer()
+            rows.setdefault(row, {})[index + 1] = str(int(value) if is_whole else value)
+    return [rows[row] for row in sorted(rows)]
+
+
+def parse_workbook(data: bytes, extension: str) -> Rows | None:
     try:
-        rows = [row for row in _sheet_cells(data) if any(row.values())]
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
+        cells = _old_sheet_cells(data) if extension == "xls" else _sheet_cells(data)
+        rows = [row for row in cells if any(row.values())]
+    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, struct.error):
         return None
     if not rows:
         return None
@@ -106,12 +125,13 @@ class File:
     modified_at: datetime
     data: bytes
     collides: bool = False
+    charset: str | None = None
 
     def __post_init__(self) -> None:
         self.stem, self.format = self.path.rsplit(".", 1)
-        self.rows = parse_xlsx(self.data) if self.format == "xlsx" else None
+        self.rows = parse_workbook(self.data, self.format) if self.format != "csv" else None
         if self.format == "csv":
-            self.encoding, self.text = decode(self.data)
+            self.encoding, self.text = decode(self.data, self.charset)
             self.delimiter = choose_delimiter(self.text)
             self.rows = parse_csv(self.text, self.delimiter)
         header, *records = self.rows or [[]]
@@ -119,7 +139,7 @@ class File:
         cleaned = (tuple(map(clean_value, record)) for record in records)
         self.records = [record for record in dict.fromkeys(cleaned) if any(record)]
         is_sound = self.rows and len(set(self.headers)) == len(self.headers)
-        self.status_alone = "unsupported" if self.format == "xls" else "ok" if is_sound else "failed"
+        self.status_alone = "ok" if is_sound else "failed"
 
     @property
     def status(self) -> str:

@@ -12,8 +12,9 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhouse.plans.clean_folder import CleanFolder, clean_directory
+from tallyhouse.plans.clean_folder import WITHDRAWN, CleanFolder, clean_directory
 from tallyhouse.runtime import session_settings
+from tallyhouse.sources.folder import list_folder
 from tallyhouse.sources.records import LARGE_FILE_SETTING, PIECE_SETTING
 from tallyhouse.storage.store import Store
 from tests import plain_files as plain
@@ -57,7 +58,7 @@ def test_every_encoding_and_format_gives_the_same_bytes(request, clean, out, lar
     if large:
         request.getfixturevalue("as_if_huge")
     files = {f"{name}.csv": UNTIDY.encode(name) for name in ("utf-8", "utf-8-sig", "utf-16", "cp1252")}
-    report = clean(files | {"new.xlsx": workbook(*ROWS), "_old.xls": old_workbook(*ROWS)}, read_xls=True)
+    report = clean(files | {"new.xlsx": workbook(*ROWS), "_old.xls": old_workbook(*ROWS)})
     assert {(row.rows_in, row.rows_out, row.removed) for row in report.values()} == {(4, 2, 2)}
     assert outputs(out) == {row.output_name: TIDY for row in report.values()}
     assert len(report) == 6
@@ -89,7 +90,8 @@ def test_broken_files_are_reported_and_stop_nothing(clean, out):
         "long.csv": (b"a;b\n1;2;3", "failed", "more fields"),
         "clash.csv": (b"A; a", "failed", "headers are equal"),
         "cut.xlsx": (workbook(["a"])[:99], "failed", "unreadable workbook"),
-        "old.xls": (old_workbook(["a"]), "unsupported", ".xls"),
+        "old.xls": (old_workbook(["a"])[:-5], "failed", "unreadable workbook"),
+        f"{'n' * 248}.csv": (b"a\n1", "failed", "cannot write the output"),
         "twin.csv": (b"a", "collision", "same stem"),
         "twin.xlsx": (workbook(["a"]), "collision", "same stem"),
     }
@@ -102,13 +104,34 @@ def test_broken_files_are_reported_and_stop_nothing(clean, out):
     assert list(outputs(out)) == ["good_clean.csv"]
 
 
-def test_only_workbooks_can_be_too_large(spark, as_if_huge, clean, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.fetching.MAX_FETCH_BYTES", 200)
-    monkeypatch.setattr("tallyhouse.sources.pieces._HEAD_BYTES", 100)
-    with session_settings(spark, {PIECE_SETTING: "100"}):
-        report = clean({"huge.csv": "\n".join(map(str, range(1001))).encode(), "book.xlsx": workbook(["a"])})
-    assert report["huge.csv"].rows_out == 1000
-    assert "too large" in report["book.xlsx"].reason
+def test_no_file_is_too_large(spark, clean, out, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.fetching.MAX_FETCH_BYTES", 500)
+    shape = "1,2\n" * 40
+    rows = [["n", "shape"], *([str(number), shape + "end"] for number in range(60))]
+    book = workbook(*rows)
+    files = {"shapes.csv": "\n".join(f'{n};"{text}"' for n, text in rows).encode(), "book.xlsx": book}
+    files |= {"cut.xlsx": book[:-30], "blank.xlsx": workbook([""]), "open.csv": b'a;b\n1;"' + b"x\n" * 999}
+    with session_settings(spark, {LARGE_FILE_SETTING: "0", PIECE_SETTING: "100"}):
+        report = clean(files)
+        read_back = CleanFolder(spark, str(out)).records().select("row_no", "cells")
+    assert [report[name].rows_in for name in files] == [60, 60, None, None, None]
+    assert (report["open.csv"].reason, report["blank.xlsx"].reason) == ("unclosed quote", "no header")
+    assert_same_rows(read_back, list(enumerate(rows[1:], 1)) * 2)
+
+
+@pytest.mark.parametrize("piece_bytes", ["8", "1000"])
+def test_a_declared_character_set_is_believed(spark, clean, out, piece_bytes):
+    with session_settings(spark, {LARGE_FILE_SETTING: "0", PIECE_SETTING: piece_bytes}):
+        clean({"a.csv": UNTIDY.encode("iso-8859-15"), "b.csv": UNTIDY.encode("utf-16")}, charset="ISO-8859-15")
+    assert list(outputs(out).values()) == [TIDY, TIDY]
+
+
+def test_a_long_listing_is_stored_in_pages(spark, raw, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.folder.FILES_PER_PAGE", 3)
+    files = {f"_{size}: é.csv": b"x" * size for size in range(7)}
+    listing = list_folder(spark, write_folder(raw, files))
+    assert listing.inputFiles()
+    assert_same_rows(listing.select("file_path", "size"), zip(files, range(7)))
 
 
 def quoted_lines(seed):
@@ -130,6 +153,9 @@ def test_reading_in_pieces_gives_what_reading_whole_does(spark, hostile, clean,
     files["quoted big-endian.csv"] = codecs.BOM_UTF16_BE + quoted_lines(0).encode("utf-16-be")
     files["late euro.csv"] = "a\né\n".encode() + b"1\n" * 99 + b"\x80"
     files["late latin.csv"] = b"a\n\x80\n" + b"\xff\xfe\n" * 99 + b"\x81"
+    files["late header.csv"] = b"\r\n" * 300 + b"a;b\n1;2"
+    files["tall header.csv"] = b'\n"' + b"a,\n" * 99 + b'";b\n1;2'
+    files["only blank lines.csv"] = b"\n" * 200
     whole = [plain.File(name, NOON, data) for name, data in files.items()]
     with session_settings(spark, {LARGE_FILE_SETTING: "0", PIECE_SETTING: piece_bytes}):
         report = clean(files)
@@ -184,10 +210,22 @@ def test_files_finished_by_a_run_that_died_are_not_redone(clean, out, monkeypatc
 
 def test_an_output_is_withdrawn_when_its_stem_comes_to_collide(spark, clean, out):
     clean({"a.csv": b"a\n1", "b.csv": b"b\n2"}, resume=True)
+    (out / "theirs_clean.csv").write_bytes(b"not written by the library")
     assert clean({"a.xlsx": workbook(["a"])}, resume=True)["a.csv"].status == "collision"
-    folder = CleanFolder(spark, str(out))
-    assert rows_of(folder.records().select("file_path")) == [("b.csv",)]
-    assert rows_of(folder.withdrawn_outputs().select("output_name")) == [("a_clean.csv",)]
+    assert rows_of(CleanFolder(spark, str(out)).records().select("file_path")) == [("b.csv",)]
+    assert sorted(outputs(out)) == ["b_clean.csv", "theirs_clean.csv"]
+    assert outputs(out / WITHDRAWN / "2") == {"a_clean.csv": codecs.BOM_UTF8 + b"a\n1\n"}
+
+
+def test_resuming_redoes_a_file_whose_size_or_options_changed(clean, raw, out):
+    clean({"a.csv": b"a\tb\n1\t2"}, resume=True)
+    clean(resume=True, sniff=True)
+    assert outputs(out) == {"a_clean.csv": codecs.BOM_UTF8 + b"a,b\n1,2\n"}
+    changed_at = (raw / "a.csv").stat().st_mtime_ns
+    (raw / "a.csv").write_bytes(b"a\tb\n1\t23")
+    os.utime(raw / "a.csv", ns=(changed_at, changed_at))
+    clean(resume=True, sniff=True)
+    assert outputs(out) == {"a_clean.csv": codecs.BOM_UTF8 + b"a,b\n1,23\n"}
 
 
 @pytest.mark.parametrize("damaged", ["lost", "altered"])

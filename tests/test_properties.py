@@ -33,7 +33,7 @@ def evaluate(spark, values, kind, expression):
 @given(batches(st.builds(bytes.__add__, BYTE_ORDER_MARKS, ANY_BYTES)))
 def test_any_bytes_decode_as_in_python(spark, files):
     def decode(data):
-        return repair(charsets.decode(data, charsets.detect_encoding(data)))
+        return repair(charsets.decode(data, charsets.choose_encoding(data, F.lit(None))))
 
     texts = evaluate(spark, files, "binary", decode)
     assert texts == [plain.decode(data)[1].replace("\N{REPLACEMENT CHARACTER}", "") for data in files]

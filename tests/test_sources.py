@@ -87,6 +87,14 @@ def test_every_exported_part_has_a_byte_order_mark(spark, tmp_path):
         export_csv(table.drop("x"), str(tmp_path / "other"), byte_order_mark=True)
 
 
+def test_an_export_replaces_the_one_before_and_nothing_else(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("mine")
+    for rows in (spark.range(0, 9, 1, 3), spark.range(20, 22, 1, 1)):
+        export_csv(rows, str(tmp_path))
+        assert_same_rows(spark.read.csv(str(tmp_path), "id long", header=True), rows)
+    assert (tmp_path / "_notes.txt").exists()
+
+
 def test_cleaning_a_data_frame(spark):
     table = spark.createDataFrame([(" é", "n.d."), ("é ", None), ("", "n.d."), ("NA", "")], [" CŒUR ", "N"])
     cleaned = clean_table(table, missing_marks=["n.d."])
