@@ -21,8 +21,8 @@ from tallyhouse.plans.lines import ROUND, STATION_ROUND, VERSION, with_station_c
 from tallyhouse.plans.schema import MUNICIPAL_RESULTS
 from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import settle
-from tallyhouse.storage.store import Store
+from tallyhouse.storage.scratch import settle, settle_and_measure
+from tallyhouse.storage.store import Store, Table
 
 STATION_LINES = "station_lines"
 LINES_WITHOUT_STATION = "lines_without_station"
@@ -109,27 +109,66 @@ def replace_election_year(
     )
 
 
-def merge_station_lines(store: Store, batch: DataFrame) -> None:
+def compare_results(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per election and candidate, how many rows are kept, removed and added. Ids are ignored."""
+    election, group = ["annee", "num_tour"], ["annee", "num_tour", "candidat_id"]
+    content = [*group, "nom", "prenom", "nb_voix"]
+    sides = before.select(*content, F.lit(False).alias("is_new")).union(after.select(*content, F.lit(True)))
+    copies = sides.groupBy(*content).agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
+    old, new, kept = F.col("old"), F.col("new"), F.least("old", "new")
+    sums = {"n_kept": kept, "n_removed": old - kept, "n_added": new - kept}
+    sums |= {"votes_before": old * F.col("nb_voix"), "votes_after": new * F.col("nb_voix")}
+    groups = copies.groupBy(*group).agg(*[sum_or_zero(value).alias(name) for name, value in sums.items()])
+    # As one struct, a null year or round is a value like any other.
+    groups = settle(groups.withColumn("election", F.struct(*election)))
+    reloaded = groups.where("n_kept + n_added > 0").select("election", F.lit(True).alias("reloaded")).distinct()
+    outcome = (
+        F.when(F.col("reloaded").isNull(), "election_lost")
+        .when(F.expr("n_kept + n_added = 0"), "lost")
+        .when(F.expr("n_kept + n_removed = 0"), "new")
+        .when(F.expr("n_removed + n_added > 0"), "changed")
+        .otherwise("same")
+    )
+    return lookup(groups, reloaded, ["election"], "left").select(*group, *sums, outcome.alias("outcome"))
+
+
+def preview_reload(spark: SparkSession, source: str) -> DataFrame:
+    """What a full reload would remove from, add to and keep in the stored municipal results."""
+    return compare_results(read_table(spark, source, "stored_results"), read_facts(spark, source, MUNICIPAL))
+
+
+def _stage_latest(store: Store, name: str, rows: DataFrame, keys: Sequence[str], buckets: int) -> Table:
+    """The table with the latest row per key, rewriting only the parts in which one of `rows` wins."""
+    table = store.table_like(name, rows)
+    # A part is named like `2022_1_5_of_8`, so a table keeps the number of buckets that it began with.
+    buckets = int(next(iter(table.parts), f"_{buckets}").rpartition("_")[2])
+    part = F.concat_ws("_", *ROUND, F.pmod(F.xxhash64(*keys), F.lit(buckets)), F.lit(f"of_{buckets}"))
+    standing = store.touched_parts(name, rows, part).select(*keys, F.struct(*VERSION).alias("_was"))
+    compared = latest_by(rows, keys, VERSION).join(standing, list(keys), "left")
+    wins = F.col("_was").isNull() | (F.struct(*VERSION) > F.col("_was"))
+    winners, measured = settle_and_measure(compared.where(wins).select(*rows.columns), count=F.count("*"))
+
+    def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+        merged = new.unionByName(stored.join(new, list(keys), "left_anti"))
+        return merged.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
+
+    return store.stage_merge(name, winners, part, replace) if measured["count"] else table
+
+
+def merge_station_lines(store: Store, batch: DataFrame, buckets: int = 8) -> None:
     """Merge result lines into the table that holds the current line per station and round.
 
     The later line wins whole, whichever arrives first, so batches may come in any order and
     more than once. Lines without a station code go to a quarantine, each once.
+
+    A new table divides each round into `buckets` by station; choose enough that rewriting one is
+    cheap. Of the other buckets only keys and versions are read, and none if the batch misses them.
     """
-    part = F.concat_ws("_", *ROUND)
+    uncoded = batch.where(station_code("bureau").isNull())
     current, quarantine = side_by_side(
         store.spark,
-        lambda: store.stage_merge(
-            STATION_LINES,
-            with_station_code(batch),
-            part,
-            lambda stored, new: latest_by(stored.unionByName(new), STATION_ROUND, VERSION),
-        ),
-        lambda: store.stage_merge(
-            LINES_WITHOUT_STATION,
-            batch.where(station_code("bureau").isNull()),
-            part,
-            lambda stored, new: stored.unionByName(new).dropDuplicates(["line_id"]),
-        ),
+        lambda: _stage_latest(store, STATION_LINES, with_station_code(batch), STATION_ROUND, buckets),
+        lambda: _stage_latest(store, LINES_WITHOUT_STATION, uncoded, ["line_id"], buckets),
     )
     store.publish({STATION_LINES: current, LINES_WITHOUT_STATION: quarantine})
 

@@ -20,6 +20,8 @@ from tallyhouse.storage.paths import Location
 from tallyhouse.storage.scratch import scratch_folder
 
 _PART = "table_part"
+# The folder `a/b/0..2` stands for `a/b/0`, `a/b/1` and `a/b/2`, so appending makes no note longer.
+_SERIES = "/0.."
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,11 @@ class Store:
 
     def folders(self, table: Table) -> list[str]:
         """The plain Parquet folders of a table, for readers other than this library."""
-        return [f"{self.root}/{folder}" for folder in table.parts.values()]
+        folders = []
+        for folder in table.parts.values():
+            series, _, last = folder.partition(_SERIES)
+            folders += [f"{series}/{number}" for number in range(int(last) + 1)] if last else [folder]
+        return [f"{self.root}/{folder}" for folder in folders]
 
     def new_folder(self, kind: str) -> str:
         """An unused path, such as `models/3`, for something that is not a table."""
@@ -102,6 +108,11 @@ class Store:
         }
         return Table(_columns(rows), parts)
 
+    def touched_parts(self, name: str, rows: DataFrame, part: Column) -> DataFrame:
+        """The published rows of the parts that `rows` belong in. Only the parts' names are collected."""
+        names = [touched for (touched,) in rows.select(part).distinct().collect()]
+        return self.load(self.table_like(name, rows).only(names))
+
     def stage_merge(
         self,
         name: str,
@@ -110,10 +121,8 @@ class Store:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> Table:
         """The published table with `combine(stored, rows)` for just the parts that `rows` touch."""
-        table = self.table_like(name, rows)
-        # Parts are years or elections, so there are few names to collect.
-        stored = self.load(table.only([touched for (touched,) in rows.select(part).distinct().collect()]))
-        return table.plus(self.stage_parts(name, combine(stored, rows), part))
+        combined = combine(self.touched_parts(name, rows, part), rows)
+        return self.table_like(name, rows).plus(self.stage_parts(name, combined, part))
 
     def publish(self, tables: Mapping[str, Table], batch: int | None = None) -> None:
         """Make `tables` visible in one step, leaving the others as they are."""
@@ -147,7 +156,15 @@ class Store:
         unknown = [column for column in rows.columns if column not in schema.names]
         if unknown:
             raise ValueError(f"Table {name!r} has no columns {unknown}")
-        return table.plus(self.stage(name, rows.to(schema)))
+        part, folder = next(reversed(table.parts.items()), ("", ""))
+        series, _, last = folder.partition(_SERIES)
+        number = int(last or -1) + 1
+        # A failed append has used up its folder, so a new series starts after it.
+        if not last or Location(self.spark, f"{self.root}/{series}/{number}").exists():
+            part, number = uuid.uuid4().hex, 0
+            series = f"{name}/{part}"
+        rows.to(schema).write.parquet(f"{self.root}/{series}/{number}")
+        return table.plus(Table(table.columns, {part: f"{series}{_SERIES}{number}"}))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish `rows` after the table's own, which are not rewritten, and read all back."""

@@ -9,54 +9,47 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.plans.lines import ROUND
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import settle_and_measure
 from tallyhouse.storage.store import Store, Table
-from tallyhouse.streaming.batches import publish_each_batch
+from tallyhouse.streaming.batches import publish_each_batch, this_batch
 from tallyhouse.streaming.replay import replay
 
-HOURLY, BY_TOWN = "hourly_progress", "town_progress"
+HOURLY = "hourly_progress"
 
 _NEEDED = ("line_id", "ville", *ROUND, "publie_le", "bureau", "exprimes")
 _HOUR = (*ROUND, "hour_start")
-_TOWN_HOUR = [*_HOUR, "ville"]
 _COUNTS = ("n_lines", "n_towns", "n_incomplete", "exprimes")
 
+# A line tells two things: that it exists, and that its town published in its hour.
+_SIGHTINGS = f"""stack(2,
+    line_id, null, 1, 0, int(bureau IS NULL OR exprimes IS NULL), exprimes,
+    null, ville, 0, 1, 0, 0
+) AS (line_id, ville, {", ".join(_COUNTS)})"""
 
-def _new_lines(lines: DataFrame) -> DataFrame:
-    """Each line once. There is no watermark, since a line still counts when it comes days late."""
+
+def _first_sightings(lines: DataFrame) -> DataFrame:
+    """What each line, and each town in an hour, adds to the counts in the batch that first has it.
+
+    Spark's state remembers both. There is no watermark, since a line still counts when it comes
+    days late. Unlike `dropDuplicates`, an aggregate combines a busy town's rows before the shuffle.
+    """
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("publie_le") / 3600) * 3600).alias("hour_start")
-    is_incomplete = (F.col("bureau").isNull() | F.col("exprimes").isNull()).alias("is_incomplete")
-    needed = lines.select("line_id", *ROUND, hour, "ville", is_incomplete, "exprimes")
-    return needed.dropDuplicates(["line_id"])
+    sightings = lines.select(*ROUND, hour, F.expr(_SIGHTINGS))
+    seen = sightings.withColumn("batch", this_batch()).groupBy(*sightings.columns)
+    return seen.agg((F.min("batch") == F.max("batch")).alias("is_new")).where("is_new").select(*_HOUR, *_COUNTS)
 
 
 def keep_hourly_progress(lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Publish the lines, towns and valid votes of each UTC hour after every batch.
-
-    A batch appends its figures per town and hour to `town_progress`, where a town counts only
-    the first time that it appears in an hour. All figures can then simply be added up.
-    """
+    """Publish the lines, towns and valid votes of each UTC hour after every batch."""
 
     def stage(batch: DataFrame) -> dict[str, Table]:
-        towns = batch.groupBy(*_TOWN_HOUR).agg(
-            F.count("*").alias("n_lines"),
-            F.count_if("is_incomplete").alias("n_incomplete"),
-            sum_or_zero("exprimes").alias("exprimes"),
-        )
-        towns, measured = settle_and_measure(towns, since=F.min("annee"))
-        earlier = store.table_like(BY_TOWN, towns)
-        recent = store.load(earlier).where(F.col("annee") >= measured["since"])
-        seen = recent.select(*_TOWN_HOUR, F.lit(0).alias("n_towns")).distinct()
-        added = store.stage(BY_TOWN, towns.join(seen, _TOWN_HOUR, "left").fillna({"n_towns": 1}))
-        increments = store.load(added).drop("ville")
         hourly = (
-            increments.unionByName(store.load(store.table_like(HOURLY, increments)))
+            batch.unionByName(store.load(store.table_like(HOURLY, batch)))
             .groupBy(*_HOUR)
-            .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+            .agg(*[sum_or_zero(name).alias(name) for name in _COUNTS])
         )
-        return {BY_TOWN: earlier.plus(added), HOURLY: store.stage(HOURLY, hourly)}
+        return {HOURLY: store.stage(HOURLY, hourly)}
 
-    return publish_each_batch(_new_lines(lines), store, stage)
+    return publish_each_batch(_first_sightings(lines), store, stage).outputMode("update")
 
 
 def stream_hourly_progress(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

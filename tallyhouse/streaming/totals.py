@@ -8,15 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.labels import VOTE_PREFIX
 from tallyhouse.functions.text import spaced, trim_space
-from tallyhouse.operators.joins import Lookup
-from tallyhouse.operators.rows import latest_by
-from tallyhouse.plans.lines import ROUND, STATION_ROUND, VERSION, current_lines
+from tallyhouse.plans.lines import ROUND, STATION_ROUND, VERSION, with_station_code
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.store import Store, Table
-from tallyhouse.streaming.batches import publish_each_batch
+from tallyhouse.streaming.batches import publish_each_batch, this_batch
 from tallyhouse.streaming.replay import replay
 
-COUNTED, TOTALS = "counted_lines", "live_totals"
+TOTALS = "live_totals"
 
 _NEEDED = ("ville", "bureau", *ROUND, *VERSION, "colonnes")
 
@@ -25,51 +23,52 @@ def _label(header: Column) -> Column:
     return spaced(F.regexp_replace(F.upper(trim_space(header)), f"^{VOTE_PREFIX.upper()}", ""))
 
 
-def _counts() -> Column:
-    """A line's usable cells as a list of (label, votes)."""
-    usable = F.filter("colonnes", lambda e: e["colonne"].isNotNull() & (e["valeur"] >= 0))
-    return F.transform(
-        usable, lambda e: F.struct(_label(e["colonne"]).alias("label"), e["valeur"].alias("votes"))
+def _changes(lines: DataFrame) -> DataFrame:
+    """For each station with a newer line, its new `colonnes` with `sign` 1 and its old ones with -1.
+
+    Spark's state holds the few versions of each station's line, so a batch costs only its own
+    stations, however long the night has been.
+    """
+    version = F.struct(*VERSION, "colonnes", this_batch().alias("batch"))
+    stations = with_station_code(lines).select(*STATION_ROUND, version.alias("version"))
+    known = stations.groupBy(*STATION_ROUND).agg(F.collect_set("version").alias("versions"))
+    now = F.array_max("versions")
+    before = F.array_max(F.filter("versions", lambda one: one["batch"] != this_batch()))
+    compared = known.select(*ROUND, now.alias("now"), before.alias("before"))
+    return compared.where("NOT now.line_id <=> before.line_id").selectExpr(
+        *ROUND, "stack(2, now.colonnes, 1L, before.colonnes, -1L) AS (colonnes, sign)"
     )
 
 
-def _newly_current(arriving: DataFrame, counted: DataFrame) -> DataFrame:
-    """The arriving lines that are newer than any counted, with the counts that they replace."""
-    keys = list(STATION_ROUND)
-    stations = Lookup(arriving.select(*keys), keys, since=F.min("annee"))
-    # The year lets the scan skip earlier elections; the lookup keeps the rest out of the shuffle.
-    concerned = stations.join(counted.where(F.col("annee") >= stations.measured["since"]), "left_semi")
-    known = latest_by(concerned.select(*arriving.columns), keys, VERSION)
-    standing = known.select(*keys, F.struct(*VERSION).alias("_was"), F.col("counts").alias("replaces"))
-    is_newer = F.col("_was").isNull() | (F.struct(*VERSION) > F.col("_was"))
-    return arriving.join(standing, keys, "left").where(is_newer).drop("_was")
-
-
-def _movements(lines: DataFrame, counts: str, sign: int) -> DataFrame:
-    """What the lines add to each label's total. A label met twice in a line is one station."""
-    cells = lines.select(*ROUND, F.col(f"{counts}.label").alias("_labels"), F.posexplode(counts))
-    is_first = F.array_position("_labels", F.col("col.label")) == F.col("pos") + 1
-    return cells.select(
-        *ROUND,
-        "col.label",
-        (F.col("col.votes").cast("long") * sign).alias("votes"),
-        (is_first.cast("long") * sign).alias("n_stations"),
+def _movements(changes: DataFrame) -> DataFrame:
+    """What the changes add to each label's total. A label met twice in a line is one station.
+
+    Lines with the same headers are added up first, so that few labels have to be worked out.
+    """
+    usable = F.filter("colonnes", lambda cell: cell["colonne"].isNotNull() & (cell["valeur"] >= 0))
+    cells = changes.withColumn("cells", usable).select(
+        *ROUND, "sign", F.col("cells.colonne").alias("headers"), F.posexplode_outer("cells.valeur")
+    )
+    sums = cells.groupBy(*ROUND, "headers", "pos").agg(
+        F.sum(F.col("col") * F.col("sign")).alias("votes"), F.sum("sign").alias("lines")
+    )
+    label = F.col("labels")[F.col("pos")]
+    stations = F.when(F.array_position("labels", label) == F.col("pos") + 1, F.col("lines")).otherwise(0)
+    return (
+        sums.where("pos IS NOT NULL")
+        .withColumn("labels", F.transform("headers", _label))
+        .select(*ROUND, label.alias("label"), "votes", stations.alias("n_stations"))
     )
 
 
 def keep_live_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Publish the votes, stations and share of each label after every batch.
 
-    A batch appends the lines that become current to `counted_lines`, adds their counts to the
-    totals and takes back those that they replace. Nothing large is ever rewritten.
+    A batch adds the counts of the lines that become current, and takes back those that they replace.
     """
 
-    def stage(batch: DataFrame) -> dict[str, Table]:
-        arriving = current_lines(batch, *VERSION, "colonnes").withColumn("counts", _counts()).drop("colonnes")
-        earlier = store.table_like(COUNTED, arriving)
-        added = store.stage(COUNTED, _newly_current(arriving, store.load(earlier)))
-        changes = store.load(added)
-        moves = _movements(changes, "counts", 1).unionByName(_movements(changes, "replaces", -1))
+    def stage(changes: DataFrame) -> dict[str, Table]:
+        moves = _movements(changes)
         totals = (
             moves.unionByName(store.load(store.table_like(TOTALS, moves)).drop("share"))
             .groupBy(*ROUND, "label")
@@ -77,9 +76,9 @@ def keep_live_totals(lines: DataFrame, store: Store) -> DataStreamWriter:
             .where("n_stations > 0")
             .withColumn("share", F.try_divide("votes", F.sum("votes").over(Window.partitionBy(*ROUND))))
         )
-        return {COUNTED: earlier.plus(added), TOTALS: store.stage(TOTALS, totals)}
+        return {TOTALS: store.stage(TOTALS, totals)}
 
-    return publish_each_batch(lines.select(*_NEEDED), store, stage)
+    return publish_each_batch(_changes(lines), store, stage).outputMode("update")
 
 
 def stream_live_totals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

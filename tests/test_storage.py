@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import BROADCAST_SETTING, broadcast_limit, side_by_side, session_settings
+from tallyhouse.runtime import BROADCAST_SETTING, broadcast_limit, session_settings, side_by_side
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.scratch import scratch_folder, shared_folder
 from tallyhouse.storage.store import Store
@@ -35,6 +35,14 @@ def test_appending_goes_by_column_name(spark, store):
         store.append("t", spark.range(1).toDF("typo"))
 
 
+def test_appending_does_not_lengthen_the_notes_and_skips_a_failed_attempt(spark, store):
+    for number in range(4):
+        store.append("t", spark.range(number, number + 1))
+    assert len(store.tables()["t"].parts) == 1
+    store.stage_append("t", spark.range(90, 99))
+    assert_same_rows(store.append("t", spark.range(4, 5)), zip(range(5)))
+
+
 def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, store):
     part = F.col("id").cast("string")
     store.start_with("t", spark.range(3), part)
