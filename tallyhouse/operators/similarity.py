@@ -2,16 +2,20 @@
 
 A target is cut into short segments. Two edits touch at most two of them, so a close text agrees
 with the target once those two are blanked out. Every way of blanking two segments gives a join
-key, and only texts that share a key are compared. No close pair can be missed, and a common
-opening such as "TOGETHER FOR" makes no hot key, since a key covers nearly the whole text.
+key, and only texts that share a key are compared. No close pair can be missed.
+
+Short labels, and labels that differ only after a common opening, can crowd under one such key.
+There, single characters and the gaps between them are blanked instead. Texts that share one of
+these finer keys are always close, so nothing is compared in vain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime import shuffle_partitions
+from tallyhouse.storage.scratch import settle_and_measure
 
 MAX_EDITS = 2
 
@@ -21,9 +25,15 @@ _SEGMENT_LENGTH = 3
 # Longer texts get longer segments, so the number of keys per text has a bound.
 _MAX_SEGMENTS = 32
 
+# A key with more targets than this is crowded.
+CROWD = 16
+
 
 def _blanked_keys(texts: DataFrame, name: str, growths: list[int]) -> DataFrame:
-    """The keys of each text, if each blanked segment may have grown by any of `growths`."""
+    """The keys of each text, if each blanked segment may have grown by any of `growths`.
+
+    `_blanks` has the start and end of both segments in the text.
+    """
     text, length, segments = F.col(name), F.col("_length"), F.col("_segments")
     first, second = F.col("_first"), F.col("_second")
 
@@ -34,6 +44,9 @@ def _blanked_keys(texts: DataFrame, name: str, growths: list[int]) -> DataFrame:
     head, tail = F.left(text, start(first)), F.right(text, length - start(second + 1))
     middle_start = start(first + 1)
     middle = F.substr(text, middle_start + F.col("_shift") + 1, start(second) - middle_start)
+    first_blank = F.array(start(first), middle_start + F.col("_shift"))
+    second_blank = F.array(start(second) + F.col("_shift"), F.length(text) - F.length(tail))
+    key = F.xxhash64(length, first, second, head, middle, tail)
     return (
         texts.repartition(shuffle_partitions(texts.sparkSession), name)
         .withColumn("_shift", F.explode(F.lit(growths)))
@@ -42,14 +55,61 @@ def _blanked_keys(texts: DataFrame, name: str, growths: list[int]) -> DataFrame:
         .withColumn("_segments", F.least(needed, F.lit(_MAX_SEGMENTS)))
         .withColumn("_first", F.explode(F.sequence(F.lit(0), segments - 2)))
         .withColumn("_second", F.explode(F.sequence(first + 1, segments - 1)))
-        .select(*texts.columns, F.xxhash64(length, first, second, head, middle, tail).alias("_key"))
+        .select(*texts.columns, key.alias("_key"), F.array(first_blank, second_blank).alias("_blanks"))
+    )
+
+
+def _finer_keys(keyed: DataFrame, name: str) -> DataFrame:
+    """A key for every one or two places within a text's `_blanks` at which it may differ.
+
+    Place 2i is the gap before character i, and place 2i + 1 is that character.
+    """
+    columns, text = keyed.drop("_key", "_blanks").columns, F.col(name)
+    ends = F.transform("_blank", lambda end: 2 * F.least(F.greatest(end, F.lit(0)), F.length(text)))
+    places = (
+        keyed.withColumn("_blank", F.explode("_blanks"))
+        .select(*columns, F.explode(F.sequence(ends[0], ends[1])).alias("_place"))
+        .groupBy(*columns)
+        .agg(F.collect_set("_place").alias("_places"))
+    )
+    one, other = F.col("_one"), F.col("_other")
+    others = F.filter("_places", lambda place: place >= one + one % 2)
+    head = F.left(text, F.shiftright(one, 1))
+    middle = F.substr(text, F.shiftright(one + 1, 1) + 1, F.shiftright(other, 1) - F.shiftright(one + 1, 1))
+    tail = F.substr(text, F.shiftright(F.coalesce(other, one) + 1, 1) + 1)
+    return (
+        places.withColumn("_one", F.explode("_places"))
+        .withColumn("_other", F.explode(F.array_append(others, F.lit(None).cast("int"))))
+        .select(*columns, F.explode(F.array(F.xxhash64(head, middle, tail), F.xxhash64(text))).alias("_key"))
+        .distinct()
     )
 
 
-def close_spellings(texts: DataFrame, text: str, targets: DataFrame, target: str) -> DataFrame:
-    """Pair distinct texts with the distinct targets at most two edits away, with that `distance`."""
+def candidate_pairs(texts: DataFrame, text: str, targets: DataFrame, target: str, nearest: int | None) -> DataFrame:
+    """The pairs that `close_spellings` compares, once for each `_key` that brings them together."""
     probes, index = _blanked_keys(texts, text, [-1, 0, 1]), _blanked_keys(targets, target, [0])
-    distance = F.levenshtein(text, target, MAX_EDITS)
+    crowded = index.groupBy("_key").count().where(F.col("count") > CROWD)
+    crowded, measured = settle_and_measure(crowded, keys=F.count("*"))
+    if measured["keys"]:
+        fine_probes = _finer_keys(probes.join(crowded, "_key", "left_semi"), text)
+        fine_index = _finer_keys(index.join(crowded, "_key", "left_semi"), target)
+        if nearest is not None:
+            place = F.row_number().over(Window.partitionBy("_key").orderBy(target))
+            fine_index = fine_index.withColumn("_rank", place).where(F.col("_rank") <= nearest).drop("_rank")
+        probes = probes.drop("_blanks").join(crowded, "_key", "left_anti").unionByName(fine_probes)
+        index = index.drop("_blanks").join(crowded, "_key", "left_anti").unionByName(fine_index)
     # Spark's size estimate ignores the explodes, so it must not be left to choose a broadcast.
-    candidates = probes.join(index.hint("merge"), "_key").drop("_key")
+    return probes.drop("_blanks").join(index.drop("_blanks").hint("merge"), "_key")
+
+
+def close_spellings(
+    texts: DataFrame, text: str, targets: DataFrame, target: str, nearest: int | None = None
+) -> DataFrame:
+    """Pair distinct texts with the distinct targets at most two edits away, with that `distance`.
+
+    With `nearest`, only so many targets are sure to be found for each text: the first by distance
+    and then by name. No key then pairs a text with more than `CROWD` or that many targets.
+    """
+    distance = F.levenshtein(text, target, MAX_EDITS)
+    candidates = candidate_pairs(texts, text, targets, target, nearest).drop("_key")
     return candidates.where(distance >= 0).distinct().withColumn("distance", distance)

@@ -56,7 +56,7 @@ def alias_suggestions(spark: SparkSession, source: str) -> DataFrame:
     unknown = labels.join(targets, F.col("label") == F.col("target"), "left_anti")
     rank = F.row_number().over(Window.partitionBy("label").orderBy("distance", "target"))
     return (
-        close_spellings(unknown, "label", targets, "target")
+        close_spellings(unknown, "label", targets, "target", SUGGESTIONS_PER_LABEL)
         .select("label", rank.alias("rank"), "target", "distance", "candidat_id")
         .where(F.col("rank") <= SUGGESTIONS_PER_LABEL)
     )

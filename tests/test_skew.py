@@ -13,7 +13,7 @@ from tallyhouse.operators import ranking
 from tallyhouse.operators.graph import follow_links, with_component
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import surrogate_key, surrogate_key_continued
-from tallyhouse.operators.similarity import close_spellings
+from tallyhouse.operators.similarity import CROWD, candidate_pairs, close_spellings
 from tallyhouse.runtime import BROADCAST_SETTING, session_settings
 from tests.comparing import assert_same_rows, rows_of
 
@@ -143,3 +143,23 @@ def test_close_spellings_miss_no_pair(spark, length):
     texts, targets = variants("text"), variants("target")
     every_pair = texts.join(targets).withColumn("distance", F.levenshtein("text", "target"))
     assert_same_rows(close_spellings(texts, "text", targets, "target"), every_pair.where("distance <= 2"))
+
+
+@pytest.mark.parametrize("opening", ["", "ENSEMBLE POUR "])
+def test_a_crowd_of_like_labels_is_not_compared_in_all_pairs(spark, opening):
+    draw = random.Random(len(opening))
+
+    def labels(name):
+        words = {opening + "".join(draw.choices("ABCD", k=draw.choice([1, 4, 5, 6, 6, 6, 7]))) for _ in range(300)}
+        return spark.createDataFrame(list(zip(sorted(words))), [name])
+
+    def three_nearest(pairs):
+        found = sorted((text, distance, target) for text, target, distance in rows_of(pairs))
+        return [pair for at, pair in enumerate(found) if at < 3 or found[at - 3][0] != pair[0]]
+
+    texts, targets = labels("text"), labels("target")
+    compared = candidate_pairs(texts, "text", targets, "target", nearest=3).distinct()
+    assert compared.groupBy("_key", "text").count().agg(F.max("count")).first()[0] <= CROWD
+    close = texts.join(targets).withColumn("distance", F.levenshtein("text", "target")).where("distance <= 2")
+    assert_same_rows(close_spellings(texts, "text", targets, "target"), close)
+    assert three_nearest(close_spellings(texts, "text", targets, "target", nearest=3)) == three_nearest(close)
