@@ -70,7 +70,8 @@ def presidential_votes(spark: SparkSession, source: str, *details: str) -> DataF
 
 def first_round_bloc_votes(spark: SparkSession, source: str) -> DataFrame:
     """The presidential first-round votes of candidates with a bloc, when all blocs stand."""
-    return presidential_votes(spark, source, "bloc").where("tour = 1 AND bloc IS NOT NULL")
+    lines = read_table(spark, source, PRESIDENTIAL.lines).where("tour = 1")
+    return current_votes(lines, candidate_aliases(spark, source, "bloc")).where("bloc IS NOT NULL")
 
 
 def bloc_shares(votes: str) -> list[Column]:

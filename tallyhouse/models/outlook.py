@@ -90,10 +90,14 @@ def forecast_shares(past: DataFrame, indicators: DataFrame, year: int) -> DataFr
     )
 
 
-def _backtest(past: DataFrame, year: int, store: Store) -> None:
-    held_out = past.where(F.col("annee") == year)
-    indicators = held_out.dropDuplicates(["ville"])
-    forecast = forecast_shares(past.where(F.col("annee") < year), indicators, year)
+def _outlook(past: DataFrame, readings: DataFrame, year: int) -> DataFrame:
+    """The forecast for `year` from the elections and the readings before it."""
+    projected = _centred(settle(projected_indicators(readings, year)), ["annee"], MEASURES)
+    return forecast_shares(past.where(F.col("annee") < year), projected, year)
+
+
+def _backtest(past: DataFrame, readings: DataFrame, year: int, store: Store) -> None:
+    held_out, forecast = past.where(F.col("annee") == year), _outlook(past, readings, year)
     compared = forecast.join(held_out.selectExpr("ville", "bloc", "share AS actual"), ["ville", "bloc"])
     errors = mean_error("forecast_share"), mean_error("last_share")
     report_evaluation(store, compared, "mean absolute error", *errors)
@@ -102,15 +106,15 @@ def _backtest(past: DataFrame, year: int, store: Store) -> None:
 def forecast_next_election(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each town's expected first-round share of every bloc, one term after the latest election.
 
-    The table `evaluation` shows how the method did on the latest election, learning only from
-    earlier ones, beside the guess that every town votes as it did the time before.
+    The table `evaluation` shows how the same method, projections included, did on the latest
+    election, beside the guess that every town votes as it did the time before.
     """
     features, measured = settle_and_measure(read_features(spark, source), latest=F.max("annee"))
     past, latest = settle(past_leans(features)), measured["latest"] or 0
-    projected = projected_indicators(indicator_readings(spark, source), latest + TERM_YEARS)
+    readings = indicator_readings(spark, source)
     _, forecast = side_by_side(
         spark,
-        lambda: _backtest(past, latest, Store(spark, target)),
-        lambda: forecast_shares(past, _centred(settle(projected), ["annee"], MEASURES), latest + TERM_YEARS),
+        lambda: _backtest(past, readings, latest, Store(spark, target)),
+        lambda: _outlook(past, readings, latest + TERM_YEARS),
     )
     return forecast

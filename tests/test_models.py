@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.features import read_features
 from tallyhouse.analytics.turnout import station_turnout
 from tallyhouse.analytics.votes import BLOCS, SHARES
-from tallyhouse.models import blocs, outlook, stations, transfers, unemployment
+from tallyhouse.models import blocs, outlook, popularity, stations, transfers, unemployment
 from tallyhouse.models.fitting import EVALUATION
 from tallyhouse.plans.indicators import MEASURES, unemployment_rates
 from tallyhouse.sources.tables import read_table
@@ -219,3 +219,27 @@ def test_the_outlook_would_have_beaten_repeating_the_last_result(spark, medium,
     outlook.forecast_next_election(spark, medium, store.root)
     error, baseline = scores(store)
     assert error < baseline
+
+
+def test_indicators_are_projected_along_their_recent_line(spark):
+    rising = [("Aix", MEASURES[0], 2022 + step // 4, 1 + step % 4, 5 + step / 2) for step in range(12)]
+    ignored = [("Aix", MEASURES[0], year, 1, 99.0) for year in (2021, 2027)]
+    readings = [*rising, *ignored, ("Aix", MEASURES[1], 2023, 2, 7.0)]
+    table = spark.createDataFrame(readings, "ville string, measure string, annee int, trimestre int, value double")
+    # The last quarter of 2026 is 19 steps of a half after the first of 2022.
+    assert_same_rows(outlook.projected_indicators(table, 2027), [("Aix", 2027, 14.5, 7.0, None, None)])
+
+
+def test_the_backtest_projects_its_indicators_too(spark, small, monkeypatch):
+    years, project = [], outlook.projected_indicators
+    monkeypatch.setattr(outlook, "projected_indicators", lambda rows, year: years.append(year) or project(rows, year))
+    outlook.forecast_next_election(spark, small)
+    assert sorted(years) == [2022, 2027]
+
+
+def test_a_popularity_worked_out_by_hand(spark):
+    counted = [(1, 2017, 1, 10, 100), (1, 2017, 1, 50, 200), (1, 2022, 1, 50, 100), (2, 2012, 1, 0, 40)]
+    left_out = [(1, 2022, 2, 99, 100), (1, 2022, 1, 101, 100), (3, 2022, 1, 0, 0)]
+    columns = "candidat_id long, annee int, tour int, nb_voix long, exprimes int"
+    # A share of 0.2 at half weight and one of 0.5 at full weight make 0.6 / 1.5.
+    assert_same_rows(popularity.popularity(spark.createDataFrame(counted + left_out, columns)), [(1, 0.4), (2, 0.0)])
