@@ -12,11 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.charsets import DECLARABLE
 from tallyhouse.jobs import JOBS
 from tallyhouse.plans.clean_folder import CleanFolder, clean_directory
 from tallyhouse.plans.cleaning import OK
-from tallyhouse.plans.database_load import copy_to_database, votes_by_bloc
-from tallyhouse.plans.folder_load import DECLARED_FILES, load_directory
+from tallyhouse.plans.database_load import OWN_NAMES, copy_to_database, table_contents
+from tallyhouse.plans.folder_load import DECLARED_FILES, INDICATOR_CONFLICTS, load_clean_folder
 from tallyhouse.plans.layouts import MUNICIPAL, PRESIDENTIAL
 from tallyhouse.plans.warehouse import refresh_warehouse, warehouse_report
 from tallyhouse.quality.load import dropped_columns
@@ -44,20 +45,21 @@ _FACT_STREAMS = {"presidential-facts": PRESIDENTIAL, "municipal-facts": MUNICIPA
 _ARGUMENTS = {
     "raw": {"help": "folder of delivered CSV and Excel files"},
     "clean": {"help": "folder of clean CSV files"},
-    "lists": {"help": "folder with the register, the overrides and the manifest"},
+    "lists": {"help": "folder with the register, the overrides and the manifests"},
     "source": {"help": "folder of source tables"},
     "store": {"help": "folder of published tables"},
-    "output": {"help": "new folder for CSV parts"},
+    "output": {"help": "folder for CSV parts"},
     "table": {"help": "name of a published table"},
     "url": {"help": "JDBC URL"},
     "job": {"choices": JOBS, "metavar": "job", "help": "a name that `jobs` lists"},
     "stream": {"choices": [*_STREAMS, *_FACT_STREAMS]},
     "inbox": {"help": "folder in which Parquet files of the stream's source table arrive"},
     "--resume": {"action": "store_true", "help": "keep the outputs that earlier runs finished"},
-    "--read-xls": {"action": "store_true", "help": "also clean binary .xls workbooks"},
+    "--charset": {"type": str.lower, "choices": DECLARABLE, "help": "of CSV files without a byte-order mark"},
     "--sniff": {"action": "store_true", "help": "also recognise tabs and pipes as delimiters"},
     "--zone": {"help": "load the indicators of this employment zone only"},
     "--properties": {"type": Path, "help": "JSON file with the user, password and other settings"},
+    "--tables": {"nargs": 5, "metavar": tuple(OWN_NAMES), "default": OWN_NAMES, "help": "the database's names"},
     "--connections": {"type": int, "default": 4, "help": "parallel connections per table"},
     "--target": {"help": "folder for what the job writes; a scratch folder by default"},
     "--save": {"help": "new folder for the whole result, as Parquet"},
@@ -76,18 +78,18 @@ def _summary(function: Callable) -> str:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean a folder of files into one UTF-8 CSV file each."""
-    options = {"read_xls": args.read_xls, "sniff": args.sniff}
-    report = clean_directory(spark, args.raw, args.clean, args.resume, **options)
+    report = clean_directory(spark, args.raw, args.clean, args.resume, args.sniff, args.charset)
     _show(report.orderBy(report.status == OK, "file_path"))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the five warehouse tables from a clean folder, and show what was left out."""
-    load_directory(spark, args.clean, args.lists, args.store, args.zone)
-    store = Store(spark, args.store)
+    folder, store = CleanFolder(spark, args.clean), Store(spark, args.store)
+    load_clean_folder(folder, args.lists, store, args.zone)
+    _show(store.read(INDICATOR_CONFLICTS))
     declared = store.read(DECLARED_FILES)
     _show(declared.orderBy(declared.status == OK, "load_no"))
-    dropped = dropped_columns(CleanFolder(spark, args.clean).records(), args.lists)
+    dropped = dropped_columns(folder.records(), args.lists)
     _show(store.replace("dropped_columns", dropped).orderBy("votes", ascending=False))
     _show(warehouse_report(store))
 
@@ -107,8 +109,9 @@ def _to_database(spark: SparkSession, args: Namespace) -> None:
     """Replace the five tables of a relational database by the published ones."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     database = Database(spark, args.url, properties, args.connections)
-    copy_to_database(Store(spark, args.store), database)
-    _show(votes_by_bloc(database))
+    names = dict(zip(OWN_NAMES, args.tables))
+    copy_to_database(Store(spark, args.store), database, names, args.zone)
+    _show(table_contents(database, names))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -142,11 +145,11 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "clean": (_clean, "raw clean --resume --read-xls --sniff"),
+    "clean": (_clean, "raw clean --resume --sniff --charset"),
     "load": (_load, "clean lists store --zone"),
-    "clean-and-load": (_clean_and_load, "raw clean lists store --resume --read-xls --sniff --zone"),
+    "clean-and-load": (_clean_and_load, "raw clean lists store --resume --sniff --charset --zone"),
     "refresh": (_refresh, "source store"),
-    "to-database": (_to_database, "store url --properties --connections"),
+    "to-database": (_to_database, "store url --tables --zone --properties --connections"),
     "export": (_export, "store table output"),
     "stream": (_stream, "stream inbox store --lists --once"),
     "run": (_run, "job source --target --save"),

@@ -15,6 +15,7 @@ from tallyhouse.plans import (
     incremental,
     indicators,
     lines,
+    named_sources,
     steps,
     warehouse,
 )
@@ -31,6 +32,9 @@ _ALL = (
     scans.scan_file_listing,
     clean_folder.clean_folder,
     clean_folder.clean_file_rows,
+    clean_folder.clean_declared_encodings,
+    named_sources.check_named_sources,
+    incremental.preview_reload,
     database_load.load_database,
     deliveries.unpivot_declared_files,
     deliveries.unpivot_period_files,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tallyhouse.plans.dimensions import NAMES, candidate_aliases, candidate_dime
 from tallyhouse.plans.facts import declared_files, file_report
 from tallyhouse.plans.indicators import SERIES, TOWN_QUARTER, UNEMPLOYMENT, attach_series, indicator_table
 from tallyhouse.plans.layouts import ELECTIONS, Election, vote_label
+from tallyhouse.plans.named_sources import sources_to_load
 from tallyhouse.plans.schema import CANDIDATES, INDICATORS, PARTIES
 from tallyhouse.plans.warehouse import Builders, WarehouseLoad, warehouse_report
 from tallyhouse.runtime import side_by_side
@@ -26,6 +28,7 @@ from tallyhouse.storage.scratch import settle
 from tallyhouse.storage.store import Store
 
 DECLARED_FILES = "declared_files"
+INDICATOR_CONFLICTS = "indicator_conflicts"
 
 _ORDER = ("load_no", "load_rank", "row_no", "col_no")
 
@@ -45,7 +48,7 @@ def _folder_facts(folder: CleanFolder, lists: str) -> DataFrame:
             weight="rows_out",
         ),
     )
-    files = folder.report().withColumnRenamed("output_size", "size")
+    files = folder.report().selectExpr("file_path", "output_size AS size")
     votes = deliveries.declared_votes(folder.records(), files, declared).select(
         *candidates.on, *_ORDER, "scrutin", "annee", "num_tour", text_to_int(F.col("value")).alias("nb_voix")
     )
@@ -60,41 +63,40 @@ def _result_builders(facts: DataFrame) -> Builders:
     return {election.results.name: partial(numbered, election) for election in ELECTIONS}
 
 
-def _folder_indicators(folder: CleanFolder, zone: str | None) -> DataFrame:
-    """Sheets overlap, so a rate that several of them give counts once."""
-    rates = deliveries.unemployment_cells(folder.records()).select(*TOWN_QUARTER, UNEMPLOYMENT)
-    rows = settle(deliveries.indicator_rows(folder.records()).where(F.col("status") == "ok"))
-    series = {
-        measure: rows.where(F.col("measure") == measure).selectExpr(
-            "ville", "annee", "trimestre", f"value AS {measure}"
+def _readings(records: Callable[..., DataFrame]) -> DataFrame:
+    """Per town, quarter and `measure`, the `value` that counts, its file, and the range of all given.
+
+    Files overlap. The latest delivery that has a value wins, and in it the last row.
+    """
+    origin = ["modified_at", "file_path", "row_no"]
+    rates = deliveries.unemployment_cells(records(UNEMPLOYMENT)).withColumn("measure", F.lit(UNEMPLOYMENT))
+    series = deliveries.indicator_rows(records(*SERIES)).where(F.col("status") == "ok")
+    given = union_batches(
+        rows.withColumnsRenamed({UNEMPLOYMENT: "value", "trimestre": "num_trimestre"}).select(
+            *TOWN_QUARTER, "measure", "value", *origin
         )
-        for measure in SERIES
-    }
-    return indicator_table(attach_series(rates.distinct(), series, zone))
+        for rows in (rates, series)
+    )
+    latest = F.max(F.struct(F.col("value").isNotNull().alias("has_value"), *origin, "value"))
+    return (
+        given.where("ville IS NOT NULL")
+        .groupBy(*TOWN_QUARTER, "measure")
+        .agg(latest.alias("latest"), F.min("value").alias("least"), F.max("value").alias("greatest"))
+        .select(*TOWN_QUARTER, "measure", "latest.value", "latest.file_path", "least", "greatest")
+    )
 
 
-def _dimension_builders(folder: CleanFolder, lists: str, zone: str | None) -> Builders:
-    parties = party_dimension(deliveries.party_label_rows(folder.records()))
-    entries = read_seed(folder.spark, lists, "candidate_entries")
-    return {
-        PARTIES.name: lambda: parties,
-        CANDIDATES.name: lambda: candidate_dimension(entries, parties),
-        INDICATORS.name: lambda: _folder_indicators(folder, zone),
-    }
+def _indicators(readings: DataFrame, zone: str | None) -> DataFrame:
+    def of(measure: str) -> DataFrame:
+        return readings.where(F.col("measure") == measure).select(*TOWN_QUARTER, F.col("value").alias(measure))
 
+    return indicator_table(attach_series(of(UNEMPLOYMENT), {measure: of(measure) for measure in SERIES}, zone))
 
-def load_clean_folder(
-    folder: CleanFolder, lists: str, store: Store, zone: str | None = None, results_only: bool = False
-) -> None:
-    """Replace the warehouse tables from the files of a clean folder.
 
-    `lists` is the folder with the register, the overrides and the manifest. `zone` limits the
-    indicators to one town. The table `declared_files` tells what became of each manifest row;
-    a file that is missing or could not be cleaned is skipped.
-    """
+def _load(folder: CleanFolder, lists: str, store: Store, dimensions: Builders) -> None:
+    """Replace the two result tables and the given dimensions, and report on the declared files."""
     with WarehouseLoad(store) as load:
         facts = settle(_folder_facts(folder, lists))
-        dimensions = {} if results_only else _dimension_builders(folder, lists, zone)
         load.prepare({**dimensions, **_result_builders(facts)})
         load.publish()
     statuses = folder.report().select(stem().alias("fichier"), "status").distinct()
@@ -102,22 +104,33 @@ def load_clean_folder(
     store.replace(DECLARED_FILES, file_report(manifest, statuses, facts))
 
 
-def load_directory(spark: SparkSession, clean: str, lists: str, target: str, zone: str | None = None) -> None:
-    """Replace the five tables in `target` from the clean folder `clean`.
+def load_clean_folder(folder: CleanFolder, lists: str, store: Store, zone: str | None = None) -> None:
+    """Replace the five warehouse tables from the files of a clean folder.
+
+    `lists` is the folder with the register, the overrides and the manifests. `zone` limits the
+    indicators to one town. If `sources_to_load` lacks an input, this raises and changes nothing.
 
-    Without a label list or an unemployment sheet a whole table would come out empty, so that
-    raises and leaves the previous tables in place.
+    The table `declared_files` tells what became of each result file; one that is missing or could
+    not be cleaned is skipped. `indicator_conflicts` lists the quarters on which files disagree.
     """
-    folder = CleanFolder(spark, clean)
-    required = {
-        "label list": deliveries.is_label_list(),
-        "unemployment sheet": deliveries.is_unemployment_sheet(),
+    sources = sources_to_load(folder.report(), lists)
+
+    def records(*roles: str) -> DataFrame:
+        return folder.records(only=sources.where(F.col("role").isin(*roles)))
+
+    readings, parties = side_by_side(
+        folder.spark,
+        lambda: settle(_readings(records)),
+        lambda: party_dimension(deliveries.party_label_rows(records(deliveries.LABEL_LIST))),
+    )
+    entries = read_seed(folder.spark, lists, "candidate_entries")
+    dimensions = {
+        PARTIES.name: lambda: parties,
+        CANDIDATES.name: lambda: candidate_dimension(entries, parties),
+        INDICATORS.name: lambda: _indicators(readings, zone),
     }
-    counts = folder.report().where("rows_out > 0").agg(*map(F.count_if, required.values())).first()
-    missing = [kind for kind, count in zip(required, counts) if not count]
-    if missing:
-        raise FileNotFoundError(f"{clean} has no {' and no '.join(missing)}")
-    load_clean_folder(folder, lists, Store(spark, target), zone)
+    _load(folder, lists, store, dimensions)
+    store.replace(INDICATOR_CONFLICTS, readings.where("least < greatest"))
 
 
 def _clean_archive(spark: SparkSession, source: str, store: Store) -> CleanFolder:
@@ -129,7 +142,7 @@ def _clean_archive(spark: SparkSession, source: str, store: Store) -> CleanFolde
 def clean_and_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Clean the raw files, load the declared ones as vote facts, and sum these per candidate."""
     store = Store(spark, target)
-    load_clean_folder(_clean_archive(spark, source, store), source, store, results_only=True)
+    _load(_clean_archive(spark, source, store), source, store, dimensions={})
     facts = union_batches(
         store.read(election.results.name).withColumn("scrutin", F.lit(election.scrutin))
         for election in ELECTIONS

@@ -11,13 +11,14 @@ from tallyhouse.cli import main
 from tallyhouse.jobs import JOBS
 from tallyhouse.sinks.database import trial_database
 from tallyhouse.storage.store import Store
-from tests.comparing import assert_matches_definition, assert_same_rows
+from tests.comparing import assert_matches_definition, assert_same_rows, run_definition
 from tests.made_up import old_workbook, workbook, write_folder
 
 RAW = {
     "labels.csv": 'bloc;signification;note\nAUBE;Aurore;"a; b"\nVAL;Cèdre;\nAUBE;Aurore;\n'.encode("cp1252"),
     "zones.xlsx": workbook(["LIBZE2020", "2019-T4", "2020-T1"], ["Brux", "7.5", "8"], ["Gy", "1", "2"]),
     "income.csv": b"ville, trimestre, annee, revenu_median\nBrux, 4, 2019, 21000\nBrux, 1, 2026, 9",
+    "outdated labels.csv": b"bloc;signification\nRIVE;Autrefois",
     "p12.xls": old_workbook(["Bureaux", "Inscrits", "Ed Roy", "Nobody"], ["01", 9, 4.0, 1]),
     "p17.csv": "Bureau,NB_VOIX_ÉD_ROY\n01,5\n02,5\n".encode(),
     "m14.csv": "Bureaux;CAP, ENFIN;CŒUR VIF;AUTRE\n01;230.0;0.0;1\n02;12.0;;2\n".encode("utf-8-sig"),
@@ -29,6 +30,10 @@ LISTS = {
         {"libelle": "CŒUR VIF", "prenom": "Li", "nom": "D'Or"},
     ],
     "alias_overrides": [{"variante": "ED ROY", "cible": "ÉD ROY"}],
+    "source_manifest": [
+        {"fichier": fichier, "role": role, "requis": True}
+        for fichier, role in [("labels", "nuances"), ("zones", "taux_chomage"), ("income", "revenu_median")]
+    ],
     "election_manifest": [
         {"fichier": "p12", "scrutin": "presidentielle", "annee": 2012, "tour": 1},
         {"fichier": "gone", "scrutin": "presidentielle", "annee": 2012, "tour": 2},
@@ -66,7 +71,7 @@ def test_from_raw_files_to_all_five_tables(spark, tmp_path, capsys):
     raw = write_folder(tmp_path / "raw", RAW)
     lists = write_folder(tmp_path / "lists", {f"{n}.json": json.dumps(v).encode() for n, v in LISTS.items()})
     store = str(tmp_path / "warehouse")
-    main(["clean-and-load", raw, str(tmp_path / "clean"), lists, store, "--read-xls", "--zone", "Brux"])
+    main(["clean-and-load", raw, str(tmp_path / "clean"), lists, store, "--zone", "Brux"])
     assert "missing" in capsys.readouterr().out
     for table, rows in EXPECTED.items():
         assert_same_rows(Store(spark, store).read(table), rows)
@@ -101,8 +106,36 @@ def test_refreshing_and_copying_to_a_database(spark, small, tmp_path):
         assert_matches_definition(database.read("donnees_villes"), "indicator_table", small)
 
 
-def test_a_delivery_without_unemployment_loads_nothing(spark, tmp_path):
-    raw = write_folder(tmp_path / "raw", {"labels.csv": RAW["labels.csv"]})
-    with pytest.raises(FileNotFoundError, match="no unemployment sheet"):
-        main(["clean-and-load", raw, str(tmp_path / "clean"), raw, str(tmp_path / "warehouse")])
-    assert not (tmp_path / "warehouse").exists()
+def test_loading_into_the_callers_own_tables(spark, small, tmp_path):
+    main(["refresh", small, str(tmp_path)])
+    with trial_database(spark) as database:
+        zone = "ID BIGINT, ANNEE INT, NUM_TRIMESTRE INT, TAUX_CHOMAGE DOUBLE, REVENU_MEDIAN DOUBLE, "
+        zone += "TAUX_PAUVRETE DOUBLE, TAUX_CRIMINALITE DOUBLE"
+        parties = 'BORD VARCHAR(9), NOM_PARTI VARCHAR(200), "id" INT PRIMARY KEY'
+        database.execute([f'CREATE TABLE "Ma Zone" ({zone})', f'CREATE TABLE "Mes ""partis""" ({parties})'])
+        names = ['Mes "partis"', "Gens", "Ma Zone", "Pays", "Villes"]
+        main(["to-database", str(tmp_path), database.url, "--tables", *names, "--zone", "Métravelle"])
+        assert database.table_names() == set(names)
+        for name, definition in [("Ma Zone", "zone_indicators"), ('Mes "partis"', "party_dimension")]:
+            expected = run_definition(definition, small)
+            assert_same_rows(database.read(name).select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    "absent, named, complaint",
+    [
+        ("zones.xlsx", False, "no file gives taux_chomage"),
+        ("income.csv", False, "no file gives revenu_median"),
+        ("income.csv", True, "income is missing"),
+        ("labels.csv", True, "no file gives nuances"),
+    ],
+)
+def test_a_delivery_without_a_required_file_changes_nothing(spark, tmp_path, absent, named, complaint):
+    raw = write_folder(tmp_path / "raw", {name: data for name, data in RAW.items() if name != absent})
+    given = {f"{n}.json": json.dumps(v).encode() for n, v in LISTS.items() if named or n != "source_manifest"}
+    store = Store(spark, str(tmp_path / "warehouse"))
+    store.replace("parti_politique", spark.range(3))
+    before = store.tables()
+    with pytest.raises(FileNotFoundError, match=complaint):
+        main(["clean-and-load", raw, str(tmp_path / "clean"), write_folder(tmp_path / "lists", given), store.root])
+    assert store.tables() == before

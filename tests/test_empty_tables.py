@@ -9,7 +9,6 @@ from tests.made_up import write_table
 
 ROWS_WITHOUT_INPUT = {
     "load_warehouse": 5,
-    "load_warehouse_from_files": 5,
     "load_warehouse_restart": 10,
     "approx_distinct_counts": 1,
 }
@@ -23,6 +22,11 @@ def empty(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", JOBS)
+def test_a_load_from_no_files_is_refused(spark, empty):
+    with pytest.raises(FileNotFoundError, match="no file gives nuances"):
+        JOBS["load_warehouse_from_files"](spark, empty)
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job != "load_warehouse_from_files"])
 def test_every_job_copes_with_empty_tables(spark, empty, job):
     assert len(JOBS[job](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(job, 0)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
-from tallyhouse.plans import clean_folder, deliveries, drills, folder_load, incremental
+import pytest
+
+from tallyhouse.plans import clean_folder, deliveries, drills, folder_load, incremental, named_sources
 from tallyhouse.plans.layouts import MUNICIPAL_TURNOUT_COLUMNS, STATION_COLUMNS
 from tallyhouse.quality import files as profiles
 from tallyhouse.quality.load import dropped_file_columns
 from tallyhouse.sources import scans
+from tallyhouse.storage.store import Store
 from tallyhouse.streaming.cleaner import stream_clean_files
 from tests import plain_files as plain
 from tests.comparing import assert_same_rows, rows_of, run_definition
@@ -66,10 +69,26 @@ def test_sniffed_delimiters(spark, source):
     assert_same_rows(scans.scan_csv_sniffed(spark, source), expected)
 
 
-def test_workbook_cells(spark, source):
-    books = [file for file in of_format(source, "xlsx") if file.rows]
+@pytest.mark.parametrize("extension, scan", [("xlsx", scans.scan_excel), ("xls", scans.scan_excel_legacy)])
+def test_workbook_cells(spark, source, extension, scan):
+    books = [file for file in of_format(source, extension) if file.rows]
     expected = [(f.path, *cell) for f in books for cell in numbered_cells(f.rows[0], f.rows[1:])]
-    assert_same_rows(scans.scan_excel(spark, source), expected)
+    assert_same_rows(scan(spark, source), expected)
+
+
+def test_declared_character_sets(spark, source):
+    files = [
+        plain.File(row["file_path"], row["modified_at"], row["file_bytes"], charset=row["charset"])
+        for row in plain.table(source, "legacy_files")
+        if re.fullmatch(r"[^/]*\.csv", row["file_path"])
+    ]
+    expected = [
+        (file.path, row_no, col_no, file.encoding, name, value)
+        for file in files
+        if file.status == "ok"
+        for row_no, col_no, name, value in numbered_cells(file.headers, file.records)
+    ]
+    assert_same_rows(clean_folder.clean_declared_encodings(spark, source), expected)
 
 
 def test_cleaning_report(spark, source):
@@ -112,7 +131,7 @@ def test_header_catalogue(spark, source):
     expected = [
         (file.path, col_no, raw, name, name.replace(" ", "_"), file.headers.count(name) > 1)
         for file in plain.listed(source)
-        if file.rows
+        if file.rows and file.format != "xls"
         for col_no, (raw, name) in enumerate(zip(file.rows[0], file.headers), 1)
     ]
     assert_same_rows(profiles.normalize_headers(spark, source), expected)
@@ -278,20 +297,60 @@ def test_merged_series(spark, source):
     assert_same_rows(incremental.merge_indicator_files(spark, source), expected)
 
 
-def test_whole_warehouse_from_files(spark, source):
-    records = [record for file in plain.cleaned(source) for _, record in file.named_records()]
-    parties = {(record.get("signification"), record.get("bloc")) for record in records}
-    readings = grouped({row[2:7] for row in series_rows(source) if row[7] == "ok"}, lambda r: r[:4])
-    n_indicators = 0
-    for year, quarter, town, _ in {cell[2:] for cell in sheet_cells(source) if cell[4]}:
-        crime, poverty, income = (len(readings[town, year, quarter, m]) or 1 for m in MEASURES)
-        n_indicators += crime * poverty * income
-    facts = grouped(file_facts(source), lambda fact: fact[0])
-    report = folder_load.load_warehouse_from_files(spark, source)
-    assert dict(rows_of(report.select("table_name", "n_rows"))) == {
-        "parti_politique": sum(None not in party for party in parties),
-        "candidat": len(plain.table(source, "candidate_entries")),
-        "donnees_villes": n_indicators,
-        "resultats_presidentielles": len(facts["presidentielle"]),
-        "resultats_municipales": len(facts["municipale"]),
-    }
+def roles_of(file):
+    headers, periods = set(file.headers), [header for header in file.headers if "-t" in header]
+    roles = {"nuances"} if {"signification", "bloc"} <= headers else set()
+    if "libze2020" in headers and periods and all(re.fullmatch("[0-9]{4}-t[1-4]", name) for name in periods):
+        roles.add("taux_chomage")
+    if len(headers) == 4 and {"ville", "annee"} <= headers and headers & {"trimestre", "num_trimestre"}:
+        roles |= headers & MEASURES
+    return roles
+
+
+def test_named_sources(spark, source):
+    files, named = {file.stem: file for file in plain.listed(source)}, plain.table(source, "source_manifest")
+    expected = []
+    for row in named:
+        file, outcome = files.get(row["fichier"]), ("missing", None)
+        if file and file.status != "ok":
+            outcome = ("unreadable", None)
+        elif file:
+            status = "wrong_columns" if row["role"] not in roles_of(file) else "usable" if file.records else "empty"
+            outcome = (status, len(file.records))
+        expected.append((row["fichier"], row["role"], row["source_no"], row["requis"], *outcome))
+    for file in plain.cleaned(source):
+        for role in roles_of(file) - {row["role"] for row in named if row["fichier"] == file.stem}:
+            expected.append((file.stem, role, None, None, "stray", len(file.records)))
+    assert_same_rows(named_sources.check_named_sources(spark, source), expected)
+
+
+def test_whole_warehouse_from_files(spark, source, tmp_path):
+    named = {(row["fichier"], row["role"]) for row in plain.table(source, "source_manifest")}
+    files = {file.path: file for file in sorted(plain.cleaned(source), key=lambda file: file.path)}
+    lists = [file for file in files.values() if (file.stem, "nuances") in named]
+    parties = [(record["signification"], record["bloc"]) for file in lists for _, record in file.named_records()]
+    readings = [row[:7] for row in series_rows(source) if row[7] == "ok"]
+    for path, row_no, year, quarter, town, rate in sheet_cells(source):
+        readings.append((files[path], row_no, town, year, quarter, "taux_chomage", rate))
+    values = defaultdict(list)
+    for file, _, *key, value in sorted(readings, key=lambda row: (row[0].modified_at, row[0].path, row[1])):
+        if (file.stem, key[-1]) in named and key[0]:
+            values[tuple(key)] += [] if value is None else [value]
+    measures = ["taux_chomage", "revenu_median", "taux_pauvrete", "taux_criminalite"]
+    indicators = [
+        (town, quarter, year, *[[None, *values.get((town, year, quarter, name), [])][-1] for name in measures])
+        for town, year, quarter, measure in values
+        if measure == "taux_chomage"
+    ]
+
+    folder_load.load_warehouse_from_files(spark, source, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    complete = dict.fromkeys(party for party in parties if None not in party)
+    assert_same_rows(store.read("parti_politique"), [(no, *party) for no, party in enumerate(complete, 1)])
+    assert store.read("candidat").count() == len(plain.table(source, "candidate_entries"))
+    assert_same_rows(store.read("donnees_villes").drop("id"), indicators)
+    conflicts = [(*key, given[-1], min(given), max(given)) for key, given in values.items() if len(set(given)) > 1]
+    assert_same_rows(store.read(folder_load.INDICATOR_CONFLICTS).drop("file_path"), conflicts)
+    for scrutin, facts in grouped(file_facts(source), lambda fact: fact[0]).items():
+        loaded = store.read(f"resultats_{scrutin}s").select("annee", "num_tour", "candidat_id", "nb_voix")
+        assert_same_rows(loaded, [fact[1:] for fact in facts])

@@ -6,6 +6,7 @@ import shutil
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics.results import town_bloc_shares
 from tallyhouse.analytics.votes import station_votes
@@ -13,7 +14,7 @@ from tallyhouse.operators.constraints import KeyViolation
 from tallyhouse.plans import drills, facts, incremental, lines, warehouse
 from tallyhouse.plans.schema import CANDIDATES, MUNICIPAL_RESULTS, PARTIES, WAREHOUSE
 from tallyhouse.quality import ballots
-from tallyhouse.sinks.database import Database, trial_database
+from tallyhouse.sinks.database import Database, LoadRefused, trial_database
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.store import Store
 from tests.comparing import assert_matches_definition, assert_same_rows, rows_of
@@ -110,6 +111,18 @@ def test_lines_without_a_station_are_quarantined_once(spark, hostile, store):
     assert_same_rows(store.read(incremental.LINES_WITHOUT_STATION), uncoded.distinct())
 
 
+def test_a_merge_rewrites_only_the_bucket_in_which_a_line_wins(spark, small, store):
+    batch = read_table(spark, small, "presidential_lines")
+    incremental.merge_station_lines(store, batch, buckets=3)
+    before = store.tables()
+    incremental.merge_station_lines(store, batch)
+    assert store.tables() == before
+    late = batch.where("bureau RLIKE '[0-9]'").orderBy("line_id").limit(1)
+    incremental.merge_station_lines(store, batch.union(late.withColumn("publie_le", F.expr("timestamp'2099-01-01'"))))
+    old, new = (tables[incremental.STATION_LINES].parts for tables in (before, store.tables()))
+    assert old.keys() == new.keys() and sum(old[name] != new[name] for name in old) == 1
+
+
 def test_merging_indicators_again_changes_no_value(spark, hostile, store):
     once = incremental.merge_indicator_files(spark, hostile, store.root)
     twice = incremental.merge_indicator_files(spark, hostile, store.root)
@@ -151,6 +164,23 @@ def test_the_database_enforces_keys_and_fills_in_ids(spark):
             database.append(CANDIDATES.name, spark.range(99, 100).toDF("parti_politique_id"))
 
 
+def test_a_refused_database_load_keeps_the_earlier_rows(spark, caplog):
+    def tables(party):
+        return {
+            PARTIES.name: spark.createDataFrame([(party, "Aurore", None)], PARTIES.columns),
+            CANDIDATES.name: spark.createDataFrame([(party, None, "Li", 1, float("inf"))], CANDIDATES.columns),
+        }
+
+    with trial_database(spark) as database:
+        database.refresh([PARTIES, CANDIDATES], tables(1))
+        assert "1 values for candidat are not finite" in caplog.text
+        with pytest.raises(LoadRefused, match="foreign key"):
+            database.refresh([PARTIES, CANDIDATES], tables(2))
+        assert database.table_names() == {PARTIES.name, CANDIDATES.name}
+        assert_same_rows(database.read(PARTIES.name), [(1, "Aurore", None)])
+        assert_same_rows(database.read(CANDIDATES.name), [(1, None, "Li", 1, None)])
+
+
 def test_the_postgresql_definition(spark):
     # The address is made up for the test, and nothing connects to it.
     assert Database(spark, "jdbc:postgresql://db.invalid/votes").definition(CANDIDATES) == (
