@@ -29,8 +29,12 @@ def merge_spans(ranges: DataFrame) -> DataFrame:
 
 
 def with_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add to each row the `spans` of its document, empty if it has none."""
-    return keyed.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    """Add to each row the `spans` of its document, empty if it has none.
+
+    The spans grow with the corpus, so they are never broadcast.
+    """
+    joined = keyed.join(spans.hint("merge"), KEY, "left")
+    return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
 def covered(spans: Column) -> Column:
