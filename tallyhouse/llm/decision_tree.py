@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,21 +35,28 @@ def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[fl
     return impurity.min(), float(values[cut - 1] + values[cut]) / 2
 
 
-def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, min_leaf: int) -> Tree:
-    """Grow a tree greedily. Of equally good features the first is taken."""
+def fit_tree(
+    features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, min_leaf: int, strata: Sequence[str] = ()
+) -> Tree:
+    """Grow a tree greedily, but ask about the features in `strata` first wherever they vary.
+
+    Of equally good features the first is taken.
+    """
     majority = bool(2 * labels.sum() > len(labels))
     if depth == 0 or (labels == majority).all():
         return majority
     cuts = {name: _best_cut(values, labels, min_leaf) for name, values in features.items()}
-    feature = min(cuts, key=lambda name: cuts[name][0])
-    impurity, threshold = cuts[feature]
-    if impurity == np.inf:
+    usable = [name for name, (impurity, _) in cuts.items() if impurity < np.inf]
+    if not usable:
         return majority
-    is_low = features[feature] <= threshold
-    low, high = (
-        fit_tree({name: values[side] for name, values in features.items()}, labels[side], depth - 1, min_leaf)
-        for side in (is_low, ~is_low)
-    )
+    feature = min(usable, key=lambda name: (name not in strata, cuts[name][0]))
+    threshold = cuts[feature][1]
+
+    def branch(side: np.ndarray) -> Tree:
+        own = {name: values[side] for name, values in features.items()}
+        return fit_tree(own, labels[side], depth - 1, min_leaf, strata)
+
+    low, high = branch(features[feature] <= threshold), branch(features[feature] > threshold)
     return low if low == high else Split(feature, threshold, low, high)
 
 

@@ -68,17 +68,23 @@ def label_blocks(pages: DataFrame) -> DataFrame:
     return listed.select("page_id", "position", "block.*", is_main.alias("is_main"))
 
 
-def train_block_tree(labelled: DataFrame, max_blocks: int = 100_000, depth: int = 7, min_leaf: int = 3) -> Tree:
+def train_block_tree(labelled: DataFrame, max_blocks: int = 100_000, depth: int = 6, min_leaf: int = 4) -> Tree:
     """Fit a tree to a table of at most `max_blocks` labelled blocks; a larger one is refused.
 
-    Each page is learnt twice, once without its zones, so that the tree can do without markup.
+    Each page is learnt as it is, without its zones, and as nothing but its main text, so that the
+    tree can do without markup. It asks about the zone first, so what it learns from those bare
+    versions does not spill over to pages that mark their content.
     Blocks with a null `is_main` serve only as neighbours.
     """
     if labelled.count() > max_blocks:
         raise ValueError(f"The labelled table has more than {max_blocks} blocks")
-    versions = labelled.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("marked"))
-    block = F.expr("struct(position, words, link_words, kind, if(marked, zone, 'plain') AS zone, is_main)")
-    pages = versions.groupBy("page_id", "marked").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+    versions = labelled.selectExpr("*", "explode(array('marked', 'bare', 'main')) AS version")
+    block = F.expr("struct(position, words, link_words, kind, if(version = 'marked', zone, 'plain') zone, is_main)")
+    pages = (
+        versions.where("is_main OR version != 'main'")
+        .groupBy("page_id", "version")
+        .agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+    )
     blocks = F.col("blocks")
     features = _features(blocks, F.col("at"), F.col("core"))
     table = (
@@ -88,7 +94,8 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = 100_000, depth: int
         .select("is_main", *(value.alias(name) for name, value in features.items()))
         .toArrow()
     )
-    return fit_tree({name: table[name].to_numpy() for name in features}, table["is_main"].to_numpy(), depth, min_leaf)
+    columns = {name: table[name].to_numpy() for name in features}
+    return fit_tree(columns, table["is_main"].to_numpy(), depth, min_leaf, strata=("in_core", "beside_core"))
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:

@@ -26,7 +26,7 @@ def leaked(searched):
 
 def test_the_query_finds_the_items_that_a_plain_search_finds(spark, medium):
     def plain(name, key):
-        return [(no, f" {' '.join(re.findall(r'[^\W_]+', text.casefold()))} ") for no, text in stored(medium, name, key, "text")]
+        return [(no, re.sub(r"[\W_]+", " ", f" {text.casefold()} ")) for no, text in stored(medium, name, key, "text")]
 
     items = sorted(plain("benchmark", "item_id"))
     held = [(doc_id, [no for no, item in items if item in text]) for doc_id, text in plain("documents", "doc_id")]

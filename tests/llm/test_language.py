@@ -70,7 +70,7 @@ def test_the_model_follows_the_textbook_recursion():
 def test_known_languages_are_kept_and_others_rejected(spark, examples, max_grams):
     rng, model = random.Random(2), train_language_model(examples, max_grams)
     assert sum(len(levels[-1].shares.hashes) for levels in model.languages.values()) <= max_grams
-    cases = [(prose(rng, words, letters).upper(), lang, False) for lang, letters in LETTERS.items() for words in (3, 90)]
+    cases = [(prose(rng, words, LETTERS[lang]).upper(), lang, False) for lang in LETTERS for words in (3, 90)]
     cases += [(text, "und", True) for text in (None, "", " 12 ?! \U0001f600 \u0301")]
     cases += [(prose(rng, 250_000, LETTERS["latin"]), "latin", False), cases[0]]
     found = identify_language(documents(spark, [(None, text) for text, _, _ in cases]), model)

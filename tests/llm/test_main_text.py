@@ -24,6 +24,8 @@ LAYOUTS = [
     f"<form><div>{LINKS}</div><article>{BODY}<form><p>{NOISE}</form><aside>{NOISE}</aside></article></form>",
     f"<ARTICLE><header><h1>A Title</h1></header><P>{FIRST}<div hidden>{NOISE}</div><P>{SECOND}{LINKS}</ARTICLE>",
     f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>All rights reserved</div>",
+    BODY,
+    f"<div>{LINKS}</div><h2>A Title</h2><div>{FIRST}</div><div>{SECOND}</div>",
     f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{LINKS}</table>",
 ]
 
