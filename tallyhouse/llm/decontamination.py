@@ -112,9 +112,9 @@ def _with_bm25(items: DataFrame, count: int, mean_length: float, stash: Stash) -
 class _Shard:
     """Some test items, prepared for searching and verifying."""
 
-    def __init__(self, table: pa.Table, rule: LeakRule, overlap: int):
+    def __init__(self, table: pa.Table, rule: LeakRule, overlap: int, in_word: np.ndarray):
         items = table.combine_chunks().to_batches()[0]
-        self.rule, self.overlap, self.in_word, self.ids = rule, overlap, _word_characters(), items["item_id"]
+        self.rule, self.overlap, self.in_word, self.ids = rule, overlap, in_word, items["item_id"]
         terms, weights = (values.to_numpy() for values in items["postings"].flatten().flatten())
         owners = items["postings"].value_parent_indices().to_numpy()
         self.index = BlockMaxIndex.of(terms.view(np.uint64), owners, weights, 2 * math.isqrt(len(items)))
@@ -196,7 +196,7 @@ def _shards(benchmark: DataFrame, rule: LeakRule, shard_words: int) -> Iterator[
         for number in range(shards):
             table = weighted.where(F.pmod(F.xxhash64("item"), F.lit(shards)) == number).toArrow()
             if table.num_rows:
-                yield _Shard(table, rule, overlap=math.ceil(1.25 * longest))
+                yield _Shard(table, rule, overlap=math.ceil(1.25 * longest), in_word=_word_characters())
 
 
 def with_leaks(
