@@ -98,7 +98,8 @@ class _Flattener:
             self.end(name)
         if name == "br":
             self.add_text(" ")
-        if name in _VOID or name == "svg" and attributes.endswith("/"):
+        is_bookmark = name == "a" and "href" not in attributes.lower()
+        if name in _VOID or is_bookmark or name == "svg" and attributes.endswith("/"):
             return
         _, outer, kind = self._open[-1]
         zone = _zone(name, attributes, outer)

@@ -14,7 +14,7 @@ import random
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import constant
@@ -24,6 +24,7 @@ from tallyhouse.runtime import shuffle_partitions
 # The matrix and the slot offsets are broadcast, and have at most this many cells.
 MAX_CELLS = 1 << 20
 _BLOCK_ROWS = 100_000
+_CHANCE_EXCESS = 50
 _NEGLIGIBLE = 1e-18
 
 
@@ -56,14 +57,33 @@ def communication_matrix(sent: Sequence[int], received: Sequence[int], seed: int
     return matrix
 
 
-def _cuts(sources: DataFrame, shards: int, blocks: int, seed: int) -> DataFrame:
+def _in_blocks(rows: DataFrame, key: str, blocks: int, seed: int) -> tuple[DataFrame, list[int]]:
+    """Each `row` with its `block` and its random `order` there, and the size of each block.
+
+    Counting by the key reads only that column. If a null or repeated key then overfills a block,
+    the whole row decides instead.
+    """
+    content = F.xxhash64(F.struct("*").cast("string"))
+    for identity in (column(key), content):
+        sources = rows.select(
+            F.struct("*").alias("row"),
+            F.pmod(F.xxhash64(F.lit(seed), F.lit("block"), identity), F.lit(blocks)).cast("int").alias("block"),
+            F.xxhash64(F.lit(seed), F.lit("order"), identity).alias("order"),
+            content.alias("content"),
+        )
+        counts = dict(sources.groupBy("block").count().collect())
+        sizes = [counts.get(block, 0) for block in range(blocks)]
+        if max(sizes) <= 2 * sum(sizes) / blocks + _CHANCE_EXCESS:
+            break
+    return sources, sizes
+
+
+def _cuts(spark: SparkSession, sent: Sequence[int], shards: int, seed: int) -> DataFrame:
     """Per `block`, its row of the matrix as `cuts`: the last rank that goes to each shard."""
-    counts = dict(sources.groupBy("block").count().collect())
-    even, extra = divmod(sum(counts.values()), shards)
-    sizes = [even + (shard < extra) for shard in range(shards)]
-    matrix = communication_matrix([counts.get(block, 0) for block in range(blocks)], sizes, seed)
+    even, extra = divmod(sum(sent), shards)
+    matrix = communication_matrix(sent, [even + (shard < extra) for shard in range(shards)], seed)
     bounds = constant([list(accumulate(row)) for row in matrix], "array<array<int>>")
-    return sources.sparkSession.range(0, 1, 1, 1).select(F.posexplode(bounds).alias("block", "cuts"))
+    return spark.range(0, 1, 1, 1).select(F.posexplode(bounds).alias("block", "cuts"))
 
 
 def _destination(pieces: int, seed: int) -> list[Column]:
@@ -93,25 +113,13 @@ def shuffle_into_shards(
 
     Rows whose key is null or repeats are placed like the others, and told apart by their other
     columns. Texts may be anything. Columns named `shard` or `slot` are replaced, and no rows give
-    no rows. The key is read more than once and must be the same each time.
+    no rows. The input is read more than once and must be the same each time.
     """
     if not 1 <= shards <= MAX_CELLS:
         raise ValueError(f"shards must lie between 1 and {MAX_CELLS}")
-    total, named = rows.agg(F.count("*"), F.count(column(key))).first()
-    blocks = min(max(min_blocks, total // _BLOCK_ROWS), MAX_CELLS // shards)
-
-    def drawn(purpose: str, *values: Column) -> Column:
-        return F.xxhash64(F.lit(seed), F.lit(purpose), *values)
-
-    content = drawn("content", F.struct("*").cast("string"))
-    identity = [column(key)] if named == total else [column(key), F.when(column(key).isNull(), content)]
-    sources = rows.select(
-        F.struct("*").alias("row"),
-        F.pmod(drawn("block", *identity), F.lit(blocks)).cast("int").alias("block"),
-        drawn("order", *identity).alias("order"),
-        content.alias("content"),
-    )
-    cuts, destination = _cuts(sources, shards, blocks, seed), _destination(math.ceil(blocks / shards), seed)
+    blocks = min(max(min_blocks, rows.count() // _BLOCK_ROWS), MAX_CELLS // shards)
+    sources, sent = _in_blocks(rows, key, blocks, seed)
+    cuts, destination = _cuts(rows.sparkSession, sent, shards, seed), _destination(math.ceil(blocks / shards), seed)
     rank = F.row_number().over(Window.partitionBy("block").orderBy("order", "content"))
     place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("draw", "block", "rank"))
     result = F.col("row").withField("shard", F.col("shard")).withField("slot", F.expr("before + place - 1"))

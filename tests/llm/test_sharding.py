@@ -54,6 +54,12 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
         assert abs(statistics.correlation(a, b)) < 0.06
 
 
+def test_a_key_that_a_third_of_the_rows_share_is_spread_evenly(spark):
+    placed = shuffle_into_shards(spark.range(3000).selectExpr("id", "if(id < 1000, null, id) AS doc_id"), 4).toArrow()
+    assert_same_rows(placed.select(["shard", "slot"]), all_places(3000, 4))
+    assert min(Counter(shard for _, key, shard, _ in rows_of(placed) if key is None).values()) > 200
+
+
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "a"), (None, "b"), (None, None), (3, "one"), (9, "x" * 10**6)]
     placed = shuffle_into_shards(documents(spark, rows), 5)
