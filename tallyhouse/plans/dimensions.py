@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aliases import alias_table
 from tallyhouse.operators.columns import rename_columns, tag_literals
 from tallyhouse.operators.constraints import conform_to_schema
 from tallyhouse.operators.joins import lookup_foreign_key
-from tallyhouse.operators.keys import surrogate_key
 from tallyhouse.operators.rows import distinct_members, drop_incomplete_rows, drop_null_keys
 from tallyhouse.plans.schema import CANDIDATES, PARTIES
 from tallyhouse.sources.seed import read_seed
@@ -24,8 +23,11 @@ def _parties(labels: DataFrame) -> DataFrame:
 
 
 def party_dimension(labels: DataFrame) -> DataFrame:
-    """The distinct, complete pairs of party name and bloc, numbered by their first `line_no`."""
-    numbered = surrogate_key(_parties(labels), ["line_no"])
+    """The distinct, complete pairs of party name and bloc, numbered by their first `line_no`.
+
+    However many lists name them, there are only some dozens of parties, so one task numbers them.
+    """
+    numbered = _parties(labels).withColumn("id", F.row_number().over(Window.orderBy("line_no")))
     named = rename_columns(numbered, {"signification": "nom_parti", "bloc": "bord"})
     return conform_to_schema(named, PARTIES.columns)
 

@@ -56,11 +56,14 @@ def _folder_facts(folder: CleanFolder, lists: str) -> DataFrame:
 
 
 def _result_builders(facts: DataFrame) -> Builders:
-    def numbered(election: Election) -> DataFrame:
-        own = facts.where(F.col("scrutin") == election.scrutin).drop("scrutin")
-        return surrogate_key(own, _ORDER)
+    """Part the facts, which are numbered by kind of election first, into tables that each count from 1."""
+    firsts = dict(facts.groupBy("scrutin").agg(F.min("id")).collect())
 
-    return {election.results.name: partial(numbered, election) for election in ELECTIONS}
+    def own(election: Election) -> DataFrame:
+        rows = facts.where(F.col("scrutin") == election.scrutin)
+        return rows.withColumn("id", F.col("id") - firsts.get(election.scrutin, 1) + 1)
+
+    return {election.results.name: partial(own, election) for election in ELECTIONS}
 
 
 def _readings(records: Callable[..., DataFrame]) -> DataFrame:
@@ -96,7 +99,7 @@ def _indicators(readings: DataFrame, zone: str | None) -> DataFrame:
 def _load(folder: CleanFolder, lists: str, store: Store, dimensions: Builders) -> None:
     """Replace the two result tables and the given dimensions, and report on the declared files."""
     with WarehouseLoad(store) as load:
-        facts = settle(_folder_facts(folder, lists))
+        facts = surrogate_key(_folder_facts(folder, lists), ["scrutin", *_ORDER])
         load.prepare({**dimensions, **_result_builders(facts)})
         load.publish()
     statuses = folder.report().select(stem().alias("fichier"), "status").distinct()
@@ -121,7 +124,7 @@ def load_clean_folder(folder: CleanFolder, lists: str, store: Store, zone: str |
     readings, parties = side_by_side(
         folder.spark,
         lambda: settle(_readings(records)),
-        lambda: party_dimension(deliveries.party_label_rows(records(deliveries.LABEL_LIST))),
+        lambda: settle(party_dimension(deliveries.party_label_rows(records(deliveries.LABEL_LIST)))),
     )
     entries = read_seed(folder.spark, lists, "candidate_entries")
     dimensions = {
