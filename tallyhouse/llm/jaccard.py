@@ -205,7 +205,7 @@ def near_duplicate_groups(
     linked if they share `percent` of the union of their sets, and groups follow chains of links.
 
     Shingles in at least `frequent_from[0]` documents are indexed in pairs, from the next count on in
-    triples, and so on. Equal sets are indexed once. A first round verifies each set against the
+    triples, and so on. Equal sets are indexed once. A first pass verifies each set against the
     leaders of its signatures, which connects a crowd of near copies in linear work. A second
     verifies every candidate pair that is still in two groups, so no link that matters is lost.
     Neither `frequent_from` nor `tile` changes the result.
