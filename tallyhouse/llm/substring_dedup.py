@@ -150,13 +150,13 @@ def repeated_byte_spans(docs: DataFrame, length: int = 100, group_bytes: int = 1
                 break
             crowded = (F.sum(F.col("end") - F.col("start")) > group_bytes).alias("crowded")
             anchors = stash(firsts.groupBy("anchor").agg(F.count("*").alias("n"), crowded).where("n > 1"))
-            rivals = firsts.join(anchors.where("NOT crowded"), "anchor", "left_semi")
-            dealt = stash(rivals).repartition(shuffle_partitions(spark), "anchor").sortWithinPartitions("anchor")
+            rivals = stash(firsts.join(anchors.drop("n"), "anchor"))
+            calm, crowd = rivals.where("NOT crowded"), rivals.where("crowded")
+            dealt = calm.repartition(shuffle_partitions(spark), "anchor").sortWithinPartitions("anchor")
             found.append(stash(dealt.mapInArrow(partial(_later_occurrences, length=length), _RANGES)))
-            if anchors.where("crowded").isEmpty():
+            if not crowd.count():
                 break
             width = length - (length - width) // 4
-            crowd = firsts.join(anchors.where("crowded"), "anchor", "left_semi")
             fragments = stash(crowd.mapInArrow(partial(_cut_again, length=length, width=width), _FRAGMENTS))
         return keep(merge_spans(union_batches(found)))
 
