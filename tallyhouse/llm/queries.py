@@ -16,11 +16,17 @@ from tallyhouse.llm.sharding import shuffle_into_shards
 from tallyhouse.llm.stages import tokenize
 from tallyhouse.llm.substring_dedup import remove_repeated_substrings
 from tallyhouse.llm.url_filter import hosts_with_words, judge_urls
+from tallyhouse.runtime import use_all_cores
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SHARDS = 8
 
 
+def _spread_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents, for work that costs so much per text that even a small file should use all cores."""
+    return use_all_cores(read_corpus(spark, source, "documents"), "doc_id")
+
+
 def url_filter(spark: SparkSession, source: str) -> DataFrame:
     """The verdict on every page's address, with the hosts that have an unwanted name as blocklist."""
     pages = read_corpus(spark, source, "pages")
@@ -51,7 +57,7 @@ def html_extraction(spark: SparkSession, source: str) -> DataFrame:
 def language_id(spark: SparkSession, source: str) -> DataFrame:
     """The language of every document, by models that never saw the quarter that is `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_corpus(spark, source, "documents").withColumn("held_out", held_out)
+    docs = _spread_documents(spark, source).withColumn("held_out", held_out)
     found = identify_language(docs, train_language_model(docs.where("NOT held_out")))
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected", "entropy")
 
@@ -65,12 +71,12 @@ def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Every document encoded and decoded again, as the number of tokens and a digest of each step."""
-    return tokenize(spark, read_corpus(spark, source, "documents"), source).drop("ids")
+    return tokenize(spark, _spread_documents(spark, source), source).drop("ids")
 
 
 def decontamination(spark: SparkSession, source: str) -> DataFrame:
     """For every document, whether it holds items of the benchmark, and which."""
-    searched = with_leaks(read_corpus(spark, source, "documents"), read_corpus(spark, source, "benchmark"))
+    searched = with_leaks(_spread_documents(spark, source), read_corpus(spark, source, "benchmark"))
     return searched.selectExpr(
         "doc_id", "size(leaks) > 0 AS contaminated", "array_distinct(leaks.item_id) AS item_ids"
     )
