@@ -99,7 +99,8 @@ def _indicators(readings: DataFrame, zone: str | None) -> DataFrame:
 def _load(folder: CleanFolder, lists: str, store: Store, dimensions: Builders) -> None:
     """Replace the two result tables and the given dimensions, and report on the declared files."""
     with WarehouseLoad(store) as load:
-        facts = surrogate_key(_folder_facts(folder, lists), ["scrutin", *_ORDER])
+        # A sort reads its input twice. After a shuffle, that does not mean parsing the files twice.
+        facts = surrogate_key(_folder_facts(folder, lists).repartition(*_ORDER), ["scrutin", *_ORDER])
         load.prepare({**dimensions, **_result_builders(facts)})
         load.publish()
     statuses = folder.report().select(stem().alias("fichier"), "status").distinct()
