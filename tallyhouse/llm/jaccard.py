@@ -1,9 +1,10 @@
-"""Groups of near duplicates by an exact Jaccard join on word shingles."""
+"""An exact Jaccard join on word shingles, and the groups of near duplicates that it gives."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,13 @@ _BYTES_PER_WORD = 6
 _TOKENS_AT_ONCE = 1 << 17
 
 
+class SimilarityJoin(NamedTuple):
+    """The links between classes of equal sets, and the documents in each class."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def _shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each document, ascending, and their offsets."""
     data = block.data
@@ -123,14 +131,12 @@ def _pairs_with_leaders(index: DataFrame, stash: Stash, percent: int) -> DataFra
     return pairs.where("node != partner.node").selectExpr("node AS a", "partner.node AS b")
 
 
-def _pairs_across_groups(index: DataFrame, roots: DataFrame, stash: Stash, percent: int, tile: int) -> DataFrame:
-    """All candidate pairs whose sets are not connected yet.
+def _pairs_across_groups(entries: DataFrame, stash: Stash, percent: int, tile: int) -> DataFrame:
+    """All candidate pairs among index entries whose sets are in groups with different `root`s.
 
     Under each signature, only the sets outside its largest group look for partners. They are joined
     to the signature's sets in tiles of about `tile` by `tile`, which are spread over all tasks.
     """
-    entries = index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    entries = stash(entries)
     sizes = entries.groupBy("signature", "root").agg(F.count("*").alias("n"), F.bool_or("leads").alias("led"))
     mixed = stash(
         sizes.groupBy("signature")
@@ -153,38 +159,45 @@ def _pairs_across_groups(index: DataFrame, roots: DataFrame, stash: Stash, perce
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose sets are similar."""
+    """The (a, b) pairs whose sets are similar, with the sizes of their intersection and union."""
     distinct = pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
     for end in "ab":
         side = sets.selectExpr(f"node AS {end}", f"size AS {end}_size", f"tokens AS {end}_tokens")
         distinct = distinct.join(side.hint("merge"), end)
     overlap = "size(array_intersect(a_tokens, b_tokens))"
-    return distinct.where(f"{100 + percent}L * {overlap} >= {percent}L * (a_size + b_size)").select("a", "b")
+    return distinct.where(f"{100 + percent}L * {overlap} >= {percent}L * (a_size + b_size)").selectExpr(
+        "a", "b", f"bigint({overlap}) AS n_shared", f"bigint(a_size) + b_size - {overlap} AS n_union"
+    )
+
+
+def _indexed(
+    docs: DataFrame, stash: Stash, words: int, percent: int, frequent_from: Sequence[int]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's digest, each distinct set that can have a partner as a `node`, and their signatures."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("Need at least one word, and a percentage from 1 to 100")
+    with workspace(docs.sparkSession) as aside:
+        ordered = partial(_ordered_sets, words=words, percent=percent, frequent_from=frequent_from)
+        rows = aside(
+            map_with_counts(docs, aside, lambda block: _shingle_sets(block, words)[0], _BYTES_PER_WORD, ordered, _SETS)
+        )
+        distinct = rows.where("size(tokens) > 0").drop(*KEY).dropDuplicates(_DIGEST)
+        sets = stash(distinct.withColumn("node", F.monotonically_increasing_id()))
+        members = stash(rows.select(*KEY, "size", *_DIGEST))
+    sign = partial(_signed, percent=percent, top_class=len(frequent_from) + 1)
+    return members, sets, stash(sets.mapInArrow(sign, _SIGNATURES))
 
 
 def _grouped(
     docs: DataFrame, words: int, percent: int, frequent_from: Sequence[int], tile: int
 ) -> DataFrame:
     """Per input row its key, `size` and the key of its group's `first` document."""
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("Need at least one word, and a percentage from 1 to 100")
-    spark = docs.sparkSession
-    with workspace(spark) as stash:
-        with workspace(spark) as aside:
-            ordered = partial(_ordered_sets, words=words, percent=percent, frequent_from=frequent_from)
-            rows = aside(
-                map_with_counts(
-                    docs, aside, lambda block: _shingle_sets(block, words)[0], _BYTES_PER_WORD, ordered, _SETS
-                )
-            )
-            distinct = rows.where("size(tokens) > 0").drop(*KEY).dropDuplicates(_DIGEST)
-            sets = stash(distinct.withColumn("node", F.monotonically_increasing_id()))
-            members = stash(rows.select(*KEY, "size", *_DIGEST))
-
-        sign = partial(_signed, percent=percent, top_class=len(frequent_from) + 1)
-        index = stash(sets.mapInArrow(sign, _SIGNATURES))
-        roots = component_roots(_verified(_pairs_with_leaders(index, stash, percent), sets, percent), stash)
-        links = stash(_verified(_pairs_across_groups(index, roots, stash, percent, tile), sets, percent))
+    with workspace(docs.sparkSession) as stash:
+        members, sets, index = _indexed(docs, stash, words, percent, frequent_from)
+        led = _verified(_pairs_with_leaders(index, stash, percent), sets, percent)
+        roots = component_roots(led.select("a", "b"), stash)
+        entries = stash(index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        links = stash(_verified(_pairs_across_groups(entries, stash, percent, tile), sets, percent).select("a", "b"))
         if not links.isEmpty():
             roots = component_roots(links.union(roots), stash)
 
@@ -220,6 +233,51 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, words: int = 5, percent: int = 80, frequent_from: Sequence[int] = (32, 16384), tile: int = 256
+) -> SimilarityJoin:
+    """Every link behind `near_duplicate_groups`, for a review of what is similar to what and how much.
+
+    Documents with equal sets are one class, named by its smallest `doc_id`, and make no pairs.
+    `members` has per input row `doc_id`, `n_shingles`, `class_id` and `n_links`, the number of other
+    documents that it is linked with. `pairs` has per link between two classes `class_a` (the
+    earlier), `class_b`, `n_shared` and `n_union`. A crowd of n near copies that all differ has about
+    n² / 2 such links, so ask for the groups where those are enough.
+
+    A null or blank text is a class of its own without links, and texts of any length are read whole.
+    A null `doc_id` comes last. Repeated rows are one document and get the same result. Other
+    columns are ignored; no rows give no rows.
+    """
+    with workspace(docs.sparkSession) as stash:
+        members, sets, index = _indexed(docs, stash, words, percent, frequent_from)
+        placed = stash(members.join(sets.select(*_DIGEST, "node"), _DIGEST, "left"))
+        copies = placed.where("node IS NOT NULL").select("node", *KEY).distinct()
+        classes = stash(copies.groupBy("node").agg(F.min("doc").alias("first"), F.count("*").alias("copies")))
+
+        candidates = _pairs_across_groups(index.withColumn("root", F.col("node")), stash, percent, tile)
+        links = _verified(candidates, sets, percent)
+        for end in "ab":
+            links = links.join(classes.toDF(end, f"{end}_first", f"{end}_copies"), end)
+        links = stash(links)
+
+        partners = links.selectExpr("stack(2, a, b_copies, b, a_copies) AS (node, copies)")
+        reached = classes.unionByName(partners, allowMissingColumns=True).groupBy("node")
+        degrees = stash(reached.agg(F.min("first").alias("first"), (F.sum("copies") - 1).alias("n_links")))
+        linked = placed.join(degrees, "node", "left").select(
+            as_doc_id(F.col("doc")).alias("doc_id"),
+            F.col("size").cast("long").alias("n_shingles"),
+            as_doc_id(F.coalesce("first", "doc")).alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        pairs = links.select(
+            as_doc_id(F.least("a_first", "b_first")).alias("class_a"),
+            as_doc_id(F.greatest("a_first", "b_first")).alias("class_b"),
+            "n_shared",
+            "n_union",
+        )
+        return SimilarityJoin(keep(linked), keep(pairs))
+
+
 def drop_near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, frequent_from: Sequence[int] = (32, 16384), tile: int = 256
 ) -> DataFrame:

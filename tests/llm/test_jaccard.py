@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -11,21 +11,31 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.arrays import mix, offsets_of
 from tallyhouse.llm.census import MAX_COUNT, bucket_totals
 from tallyhouse.llm.components import component_roots
-from tallyhouse.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallyhouse.llm.prefixes import Sets, signatures
 from tallyhouse.llm.workspace import workspace
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table
 
 
-def brute_force(texts, size, percent):
+def shingle_sets(texts, size):
     words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[at : at + size]) for at in range(max(len(w) - size + 1, 1)) if w} for w in words]
-    group = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted((group[a], group[b]))
-            group = [low if own == high else own for own in group]
+    return [{tuple(w[at : at + size]) for at in range(max(len(w) - size + 1, 1)) if w} for w in words]
+
+
+def all_links(sets, percent):
+    for a, b in combinations(range(len(sets)), 2):
+        shared = len(sets[a] & sets[b])
+        union = len(sets[a]) + len(sets[b]) - shared
+        if shared and 100 * shared >= percent * union:
+            yield a, b, shared, union
+
+
+def brute_force(texts, size, percent):
+    sets, group = shingle_sets(texts, size), list(range(len(texts)))
+    for a, b, _, _ in all_links(sets, percent):
+        low, high = sorted((group[a], group[b]))
+        group = [low if own == high else own for own in group]
     return [(doc_id, len(own), group[doc_id]) for doc_id, own in enumerate(sets)]
 
 
@@ -55,6 +65,27 @@ def test_families_match_brute_force_with_frequent_classes(spark, words, percent)
     assert_same_rows(found, brute_force(texts, words, percent))
 
 
+def test_every_link_is_listed_once_and_copies_make_no_pairs(spark):
+    rng = random.Random(3)
+    long = prose(rng, 30_000)
+    texts = [*families(rng), *ODD_TEXTS, "", long, edited(rng, long, 50)]
+    sets = shingle_sets(texts, 5)
+    links = list(all_links(sets, 80))
+    classes = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    degrees = Counter(end for a, b, _, _ in links for end in (a, b))
+
+    members, pairs = similar_pairs(documents(spark, enumerate(texts)), frequent_from=(3, 12), tile=4)
+    assert_same_rows(members, [(at, len(own), classes[at], degrees[at]) for at, own in enumerate(sets)])
+    assert_same_rows(pairs, [(a, b, *sizes) for a, b, *sizes in links if (classes[a], classes[b]) == (a, b)])
+
+
+def test_links_count_repeated_rows_once_and_put_null_ids_last(spark):
+    rows = [(None, "a b c d e"), (4, "a b c d"), (4, "a b c d"), (7, "d c b a"), (8, None)]
+    members, pairs = similar_pairs(documents(spark, rows), words=1)
+    assert_same_rows(members, [(None, 5, None, 2), (4, 4, 4, 2), (4, 4, 4, 2), (7, 4, 4, 2), (8, 0, 8, 0)])
+    assert_same_rows(pairs, [(4, None, 4, 5)])
+
+
 @pytest.mark.parametrize("percent", [45, 80, 100])
 def test_similar_sets_share_a_signature_that_reaches(percent):
     rng = random.Random(percent)
@@ -94,3 +125,4 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
 
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+    assert [rows.count() for rows in similar_pairs(documents(spark, []))] == [0, 0]
