@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime import shuffle_partitions
 from tallyhouse.storage.scratch import settle_as_table
 
+# Ranges between random keys differ in size, which evens out over the many that a task gets.
+_RANGES_PER_TASK = 32
+# One key and one count per range are sent to every task.
+MAX_RANGES = 2**17
+
 
 def surrogate_key(table: DataFrame, order: Sequence[str], after: int = 0, name: str = "id") -> DataFrame:
     """Number the rows from `after` + 1 by `order`, ascending with nulls first, in a first column.
@@ -32,6 +38,41 @@ def surrogate_key(table: DataFrame, order: Sequence[str], after: int = 0, name:
     return ranges.select((F.col("_position") + shift).alias(name), "*").drop("_range", "_position")
 
 
+def range_count(spark: SparkSession) -> int:
+    """How many sample rows `surrogate_key_by_counts` can use."""
+    return min(_RANGES_PER_TASK * shuffle_partitions(spark), MAX_RANGES)
+
+
+def _with_range(table: DataFrame, order: Sequence[str], sample: DataFrame) -> DataFrame:
+    """Add `_range`: how many of some random keys of `sample` are at most the row's own."""
+    key = F.struct(*order)
+    drawn = sample.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(range_count(sample.sparkSession))
+    listed = drawn.agg(F.sort_array(F.collect_list("key")).alias("bounds"))
+    ((text, size),) = listed.select(F.to_json("bounds"), F.size("bounds")).collect()
+    bounds, passed = F.from_json(F.lit(text), listed.schema["bounds"].dataType), F.col("_range")
+    # A binary search with one projection per step, which unlike a lambda stays in generated code.
+    ranged = table.withColumn("_range", F.lit(0))
+    for step in (2**power for power in reversed(range(size.bit_length()))):
+        reaches = F.get(bounds, passed + (step - 1)) <= key
+        ranged = ranged.withColumn("_range", passed + F.when(reaches, step).otherwise(0))
+    return ranged
+
+
+def surrogate_key_by_counts(table: DataFrame, order: Sequence[str], sample: DataFrame, name: str = "id") -> DataFrame:
+    """The ids of `surrogate_key` without its stored copy, for a table that is about to be written.
+
+    The keys in `sample` cut the order into fixed ranges, so a repeated task puts every row where it
+    was. One query then counts the ranges and numbers the rows in each. The sample only decides how
+    evenly the work is shared, never an id. `table` must give the same rows whenever it is computed.
+    """
+    ranged = _with_range(table, order, sample)
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy("_range").count().select("_range", before.alias("_before"))
+    placed = ranged.withColumn("_position", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    numbered = placed.join(F.broadcast(offsets), "_range").select(F.expr("_before + _position").alias(name), "*")
+    return numbered.drop("_range", "_before", "_position")
+
+
 def surrogate_key_continued(
     table: DataFrame, order: Sequence[str], existing: DataFrame, name: str = "id"
 ) -> DataFrame:

@@ -5,6 +5,8 @@ The station is not stored, so facts that differ only in their id are normal and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyhouse.functions.numbers import round_to_int
 from tallyhouse.operators.aliases import resolve_headers
 from tallyhouse.operators.constraints import conform_to_schema
 from tallyhouse.operators.joins import Lookup, count_keys
-from tallyhouse.operators.keys import surrogate_key
+from tallyhouse.operators.keys import range_count, surrogate_key_by_counts
 from tallyhouse.operators.rows import drop_null_keys
 from tallyhouse.plans.dimensions import NAMES, candidate_aliases
 from tallyhouse.plans.layouts import (
@@ -28,7 +30,7 @@ from tallyhouse.plans.lines import all_headers, distinct_lines, explode_columns
 from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.seed import read_seed
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.store import Store
+from tallyhouse.storage.store import Store, Table
 
 # Facts are numbered file by file, and in each file column by column.
 LOAD_ORDER = ("load_no", "load_rank", "line_id", "col_no")
@@ -59,11 +61,11 @@ def facts_of_lines(declared_lines: DataFrame, candidates: Lookup) -> DataFrame:
     return drop_null_keys(resolved, ["candidat_id"]).drop(*candidates.on)
 
 
-def read_facts(
-    spark: SparkSession, source: str, election: Election, aliases: DataFrame | None = None
-) -> DataFrame:
-    """The unnumbered facts in the source tables for one kind of election."""
-    lines = read_table(spark, source, election.lines)
+def _conversion(
+    lines: DataFrame, source: str, election: Election, aliases: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A function from any of the `lines` to their facts, with its lookups computed once."""
+    spark = lines.sparkSession
     if aliases is None:
         aliases = candidate_aliases(spark, source, *NAMES)
     declared, candidates = side_by_side(
@@ -71,8 +73,28 @@ def read_facts(
         lambda: declared_files(spark, source, election),
         lambda: candidates_by_header(lines, election, aliases),
     )
-    once = distinct_lines(lines, "fichier", "colonnes")
-    return facts_of_lines(declared.join(once, usage=count_keys(lines, ["fichier"])), candidates)
+
+    def to_facts(some: DataFrame) -> DataFrame:
+        once = distinct_lines(some, "fichier", "colonnes")
+        return facts_of_lines(declared.join(once, usage=count_keys(some, ["fichier"])), candidates)
+
+    return to_facts
+
+
+def read_facts(spark: SparkSession, source: str, election: Election) -> DataFrame:
+    """The unnumbered facts in the source tables for one kind of election."""
+    lines = read_table(spark, source, election.lines)
+    return _conversion(lines, source, election)(lines)
+
+
+def numbered_facts(
+    spark: SparkSession, source: str, election: Election, aliases: DataFrame | None = None
+) -> DataFrame:
+    """The same facts with an `id` by `LOAD_ORDER`. They are not stored, so write them before reusing them."""
+    lines = read_table(spark, source, election.lines)
+    to_facts, count = side_by_side(spark, lambda: _conversion(lines, source, election, aliases), lines.count)
+    share = min(range_count(spark) / max(count, 1), 1.0)
+    return surrogate_key_by_counts(to_facts(lines), LOAD_ORDER, to_facts(lines.sample(fraction=share, seed=0)))
 
 
 def file_report(manifest: DataFrame, statuses: DataFrame, facts: DataFrame) -> DataFrame:
@@ -87,16 +109,18 @@ def file_report(manifest: DataFrame, statuses: DataFrame, facts: DataFrame) -> D
 
 
 def _write_facts(spark: SparkSession, source: str, target: str | None, election: Election) -> DataFrame:
-    facts = surrogate_key(read_facts(spark, source, election), LOAD_ORDER)
+    name, columns, store = election.results.name, election.results.columns, Store(spark, target)
+    # The files keep `load_no` beside the table's columns, so that the report need not make the facts again.
+    facts = conform_to_schema(numbered_facts(spark, source, election), f"{columns}, load_no bigint")
+    staged = store.stage(name, facts)
     manifest = read_seed(spark, source, "election_manifest")
     delivered = read_table(spark, source, election.lines).select("fichier").distinct()
     report = file_report(
         manifest.where(F.col("scrutin") == election.scrutin),
         delivered.withColumn("status", F.lit("ok")),
-        facts,
+        store.load(staged),
     )
-    name, store = election.results.name, Store(spark, target)
-    store.replace_all({name: conform_to_schema(facts, election.results.columns), f"{name}_files": report})
+    store.publish({name: Table(columns, staged.parts), f"{name}_files": store.stage(f"{name}_files", report)})
     return store.read(name)
 
 

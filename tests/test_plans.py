@@ -7,6 +7,8 @@ import re
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.plans.facts import numbered_facts
+from tallyhouse.plans.layouts import PRESIDENTIAL
 
 
 @pytest.fixture
@@ -46,6 +48,15 @@ def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(tour,1)" in plan_of("bloc_swing")
 
 
+def test_facts_are_numbered_without_a_copy_and_with_one_shuffle_of_the_lines(spark, small, capsys):
+    facts = numbered_facts(spark, small, PRESIDENTIAL)
+    assert all(PRESIDENTIAL.lines in path for path in facts.inputFiles())
+    assert facts.collect()
+    facts.explain()
+    executed = capsys.readouterr().out.rpartition("== Initial Plan ==")[0]
+    assert executed.count("FileScan parquet") == 1 and "from_json" not in executed
+
+
 def test_the_top_stations_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 20, Partial" in plan_of("candidate_strongholds")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import ranking
 from tallyhouse.operators.graph import follow_links, with_component
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.keys import surrogate_key, surrogate_key_continued
+from tallyhouse.operators.keys import surrogate_key, surrogate_key_by_counts, surrogate_key_continued
 from tallyhouse.operators.similarity import CROWD, candidate_pairs, close_spellings
 from tallyhouse.runtime import BROADCAST_SETTING, session_settings
 from tests.comparing import assert_same_rows, rows_of
@@ -54,6 +54,19 @@ def test_ids_have_no_gaps_under_any_partitioning(spark, lopsided, partitions):
     assert_same_rows(numbered, [(n, *row) for n, row in enumerate(ordered, 1)])
 
 
+@pytest.mark.parametrize("sampled", ["false", "id = 5", "key IS NULL", "true"])
+def test_ids_from_counts_do_not_depend_on_the_sample(lopsided, sampled):
+    numbered = surrogate_key_by_counts(lopsided, ["key", "id"], lopsided.where(sampled), name="n")
+    ordered = sorted(rows_of(lopsided), key=lambda row: (-1 if row[1] is None else row[1], row[0]))
+    assert_same_rows(numbered, [(n, *row) for n, row in enumerate(ordered, 1)])
+
+
+def test_ids_from_counts_spread_a_hot_key(spark, lopsided):
+    with session_settings(spark, KEEP_PARTITIONS):
+        numbered = surrogate_key_by_counts(lopsided, ["key", "id"], lopsided, name="n")
+        assert largest_partition(numbered.where("n > 0")) < 2 * 9000 / 8
+
+
 @pytest.mark.parametrize("stored, first", [([], 1), ([None], 1), ([3, 40, None], 41), ([-9], -8)])
 def test_ids_continue_after_the_greatest(spark, stored, first):
     existing = spark.createDataFrame(list(zip(stored)), "id bigint")
