@@ -10,11 +10,13 @@ BLOCK = "struct<text: string, words: int, link_words: int, zone: string, kind: s
 
 _TOKEN = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
-    r"|<(script|style|title|textarea|noscript|iframe|noframes)(?=[\s/>])(?:[^>]*/>|.*?(?:</\1\b[^>]*>|\Z))"
+    r"|<(script|style|title|textarea|noscript|iframe|noframes)(?=[\s/>])(?:[^>]*/>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))"
     r"|<(/?)([a-z][^\s/>]*+)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>=]++|=)*+)(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Python refuses to read a number of thousands of digits. Eight already exceed every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -81,7 +83,7 @@ class _Flattener:
 
     def add_text(self, text: str) -> None:
         if self._open[-1][2] != "inset":
-            self._texts.append(html.unescape(text))
+            self._texts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_words += len(self._texts[-1].split()) if self._depth["a"] else 0
 
     def end_block(self) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import random
 import re
+import time
 
 import pytest
 
@@ -64,12 +65,24 @@ def test_other_layouts(spark, tree):
         ("<p>one <button>Share</button>two<svg/> three</p></div></p><p title='>'>four", ["one two three", "four"]),
         ("<p>cut off <a href='x", ["cut off"]),
         ("<p>open<script>never closed <p>x", ["open"]),
+        ("<script>a</script-x>b</SCRIPT >c", ["c"]),
     ],
 )
 def test_blocks_of_untidy_markup(page, texts):
     assert [block["text"] for block in text_blocks(page)] == texts
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    page = f"&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000}; &#x{'f' * 5000};"
+    assert [block["text"] for block in text_blocks(page)] == ["\ufffd A \ufffd \ufffd"]
+
+
+def test_unfinished_end_tags_are_read_once():
+    start = time.process_time()
+    assert [block["text"] for block in text_blocks("a<script>" + "</script " * 100_000)] == ["a"]
+    assert time.process_time() - start < 5
+
+
 def test_odd_rows(spark, tree):
     long = "<article>" + "<div><b>word \U0001f600" * 30_000
     rows = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "v", f"<nav>{LINKS}</nav>"), (3, "w", long)]
