@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +19,9 @@ Batches = Iterator[pa.RecordBatch]
 # Texts are worked on this many bytes at a time, which bounds the memory of a task.
 BLOCK_BYTES = 1 << 20
 
+# Combining marks are among the characters that are neither ASCII nor part of a word.
+_MARK_RUN = re.compile(r"([^\x00-\x7f\w]{256})")
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one scrambling of 64-bit numbers."""
@@ -97,6 +101,17 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(ended.buffers()[2], np.uint8)[: offsets[-1]], offsets
 
 
+def normalised(form: str, text: str) -> str:
+    """The text in a Unicode normal form.
+
+    Python sorts a run of combining marks in quadratic time, so a longer run than any language has
+    is normalised in parts. No character is left out.
+    """
+    if unicodedata.is_normalized(form, text):
+        return text
+    return "".join(unicodedata.normalize(form, part) for part in _MARK_RUN.split(text))
+
+
 def joined_code_points(texts: pa.Array, prepare: Callable[[str], str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts after `prepare`, and their offsets. Null is empty."""
     strings = [prepare(text) for text in as_strings(texts)]

@@ -7,7 +7,6 @@ marks and digits, compared without regard to case or to the punctuation between
 from __future__ import annotations
 
 import math
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
@@ -26,6 +25,7 @@ from tallyhouse.llm.arrays import (
     gram_hashes,
     in_blocks,
     joined_code_points,
+    normalised,
     offsets_of,
     ranges,
     run_offsets,
@@ -83,7 +83,7 @@ def _word_characters() -> np.ndarray:
 
 def _words(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, and their offsets by text."""
-    points, offsets = joined_code_points(texts, lambda text: unicodedata.normalize("NFKC", text).casefold() + " ")
+    points, offsets = joined_code_points(texts, lambda text: normalised("NFKC", text).casefold() + " ")
     starts, hashes = word_hashes(points, in_word[points])
     return hashes, np.searchsorted(starts, offsets)
 
