@@ -4,6 +4,10 @@ Rows lie in blocks. How many each block sends to each shard is drawn from the di
 uniform permutation would give. Each block is then permuted and cut by those counts, the rows are
 exchanged, and each shard is permuted again.
 
+A column for each of very many shards would leave the matrix room for only a few, huge blocks. So
+neighbouring shards then share a column. Such a *bundle* is permuted as a whole and cut into its
+shards, which is just as uniform.
+
 Every random choice is a hash of the seed and the data, so a repeated task repeats its choices.
 """
 
@@ -12,22 +16,55 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Sequence
-from itertools import accumulate
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import INT_MAX
 from tallyhouse.llm.expressions import constant
 from tallyhouse.operators.columns import column
 from tallyhouse.runtime import shuffle_partitions
 
 # The matrix and the slot offsets are broadcast, and have at most this many cells.
 MAX_CELLS = 1 << 20
+MAX_BUNDLES = 16
 _BLOCK_ROWS = 100_000
 _CHANCE_EXCESS = 50
 _NEGLIGIBLE = 1e-18
 
 
+@dataclass(frozen=True)
+class ShardLayout:
+    """Where the shards lie in the shuffled order of all rows, and how finely the work is divided."""
+
+    rows: int
+    shards: int
+    min_blocks: int
+
+    @property
+    def bundles(self) -> int:
+        return min(self.shards, MAX_BUNDLES)
+
+    @property
+    def blocks(self) -> int:
+        return min(max(self.min_blocks, self.rows // _BLOCK_ROWS), MAX_CELLS // self.bundles)
+
+    def bundle_offsets(self) -> list[int]:
+        """The position at which each bundle starts, and at which the last one ends."""
+        even, extra = divmod(self.rows, self.shards)
+        firsts = (self.shards * bundle // self.bundles for bundle in range(self.bundles + 1))
+        return [shard * even + min(shard, extra) for shard in firsts]
+
+    def shard_and_slot(self, position: str) -> tuple[Column, Column]:
+        """The shard that holds a position from 0, and the slot in it."""
+        even, extra = divmod(self.rows, self.shards)
+        shard = F.when(F.col(position) < extra * (even + 1), F.expr(f"{position} div {even + 1}"))
+        shard = shard.otherwise(F.expr(f"({position} - {extra}) div {max(even, 1)}"))
+        return shard.cast("int"), F.col(position) - shard * even - F.least(shard, F.lit(extra))
+
+
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
     """How many of `draws` balls taken from an urn are good. The urn may hold any number of them."""
     mode = (draws + 1) * (good + 1) // (good + bad + 2)
@@ -78,28 +115,28 @@ def _in_blocks(rows: DataFrame, key: str, blocks: int, seed: int) -> tuple[DataF
     return sources, sizes
 
 
-def _cuts(spark: SparkSession, sent: Sequence[int], shards: int, seed: int) -> DataFrame:
-    """Per `block`, its row of the matrix as `cuts`: the last rank that goes to each shard."""
-    even, extra = divmod(sum(sent), shards)
-    matrix = communication_matrix(sent, [even + (shard < extra) for shard in range(shards)], seed)
+def _cuts(spark: SparkSession, sent: Sequence[int], offsets: Sequence[int], seed: int) -> DataFrame:
+    """Per `block`, its row of the matrix as `cuts`: the last rank that goes to each bundle."""
+    matrix = communication_matrix(sent, [end - start for start, end in pairwise(offsets)], seed)
     bounds = constant([list(accumulate(row)) for row in matrix], "array<array<int>>")
     return spark.range(0, 1, 1, 1).select(F.posexplode(bounds).alias("block", "cuts"))
 
 
 def _destination(pieces: int, seed: int) -> list[Column]:
-    """Where the row of some `rank` in a `block` goes. Shards are permuted in random pieces."""
+    """Where the row of some `rank` in a `block` goes. Bundles are permuted in random pieces."""
     draw = F.xxhash64(F.lit(seed), "block", "rank")
-    shard = F.size(F.filter("cuts", lambda cut: cut < F.col("rank")))
-    return [shard.alias("shard"), F.pmod(draw, F.lit(pieces)).alias("piece"), draw.alias("draw")]
+    bundle = F.size(F.filter("cuts", lambda cut: cut < F.col("rank")))
+    return [bundle.alias("bundle"), F.pmod(draw, F.lit(pieces)).alias("piece"), draw.alias("draw")]
 
 
-def _piece_offsets(cuts: DataFrame, destination: list[Column]) -> DataFrame:
-    """How many slots of its shard come `before` each piece, which the matrix alone decides."""
+def _piece_offsets(cuts: DataFrame, destination: list[Column], offsets: Sequence[int]) -> DataFrame:
+    """How many rows of the shuffled order come `before` each piece, which the matrix alone decides."""
     filled = cuts.where("element_at(cuts, -1) > 0").repartition(shuffle_partitions(cuts.sparkSession), "block")
     ranks = filled.withColumn("rank", F.expr("explode(sequence(1, element_at(cuts, -1)))"))
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
-    counts = ranks.select(*destination).groupBy("shard", "piece").count()
-    return counts.select("shard", "piece", before.alias("before"))
+    in_bundle = F.sum("count").over(Window.partitionBy("bundle").orderBy("piece")) - F.col("count")
+    before = constant(offsets, "array<bigint>")[F.col("bundle")] + in_bundle
+    counts = ranks.select(*destination).groupBy("bundle", "piece").count()
+    return counts.select("bundle", "piece", before.alias("before"))
 
 
 def shuffle_into_shards(
@@ -109,27 +146,29 @@ def shuffle_into_shards(
 
     Shard sizes differ by at most one, the first shards being the larger. The result depends on the
     seed and the `key` column, not on the partitioning; copies of a text part like any other rows.
-    No task holds a whole shard.
+    Tasks sort only blocks and pieces, which stay small however few or many the shards are.
 
     Rows whose key is null or repeats are placed like the others, and told apart by their other
     columns. Texts may be anything. Columns named `shard` or `slot` are replaced, and no rows give
     no rows. The input is read more than once and must be the same each time.
     """
-    if not 1 <= shards <= MAX_CELLS:
-        raise ValueError(f"shards must lie between 1 and {MAX_CELLS}")
-    blocks = min(max(min_blocks, rows.count() // _BLOCK_ROWS), MAX_CELLS // shards)
-    sources, sent = _in_blocks(rows, key, blocks, seed)
-    cuts, destination = _cuts(rows.sparkSession, sent, shards, seed), _destination(math.ceil(blocks / shards), seed)
+    if not 1 <= shards <= INT_MAX:
+        raise ValueError(f"shards must lie between 1 and {INT_MAX}")
+    layout = ShardLayout(rows.count(), shards, min_blocks)
+    sources, sent = _in_blocks(rows, key, layout.blocks, seed)
+    offsets, destination = layout.bundle_offsets(), _destination(math.ceil(layout.blocks / layout.bundles), seed)
+    cuts = _cuts(rows.sparkSession, sent, offsets, seed)
     rank = F.row_number().over(Window.partitionBy("block").orderBy("order", "content"))
-    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("draw", "block", "rank"))
-    result = F.col("row").withField("shard", F.col("shard")).withField("slot", F.expr("before + place - 1"))
+    place = F.row_number().over(Window.partitionBy("bundle", "piece").orderBy("draw", "block", "rank"))
+    shard, slot = layout.shard_and_slot("position")
     return (
         sources.withColumn("rank", rank)
         .join(F.broadcast(cuts), "block")
         .select("row", "block", "rank", *destination)
         .withColumn("place", place)
-        .join(F.broadcast(_piece_offsets(cuts, destination)), ["shard", "piece"])
-        .select(result.alias("row"))
+        .join(F.broadcast(_piece_offsets(cuts, destination, offsets)), ["bundle", "piece"])
+        .withColumn("position", F.expr("before + place - 1"))
+        .select(F.col("row").withField("shard", shard).withField("slot", slot).alias("row"))
         .select("row.*")
     )
 

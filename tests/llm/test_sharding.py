@@ -9,7 +9,14 @@ from collections import Counter
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards, write_shards
+from tallyhouse.llm.sharding import (
+    MAX_CELLS,
+    ShardLayout,
+    communication_matrix,
+    hypergeometric,
+    shuffle_into_shards,
+    write_shards,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, stored
 
@@ -54,6 +61,28 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
         assert abs(statistics.correlation(a, b)) < 0.06
 
 
+@pytest.mark.parametrize("shards", [1, 8, 65_536, 1_000_000])
+def test_blocks_stay_small_with_any_number_of_shards(shards):
+    layout = ShardLayout(rows=40 * 10**9, shards=shards, min_blocks=1024)
+    assert layout.rows / layout.blocks < 1_000_000
+    assert layout.blocks * layout.bundles <= MAX_CELLS
+    assert layout.bundle_offsets()[-1] == layout.rows
+
+
+def test_positions_beyond_32_bits_find_their_slot(spark):
+    layout = ShardLayout(rows=40 * 10**9 + 3, shards=1000, min_blocks=1)
+    ends = spark.range(1).selectExpr(f"explode(array(0, 120000002, 120000003, {layout.rows - 1})) AS position")
+    places = ends.select(*layout.shard_and_slot("position")).toDF("shard", "slot")
+    assert_same_rows(places, [(0, 0), (2, 40_000_000), (3, 0), (999, 39_999_999)])
+
+
+@pytest.mark.parametrize("shards", [37, 5_000_000])
+def test_bundled_shards_are_exact_and_mixed(spark, shards):
+    placed = shuffle_into_shards(spark.range(4000), shards, "id", min_blocks=64).toArrow()
+    assert_same_rows(placed.select(["shard", "slot"]), all_places(4000, shards))
+    assert abs(statistics.correlation(placed["id"].to_pylist(), placed["shard"].to_pylist())) < 0.06
+
+
 def test_a_key_that_a_third_of_the_rows_share_is_spread_evenly(spark):
     placed = shuffle_into_shards(spark.range(3000).selectExpr("id", "if(id < 1000, null, id) AS doc_id"), 4).toArrow()
     assert_same_rows(placed.select(["shard", "slot"]), all_places(3000, 4))
