@@ -89,7 +89,10 @@ def _lay_out(size: int, merges: list[tuple[int, int, int]]) -> tuple[list[int],
 def compile_merges(
     vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str
 ) -> MergeAutomaton:
-    """Build the automaton of a vocabulary in which the last token of a word ends in `word_end`."""
+    """Build the automaton of a vocabulary in which the last token of a word ends in `word_end`.
+
+    If that is empty, any token may end a word as well as lie inside one.
+    """
     labels = sorted(vocabulary, key=vocabulary.get)
     steps = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges]
     firsts, columns = _lay_out(len(labels), steps)
@@ -107,10 +110,11 @@ def compile_merges(
         firsts[left] = columns[token] + 1
 
     usable = {label: token for token, label in enumerate(labels) if token not in unreachable}
-    closing = {label.removesuffix(word_end): usable.pop(label) for label in list(usable) if label.endswith(word_end)}
+    closing = {label.removesuffix(word_end): token for label, token in usable.items() if label.endswith(word_end)}
+    inner = {label: token for label, token in usable.items() if not word_end or not label.endswith(word_end)}
     longest = {"": _NONE}
-    for label in usable:
+    for label in inner:
         for end in range(1, len(label) + 1):
-            longest[label[:end]] = usable.get(label[:end], longest[label[: end - 1]])
+            longest[label[:end]] = inner.get(label[:end], longest[label[: end - 1]])
     shorter = [longest.get(label[:-1], _NONE) for label in labels]
     return MergeAutomaton(labels, columns, targets, closing, longest, shorter, max(map(len, closing)))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import Batches, as_bytes, as_lists, in_blocks, offsets_of
+from tallyhouse.llm.arrays import Batches, as_bytes, as_lists, as_strings, in_blocks, offsets_of
 from tallyhouse.llm.merge_automaton import MergeAutomaton, compile_merges
 
 ID_TYPE = np.dtype("<u4")
@@ -23,18 +23,28 @@ ID_TYPE = np.dtype("<u4")
 # A task remembers the ids of this many stretches of text, each of at most so many bytes.
 _MEMO_ENTRIES, _MEMO_KEY_BYTES = 500_000, 48
 
+# No byte-level word goes on from a visible ASCII character into white space.
+_BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?=\s)")
+
+
+def _bytes_by_symbol() -> dict[str, int]:
+    """A byte is written as its Latin-1 character if that is visible; the others are numbered from U+0100."""
+    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+    others = [byte for byte in range(0x100) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(point): byte for point, byte in enumerate(others, 0x100)}
+
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """An automaton, the special tokens, and the file's rules for splitting a text into words."""
+    """An automaton, the special tokens, and the file's rules for splitting a text into words.
+
+    A `byte_level` vocabulary keeps white space in its words. The other kind drops it and marks word ends.
+    """
 
     automaton: MergeAutomaton
     special: dict[str, int]
     splitting: str
-
-    def label_table(self) -> pa.Array:
-        labels = dict(enumerate(self.automaton.labels)) | {no: text for text, no in self.special.items()}
-        return pa.array([labels.get(no) for no in range(max(labels) + 1)])
+    byte_level: bool
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,21 +52,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_byte_level(config: dict) -> bool:
+    """Whether a tokenizer splits the unaltered text by the byte-level pattern, and decodes to bytes."""
+    splitter, decoder = config["pre_tokenizer"] or {}, config["decoder"] or {}
+    alters = config["normalizer"] or splitter.get("add_prefix_space") or config["model"].get("end_of_word_suffix")
+    return splitter.get("type") == decoder.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not alters
+
+
 def load_tokenizer(path: str) -> Tokenizer:
-    """Compile a `tokenizers` JSON file of a BPE that marks word ends and drops white space."""
+    """Compile a `tokenizers` JSON file of a byte-level BPE, or of one that marks word ends."""
     config = json.loads(Path(path).read_text(encoding="utf-8"))
     model, added = config["model"], config["added_tokens"]
     options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip", "normalized")
-    unsupported = [name for name in options if model.get(name)] + ["decoder"] * bool(config.get("decoder"))
+    unsupported = [name for name in options if model.get(name)]
     unsupported += [name for name in flags if any(token[name] for token in added)]
-    if unsupported or model["type"] != "BPE" or not model.get("end_of_word_suffix"):
-        raise ValueError(f"{path} is not a plain BPE with word ends; unsupported: {unsupported}")
+    word_end, byte_level = model.get("end_of_word_suffix") or "", _is_byte_level(config)
+    if unsupported or model["type"] != "BPE" or not (byte_level or word_end and not config["decoder"]):
+        raise ValueError(f"{path} is not a plain BPE of bytes or with word ends; unsupported: {unsupported}")
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     return Tokenizer(
-        compile_merges(model["vocab"], merges, model["end_of_word_suffix"]),
+        compile_merges(model["vocab"], merges, word_end),
         {token["content"]: token["id"] for token in added},
         json.dumps({**config, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}),
+        byte_level,
     )
 
 
@@ -86,6 +105,7 @@ class _Encoder:
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({longest_first or '(?!)'})").split
         self._path = tokenizer.automaton.encode
+        self._cut = _BEFORE_SPACE.split if tokenizer.byte_level else bytes.split
         self._words, self._stretches = _Memo(self._word_ids), _Memo(self._stretch_ids)
 
     def _word_ids(self, word: str) -> bytes:
@@ -102,17 +122,33 @@ class _Encoder:
         return b"".join(ids)
 
     def ids(self, text: bytes) -> bytes:
-        """Nothing reaches across ASCII white space, so the stretches between are encoded alone."""
-        return b"".join(map(self._stretches.__getitem__, text.split()))
+        """The text is cut at ASCII white space, where no word goes on, and each stretch is encoded alone."""
+        return b"".join(map(self._stretches.__getitem__, self._cut(text)))
 
     def forget(self) -> None:
         self._words.clear()
         self._stretches.clear()
 
 
-def _decoded(ids: list[bytes], labels: pa.Array) -> pa.Array:
-    offsets = offsets_of(np.array([len(packed) for packed in ids])) // ID_TYPE.itemsize
-    return pc.binary_join(as_lists(labels.take(np.frombuffer(b"".join(ids), ID_TYPE)), offsets), " ")
+class _Decoder:
+    """One task's decoder, which emits the label of each arc."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        labels = dict(enumerate(tokenizer.automaton.labels))
+        if tokenizer.byte_level:
+            byte_of = _bytes_by_symbol()
+            labels = {no: bytes(byte_of[symbol] for symbol in label) for no, label in labels.items()}
+        labels |= {no: text for text, no in tokenizer.special.items()}
+        kind = pa.binary() if tokenizer.byte_level else pa.string()
+        self._labels = pa.array([labels.get(no) for no in range(max(labels) + 1)], kind)
+        self._byte_level = tokenizer.byte_level
+
+    def texts(self, ids: list[bytes]) -> pa.Array:
+        offsets = offsets_of(np.array([len(packed) for packed in ids])) // ID_TYPE.itemsize
+        labels = as_lists(self._labels.take(np.frombuffer(b"".join(ids), ID_TYPE)), offsets)
+        if self._byte_level:
+            return pa.array(as_strings(pc.binary_join(labels, b"")), pa.string())
+        return pc.binary_join(labels, " ")
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) -> DataFrame:
@@ -127,12 +163,12 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False
     """
 
     def encoded(batches: Batches) -> Batches:
-        encoder, labels = _Encoder(tokenizer), tokenizer.label_table()
+        encoder, decoder = _Encoder(tokenizer), _Decoder(tokenizer)
         for rows in in_blocks(batches):
             ids = [encoder.ids(text) for text in as_bytes(rows["text"])]
             counts = [len(packed) // ID_TYPE.itemsize for packed in ids]
             columns = {"doc_id": rows["doc_id"], "n_tokens": counts, "ids": pa.array(ids, pa.binary())}
-            yield pa.record_batch(columns | ({"decoded": _decoded(ids, labels)} if decode else {}))
+            yield pa.record_batch(columns | ({"decoded": decoder.texts(ids)} if decode else {}))
         encoder.forget()
 
     schema = "doc_id bigint, n_tokens bigint, ids binary" + ", decoded string" * decode
@@ -140,14 +176,17 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each row's `doc_id` and `decoded`: the labels of the arcs that its `ids` name, joined by spaces.
+    """Each row's `doc_id` and `decoded`: the labels of the arcs that its `ids` name.
+
+    Labels with word ends are joined by spaces. Byte-level ones give back the very text that was
+    encoded, with U+FFFD where the ids stop inside a character.
 
     Null ids are empty, and an id that the tokenizer lacks raises. Other columns are ignored.
     """
 
     def decoded(batches: Batches) -> Batches:
-        labels = tokenizer.label_table()
+        decoder = _Decoder(tokenizer)
         for rows in in_blocks(batches, "ids"):
-            yield pa.record_batch({"doc_id": rows["doc_id"], "decoded": _decoded(as_bytes(rows["ids"]), labels)})
+            yield pa.record_batch({"doc_id": rows["doc_id"], "decoded": decoder.texts(as_bytes(rows["ids"]))})
 
     return encoded.selectExpr("bigint(doc_id)", "ids").mapInArrow(decoded, "doc_id bigint, decoded string")

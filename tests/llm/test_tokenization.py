@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import random
 import struct
 from itertools import product
+from pathlib import Path
 
 import pytest
 import tokenizers
@@ -13,8 +15,9 @@ from tallyhouse.llm.merge_automaton import compile_merges
 from tallyhouse.llm.stages import TOKENIZER
 from tallyhouse.llm.tokenization import decode_documents, encode_documents, load_tokenizer, tokenizer_file
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, stored
+from tests.llm.corpora import ODD_TEXTS, documents, stored, table
 
+BYTE_LEVEL = "byte_bpe_50k.json"
 TRICKY = [
     "It's WE'LL 'tis ''s x's 12½ ΟΔΟΣ İ ǅ e\u0301 \u0301a \u212b",
     "a<|endoftext|>b <|startoftext|><|endoftext|>\u0301 <|ENDOFTEXT|> <|endof text|> </w> a</w>",
@@ -79,9 +82,37 @@ def test_every_short_word_under_random_merges(seed):
         assert automaton.encode(word) == [token.id for token in model.tokenize(word)]
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_byte_level_ids_match_the_library_and_decode_to_the_same_text(spark, small):
+    rng, path = random.Random(2), tokenizer_file(BYTE_LEVEL)
+    tokenizer, library = load_tokenizer(path), tokenizers.Tokenizer.from_file(path)
+    bits = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\xad\u3000'a1!é日", "  ", "'s", "the", "<|endoftext|>"]
+    texts = [*ODD_TEXTS, *TRICKY, "".join(map(chr, range(0x800))), " " * 999, "a" * 50_001]
+    texts += ["".join(rng.choices(bits, k=30)) for _ in range(2000)]
+    texts += [library.decode(rng.choices(range(library.get_vocab_size()), k=40)) for _ in range(2000)]
+    rows = list(enumerate([*texts, *(text for (text,) in stored(small, "documents", "text"))]))
+    encoded = encode_documents(documents(spark, rows).coalesce(1), tokenizer, decode=True).toArrow()
+    assert_same_rows(encoded, by_library(library, rows))
+    assert_same_rows(encoded.select(["doc_id", "decoded"]), [(doc_id, text or "") for doc_id, text in rows])
+
+    unfinished = library.encode("\U0001f600").ids[:1]
+    packed = table(spark, [(1, struct.pack("<I", *unfinished)), (2, None)], "doc_id long, ids binary")
+    assert_same_rows(decode_documents(packed.coalesce(1), tokenizer), [(1, library.decode(unfinished)), (2, "")])
+
+
+@pytest.mark.parametrize(
+    "name, change",
+    [
+        (BYTE_LEVEL, {"normalizer": {"type": "Strip"}}),
+        (BYTE_LEVEL, {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True}}),
+        (BYTE_LEVEL, {"pre_tokenizer": {"type": "ByteLevel", "use_regex": False}}),
+        (TOKENIZER, {"decoder": {"type": "BPEDecoder"}}),
+    ],
+)
+def test_other_kinds_of_tokenizer_are_refused(tmp_path, name, change):
+    config = json.loads(Path(tokenizer_file(name)).read_bytes())
+    (tmp_path / name).write_text(json.dumps(config | change))
     with pytest.raises(ValueError, match="word ends"):
-        load_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+        load_tokenizer(tokenizer_file(name, str(tmp_path)))
 
 
 def test_no_rows(spark, tokenizer):
