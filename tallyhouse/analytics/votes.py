@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import without_vote_prefix
 from tallyhouse.functions.numbers import INT_MAX, round_to_int, sum_or_zero
 from tallyhouse.functions.text import trim_space
-from tallyhouse.operators.aliases import resolve_headers
-from tallyhouse.operators.rows import drop_null_keys, union_batches
+from tallyhouse.operators.aliases import join_by_header
+from tallyhouse.operators.joins import Lookup
+from tallyhouse.operators.rows import union_batches
 from tallyhouse.plans.dimensions import NAMES, candidate_aliases
 from tallyhouse.plans.layouts import ELECTIONS, PRESIDENTIAL, Election
 from tallyhouse.plans.lines import ROUND, STATION, all_headers, current_lines, explode_columns
@@ -36,11 +37,14 @@ def current_cells(lines: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def current_votes(lines: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
+def _alias_lookup(spark: SparkSession, source: str, *details: str) -> Lookup:
+    return Lookup(candidate_aliases(spark, source, *details), ["alias"])
+
+
+def current_votes(lines: DataFrame, aliases: Lookup, *columns: str) -> DataFrame:
     """The `current_cells` whose header leads to a candidate, with what `aliases` has on them."""
     label = without_vote_prefix(F.upper(trim_space("colonne")))
-    resolved = resolve_headers(all_headers(lines), label, aliases).join(current_cells(lines, *columns))
-    return drop_null_keys(resolved, ["candidat_id"]).drop("colonne")
+    return join_by_header(current_cells(lines, *columns), all_headers(lines), label, aliases).drop("colonne")
 
 
 def per_station(votes: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def votes_by_election(
     spark: SparkSession, source: str, details: Sequence[str] = (), columns: Sequence[str] = ()
 ) -> list[DataFrame]:
     """The `current_votes` of each kind of election under its `scrutin`, with `candidate_details`."""
-    aliases = candidate_aliases(spark, source, *details)
+    aliases = _alias_lookup(spark, source, *details)
 
     def votes(election: Election) -> DataFrame:
         cells = current_votes(read_table(spark, source, election.lines), aliases, *columns)
@@ -65,13 +69,13 @@ def votes_by_election(
 def presidential_votes(spark: SparkSession, source: str, *details: str) -> DataFrame:
     """The `current_votes` of presidential elections, with any `candidate_details`."""
     lines = read_table(spark, source, PRESIDENTIAL.lines)
-    return current_votes(lines, candidate_aliases(spark, source, *details))
+    return current_votes(lines, _alias_lookup(spark, source, *details))
 
 
 def first_round_bloc_votes(spark: SparkSession, source: str) -> DataFrame:
     """The presidential first-round votes of candidates with a bloc, when all blocs stand."""
     lines = read_table(spark, source, PRESIDENTIAL.lines).where("tour = 1")
-    return current_votes(lines, candidate_aliases(spark, source, "bloc")).where("bloc IS NOT NULL")
+    return current_votes(lines, _alias_lookup(spark, source, "bloc")).where("bloc IS NOT NULL")
 
 
 def bloc_shares(votes: str) -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import underscored
 from tallyhouse.operators.joins import Lookup, count_keys
-from tallyhouse.operators.rows import latest_by
+from tallyhouse.operators.rows import drop_null_keys, latest_by
 
 
 def entry_aliases(entries: DataFrame) -> DataFrame:
@@ -65,6 +65,19 @@ def resolve_headers(
     return Lookup(labelled.join(aliases, "alias", "left").drop("alias"), keys)
 
 
+def join_by_header(cells: DataFrame, headers: DataFrame, label: Column, aliases: Lookup) -> DataFrame:
+    """The cells whose `label` leads to a candidate, with what `aliases` has on it.
+
+    `headers` has the header of every cell. It is read only if the aliases are too many to
+    broadcast, to find those in use and the hot ones.
+    """
+    if aliases.is_small:
+        resolved = aliases.join(cells.withColumn("alias", label)).drop("alias")
+    else:
+        resolved = resolve_headers(headers, label, aliases.table).join(cells)
+    return drop_null_keys(resolved, ["candidat_id"])
+
+
 def resolve_aliases(rows: DataFrame, label: str, aliases: DataFrame) -> DataFrame:
     """Add the `candidat_id` of each row's upper-cased `label`, or null. All rows stay."""
     ids = resolve_headers(rows.select(label), F.upper(label), aliases.select("alias", "candidat_id"))

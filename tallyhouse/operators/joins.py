@@ -79,20 +79,20 @@ class Lookup:
         settled, self.measured = settle_and_measure(table, size=sum_or_zero(_row_bytes(table)), **measures)
         self.table = settled.drop(_USES)
         self._usage = settled if _USES in table.columns else None
-        self._is_small = self.measured["size"] <= broadcast_limit(table.sparkSession)
+        self.is_small = self.measured["size"] <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", usage: DataFrame | None = None) -> DataFrame:
         """An inner, left, left semi or left anti join of `rows` with the table.
 
         `usage` spares costly rows the count: it is `count_keys` of anything with all their keys.
         """
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         if self._usage is not None:
             return _shuffle_join(rows, self.table, self.on, how, self._usage)
         usage = settle(count_keys(rows, self.on) if usage is None else usage)
         used = Lookup(self.table.join(usage, self.on, "left_semi"), self.on)
-        if used._is_small:
+        if used.is_small:
             return used.join(rows, how)
         return _shuffle_join(rows, used.table, self.on, how, usage)
 

@@ -16,7 +16,7 @@ from tallyhouse.plans import deliveries
 from tallyhouse.plans.clean_folder import CleanFolder
 from tallyhouse.plans.dimensions import NAMES, candidate_aliases, candidate_dimension, party_dimension
 from tallyhouse.plans.facts import declared_files, file_report
-from tallyhouse.plans.indicators import SERIES, TOWN_QUARTER, UNEMPLOYMENT, attach_series, indicator_table
+from tallyhouse.plans.indicators import SERIES, TOWN_QUARTER, UNEMPLOYMENT, indicator_table
 from tallyhouse.plans.layouts import ELECTIONS, Election, vote_label
 from tallyhouse.plans.named_sources import sources_to_load
 from tallyhouse.plans.schema import CANDIDATES, INDICATORS, PARTIES
@@ -93,7 +93,7 @@ def _indicators(readings: DataFrame, zone: str | None) -> DataFrame:
     def of(measure: str) -> DataFrame:
         return readings.where(F.col("measure") == measure).select(*TOWN_QUARTER, F.col("value").alias(measure))
 
-    return indicator_table(attach_series(of(UNEMPLOYMENT), {measure: of(measure) for measure in SERIES}, zone))
+    return indicator_table(of(UNEMPLOYMENT), {measure: of(measure) for measure in SERIES}, zone)
 
 
 def _load(folder: CleanFolder, lists: str, store: Store, dimensions: Builders) -> None:

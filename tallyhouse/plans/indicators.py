@@ -14,7 +14,7 @@ from tallyhouse.operators import reshape
 from tallyhouse.operators.columns import rename_columns
 from tallyhouse.operators.constraints import conform_to_schema
 from tallyhouse.operators.joins import join_left_composite
-from tallyhouse.operators.keys import surrogate_key
+from tallyhouse.operators.keys import surrogate_key_by_counts
 from tallyhouse.operators.rows import dedupe_rows, filter_equals, union_batches
 from tallyhouse.plans.schema import INDICATORS
 from tallyhouse.sources.tables import read_table
@@ -102,15 +102,26 @@ def attach_series(spine: DataFrame, series: Mapping[str, DataFrame], zone: str |
     return join_left_composite(named, others, TOWN_QUARTER)
 
 
-def indicator_table(aligned: DataFrame) -> DataFrame:
-    """Number aligned indicators by quarter and town, in the columns of the warehouse."""
-    return conform_to_schema(surrogate_key(aligned, _ID_ORDER), INDICATORS.columns)
+def indicator_table(spine: DataFrame, series: Mapping[str, DataFrame], zone: str | None = None) -> DataFrame:
+    """The rows of `attach_series`, numbered by quarter and town, in the columns of the warehouse."""
+    aligned = attach_series(spine, series, zone)
+    # The spine alone shows how to divide the numbering, which spares the sample the joins.
+    sample = conform_to_schema(attach_series(spine, {}, zone), aligned.schema)
+    return conform_to_schema(surrogate_key_by_counts(aligned, _ID_ORDER, sample), INDICATORS.columns)
+
+
+def _read_spine(spark: SparkSession, source: str) -> DataFrame:
+    return _by_town(long_unemployment(read_table(spark, source, "unemployment_wide"), distinct=True))
 
 
 def aligned_indicators(spark: SparkSession, source: str, zone: str | None = None) -> DataFrame:
     """The four source series side by side, for each town and quarter that unemployment covers."""
-    spine = long_unemployment(read_table(spark, source, "unemployment_wide"), distinct=True)
-    return attach_series(_by_town(spine), read_series(spark, source), zone)
+    return attach_series(_read_spine(spark, source), read_series(spark, source), zone)
+
+
+def numbered_indicators(spark: SparkSession, source: str, zone: str | None = None) -> DataFrame:
+    """The `indicator_table` of the source series. It is not stored, so write it before reusing it."""
+    return indicator_table(_read_spine(spark, source), read_series(spark, source), zone)
 
 
 def unpivot_periods(spark: SparkSession, source: str) -> DataFrame:
@@ -120,12 +131,11 @@ def unpivot_periods(spark: SparkSession, source: str) -> DataFrame:
 
 def build_indicator_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the four indicators of every town with an employment zone, quarter by quarter."""
-    rows = indicator_table(aligned_indicators(spark, source))
-    table = Store(spark, target).replace(INDICATORS.name, rows)
+    table = Store(spark, target).replace(INDICATORS.name, numbered_indicators(spark, source))
     _log.info("Wrote %d rows to %s", table.count(), INDICATORS.name)
     return table
 
 
 def build_zone_indicators(spark: SparkSession, source: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The indicator table of a single employment zone, which needs no town column."""
-    return indicator_table(aligned_indicators(spark, source, zone)).drop("ville")
+    return numbered_indicators(spark, source, zone).drop("ville")

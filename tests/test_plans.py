@@ -5,10 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators.aliases import join_by_header
+from tallyhouse.operators.joins import Lookup
 from tallyhouse.plans.facts import numbered_facts
+from tallyhouse.plans.indicators import numbered_indicators
 from tallyhouse.plans.layouts import PRESIDENTIAL
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -57,6 +62,19 @@ def test_facts_are_numbered_without_a_copy_and_with_one_shuffle_of_the_lines(spa
     assert executed.count("FileScan parquet") == 1 and "from_json" not in executed
 
 
+def test_indicators_are_numbered_without_a_copy(spark, small):
+    paths = numbered_indicators(spark, small).inputFiles()
+    assert paths and all(small in path for path in paths)
+
+
+def test_headers_are_not_read_when_the_aliases_can_be_broadcast(spark):
+    aliases = spark.createDataFrame([("A", 1), ("B", None)], "alias string, candidat_id bigint")
+    cells = spark.createDataFrame([("a", 5), ("b", 6), ("c", 7), (None, 8)], "colonne string, nb_voix int")
+    unreadable = spark.range(1).select(F.raise_error(F.lit("headers were read")).cast("string").alias("colonne"))
+    votes = join_by_header(cells, unreadable, F.upper("colonne"), Lookup(aliases, ["alias"]))
+    assert_same_rows(votes, [("a", 5, 1)])
+
+
 def test_the_top_stations_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 20, Partial" in plan_of("candidate_strongholds")
 
