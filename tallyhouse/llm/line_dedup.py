@@ -5,17 +5,22 @@ smallest hash is their fingerprint. Equal runs therefore have a fingerprint at t
 Positions are joined on the fingerprints that repeat, and each match is extended backwards and
 forwards to `min_lines`. A longer match has a fingerprint in each of its windows, so these
 extensions overlap and add up to the whole of it.
+
+A line may be a whole paragraph, so fewer lines are a run too if they hold `min_words` words. Each
+such window is its own fingerprint.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import KEY, document_key, text_or_empty
+from tallyhouse.llm.corpus import KEY, WHITE_SPACE, document_key, text_or_empty
 from tallyhouse.llm.expressions import let, sliding
 from tallyhouse.llm.spans import between, covered, merge_spans, with_spans
-from tallyhouse.llm.workspace import keep, workspace
+from tallyhouse.llm.workspace import Stash, keep, workspace
 
 _PADDING = " \t\x0b\x0c\r"
 
@@ -24,14 +29,15 @@ def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _hashed_lines() -> Column:
-    """The number and hash of each line that is not blank."""
+def _hashed_lines(min_words: int) -> Column:
+    """The number, hash and `words` of each line that is not blank. Counting stops once they make a run."""
+
+    def described(line: Column, no: Column) -> Column:
+        words = F.size(F.split(line, f"{WHITE_SPACE}+", min_words))
+        return F.when(line != "", F.struct(no.alias("no"), F.xxhash64(line).alias("hash"), words.alias("words")))
+
     trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_PADDING)))
-    return F.array_compact(
-        F.transform(
-            trimmed, lambda line, no: F.when(line != "", F.struct(no.alias("no"), F.xxhash64(line).alias("hash")))
-        )
-    )
+    return F.array_compact(F.transform(trimmed, described))
 
 
 def _fingerprints(lines: Column, min_lines: int, gram_lines: int) -> Column:
@@ -52,46 +58,70 @@ def _fingerprints(lines: Column, min_lines: int, gram_lines: int) -> Column:
     return F.transform(chosen, placed)
 
 
+def _run(lines: Column, width: int) -> Column:
+    return F.struct(
+        lines["hash"].alias("hashes"), lines[0]["no"].alias("start"), (lines[width - 1]["no"] + 1).alias("end")
+    )
+
+
 def _extensions(around: Column, min_lines: int) -> Column:
     """Each way to extend a fingerprint to `min_lines`, from wholly backwards to wholly forwards."""
-    return sliding(
-        around,
-        min_lines,
-        lambda run, _: F.struct(
-            run["hash"].alias("hashes"), run[0]["no"].alias("start"), (run[min_lines - 1]["no"] + 1).alias("end")
-        ),
-    )
+    return sliding(around, min_lines, lambda window, _: _run(window, min_lines))
+
+
+def _wordy_runs(lines: Column, width: int, min_words: int) -> Column:
+    """The windows of `width` lines that hold at least `min_words` words."""
+
+    def if_wordy(window: Column, _: Column) -> Column:
+        words = F.aggregate(window["words"], F.lit(0), lambda total, more: total + more)
+        return F.when(words >= min_words, _run(window, width))
+
+    return F.array_compact(sliding(lines, width, if_wordy))
+
+
+def _repeating(positions: DataFrame, stash: Stash) -> DataFrame:
+    """The positions whose `fingerprint` occurs more than once."""
+    repeated = stash(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    return positions.join(repeated, "fingerprint", "left_semi").drop("fingerprint")
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def repeated_line_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 50) -> DataFrame:
     """Per document key, the `spans` of lines that `remove_repeated_lines` deletes."""
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")
-    selected = let(_hashed_lines(), lambda lines: _fingerprints(lines, min_lines, gram_lines))
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    bare = F.transform("lines", lambda line: line.dropFields("words"))
+    selected = let(bare, lambda lines: _fingerprints(lines, min_lines, gram_lines))
     with workspace(docs.sparkSession) as stash:
-        positions = stash(docs.select(*document_key(), "text").select(*KEY, F.inline(selected)))
-        repeated = stash(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
-        matches = positions.join(repeated, "fingerprint", "left_semi")
-        runs = stash(matches.select(*KEY, F.inline(_extensions(F.col("around"), min_lines))))
+        hashed = stash(docs.select(*document_key(), "text").select(*KEY, _hashed_lines(min_words).alias("lines")))
+        matches = _repeating(hashed.select(*KEY, F.inline(selected)), stash)
+        kinds = [matches.select(*KEY, F.inline(_extensions(F.col("around"), min_lines)))]
+        for width in range(1, min_lines):
+            wordy = hashed.select(*KEY, F.inline(_wordy_runs(F.col("lines"), width, min_words)))
+            kinds.append(_repeating(wordy.withColumn("fingerprint", F.xxhash64("hashes")), stash))
+        # Stored one by one, so that only one kind's shuffle is on disk at a time.
+        runs = reduce(DataFrame.unionByName, map(stash, kinds))
         # A run is held against the first of its kind only, so a common one makes no pairs.
-        firsts = runs.groupBy("hashes").agg(F.min(F.struct(*KEY, "start")).alias("first")).select("first.*")
-        return keep(merge_spans(runs.drop("hashes").join(firsts, [*KEY, "start"], "left_anti")))
+        place = [*KEY, "start", "end"]
+        firsts = runs.groupBy("hashes").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+        return keep(merge_spans(runs.drop("hashes").join(firsts, place, "left_anti")))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete every run of at least `min_lines` lines that also starts earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 50) -> DataFrame:
+    """Delete every run of whole lines that also starts earlier, if it has `min_lines` lines or `min_words` words.
 
     Earlier means in a smaller `doc_id`, or higher up in the same text; runs are judged on the input.
     Lines end at a line feed and are compared by a 64-bit hash, without their padding. Blank lines
-    neither count nor interrupt a run, and go only from inside one. `gram_lines` affects the speed
-    but not the result.
+    neither count nor interrupt a run, and go only from inside one. Words are parted by white space.
+    `gram_lines` affects the speed but not the result.
 
     Returns every input row with its new `text`, and with `n_lines`, `n_removed_lines` and
     `removed_runs` (line numbers from 0, end excluded) in place of any columns of those names.
     A null text stays null and has no lines. A null `doc_id` comes last. Repeated rows are one
     document and get the same result. No rows give no rows.
     """
-    spans = repeated_line_runs(docs, min_lines, gram_lines)
+    spans = repeated_line_runs(docs, min_lines, gram_lines, min_words)
     rows = with_spans(docs.select(F.struct("*").alias("row"), *document_key()), spans)
     rows = rows.select("row", "spans", "row.text")
     runs = F.col("spans")

@@ -83,7 +83,7 @@ def decontamination(spark: SparkSession, source: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without its runs of three or more lines that occur earlier in the corpus."""
+    """Every document without its runs of at least three lines or 50 words that occur earlier in the corpus."""
     return remove_repeated_lines(read_corpus(spark, source, "documents").select("doc_id", "text"))
 
 

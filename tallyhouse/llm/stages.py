@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Delete later repeats of three or more lines, and drop the documents that this leaves blank.
+    """Delete later repeats of at least three lines or 50 words, and drop the documents that this leaves blank.
 
     A shortened document gets its new `n_chars`. Texts that were null or blank before stay.
     """

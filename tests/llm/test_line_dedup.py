@@ -5,21 +5,24 @@ import random
 import pytest
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.corpus import SCHEMAS
 from tallyhouse.llm.line_dedup import remove_repeated_lines
+from tallyhouse.llm.stages import cut_repeated_lines
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, stored
+from tests.llm.corpora import ODD_TEXTS, documents, prose, stored, table
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, min_lines, min_words=50):
     seen = set()
     for doc_id, text in sorted(rows):
         lines, gone = (text or "").split("\n"), set()
         filled = [(no, bare) for no, line in enumerate(lines) if (bare := line.strip(" \t\x0b\x0c\r"))]
-        for at in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[at : at + min_lines])
-            if run in seen:
-                gone.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for width in range(1, min_lines + 1):
+            for at in range(len(filled) - width + 1):
+                numbers, run = zip(*filled[at : at + width])
+                if run in seen and (width == min_lines or len(" ".join(run).encode().split()) >= min_words):
+                    gone.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         yield doc_id, text and "\n".join(line for no, line in enumerate(lines) if no not in gone), len(gone)
 
 
@@ -43,6 +46,25 @@ def test_few_distinct_lines_match_brute_force(spark, min_lines, gram_lines):
     assert_same_rows(results(cut), brute_force(rows, min_lines))
 
 
+@pytest.mark.parametrize("min_lines, min_words", [(3, 4), (5, 6)])
+def test_runs_of_many_words_match_brute_force(spark, min_lines, min_words):
+    rng = random.Random(min_lines)
+    choices = ["", " ", *(prose(rng, words).replace(" ", " \t") for words in range(1, 8) for _ in range(3))]
+    rows = [(no, "\n".join(rng.choices(choices, k=rng.randint(0, 8)))) for no in range(150)]
+    cut = remove_repeated_lines(documents(spark, rows), min_lines, min_words=min_words)
+    assert_same_rows(results(cut), brute_force(rows, min_lines, min_words))
+
+
+def test_a_repeated_paragraph_goes_however_few_its_lines(spark):
+    rng = random.Random(0)
+    paragraph, pair, short = prose(rng, 60), f"{prose(rng, 25)}\n\n{prose(rng, 25)}", prose(rng, 49)
+    first = f"a\n{paragraph}\nb\n{pair}\nc\n{short}"
+    texts = [first, f"d\n{paragraph}\ne", f"f\n{pair}\ng", short, paragraph]
+    docs = table(spark, [(no, text, "xx", "s", 0) for no, text in enumerate(texts)], SCHEMAS["documents"])
+    left = cut_repeated_lines(spark, docs, "").select("doc_id", "text")
+    assert_same_rows(left, [(0, first), (1, "d\ne"), (2, "f\ng"), (3, short)])
+
+
 def test_null_ids_come_last_and_repeated_rows_agree(spark):
     rows = [(None, "a\nb\nc\nd"), (9, "a\nb\nc"), (9, "a\nb\nc"), (9, "other")]
     cut = remove_repeated_lines(documents(spark, rows))
