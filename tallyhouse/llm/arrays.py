@@ -144,15 +144,15 @@ def in_blocks(batches: Batches, name: str = "text", block_bytes: int = BLOCK_BYT
             yield batch.slice(start, end - start)
 
 
-def blockwise(function: Callable[[pa.Array], pa.Array], data_type: str, text: Column) -> Column:
-    """A column computed by `function` from one block of texts at a time."""
+def blockwise(function: Callable[..., pa.Array], data_type: str, text: Column, *others: Column) -> Column:
+    """A column computed by `function` from one block of texts at a time, and the same rows of `others`."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        blocks = in_blocks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([function(block["text"]) for block in blocks])
+    def apply(*columns: pa.Array) -> pa.Array:
+        blocks = in_blocks([pa.record_batch({str(at): column for at, column in enumerate(columns)})], "0")
+        return pa.concat_arrays([function(*block.columns) for block in blocks])
 
     # Marked so only to keep the optimiser from copying the call into filters.
-    return F.arrow_udf(apply, data_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, data_type).asNondeterministic()(text, *others)
 
 
 def by_group(batches: Batches, name: str) -> Iterator[tuple[int, Batches]]:

@@ -24,10 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
     """Learn the languages of the labelled documents, and drop the texts that fit none of them.
 
     Null texts and those without a letter go too. The others get the language found as `lang`, or
-    keep their null if there was no label to learn from.
+    keep their null if there was no label to learn from. Each text is judged by models that have not
+    seen it, so a wrong label does not save it. A text that mixes known languages stays.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    accepted = identify_language(docs, train_language_model(docs)).where("NOT rejected")
+    model = train_language_model(docs, cross_fit=True)
+    accepted = identify_language(docs, model, label="lang", mixtures=True).where("NOT rejected")
     return accepted.withColumn("lang", F.expr("if(entropy IS NULL, lang, lang_pred)")).select(*DOCUMENT_COLUMNS)
 
 

@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.corpus import SCHEMAS
 from tallyhouse.llm.kneser_ney import fit_levels, surprisals
 from tallyhouse.llm.language import identify_language, train_language_model
+from tallyhouse.llm.stages import keep_known_languages
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, prose, stored, table
 
@@ -79,6 +81,19 @@ def test_known_languages_are_kept_and_others_rejected(spark, examples, max_grams
     assert foreign.lang_pred in LETTERS and foreign.rejected and foreign.score < 0.005
 
 
+def test_wrongly_labelled_texts_go_and_clean_ones_stay(spark, medium):
+    rng, clean = random.Random(3), stored(medium, "documents", "doc_id", "text", "lang")
+    clean.append((-100, prose(rng, 80, LETTERS["wide"]), "rare"))
+    # Made-up foreign texts, each in letters of its own and delivered twice, under a known language's label.
+    scripts = ["".join(chr(0x4E00 + 8 * no + at) for at in range(8)) for no in range(20)]
+    foreign = [prose(rng, 150, letters) for letters in [*scripts, "qxzjkwvy"]]
+    rows = [*clean, *((-1 - no, text, clean[0][2]) for no, text in enumerate(2 * foreign))]
+    docs = table(spark, [(*row, "s", 0) for row in rows], SCHEMAS["documents"])
+    kept = keep_known_languages(spark, docs, medium).select("doc_id", "lang").collect()
+    assert sorted(row.doc_id for row in kept) == sorted(doc_id for doc_id, _, _ in clean)
+    assert dict(kept)[-100] == "rare"
+
+
 def test_a_text_is_judged_without_its_neighbours(examples):
     model, texts = train_language_model(examples), ["mist", "", "κλιμα.", "..salt lake"]
     alone = [model.best_fit(pa.array([text]))[0].as_py() for text in texts]
