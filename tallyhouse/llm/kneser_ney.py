@@ -37,6 +37,8 @@ class HashArray:
         return cls(hashes[order], values[order].astype(np.float32))
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
@@ -49,16 +51,24 @@ class Level:
     leftovers: HashArray
 
 
+def fit_level(grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, once: int, twice: int) -> Level:
+    """One order from some or all of its grams. The counts of those left out go to the order below.
+
+    `totals`, the count of each gram's context, and the numbers of grams seen `once` and `twice` are over all grams.
+    """
+    discounted = counts - (once + 1) / (once + 2 * twice + 3)
+    contexts, first, context = np.unique(_contexts(grams), return_index=True, return_inverse=True)
+    leftovers = 1 - np.bincount(context, discounted) / totals[first]
+    return Level(HashArray.of(grams, discounted / totals), HashArray.of(contexts, leftovers))
+
+
 def fit_levels(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
     """A model, lowest order first, from the counts of one or more distinct grams."""
     levels = []
     for order in range(ORDER, 0, -1):
-        once, twice = (counts == 1).sum() + 1, (counts == 2).sum() + 1
-        discount = once / (once + 2 * twice)
-        contexts, context, followers = np.unique(_contexts(grams), return_inverse=True, return_counts=True)
-        totals = np.bincount(context, counts)
-        shares = HashArray.of(grams, (counts - discount) / totals[context])
-        levels.append(Level(shares, HashArray.of(contexts, discount * followers / totals)))
+        context = np.unique(_contexts(grams), return_inverse=True)[1]
+        totals = np.bincount(context, counts)[context]
+        levels.append(fit_level(grams, counts, totals, (counts == 1).sum(), (counts == 2).sum()))
         # A shorter gram counts once for each different symbol that it follows.
         grams, counts = np.unique(_suffixes(grams, order - 1), return_counts=True)
     return levels[::-1]

@@ -81,6 +81,16 @@ def test_known_languages_are_kept_and_others_rejected(spark, examples, max_grams
     assert foreign.lang_pred in LETTERS and foreign.rejected and foreign.score < 0.005
 
 
+@pytest.mark.parametrize("max_grams", [9000, 600])
+def test_pruning_keeps_the_shares_and_hands_the_rest_to_shorter_grams(examples, max_grams):
+    whole, pruned = train_language_model(examples), train_language_model(examples, max_grams)
+    for lang in LETTERS:
+        for full, kept in zip(whole.languages[lang], pruned.languages[lang], strict=True):
+            assert kept.shares.values == pytest.approx(full.shares.get(kept.shares.hashes, 0.0))
+    every_next = np.arange(2**16, dtype=np.uint64) + np.uint64(ord("a") << 48 | ord(" ") << 32 | ord("s") << 16)
+    assert np.exp2(-surprisals([pruned.languages["latin"]], every_next)).sum() == pytest.approx(1)
+
+
 def test_wrongly_labelled_texts_go_and_clean_ones_stay(spark, medium):
     rng, clean = random.Random(3), stored(medium, "documents", "doc_id", "text", "lang")
     clean.append((-100, prose(rng, 80, LETTERS["wide"]), "rare"))
