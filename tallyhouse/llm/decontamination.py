@@ -27,6 +27,7 @@ from tallyhouse.llm.arrays import (
     joined_code_points,
     normalised,
     offsets_of,
+    owners_of,
     ranges,
     run_offsets,
     unicode_classes,
@@ -47,25 +48,28 @@ _OVERLAP = {
     "answer_words": "bigint",
     "question_found": "bigint",
     "answer_found": "bigint",
+    "run_found": "bigint",
 }
 _WORDS_AT_ONCE = 1 << 20
+# The least score of a leak is summed in another order than a passage's, so it is lowered by this much.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a passage leaks an item.
 
-    It must reach `min_score` of the BM25 score that the item would get as its own query. The item's
-    words are then *found* where `gram_words` in a row, or a whole shorter part, are in the passage.
+    The item's words are *found* where `gram_words` in a row, or a whole shorter part, are in the passage.
     It is a leak if `item_share` of all words are found, or `part_share` of the question or of the
-    answer, and these are at least `min_words` or the whole item.
+    answer, and these are at least `min_words` or the whole item. So are any `run_words` of the item
+    in a row, however long it is.
     """
 
-    min_score: float = 0.3
     gram_words: int = 4
     item_share: float = 0.5
     part_share: float = 0.8
     min_words: int = 8
+    run_words: int = 13
 
     def is_leak(self, overlap: Column) -> Column:
         words, found = ([overlap[f"{part}_{what}"] for part in ("question", "answer")] for what in ("words", "found"))
@@ -73,7 +77,7 @@ class LeakRule:
         leaked = sum(found) >= F.greatest(self.item_share * sum(words), enough)
         for part_words, part_found in zip(words, found):
             leaked |= part_found >= F.greatest(self.part_share * part_words, enough)
-        return leaked
+        return leaked | (overlap["run_found"] > 0)
 
 
 @cache
@@ -109,28 +113,82 @@ def _with_bm25(items: DataFrame, count: int, mean_length: float, stash: Stash) -
     return items.join(shares.groupBy("item").agg(F.collect_list(F.struct("term", "weight")).alias("postings")), "item")
 
 
+def _lightest(weights: np.ndarray, offsets: np.ndarray, share: float, enough: np.ndarray) -> np.ndarray:
+    """Per run of weights, the least sum of a `share` of them that are `enough`; infinite if there are too few."""
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    needed = np.maximum(np.ceil(share * sizes), enough).astype(np.int64)
+    so_far = np.append(0, np.cumsum(weights[np.lexsort((weights, owners_of(offsets)))]))
+    return np.where(needed <= sizes, so_far[starts + np.minimum(needed, sizes)] - so_far[starts], np.inf)
+
+
+def _covered(widths: np.ndarray) -> np.ndarray:
+    """Whether each place lies in a stretch, given the width of the stretch that starts at each."""
+    place = np.arange(len(widths))
+    return np.maximum.accumulate(place + widths) > place
+
+
+class _Grams:
+    """The grams in runs of the items' words. Each word starts one of its run's width, unless the run ends too soon."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, widths: np.ndarray | int):
+        sizes = np.diff(offsets)
+        self.widths = np.repeat(np.broadcast_to(widths, sizes.shape), sizes)
+        self.widths[np.arange(len(words)) + self.widths > np.repeat(offsets[1:], sizes)] = 0
+        self.used_widths = np.unique(self.widths[self.widths > 0]).tolist()
+        hashes = np.zeros(len(words), np.uint64)
+        for width in self.used_widths:
+            hashes = np.where(self.widths == width, gram_hashes(words, range(width)), hashes)
+        self.hashes, self.numbers = np.unique(hashes, return_inverse=True)
+
+    def sightings(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the grams occur, sorted, each as gram << 32 | position; and whether each word is in one."""
+        seen, widest = [np.array([np.iinfo(np.int64).max])], np.zeros(len(words), np.int64)
+        for width in self.used_widths:
+            grams = find(gram_hashes(words, range(width)), self.hashes).astype(np.int64)
+            at = np.flatnonzero(grams >= 0)
+            seen.append(grams[at] << 32 | at)
+            widest[at] = width
+        return np.sort(np.concatenate(seen)), _covered(widest)
+
+    def found(self, sightings: np.ndarray, word: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For the words of whole items, whether each is in a gram that occurs between its start and end."""
+        gram, width = self.numbers[word] << 32, self.widths[word]
+        nearest = sightings[np.searchsorted(sightings, gram | starts)]
+        return _covered(width * (nearest <= gram + ends - width))
+
+
 class _Shard:
     """Some test items, prepared for searching and verifying."""
 
     def __init__(self, table: pa.Table, rule: LeakRule, overlap: int, in_word: np.ndarray):
         items = table.combine_chunks().to_batches()[0]
         self.rule, self.overlap, self.in_word, self.ids = rule, overlap, in_word, items["item_id"]
-        terms, weights = (values.to_numpy() for values in items["postings"].flatten().flatten())
-        owners = items["postings"].value_parent_indices().to_numpy()
-        self.index = BlockMaxIndex.of(terms.view(np.uint64), owners, weights, 2 * math.isqrt(len(items)))
-
         words, offsets = from_lists(items["words"])
-        asked = items["asked"].to_numpy()
-        # Questions and answers take turns. Each word starts a gram, unless its part ends too soon.
+        words, asked = words.view(np.uint64), items["asked"].to_numpy()
+        # Questions and answers take turns. A long run may reach from one into the other.
         self.parts = offsets_of(np.stack([asked, np.diff(offsets) - asked], axis=1).ravel())
-        sizes = np.diff(self.parts)
-        self.widths = np.repeat(np.minimum(sizes, rule.gram_words), sizes)
-        self.widths[np.arange(len(words)) + self.widths > np.repeat(self.parts[1:], sizes)] = 0
-        self.used_widths = np.unique(self.widths[self.widths > 0]).tolist()
-        hashes = np.zeros(len(words), np.uint64)
-        for width in self.used_widths:
-            hashes = np.where(self.widths == width, gram_hashes(words.view(np.uint64), range(width)), hashes)
-        self.grams, self.gram_numbers = np.unique(hashes, return_inverse=True)
+        self.grams = _Grams(words, self.parts, np.minimum(np.diff(self.parts), rule.gram_words))
+        self.runs, self.terms = _Grams(words, offsets, rule.run_words), _Grams(words, offsets, 1)
+
+        terms, weights = (values.to_numpy() for values in items["postings"].flatten().flatten())
+        terms, owners = terms.view(np.uint64), items["postings"].value_parent_indices().to_numpy()
+        # A term's weight is divided among its uses in the item.
+        uses = owners_of(offsets) << 32 | np.unique(words, return_inverse=True)[1]
+        _, posting, tf = np.unique(uses, return_inverse=True, return_counts=True)
+        self.weights = (weights[np.lexsort((terms, owners))] / tf)[posting]
+        # Scaled so that the same threshold, 1, stands for each item's own least score.
+        scaled = weights / np.maximum(self._least_scores()[owners] - _ROUNDING, weights)
+        self.index = BlockMaxIndex.of(terms, owners, scaled, 2 * math.isqrt(len(items)))
+
+    def _least_scores(self) -> np.ndarray:
+        """Per item, a BM25 score that the words found in any leak of it reach."""
+        rule, offsets = self.rule, self.parts[::2]
+        enough = np.minimum(rule.min_words, np.diff(offsets))
+        of_item = _lightest(self.weights, offsets, rule.item_share, enough)
+        of_part = _lightest(self.weights, self.parts, rule.part_share, np.repeat(enough, 2)).reshape(-1, 2).min(1)
+        so_far, widths = np.append(0, np.cumsum(self.weights)), self.runs.widths
+        of_run = np.where(widths > 0, so_far[np.arange(len(widths)) + widths] - so_far[:-1], np.inf)
+        return np.minimum.reduce([of_item, of_part, np.minimum.reduceat(of_run, offsets[:-1])])
 
     def _passages(self, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The text, start and end of windows that overlap so much that each item fits into one."""
@@ -140,41 +198,37 @@ class _Shard:
         starts = offsets[text] + stride * ranges(np.zeros_like(counts), counts)
         return text, starts, np.minimum(starts + stride + self.overlap, offsets[text + 1])
 
-    def _retrieved(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        terms = find(words, self.index.terms)[ranges(starts, ends - starts)]
+    def _retrieved(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        terms = terms[ranges(starts, ends - starts)]
         pairs = np.sort((np.repeat(np.arange(len(starts)), ends - starts) << 32 | terms)[terms >= 0])
         pairs = pairs[run_offsets(pairs)[:-1]]
-        return self.index.search(pairs >> 32, pairs & 0xFFFFFFFF, self.rule.min_score)
+        return self.index.search(pairs >> 32, pairs & 0xFFFFFFFF, 1.0)[:2]
 
-    def _sightings(self, words: np.ndarray) -> np.ndarray:
-        """Where the items' grams occur, sorted, each as gram << 32 | position."""
-        seen = [np.array([np.iinfo(np.int64).max])]
-        for width in self.used_widths:
-            grams = find(gram_hashes(words, range(width)), self.grams).astype(np.int64)
-            seen.append(grams[grams >= 0] << 32 | np.flatnonzero(grams >= 0))
-        return np.sort(np.concatenate(seen))
-
-    def _found(self, sightings: np.ndarray, item: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How many words of each item's question and answer are found between a start and an end."""
+    def _found(self, sightings: tuple, item: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Per item, its score between a start and an end, and the words found of question, answer and long runs."""
         first, middle, last = (self.parts[2 * item + step] for step in range(3))
-        word = ranges(first, last - first)
-        gram, width = self.gram_numbers[word] << 32, self.widths[word]
-        nearest = sightings[np.searchsorted(sightings, gram | np.repeat(starts, last - first))]
-        matched = nearest <= gram + np.repeat(ends, last - first) - width
-        place = np.arange(len(word))
-        so_far = offsets_of(np.maximum.accumulate(place + width * matched) > place)
-        cuts = offsets_of(np.stack([middle - first, last - middle], axis=1).ravel())
-        return np.diff(so_far[cuts]).reshape(-1, 2)
+        word, pair = ranges(first, last - first), np.repeat(np.arange(len(item)), last - first)
+        held, in_gram, in_run = (
+            grams.found(seen, word, starts[pair], ends[pair])
+            for grams, seen in zip((self.terms, self.grams, self.runs), sightings)
+        )
+        asked = word < middle[pair]
+        values = self.weights[word] * held, in_gram & asked, in_gram & ~asked, in_run
+        return np.stack([np.bincount(pair, value, len(item)) for value in values], axis=1)
 
     def overlaps(self, texts: pa.Array) -> pa.ListArray:
-        """Per text, each passage and retrieved item that have at least a gram's length in common."""
+        """Per text, each passage and retrieved item that have a long run or at least a gram's length in common."""
         words, offsets = _words(texts, self.in_word)
-        (text, starts, ends), sightings = self._passages(offsets), self._sightings(words)
-        passage, item, score = self._retrieved(words, starts, ends)
+        text, starts, ends = self._passages(offsets)
+        sightings, (_, in_gram, in_run) = zip(*(kind.sightings(words) for kind in (self.terms, self.grams, self.runs)))
+        # No other word can be found, so no other need be asked for.
+        terms = np.where(in_gram | in_run, find(words, self.index.terms), -1)
+        passage, item = self._retrieved(terms, starts, ends)
         sizes = np.diff(self.parts).reshape(-1, 2)[item]
         portions = np.array_split(np.arange(len(item)), sizes.sum() // _WORDS_AT_ONCE + 1)
         found = np.vstack([self._found(sightings, item[at], starts[passage[at]], ends[passage[at]]) for at in portions])
-        at = np.flatnonzero(found.sum(1) >= self.rule.gram_words)
+        score, found = found[:, 0].astype(np.float64), found[:, 1:].astype(np.int64)
+        at = np.flatnonzero((found[:, :2].sum(1) >= self.rule.gram_words) | (found[:, 2] > 0))
         at = at[np.argsort(passage[at])]
         owner = text[passage[at]]
         fields = [self.ids.take(item[at]), starts[passage[at]] - offsets[owner], score[at], *sizes[at].T, *found[at].T]

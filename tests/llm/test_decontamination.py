@@ -70,11 +70,29 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, shard_words):
     assert_same_rows(leaked(searched), [(doc_id, ids) for doc_id, (_, ids) in rows])
 
 
+def test_thirteen_words_in_a_row_leak_from_anywhere_in_a_long_item(spark):
+    rng = random.Random(1)
+    items = [(no, prose(rng, 40), prose(rng, 60)) for no in range(5)]
+    words = " ".join(items[2][1:]).split()
+    cases = [(words[at : at + size], ids) for size, ids in [(13, [2]), (12, [])] for at in range(101 - size)]
+    docs = documents(spark, [(no, f"x y {' '.join(excerpt)} z") for no, (excerpt, _) in enumerate(cases)])
+    expected = [(no, ids) for no, (_, ids) in enumerate(cases)]
+    assert_same_rows(leaked(with_leaks(docs, benchmark(spark, items))), expected)
+
+
+def test_a_short_question_in_common_words_leaks_despite_a_long_answer(spark):
+    rng = random.Random(2)
+    common = prose(rng, 9).split()
+    items = [(no, " ".join(rng.sample(common, 9)), prose(rng, 200)) for no in range(10)]
+    docs = documents(spark, [(no, question) for no, question, _ in items])
+    assert_same_rows(leaked(with_leaks(docs, benchmark(spark, items))), [(no, [no]) for no in range(10)])
+
+
 def test_a_score_worked_out_by_hand(spark):
     items = benchmark(spark, [(None, "a b c d e f g h", "i j"), (2, "a k l m n o p q", "r s")])
     (leak,) = with_leaks(documents(spark, [(1, "a b c d e f g h")]), items).first().leaks
     common, rare = math.log(3 / 2.5), math.log(3 / 1.5)
-    assert tuple(leak) == (None, 0, pytest.approx((common + 7 * rare) / (common + 9 * rare)), 8, 2, 8, 0)
+    assert tuple(leak) == (None, 0, pytest.approx((common + 7 * rare) / (common + 9 * rare)), 8, 2, 8, 0, 0)
 
 
 def test_empty_tables(spark):
