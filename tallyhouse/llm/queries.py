@@ -41,10 +41,9 @@ def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
 def sharding(spark: SparkSession, source: str) -> DataFrame:
     """Every document's place in eight shuffled shards of equal row counts, with its size and checksum."""
     content = text_or_empty().cast("binary")
-    entries = read_corpus(spark, source, "documents").select(
-        "doc_id", (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    )
-    return shuffle_into_shards(entries, SHARDS).selectExpr(
+    placed = shuffle_into_shards(read_corpus(spark, source, "documents"), SHARDS)
+    digests = {"size": F.length(content).cast("long") + 1, "text_crc32": F.crc32(content)}
+    return placed.withColumns(digests).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(null) AS grown_shard"
     )
 

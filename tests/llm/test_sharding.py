@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.sharding import (
@@ -33,6 +34,16 @@ def test_the_query_places_every_document_once(spark, medium):
     assert_same_rows(placed.select(["shard", "slot"]), all_places(len(texts), 8))
 
 
+def test_the_digests_describe_the_texts_that_come_out_of_the_shuffle(spark, small, monkeypatch):
+    def marking(rows, shards):
+        return shuffle_into_shards(rows, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", marking)
+    texts = [(doc_id, f"{text}!".encode()) for doc_id, text in stored(small, "documents", "doc_id", "text")]
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in texts]
+    assert_same_rows(queries.sharding(spark, small).select("doc_id", "size", "text_crc32"), expected)
+
+
 def test_draws_follow_the_hypergeometric_law():
     rng, trials = random.Random(1), 20_000
     drawn = Counter(hypergeometric(rng, 7, 5, 6) for _ in range(trials))
