@@ -5,11 +5,18 @@ A gram is `ORDER` symbols of 16 bits in one number, with the predicted symbol in
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import mix
+from tallyhouse.llm.workspace import Stash
 
 ORDER = 4
 SYMBOL_BITS = 16
@@ -51,29 +58,65 @@ class Level:
     leftovers: HashArray
 
 
-def fit_level(grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, once: int, twice: int) -> Level:
-    """One order from some or all of its grams. The counts of those left out go to the order below.
-
-    `totals`, the count of each gram's context, and the numbers of grams seen `once` and `twice` are over all grams.
-    """
-    discounted = counts - (once + 1) / (once + 2 * twice + 3)
-    contexts, first, context = np.unique(_contexts(grams), return_index=True, return_inverse=True)
-    leftovers = 1 - np.bincount(context, discounted) / totals[first]
-    return Level(HashArray.of(grams, discounted / totals), HashArray.of(contexts, leftovers))
+def _discount(once: int | Column, twice: int | Column) -> float | Column:
+    """What each count gives up to the order below, from the numbers of grams seen `once` and `twice`."""
+    return (once + 1) / (once + 2 * twice + 3)
 
 
 def fit_levels(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
     """A model, lowest order first, from the counts of one or more distinct grams."""
     levels = []
     for order in range(ORDER, 0, -1):
-        context = np.unique(_contexts(grams), return_inverse=True)[1]
-        totals = np.bincount(context, counts)[context]
-        levels.append(fit_level(grams, counts, totals, (counts == 1).sum(), (counts == 2).sum()))
+        contexts, context, followers = np.unique(_contexts(grams), return_inverse=True, return_counts=True)
+        totals, discount = np.bincount(context, counts), _discount((counts == 1).sum(), (counts == 2).sum())
+        shares, leftovers = (counts - discount) / totals[context], discount * followers / totals
+        levels.append(Level(HashArray.of(grams, shares), HashArray.of(contexts, leftovers)))
         # A shorter gram counts once for each different symbol that it follows.
         grams, counts = np.unique(_suffixes(grams, order - 1), return_counts=True)
     return levels[::-1]
 
 
+def fit_entries(counts: DataFrame, model: list[str], stash: Stash) -> DataFrame:
+    """The numbers of `fit_levels` as (`model`, part, key, value) rows, for any number of grams.
+
+    `counts` has the `model` columns, `gram` and a positive `count`. `part` is the order for the share
+    of a gram, and minus the order for the leftover of a context.
+    """
+    parts, count, context = [], F.col("count"), F.shiftrightunsigned("gram", SYMBOL_BITS)
+    for order in range(ORDER, 0, -1):
+        discount = _discount(F.count_if(count == 1), F.count_if(count == 2)).alias("discount")
+        grams = counts.withColumn("context", context)
+        totals = grams.groupBy(*model, "context").agg(F.sum(count).alias("total"), F.count("*").alias("followers"))
+        contexts = totals.join(F.broadcast(counts.groupBy(*model).agg(discount)), model)
+        shares = grams.join(contexts, [*model, "context"])
+        parts += [
+            shares.selectExpr(*model, f"{order} AS part", "gram AS key", "float((count - discount) / total) AS value"),
+            contexts.selectExpr(*model, f"{-order}", "context", "float(discount * followers / total)"),
+        ]
+        if order > 1:
+            suffix = F.col("gram").bitwiseAND(2 ** (SYMBOL_BITS * (order - 1)) - 1).alias("gram")
+            counts = stash(counts.groupBy(*model, suffix).count())
+    return reduce(DataFrame.union, parts)
+
+
+def needed_entries(grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part of `fit_entries`, with the distinct keys that `surprisals` looks up in it for these grams."""
+    for order in range(ORDER, 0, -1):
+        grams = np.unique(_suffixes(grams, order))
+        yield order, grams.view(np.int64)
+        yield -order, np.unique(_contexts(grams)).view(np.int64)
+
+
+def levels_from(entries: pa.Table) -> list[Level]:
+    """A model from some or all of its rows in `fit_entries`."""
+
+    def numbers(part: int) -> HashArray:
+        rows = entries.filter(pc.field("part") == part)
+        return HashArray.of(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy())
+
+    return [Level(numbers(order), numbers(-order)) for order in range(1, ORDER + 1)]
+
+
 def surprisals(models: list[list[Level]], grams: np.ndarray) -> np.ndarray:
     """Per model and gram, the bits that the last symbol costs after the others."""
     chances = np.full((len(models), len(grams)), 2.0**-SYMBOL_BITS)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import SCHEMAS
-from tallyhouse.llm.kneser_ney import fit_levels, surprisals
+from tallyhouse.llm.kneser_ney import fit_levels, levels_from, surprisals
 from tallyhouse.llm.language import identify_language, train_language_model
 from tallyhouse.llm.stages import keep_known_languages
 from tests.comparing import assert_same_rows
@@ -84,11 +85,21 @@ def test_known_languages_are_kept_and_others_rejected(spark, examples, max_grams
 @pytest.mark.parametrize("max_grams", [9000, 600])
 def test_pruning_keeps_the_shares_and_hands_the_rest_to_shorter_grams(examples, max_grams):
     whole, pruned = train_language_model(examples), train_language_model(examples, max_grams)
+    levels = {lang: levels_from(pruned.entries.where(f"lang = '{lang}'").toArrow()) for lang in LETTERS}
     for lang in LETTERS:
-        for full, kept in zip(whole.languages[lang], pruned.languages[lang], strict=True):
+        for full, kept in zip(whole.languages[lang], levels[lang], strict=True):
             assert kept.shares.values == pytest.approx(full.shares.get(kept.shares.hashes, 0.0))
+            np.testing.assert_equal(astuple(kept), astuple(full))
     every_next = np.arange(2**16, dtype=np.uint64) + np.uint64(ord("a") << 48 | ord(" ") << 32 | ord("s") << 16)
-    assert np.exp2(-surprisals([pruned.languages["latin"]], every_next)).sum() == pytest.approx(1)
+    assert np.exp2(-surprisals([levels["latin"]], every_next)).sum() == pytest.approx(1)
+
+
+def test_a_model_too_large_to_collect_gives_the_same_verdicts(spark, examples):
+    rng = random.Random(4)
+    texts = [prose(rng, words, letters) for letters in [*LETTERS.values(), "aebxyz"] for words in (1, 5, 90)]
+    docs = documents(spark, list(enumerate([*texts, texts[0], None, "", "12"])))
+    sent, joined = (identify_language(docs, train_language_model(examples, most)) for most in (2_000_000, 600))
+    assert_same_rows(joined, sent)
 
 
 def test_wrongly_labelled_texts_go_and_clean_ones_stay(spark, medium):
