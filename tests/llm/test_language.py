@@ -115,6 +115,15 @@ def test_wrongly_labelled_texts_go_and_clean_ones_stay(spark, medium):
     assert dict(kept)[-100] == "rare"
 
 
+def test_cross_fitting_gives_the_same_verdicts_at_any_model_size(spark, examples):
+    docs = examples.union(labelled(spark, [("qxz zqx xxq", "rare")]))
+    sent, joined = (
+        identify_language(docs, train_language_model(docs, most, cross_fit=True), label="lang", mixtures=True)
+        for most in (2_000_000, 600)
+    )
+    assert_same_rows(joined, sent)
+
+
 def test_a_text_is_judged_without_its_neighbours(examples):
     model, texts = train_language_model(examples), ["mist", "", "κλιμα.", "..salt lake"]
     alone = [model.best_fit(pa.array([text]))[0].as_py() for text in texts]
