@@ -7,27 +7,51 @@ key, and only texts that share a key are compared. No close pair can be missed.
 Short labels, and labels that differ only after a common opening, can crowd under one such key.
 There, single characters and the gaps between them are blanked instead. Texts that share one of
 these finer keys are always close, so nothing is compared in vain.
+
+A text has hundreds of finer keys, so they are made inside the task that holds the crowd. Only
+those of a crowd too large for one task are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import shuffle_partitions
+from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.runtime import shuffle_partitions, spread
 from tallyhouse.storage.scratch import settle_and_measure
 
 MAX_EDITS = 2
 
-# Any length gives the same pairs. Shorter segments mean more keys, longer ones more comparisons.
-_SEGMENT_LENGTH = 3
+# Any length gives the same pairs. Shorter segments mean more keys to shuffle, longer ones larger crowds.
+_SEGMENT_LENGTH = 5
 
 # Longer texts get longer segments, so the number of keys per text has a bound.
 _MAX_SEGMENTS = 32
 
+# Short texts get shorter segments, so that most of a text is left in each key.
+_MIN_SEGMENTS = 5
+
 # A key with more targets than this is crowded.
 CROWD = 16
 
+# A key with about so many texts and targets is too large for one task.
+HUGE_CROWD = 20_000
+_SAMPLE_ONE_IN = 64
+
+_ROWS_PER_STEP = 4096
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _segment_count(length: Column) -> Column:
+    return F.least(F.greatest(F.ceil(length / _SEGMENT_LENGTH), F.lit(_MIN_SEGMENTS)), F.lit(_MAX_SEGMENTS))
+
 
 def _blanked_keys(texts: DataFrame, name: str, growths: list[int]) -> DataFrame:
     """The keys of each text, if each blanked segment may have grown by any of `growths`.
@@ -40,7 +64,6 @@ def _blanked_keys(texts: DataFrame, name: str, growths: list[int]) -> DataFrame:
     def start(segment: Column) -> Column:
         return F.floor(segment * length / segments).cast("int")
 
-    needed = F.greatest(F.ceil(length / _SEGMENT_LENGTH), F.lit(2))
     head, tail = F.left(text, start(first)), F.right(text, length - start(second + 1))
     middle_start = start(first + 1)
     middle = F.substr(text, middle_start + F.col("_shift") + 1, start(second) - middle_start)
@@ -52,7 +75,7 @@ def _blanked_keys(texts: DataFrame, name: str, growths: list[int]) -> DataFrame:
         .withColumn("_shift", F.explode(F.lit(growths)))
         .withColumn("_growth", F.explode(F.lit(growths)))
         .withColumn("_length", F.length(text) - F.col("_shift") - F.col("_growth"))
-        .withColumn("_segments", F.least(needed, F.lit(_MAX_SEGMENTS)))
+        .withColumn("_segments", _segment_count(length))
         .withColumn("_first", F.explode(F.sequence(F.lit(0), segments - 2)))
         .withColumn("_second", F.explode(F.sequence(first + 1, segments - 1)))
         .select(*texts.columns, key.alias("_key"), F.array(first_blank, second_blank).alias("_blanks"))
@@ -85,21 +108,116 @@ def _finer_keys(keyed: DataFrame, name: str) -> DataFrame:
     )
 
 
-def candidate_pairs(texts: DataFrame, text: str, targets: DataFrame, target: str, nearest: int | None) -> DataFrame:
-    """The pairs that `close_spellings` compares, once for each `_key` that brings them together."""
-    probes, index = _blanked_keys(texts, text, [-1, 0, 1]), _blanked_keys(targets, target, [0])
-    crowded = index.groupBy("_key").count().where(F.col("count") > CROWD)
-    crowded, measured = settle_and_measure(crowded, keys=F.count("*"))
-    if measured["keys"]:
-        fine_probes = _finer_keys(probes.join(crowded, "_key", "left_semi"), text)
-        fine_index = _finer_keys(index.join(crowded, "_key", "left_semi"), target)
-        if nearest is not None:
-            place = F.row_number().over(Window.partitionBy("_key").orderBy(target))
-            fine_index = fine_index.withColumn("_rank", place).where(F.col("_rank") <= nearest).drop("_rank")
-        probes = probes.drop("_blanks").join(crowded, "_key", "left_anti").unionByName(fine_probes)
-        index = index.drop("_blanks").join(crowded, "_key", "left_anti").unionByName(fine_index)
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of consecutive numbers, end to end: which run each number is in, and the number."""
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return run, np.arange(len(run)) + (starts - np.cumsum(sizes) + sizes)[run]
+
+
+def _finer_keys_in_task(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_finer_keys`, as row numbers and polynomial hashes in which a blanked place counts as zero."""
+    texts = [f"{text}$" for text in rows["_text"].to_pylist()]
+    sizes = np.array(list(map(len, texts)), np.int64)
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4") + np.uint64(1)
+    powers = np.cumprod(np.full(sizes.max(initial=0), _BASE))
+    sums = np.cumulative_sum(points * powers[_runs(0 * sizes, sizes)[1]], include_initial=True)
+    starts = np.cumsum(sizes) - sizes
+    whole = sums[starts + sizes] - sums[starts]
+
+    ends = 2 * np.clip(rows["_blanks"].flatten().to_numpy().reshape(-1, 4), 0, sizes[:, None] - 1)
+    ends[:, 2] = np.maximum(ends[:, 2], ends[:, 1] + 1)
+    first, last = ends.reshape(-1, 2).T
+    blank, place = _runs(first, np.maximum(last - first + 1, 0))
+    row, start = blank // 2, starts[blank // 2]
+    # A blanked gap moves all that follows it on by one position.
+    move = np.where(place % 2, np.uint64(1), _BASE)
+    head = sums[start + place // 2] - sums[start] - move * (sums[start + (place + 1) // 2] - sums[start])
+    single = head + move * whole[row]
+    following = np.arange(len(row)) + place % 2
+    one, other = _runs(following, np.searchsorted(row, row, "right") - following)
+    double = head[one] + move[one] * single[other]
+    return np.concatenate([np.arange(len(rows)), row, row[one]]), np.concatenate([whole, single, double]).view(np.int64)
+
+
+def _pairs_under_keys(rows: pa.RecordBatch, nearest: int | None) -> pa.RecordBatch:
+    """Pair the texts and targets of some whole keys. The targets of a key come in order of name."""
+    coarse, is_target = rows["_key"].to_numpy(), rows["_is_target"].to_numpy(zero_copy_only=False)
+    group = np.unique(coarse, return_inverse=True)[1]
+    n_targets, n_texts = (np.bincount(group, side)[group] for side in (is_target, ~is_target))
+    is_crowded, has_both = n_targets > CROWD, (n_targets > 0) & (n_texts > 0)
+    plain, crowded = np.flatnonzero(has_both & ~is_crowded), np.flatnonzero(has_both & is_crowded)
+    at, finer = _finer_keys_in_task(rows.take(crowded))
+    row = np.concatenate([plain, crowded[at]])
+    keys = coarse[row] + np.concatenate([0 * plain, finer])
+
+    offered = is_target[row]
+    wanted = pa.array(keys[~offered]).dictionary_encode()
+    found = pc.index_in(keys[offered], wanted.dictionary).fill_null(-1).to_numpy().astype(np.int64)
+    key, target = np.divmod(np.unique((found * len(rows) + row[offered])[found >= 0]), len(rows))
+    counts, asked = np.bincount(key, minlength=len(wanted.dictionary)), wanted.indices.to_numpy()
+    answered = counts[asked] > 0
+    text, asked = row[~offered][answered], asked[answered]
+    most = np.where(is_crowded[text], len(rows) if nearest is None else nearest, CROWD)
+    probe, hit = _runs((np.cumsum(counts) - counts)[asked], np.minimum(counts[asked], most))
+    once = np.unique(text[probe] * len(rows) + target[hit], return_index=True)[1]
+    probe, hit = probe[once], hit[once]
+    columns = [wanted.dictionary.take(asked[probe]), rows["_text"].take(text[probe]), rows["_text"].take(target[hit])]
+    return pa.record_batch(columns, ["_key", "_text", "_target"])
+
+
+def _pairs_in_task(batches: Iterable[pa.RecordBatch], nearest: int | None) -> Iterator[pa.RecordBatch]:
+    """Go through rows that are sorted by `_key`, a few whole keys at a time."""
+    held = []
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_STEP):
+            rows = pa.concat_batches([*held, batch.slice(start, _ROWS_PER_STEP)])
+            keys = rows["_key"].to_numpy()
+            last = np.searchsorted(keys, keys[-1])
+            held = [rows.slice(last)]
+            if last:
+                yield _pairs_under_keys(rows.slice(0, last), nearest)
+    for rows in held:
+        yield _pairs_under_keys(rows, nearest)
+
+
+def _pairs_by_join(keyed: DataFrame, nearest: int | None) -> DataFrame:
+    """Pair texts and targets by finer keys that are shuffled, so that any number of tasks share a crowd."""
+    probes, index = (
+        _finer_keys(keyed.where(side).drop("_is_target"), "_text") for side in ("NOT _is_target", "_is_target")
+    )
+    if nearest is not None:
+        place = F.row_number().over(Window.partitionBy("_key").orderBy("_text"))
+        index = index.withColumn("_rank", place).where(F.col("_rank") <= nearest).drop("_rank")
     # Spark's size estimate ignores the explodes, so it must not be left to choose a broadcast.
-    return probes.drop("_blanks").join(index.drop("_blanks").hint("merge"), "_key")
+    return probes.join(index.withColumnRenamed("_text", "_target").hint("merge"), "_key")
+
+
+def _keys_of_both(spellings: DataFrame) -> DataFrame:
+    probes = _blanked_keys(spellings.where("NOT _is_target"), "_text", [-1, 0, 1])
+    return probes.unionByName(_blanked_keys(spellings.where("_is_target"), "_text", [0]))
+
+
+def candidate_pairs(texts: DataFrame, text: str, targets: DataFrame, target: str, nearest: int | None) -> DataFrame:
+    """The `text` and `target` that `close_spellings` compares, under one or more `_key` that bring them together."""
+    sides = texts.select(text, F.lit(False)).union(targets.select(target, F.lit(True))).toDF("_text", "_is_target")
+    segments = _segment_count(F.length("_text"))
+    n_keys = segments * (segments - 1) / 2 * F.when(F.col("_is_target"), 1).otherwise(9)
+    spellings, measured = settle_and_measure(sides.dropna(), keys=sum_or_zero(n_keys.cast("long")))
+    # The sample only decides where a key is worked on, never which pairs are found.
+    sample = _keys_of_both(spellings.where(F.pmod(F.xxhash64("_text"), F.lit(_SAMPLE_ONE_IN)) == 0))
+    huge = sample.groupBy("_key").count().where(F.col("count") * _SAMPLE_ONE_IN > HUGE_CROWD)
+    huge, found = settle_and_measure(huge, keys=F.count("*"))
+    keyed = _keys_of_both(spellings)
+    # Each of these keys stands for thousands of rows, which keeps their broadcast small.
+    held = keyed.join(F.broadcast(huge), "_key", "left_anti") if found["keys"] else keyed
+    pairs = (
+        spread(held.withColumn("_blanks", F.flatten("_blanks")), measured["keys"], "_key")
+        .sortWithinPartitions("_key", "_text")
+        .mapInArrow(partial(_pairs_in_task, nearest=nearest), "_key bigint, _text string, _target string")
+    )
+    if found["keys"]:
+        pairs = pairs.unionByName(_pairs_by_join(keyed.join(F.broadcast(huge), "_key", "left_semi"), nearest))
+    return pairs.toDF("_key", text, target)
 
 
 def close_spellings(
@@ -107,9 +225,18 @@ def close_spellings(
 ) -> DataFrame:
     """Pair distinct texts with the distinct targets at most two edits away, with that `distance`.
 
-    With `nearest`, only so many targets are sure to be found for each text: the first by distance
-    and then by name. No key then pairs a text with more than `CROWD` or that many targets.
+    With `nearest`, only so many targets are found for each text: the first by distance and then
+    by name. No key then pairs a text with more than `CROWD` or that many targets.
     """
     distance = F.levenshtein(text, target, MAX_EDITS)
     candidates = candidate_pairs(texts, text, targets, target, nearest).drop("_key")
-    return candidates.where(distance >= 0).distinct().withColumn("distance", distance)
+    close = candidates.withColumn("distance", distance).where("distance >= 0")
+    if nearest is not None:
+        # Spark applies this limit inside each task first, so the farther targets are not shuffled.
+        place = F.dense_rank().over(Window.partitionBy(text).orderBy("distance", target))
+        close = close.withColumn("_rank", place).where(F.col("_rank") <= nearest).drop("_rank")
+    close = close.distinct()
+    for side, name in ((texts, text), (targets, target)):
+        if len(side.columns) > 1:
+            close = close.join(side.distinct().hint("merge"), name)
+    return close.select(*texts.columns, *targets.columns, "distance")

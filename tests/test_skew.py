@@ -9,13 +9,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import ranking
+from tallyhouse.operators import ranking, similarity
 from tallyhouse.operators.graph import follow_links, with_component
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import surrogate_key, surrogate_key_by_counts, surrogate_key_continued
 from tallyhouse.operators.similarity import CROWD, candidate_pairs, close_spellings
 from tallyhouse.runtime import BROADCAST_SETTING, session_settings
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import stages_run
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -176,3 +177,26 @@ def test_a_crowd_of_like_labels_is_not_compared_in_all_pairs(spark, opening):
     close = texts.join(targets).withColumn("distance", F.levenshtein("text", "target")).where("distance <= 2")
     assert_same_rows(close_spellings(texts, "text", targets, "target"), close)
     assert three_nearest(close_spellings(texts, "text", targets, "target", nearest=3)) == three_nearest(close)
+
+
+def like_labels(spark, name, count):
+    draw = random.Random(name)
+    words = {"ENSEMBLE POUR " + "".join(draw.choices("ABCÉ", k=draw.choice([5, 6, 6, 7]))) for _ in range(count)}
+    return spark.createDataFrame(list(zip(sorted(words))), [name])
+
+
+def test_the_finer_keys_of_a_crowd_are_not_shuffled(spark):
+    texts, targets = like_labels(spark, "text", 20), like_labels(spark, "target", 2000)
+    with stages_run(spark) as stages:
+        assert close_spellings(texts, "text", targets, "target", nearest=3).collect()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 20 * targets.count()
+
+
+@pytest.mark.parametrize("huge", [20_000, 200], ids=["in one task", "shared out"])
+def test_the_nearest_are_found_in_a_crowd_of_any_size(spark, monkeypatch, huge):
+    monkeypatch.setattr(similarity, "HUGE_CROWD", huge)
+    texts, targets = like_labels(spark, "text", 40), like_labels(spark, "target", 1500)
+    targets = targets.withColumn("id", F.hash("target"))
+    close = texts.join(targets).withColumn("distance", F.levenshtein("text", "target")).where("distance <= 2")
+    ranked = close.withColumn("place", F.expr("rank() OVER (PARTITION BY text ORDER BY distance, target)"))
+    assert_same_rows(close_spellings(texts, "text", targets, "target", 3), ranked.where("place <= 3").drop("place"))
