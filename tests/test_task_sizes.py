@@ -41,6 +41,7 @@ def one_town(spark, tmp_path_factory):
     "job",
     [
         "load_warehouse",
+        "load_warehouse_restart",
     ],
 )
 def test_tasks_get_a_bounded_share_of_the_rows(spark, one_town, job):
