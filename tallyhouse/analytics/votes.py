@@ -19,8 +19,8 @@ from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.rows import union_batches
 from tallyhouse.plans.dimensions import NAMES, candidate_aliases
 from tallyhouse.plans.layouts import ELECTIONS, PRESIDENTIAL, Election
-from tallyhouse.plans.lines import ROUND, STATION, all_headers, current_lines, explode_columns
-from tallyhouse.runtime import side_by_side
+from tallyhouse.plans.lines import ROUND, STATION, STATION_YEAR, all_headers, cell_count, current_lines, explode_columns
+from tallyhouse.runtime import side_by_side, spread
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.store import Store
 
@@ -29,9 +29,13 @@ BLOCS = ("AUBE", "CIME", "MIDI", "RIVE", "SOIR", "VAL")
 SHARES = tuple(f"share_{bloc.lower()}" for bloc in BLOCS)
 
 
-def current_cells(lines: DataFrame, *columns: str) -> DataFrame:
-    """One (round, station, `columns`, colonne, nb_voix) row per count in a current line."""
-    cells = explode_columns(current_lines(lines, *columns, "colonnes"))
+def current_cells(lines: DataFrame, *columns: str, size: int | None = None) -> DataFrame:
+    """One (round, station, `columns`, colonne, nb_voix) row per count in a current line.
+
+    `size` is the `cell_count` of the lines, if it is known already.
+    """
+    size = cell_count(lines) if size is None else size
+    cells = explode_columns(current_lines(lines, *columns, "colonnes", size=size))
     return cells.where(F.col("valeur").between(0, INT_MAX)).select(
         *ROUND, *STATION, *columns, "colonne", round_to_int(F.col("valeur")).alias("nb_voix")
     )
@@ -41,10 +45,15 @@ def _alias_lookup(spark: SparkSession, source: str, *details: str) -> Lookup:
     return Lookup(candidate_aliases(spark, source, *details), ["alias"])
 
 
-def current_votes(lines: DataFrame, aliases: Lookup, *columns: str) -> DataFrame:
-    """The `current_cells` whose header leads to a candidate, with what `aliases` has on them."""
-    label = without_vote_prefix(F.upper(trim_space("colonne")))
-    return join_by_header(current_cells(lines, *columns), all_headers(lines), label, aliases).drop("colonne")
+def current_votes(lines: DataFrame, aliases: Lookup, *columns: str, by_station: bool = False) -> DataFrame:
+    """The `current_cells` whose header leads to a candidate, with what `aliases` has on them.
+
+    `by_station` leaves them in tasks of bounded size, each with whole stations for a year. That costs
+    a further shuffle only if the aliases in use are too many to broadcast.
+    """
+    label, size = without_vote_prefix(F.upper(trim_space("colonne"))), cell_count(lines)
+    votes = join_by_header(current_cells(lines, *columns, size=size), all_headers(lines), label, aliases)
+    return (spread(votes, size, *STATION_YEAR) if by_station else votes).drop("colonne")
 
 
 def per_station(votes: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def votes_by_election(
 def presidential_votes(spark: SparkSession, source: str, *details: str) -> DataFrame:
     """The `current_votes` of presidential elections, with any `candidate_details`."""
     lines = read_table(spark, source, PRESIDENTIAL.lines)
-    return current_votes(lines, _alias_lookup(spark, source, *details))
+    return current_votes(lines, _alias_lookup(spark, source, *details), by_station=True)
 
 
 def first_round_bloc_votes(spark: SparkSession, source: str) -> DataFrame:
