@@ -44,6 +44,7 @@ def one_town(spark, tmp_path_factory):
         "load_warehouse_restart",
         "candidate_strongholds",
         "presidential_totals",
+        "refreshed_results",
     ],
 )
 def test_tasks_get_a_bounded_share_of_the_rows(spark, one_town, job):
