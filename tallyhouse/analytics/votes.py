@@ -63,13 +63,13 @@ def per_station(votes: DataFrame) -> DataFrame:
 
 
 def votes_by_election(
-    spark: SparkSession, source: str, details: Sequence[str] = (), columns: Sequence[str] = ()
+    spark: SparkSession, source: str, details: Sequence[str] = (), columns: Sequence[str] = (), by_station: bool = False
 ) -> list[DataFrame]:
     """The `current_votes` of each kind of election under its `scrutin`, with `candidate_details`."""
     aliases = _alias_lookup(spark, source, *details)
 
     def votes(election: Election) -> DataFrame:
-        cells = current_votes(read_table(spark, source, election.lines), aliases, *columns)
+        cells = current_votes(read_table(spark, source, election.lines), aliases, *columns, by_station=by_station)
         return cells.select(F.lit(election.scrutin).alias("scrutin"), "*")
 
     return side_by_side(spark, *[partial(votes, election) for election in ELECTIONS])
@@ -108,5 +108,5 @@ def leader(who: str, votes: str) -> Column:
 
 def station_votes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the analysis table of all elections, with names and blocs, divided by year and round."""
-    votes = union_batches(map(per_station, votes_by_election(spark, source, [*NAMES, "bloc"])))
+    votes = union_batches(map(per_station, votes_by_election(spark, source, [*NAMES, "bloc"], by_station=True)))
     return Store(spark, target).replace("station_votes", votes, ROUND).select(*votes.columns)

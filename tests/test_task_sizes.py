@@ -45,6 +45,7 @@ def one_town(spark, tmp_path_factory):
         "candidate_strongholds",
         "presidential_totals",
         "refreshed_results",
+        "station_votes",
     ],
 )
 def test_tasks_get_a_bounded_share_of_the_rows(spark, one_town, job):
