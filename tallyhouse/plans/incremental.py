@@ -19,9 +19,9 @@ from tallyhouse.plans.indicators import SERIES_KEY, known_values, read_series, s
 from tallyhouse.plans.layouts import MUNICIPAL
 from tallyhouse.plans.lines import ROUND, STATION_ROUND, VERSION, with_station_code
 from tallyhouse.plans.schema import MUNICIPAL_RESULTS
-from tallyhouse.runtime import side_by_side
+from tallyhouse.runtime import side_by_side, spread, task_count
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.scratch import settle, settle_and_measure
+from tallyhouse.storage.scratch import settle
 from tallyhouse.storage.store import Store, Table
 
 STATION_LINES = "station_lines"
@@ -30,6 +30,8 @@ INDICATOR_SERIES = "indicator_series"
 
 _RESULTS = MUNICIPAL_RESULTS.name
 _YEAR_PART = "year_"
+# A whole result line takes about as much memory as so many narrow rows.
+_LINE_WEIGHT = 8
 
 
 def _year_part() -> Column:
@@ -143,16 +145,26 @@ def _stage_latest(store: Store, name: str, rows: DataFrame, keys: Sequence[str],
     # A part is named like `2022_1_5_of_8`, so a table keeps the number of buckets that it began with.
     buckets = int(next(iter(table.parts), f"_{buckets}").rpartition("_")[2])
     part = F.concat_ws("_", *ROUND, F.pmod(F.xxhash64(*keys), F.lit(buckets)), F.lit(f"of_{buckets}"))
-    standing = store.touched_parts(name, rows, part).select(*keys, F.struct(*VERSION).alias("_was"))
-    compared = latest_by(rows, keys, VERSION).join(standing, list(keys), "left")
-    wins = F.col("_was").isNull() | (F.struct(*VERSION) > F.col("_was"))
-    winners, measured = settle_and_measure(compared.where(wins).select(*rows.columns), count=F.count("*"))
+    order = [*VERSION, "_is_stored"]
+
+    def both(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return new.withColumn("_is_stored", F.lit(False)).unionByName(stored.withColumn("_is_stored", F.lit(True)))
+
+    # Keys and versions alone show which parts change, so whole rows are shuffled only once.
+    versions = both(store.touched_parts(name, rows, part), rows).select(*dict.fromkeys([*keys, *ROUND, *order]))
+    winners = latest_by(spread(versions, versions.count(), *keys), keys, order)
+    parts = winners.groupBy(part).agg(F.count("*"), F.every("_is_stored").alias("_stands"))
+    changed = dict(parts.where("NOT _stands").drop("_stands").collect())
+    if not changed:
+        return table
+    slices = task_count(store.spark, _LINE_WEIGHT * max(changed.values()))
+    place = {"_part": part, "_slice": F.pmod(F.hash(*keys), F.lit(slices))}
 
     def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-        merged = new.unionByName(stored.join(new, list(keys), "left_anti"))
-        return merged.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
+        placed = spread(both(stored, new).withColumns(place), _LINE_WEIGHT * sum(changed.values()), *place)
+        return latest_by(placed, [*keys, *place], order).select(*rows.columns)
 
-    return store.stage_merge(name, winners, part, replace) if measured["count"] else table
+    return store.stage_merge(name, rows.where(part.isin(*changed)), part, replace)
 
 
 def merge_station_lines(store: Store, batch: DataFrame, buckets: int = 8) -> None:

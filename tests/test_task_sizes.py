@@ -46,6 +46,7 @@ def one_town(spark, tmp_path_factory):
         "presidential_totals",
         "refreshed_results",
         "station_votes",
+        "upsert_station_lines",
     ],
 )
 def test_tasks_get_a_bounded_share_of_the_rows(spark, one_town, job):
