@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.plans.clean_folder import WITHDRAWN, CleanFolder, clean_directory
 from tallyhouse.runtime import session_settings
+from tallyhouse.sinks import csv_files
 from tallyhouse.sources.folder import list_folder
 from tallyhouse.sources.records import LARGE_FILE_SETTING, PIECE_SETTING
 from tallyhouse.storage.store import Store
@@ -237,3 +238,23 @@ def test_reading_fails_on_a_damaged_output_unless_a_filter_excludes_it(spark, cl
     with pytest.raises(PySparkException, match=f"{damaged}_clean.csv: missing"):
         records.where(f"file_path = '{damaged}.csv'").collect()
     assert rows_of(records.where("array_contains(headers, 'b')").select("cells")) == [(["2"],)]
+
+
+def test_a_worker_is_handed_only_a_few_files_at_once(spark, out, monkeypatch):
+    write = csv_files._write_partition
+
+    def checked(batch):
+        if batch.nbytes > 2**22:
+            raise MemoryError(f"{batch.nbytes} bytes in one batch")
+        return batch
+
+    monkeypatch.setattr(csv_files, "_write_partition", lambda batches, **how: write(map(checked, batches), **how))
+    files = spark.range(100, numPartitions=1).selectExpr(
+        "concat(id, '.csv') AS file_path",
+        "timestamp'2021-12-20' AS modified_at",
+        "binary(concat('a;b\\n1;', repeat('x', 60000))) AS file_bytes",
+        "string(null) AS charset",
+        "60006L AS size",
+    )
+    report = CleanFolder(spark, str(out)).clean(files, resume=True)
+    assert_same_rows(report.select("status", "rows_out"), [("ok", 1)] * 100)
