@@ -147,16 +147,11 @@ def bloc_swing(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def runoff_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Each finalist's gain between the rounds and the stations taken from rivals, town by town.
-
-    Only stations that reported in both rounds count, so a late station is not taken for a gain.
-    """
+def _runoff_changes(cells: DataFrame) -> DataFrame:
+    """The changes in one kind of election, whose cells already lie together by station."""
     town = ["scrutin", "annee", "ville"]
     rounds = (
-        union_batches(votes_by_election(spark, source))
-        .where("tour IN (1, 2)")
-        .repartition(*town, "code")
+        cells.where("tour IN (1, 2)")
         .groupBy(*town, "code", "candidat_id")
         .agg(*[F.sum(F.when(F.col("tour") == n, F.col("nb_voix"))).alias(f"votes_{n}") for n in (1, 2)])
     )
@@ -190,6 +185,14 @@ def runoff_changes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def runoff_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Each finalist's gain between the rounds and the stations taken from rivals, town by town.
+
+    Only stations that reported in both rounds count, so a late station is not taken for a gain.
+    """
+    return union_batches(map(_runoff_changes, votes_by_election(spark, source, by_station=True)))
+
+
 def candidate_strongholds(spark: SparkSession, source: str) -> DataFrame:
     """Each presidential candidate's twenty best stations by share of the vote, tiny ones aside."""
     total = F.sum("nb_voix").over(Window.partitionBy(*STATION_ROUND))

@@ -47,6 +47,7 @@ def one_town(spark, tmp_path_factory):
         "refreshed_results",
         "station_votes",
         "upsert_station_lines",
+        "runoff_changes",
     ],
 )
 def test_tasks_get_a_bounded_share_of_the_rows(spark, one_town, job):
