@@ -34,7 +34,7 @@ def popularity(votes: DataFrame) -> DataFrame:
 
 def estimate_candidate_popularity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the candidate table with its popularity filled in; null for those who never ran."""
-    votes = union_batches(map(per_station, votes_by_election(spark, source, columns=["exprimes"])))
+    votes = union_batches(map(per_station, votes_by_election(spark, source, columns=["exprimes"], by_station=True)))
     parties = party_dimension(read_table(spark, source, "party_labels"))
     candidates = candidate_dimension(read_seed(spark, source, "candidate_entries"), parties)
     filled = candidates.drop("popularite").join(popularity(votes), "id", "left")

@@ -48,6 +48,7 @@ def one_town(spark, tmp_path_factory):
         "station_votes",
         "upsert_station_lines",
         "runoff_changes",
+        "estimate_candidate_popularity",
     ],
 )
 def test_tasks_get_a_bounded_share_of_the_rows(spark, one_town, job):
