@@ -26,14 +26,17 @@ from tallyhouse.plans.layouts import (
     is_vote_column,
     vote_label,
 )
-from tallyhouse.plans.lines import all_headers
-from tallyhouse.runtime import side_by_side
+from tallyhouse.plans.lines import all_headers, cell_count
+from tallyhouse.runtime import side_by_side, spread
 from tallyhouse.sources.folder import FORMATS, extension, stem
 from tallyhouse.sources.records import explode_cells
 from tallyhouse.sources.seed import read_seed
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import settle
 
+# At most so many distinct lines of one file are kept together.
+_LINES_PER_BLOCK = 1024
+
 
 def scan_manifest(spark: SparkSession, source: str) -> DataFrame:
     """Whether each declared file is parsed, still raw or missing, and which were never declared."""
@@ -70,7 +73,8 @@ def column_totals(lines: DataFrame) -> DataFrame:
     Each line is also counted, in `n_lines` and with its repeats in `rows_in`, under its first
     header. A line without columns is counted under the null header.
     """
-    distinct = lines.groupBy("line_id", "fichier").agg(
+    blocks = lines.withColumn("_block", F.floor(F.col("line_id") / _LINES_PER_BLOCK))
+    distinct = spread(blocks, cell_count(lines), "fichier", "_block").groupBy("line_id", "fichier", "_block").agg(
         F.first("colonnes").alias("colonnes"), F.count("*").alias("copies")
     )
     opens_line = F.coalesce("pos", F.lit(0)) == 0

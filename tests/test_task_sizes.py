@@ -49,6 +49,7 @@ def one_town(spark, tmp_path_factory):
         "upsert_station_lines",
         "runoff_changes",
         "estimate_candidate_popularity",
+        "load_reconciliation",
     ],
 )
 def test_tasks_get_a_bounded_share_of_the_rows(spark, one_town, job):
