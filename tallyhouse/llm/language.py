@@ -96,7 +96,7 @@ class LanguageModel:
     """The models by language, the `usual` cross-entropy of each, and its `deviation` in long texts.
 
     If it is cross-fitted, `without_fold` has for each fold the models that have not seen it.
-    If it is too large to send to tasks, its numbers lie in the table `entries`, and `languages` has only the names.
+    If it is too large to send to tasks, its numbers lie in the table `entries`, and its levels are empty.
     """
 
     alphabet: Alphabet
@@ -178,10 +178,11 @@ def _fitted_in_table(counts: DataFrame, names: list[str], alphabet: Alphabet, st
     named = counts.unpivot(["lang", "gram"], names, "name", "count").where("count > 0")
     entries = keep(fit_entries(named, ["name", "lang"], stash))
     seen = sorted(named.select("name", "lang").distinct().collect())
+    empty = levels_from(entries.limit(0).toArrow())
     return [
         LanguageModel(
             alphabet,
-            {row.lang: [] for row in seen if row.name == name},
+            {row.lang: empty for row in seen if row.name == name},
             entries=entries.where(F.col("name") == name).drop("name"),
         )
         for name in names
