@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.aliases import join_by_header
+from tallyhouse.operators.constraints import foreign_key_violations
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.plans.facts import numbered_facts
 from tallyhouse.plans.indicators import numbered_indicators
 from tallyhouse.plans.layouts import PRESIDENTIAL
+from tallyhouse.runtime import session_settings
 from tests.comparing import assert_same_rows
 
 
@@ -75,6 +77,15 @@ def test_headers_are_not_read_when_the_aliases_can_be_broadcast(spark):
     assert_same_rows(votes, [("a", 5, 1)])
 
 
+def test_references_are_counted_before_they_meet_a_parent_that_seems_small(spark, capsys):
+    children = spark.range(9000).selectExpr("if(id < 8000, 7, nullif(id % 3, 0) + 8) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        orphans = foreign_key_violations(children, "key", spark.range(10))
+        orphans.explain()
+        assert_same_rows(orphans, [("10", 334)])
+    assert "partial_count" in capsys.readouterr().out.partition("Join")[2]
+
+
 def test_the_top_stations_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 20, Partial" in plan_of("candidate_strongholds")
 

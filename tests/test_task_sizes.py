@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.plans.indicators import SERIES, UNEMPLOYMENT, indicator_table
 from tallyhouse.runtime import session_settings
 from tallyhouse.sources.tables import SCHEMAS
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.made_up import NOON, write_table
 from tests.measuring import stages_run
 from tests.test_definitions import DEFINITIONS
@@ -56,3 +57,15 @@ def test_tasks_get_a_bounded_share_of_the_rows(spark, one_town, job):
     with session_settings(spark, ONE_PARTITION), stages_run(spark) as stages:
         assert_matches_definition(JOBS[job](spark, one_town), DEFINITIONS[job], one_town)
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 1.5 * TASK_ROWS
+
+
+def test_indicators_are_joined_and_numbered_in_bounded_tasks(spark):
+    count = 3 * TASK_ROWS
+    rows = [(f"T{at:05}", 1, 2022, float(at)) for at in range(count)]
+    towns = spark.createDataFrame(rows, "ville string, trimestre int, annee int, value double")
+    spine = towns.withColumnsRenamed({"trimestre": "num_trimestre", "value": UNEMPLOYMENT})
+    series = {name: towns.withColumnRenamed("value", name) for name in SERIES}
+    with session_settings(spark, ONE_PARTITION), stages_run(spark) as stages:
+        expected = [(at + 1, f"T{at:05}", 1, 2022, *[float(at)] * 4) for at in range(count)]
+        assert_same_rows(indicator_table(spine, series), expected)
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 1.5 * TASK_ROWS
