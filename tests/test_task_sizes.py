@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.plans.facts import read_facts
 from tallyhouse.plans.indicators import SERIES, UNEMPLOYMENT, indicator_table
-from tallyhouse.runtime import session_settings
+from tallyhouse.plans.layouts import MUNICIPAL
+from tallyhouse.runtime import BROADCAST_SETTING, session_settings, spread
 from tallyhouse.sources.tables import SCHEMAS
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.made_up import NOON, write_table
@@ -69,3 +71,26 @@ def test_indicators_are_joined_and_numbered_in_bounded_tasks(spark):
         expected = [(at + 1, f"T{at:05}", 1, 2022, *[float(at)] * 4) for at in range(count)]
         assert_same_rows(indicator_table(spine, series), expected)
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 1.5 * TASK_ROWS
+
+
+def test_lines_meet_a_large_manifest_in_tasks_sized_by_their_cells(spark, tmp_path):
+    # Made-up files of one line each, too many to broadcast their manifest.
+    files = [{"fichier": f"file-{at}", "ville": "Brux", "annee": 2020, "tour": 1} for at in range(TASK_ROWS)]
+    cells = [{"colonne": label, "valeur": 5} for label in LISTS]
+    manifest = [{**file, "load_no": at, "scrutin": "municipale", "listes": LISTS} for at, file in enumerate(files)]
+    lines = [{**file, "line_id": at, "publie_le": NOON, "colonnes": cells} for at, file in enumerate(files)]
+    write_table(tmp_path, "election_manifest", manifest)
+    write_table(tmp_path, "municipal_lines", lines)
+    write_table(tmp_path, "candidate_entries", [{"entry_no": at, "libelle": label} for at, label in enumerate(LISTS)])
+    write_table(tmp_path, "alias_overrides", [])
+    with session_settings(spark, {**ONE_PARTITION, BROADCAST_SETTING: "10k"}):
+        sizes = read_facts(spark, str(tmp_path), MUNICIPAL).rdd.glom().map(len).collect()
+    assert sum(sizes) == len(files) * len(LISTS)
+    assert max(sizes) <= 1.5 * TASK_ROWS
+
+
+def test_rows_for_a_few_tasks_are_not_merged_into_one(spark):
+    with session_settings(spark, {"spark.tallyhouse.rowsPerTask": str(TASK_ROWS)}):
+        sizes = spread(spark.range(3 * TASK_ROWS), 3 * TASK_ROWS, "id").rdd.glom().map(len).collect()
+    assert sum(sizes) == 3 * TASK_ROWS
+    assert max(sizes) <= 1.5 * TASK_ROWS
